@@ -1,0 +1,90 @@
+"""Keeping the stay trend table current while bookings and weather arrive in any order."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sojourn.operators.unions import union_all
+from sojourn.plans.reports.trends import (
+    day_totals,
+    has_endpoints,
+    is_reportable,
+    measured_readings,
+    stay_totals,
+    trend_columns,
+)
+from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, dated_bookings
+from sojourn.sources.incremental import REMOVED, AppendTable, KeyedTable
+from sojourn.sources.warehouse import Warehouse
+from sojourn.streaming.job import StreamJob
+from sojourn.streaming.replay import replay
+
+
+class StayTrends(StreamJob):
+    """Match extended stays and readings, whichever comes first, and revise rows as both grow.
+
+    A stream-to-stream join would keep every raw row as state and could not revise its output.
+    Instead, each batch is reduced to distinct stays and totals per hotel-day, and kept. Only
+    stays that are new, or lie where their hotel got new readings, are then worked out again.
+    """
+
+    name = "streamed_stay_trends"
+    feeds = {
+        "bookings": ["hotel_id", "srch_ci", "srch_co"],
+        "hotel_weather": ["id", "avg_tmpr_c", "wthr_date"],
+    }
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.arrivals = AppendTable(
+            warehouse,
+            f"{self.name}_arrivals",
+            "hotel_id bigint, check_in date, check_out date, "
+            "weather_day date, total double, readings bigint, highest double",
+        )
+        self.table = KeyedTable(
+            warehouse,
+            self.name,
+            "hotel_id bigint, srch_ci string, srch_co string, avg_temperature decimal(3,2), "
+            "weather_trend decimal(3,2), check_in_temperature double, check_out_temperature double",
+            key=["hotel_id", "srch_ci", "srch_co"],
+        )
+
+    def transform(self, bookings: DataFrame, weather: DataFrame) -> DataFrame:
+        stays = dated_bookings(bookings, EXTENDED_NIGHTS + 1).select(STAY)
+        return union_all([stays, measured_readings(weather)])
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        arrived = self.arrivals.append(number, day_totals(batch, "check_in", "check_out"))
+        new_weather = (
+            _days(arrived)
+            .groupBy("hotel_id")
+            .agg(F.min("weather_day").alias("first"), F.max("weather_day").alias("last"))
+        )
+        revisited = (
+            _stays(self.arrivals.rows(before=number))
+            .join(new_weather, "hotel_id")
+            .where((F.col("check_in") <= F.col("last")) & (F.col("check_out") >= F.col("first")))
+        )
+        affected = _stays(arrived).unionByName(revisited.select(STAY)).distinct()
+        trends = trend_columns(stay_totals(affected, _days(self.arrivals.rows())))
+        # Readings are never taken back, so a stay without both endpoints was never stored.
+        changes = trends.where(has_endpoints()).withColumn(REMOVED, ~is_reportable())
+        self.table.merge(changes, number)
+
+    def result(self) -> DataFrame:
+        return self.table.rows()
+
+
+def _stays(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.col("check_in").isNotNull()).select(STAY)
+
+
+def _days(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(F.col("weather_day").isNotNull()).drop("check_in", "check_out")
+
+
+def stream_extended_stay_trend(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream both feeds into the mean temperature and weather trend of every extended stay."""
+    return replay(StayTrends(warehouse or Warehouse.temporary(spark)), data_dir)
