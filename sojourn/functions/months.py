@@ -18,14 +18,15 @@ CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(check_in STRING, check_out STRING)
 RETURNS ARRAY<STRING>
 COMMENT 'The yyyy-MM months of a stay, from check-in to check-out'
 RETURN CASE
-    WHEN check_in RLIKE r'{date}' AND check_out RLIKE r'{date}' THEN if(
-        left(check_in, 7) > left(check_out, 7),
-        array(),
-        transform(
+    WHEN check_in RLIKE r'{date}' AND check_out RLIKE r'{date}' THEN CASE
+        WHEN startswith(check_out, left(check_in, 7)) THEN array(left(check_in, 7))
+        WHEN check_out < check_in THEN array()
+        ELSE transform(
             sequence(
                 12 * int(left(check_in, 4)) + int(substr(check_in, 6, 2)) - 1,
                 12 * int(left(check_out, 4)) + int(substr(check_out, 6, 2)) - 1),
-            m -> concat(lpad(string(m div 12), 4, '0'), '-', lpad(string(m % 12 + 1), 2, '0'))))
+            m -> concat(lpad(string(m div 12), 4, '0'), '-', lpad(string(m % 12 + 1), 2, '0')))
+    END
     WHEN {strict} AND check_in NOT RLIKE r'{blank}' AND check_out NOT RLIKE r'{blank}'
         THEN raise_error(concat('Malformed stay dates: ', check_in, ' to ', check_out))
     ELSE array()

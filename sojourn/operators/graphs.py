@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators.joins import lookup
-from sojourn.sources.scratch import cached, materialize
+from sojourn.sources.scratch import cached, materialize, materialize_counted
 
 # A node with more outgoing edges than this is joined in several lanes.
 EDGES_PER_LANE = 100_000
+# Scores are written to the shared folder after this many iterations.
+ITERATIONS_PER_CUT = 5
 
 
 def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -29,39 +31,37 @@ def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _component_labels(links: DataFrame) -> DataFrame:
-    """Label each linked ``node`` with one node of its component.
+    """Give each linked ``node`` the ``label`` of its component, which is one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
     neighbour, or itself, with the lowest hash. The graph shrinks by a constant factor per pass
     even along a chain, and no pass adds an edge.
     """
-    links = materialize(_distinct_links(links))
     merges = []
-    while not links.isEmpty():
-        leaders = materialize(_leaders(links, seed=len(merges)))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            links = links.join(leaders.withColumnRenamed("node", end), end)
-            links = links.drop(end).withColumnRenamed("label", end)
-        links = materialize(_distinct_links(links))
+    while True:
+        links, remaining = materialize_counted(_distinct_links(links))
+        if not remaining:
+            break
+        merges.append(_leaders(links, seed=len(merges)))
+        for end, other in ("ab", "ba"):
+            relabelled = lookup(links, merges[-1].toDF(end, "label"), [end])
+            links = relabelled.select(F.col("label").alias(end), other)
 
     labels = merges.pop() if merges else links.toDF("node", "label")
     for leaders in reversed(merges):
-        later = labels.toDF("label", "_final")
-        labels = leaders.join(later, "label", "left").select(
-            "node", F.coalesce("_final", "label").alias("label")
+        labels = lookup(leaders, labels.toDF("label", "final"), ["label"]).select(
+            "node", F.coalesce("final", "label").alias("label")
         )
     return labels
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
-    apart = links.where(F.col("a") != F.col("b"))
-    return apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(f"pass {seed}"), node)
 
     winner = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("label"))
@@ -72,29 +72,32 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     """Weighted PageRank of each ``node`` after a fixed number of iterations, as ``score``.
 
     ``edges`` has one row per ``source`` and ``target`` with a positive ``weight``, and is read
-    three times. A node without outgoing edges shares its score among all nodes. The edges are
-    partitioned once and stay in place, so an iteration moves only scores.
+    more than once. A dead end, a node without outgoing edges, shares its score among all nodes.
+
+    The total score of the dead ends is carried by one extra node, the pool, so an iteration is
+    one join and one sum and needs no global total. The edges are partitioned once and stay in
+    place; only scores move.
     """
     nodes = materialize(_outflows(edges))
-    node_count = nodes.count()
-    scores = nodes.select("node", "lanes", F.lit(1 / max(node_count, 1)).alias("score"))
-    with cached(_routes(edges, nodes).repartition("node", "lane")) as routes:
-        for _ in range(iterations if node_count else 0):
-            sent = scores.select(
-                "node", "score", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-            )
-            received = materialize(
-                routes.join(sent, ["node", "lane"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.max("lanes").alias("lanes"),
-                    (F.sum(F.col("score") * F.col("share")) * damping).alias("score"),
-                )
-            )
-            # Scores add up to 1, so whatever did not travel along an edge is spread evenly.
-            unsent = 1 - received.agg(F.sum("score")).scalar()
-            scores = received.withColumn("score", F.col("score") + unsent / node_count)
-    return scores.select("node", "score")
+    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow").isNull())).first()
+    if not count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    sender, receiver = ["pool", "node", "lane"], ["to_pool", "to_node", "to_lanes"]
+    lane = F.explode(F.sequence(F.lit(0), F.col("to_lanes") - 1))
+    even_share = F.when(F.col("to_pool"), dead_ends / count).otherwise(1 / count)
+    received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+
+    routes = materialize(_routes(edges, nodes, count))
+    with cached(routes.repartition(*sender).sortWithinPartitions(sender)) as routes:
+        everyone = routes.where("pool").select(receiver).distinct()
+        scores = materialize(everyone.withColumn("score", even_share))
+        for done in range(1, iterations + 1):
+            sent = scores.select("to_pool", "to_node", lane, "score").toDF(*sender, "score")
+            scores = routes.join(sent, sender).groupBy(receiver).agg(received.alias("score"))
+            if done % ITERATIONS_PER_CUT == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores.where(~F.col("to_pool")).select(F.col("to_node").alias("node"), "score")
 
 
 def _outflows(edges: DataFrame) -> DataFrame:
@@ -106,27 +109,29 @@ def _outflows(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.sum("weight").alias("outflow"), lanes.alias("lanes"))
 
 
-def _routes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each node sends to a ``target``, by lane.
+def _routes(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """The ``share`` of its score that each sender passes to each receiver, and in which lane.
 
-    Every node also sends nothing to itself. That keeps nodes without incoming edges, and each
-    node's number of lanes, in the next iteration without another join.
+    The pool sends an equal share to every node. Whatever reaches a dead end also reaches the
+    pool, which keeps the pool equal to their total.
     """
-    outgoing = (
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .select(
+    pool_lanes = count // EDGES_PER_LANE + 1
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).selectExpr(
+        "false AS pool", "node", "lanes", "target", "weight / outflow AS share"
+    )
+    from_pool = nodes.selectExpr("true", "0", f"{pool_lanes}", "node", f"1 / {count}")
+    targets = nodes.selectExpr("node AS target", "lanes AS to_lanes", "outflow IS NULL AS dead_end")
+    return (
+        along_edges.union(from_pool)
+        .join(targets, "target")
+        .selectExpr("*", "explode(if(dead_end OR pool, array(false, true), array(false))) AS to_pool")
+        .selectExpr(
+            "pool",
             "node",
-            F.pmod(F.hash("target"), "lanes").alias("lane"),
-            "target",
-            (F.col("weight") / F.col("outflow")).alias("share"),
+            "pmod(hash(target), lanes) AS lane",
+            "to_pool",
+            "if(to_pool, 0, target) AS to_node",
+            f"if(to_pool, {pool_lanes}, to_lanes) AS to_lanes",
+            "if(to_pool AND NOT dead_end, 0, share) AS share",
         )
     )
-    staying = nodes.select(
-        "node",
-        F.lit(0).alias("lane"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        "lanes",
-    )
-    return outgoing.unionByName(staying, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from sojourn.functions.columns import ColumnOrName, as_column
 from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
 
-Span = tuple[ColumnOrName, ColumnOrName]
+Span = tuple[str, str]
 
 
 def label_runs(rows: DataFrame, key: Sequence[str], step: ColumnOrName, name: str) -> DataFrame:
@@ -44,7 +44,17 @@ def label_chains(
     return lookup(slotted, chains, [*key, "_slot"]).drop("_slot")
 
 
-def count_overlaps(
+def count_overlaps(spans: DataFrame, span: Span, *, key: Sequence[str], name: str) -> DataFrame:
+    """For each distinct key and span, count the rows of that key that share a day with it.
+
+    A span is a first and a last day, both included, so the span's own rows count too.
+    """
+    distinct = spans.groupBy(*key, *_ends(span)).agg(F.count("*").alias("_weight"))
+    counted = _sweep(distinct, key, name)
+    return counted.select(*key, "_first", "_last", name).toDF(*key, *span, name)
+
+
+def count_overlaps_with(
     rows: DataFrame,
     span: Span,
     others: DataFrame,
@@ -53,33 +63,29 @@ def count_overlaps(
     key: Sequence[str],
     name: str,
 ) -> DataFrame:
-    """Add to each of the distinct ``rows`` how many of its key's ``others`` share a day with it.
+    """Add to each of the distinct ``rows`` how many of its key's ``others`` share a day with it."""
+    weighted = others.groupBy(*key, *_ends(other_span)).agg(F.count("*").alias("_weight"))
+    weightless = rows.select("*", *_ends(span), F.lit(0).alias("_weight"))
+    counted = _sweep(union_all([weightless, weighted]), key, name)
+    return counted.where(F.col("_weight") == 0).select(*rows.columns, name)
 
-    A span is a first and a last day, both included. The count is what has begun by a row's last
-    day less what has ended before its first, and both are running totals over days.
-    """
 
-    def mark(day: Column, **values: int) -> Column:
-        return F.struct(day.alias("_day"), *(F.lit(v).alias(n) for n, v in values.items()))
+def _ends(span: Span) -> list[Column]:
+    return [F.col(day).alias(name) for day, name in zip(span, ("_first", "_last"))]
 
-    first, last = map(as_column, other_span)
-    changes = F.array(mark(first, begun=1, ended=0), mark(F.date_add(last, 1), begun=0, ended=1))
-    days = (
-        others.select(*key, F.inline(changes))
-        .groupBy(*key, "_day")
-        .agg(F.sum("begun").alias("_begun"), F.sum("ended").alias("_ended"))
-    )
-    first, last = map(as_column, span)
-    questions = rows.select("*", F.inline(F.array(mark(first, _end=0), mark(last, _end=1))))
-    # A day's totals have no end number, so they sort before the questions about that day.
+
+def _sweep(spans: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """The weight that has begun by each span's last day, less what ended before its first."""
+    ends = F.posexplode(F.array("_first", "_last")).alias("_end", "_day")
     so_far = _so_far(key, "_day", "_end")
-    begun, ended = F.sum("_begun").over(so_far), F.sum("_ended").over(so_far)
+    begun = F.sum(F.col("_weight") * (1 - F.col("_end"))).over(so_far)
+    ended = F.sum(F.col("_weight") * F.col("_end")).over(so_far)
     return (
-        union_all([questions, days])
+        spans.repartition(*key)
+        .select("*", ends)
         .withColumn(name, F.when(F.col("_end") == 1, begun).otherwise(-ended))
-        .where(F.col("_end").isNotNull())
-        .groupBy(*rows.columns)
-        .agg(F.coalesce(F.sum(name), F.lit(0)).alias(name))
+        .groupBy(spans.columns)
+        .agg(F.sum(name).alias(name))
     )
 
 

@@ -122,7 +122,7 @@ def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFra
     """
     deciding = materialize(deciding_corrections(corrections).select(*CORRECTED_DAY, "avg_tmpr_c"))
     hotels = hotel_readings(deciding).select("hotel_id").distinct()
-    delivered = finite_readings(weather, *CORRECTED_DAY).join(hotels, "hotel_id", "left_semi")
+    delivered = lookup(finite_readings(weather, *CORRECTED_DAY), hotels, ["hotel_id"], "left_semi")
     replaced = deciding.select(*CORRECTED_DAY, F.lit(True).alias("replaced"))
     readings = union_all(
         [
@@ -139,7 +139,7 @@ def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFra
         *(F.sum(side).alias(f"{side}_total") for side in sides),
         *(F.count(side).alias(f"{side}_readings") for side in sides),
     )
-    stays = distinct_extended_stays(bookings).join(hotels, "hotel_id", "left_semi")
+    stays = lookup(distinct_extended_stays(bookings), hotels, ["hotel_id"], "left_semi")
     means = [
         F.try_divide(F.sum(f"{side}_total"), F.sum(f"{side}_readings")).alias(f"{side}_mean")
         for side in sides

@@ -11,31 +11,24 @@ from sojourn.operators.graphs import page_rank
 from sojourn.operators.intervals import count_overlaps, label_chains
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows
-from sojourn.plans.stays import EXTENDED_NIGHTS, guest_stays
+from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, guest_stays, with_last_night
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 
 
 def overlap_counts(bookings: DataFrame) -> DataFrame:
     """The stays that share a night with others of their user: how many, and how many there."""
-    dates = ("check_in", "last_night")
-    stays = materialize(
-        guest_stays(bookings).withColumn("last_night", F.date_sub("check_out", 1)).drop("check_out")
-    )
 
-    def with_others(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        spans = stays.select(*key, *dates).distinct()
-        totals = count_overlaps(spans, dates, stays, dates, key=key, name=name)
-        others = totals.where(F.col(name) > 1).select(*key, *dates, (F.col(name) - 1).alias(name))
-        return lookup(rows, others, [*key, *dates])
-
-    overlapping = with_others(stays, ["user_id"], "overlap_count").dropna(subset="overlap_count")
-    return with_others(overlapping, ["user_id", "hotel_id"], "same_hotel_count").select(
-        "booking_id",
-        "user_id",
-        "overlap_count",
-        F.coalesce("same_hotel_count", F.lit(0)).alias("same_hotel_count"),
-    )
+    def with_others(stays: DataFrame, key: list[str], name: str, how: str) -> DataFrame:
+        stays = materialize(stays)
+        counts = count_overlaps(stays, NIGHTS, key=key, name=name)
+        others = counts.withColumn(name, F.col(name) - 1).where(F.col(name) > 0)
+        return lookup(stays, others, [*key, *NIGHTS], how)
+
+    stays = with_last_night(guest_stays(bookings))
+    overlapping = with_others(stays, ["user_id"], "overlap_count", "inner")
+    counted = with_others(overlapping, ["user_id", "hotel_id"], "same_hotel_count", "left")
+    return counted.select("booking_id", "user_id", "overlap_count", "same_hotel_count").fillna(0)
 
 
 def trips(bookings: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.text import is_blank
+from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import HOTEL_DAY, with_hotel_day
 from sojourn.sources.feeds import feed_path, read_feed, read_files, require_columns
-from sojourn.sources.scratch import cached
+from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -17,38 +18,52 @@ ACCEPTED = "ok"
 COLDEST, HOTTEST = -90.0, 60.0
 
 
-def judge_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """One row per booking, with all columns, its number of ``copies`` and its ``status``."""
+def booking_faults(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """The id of each booking that cannot be accepted, with its first fault as ``status``."""
     require_columns(bookings, "bookings", ["booking_id", "hotel_id", "srch_ci", "srch_co"])
     require_columns(hotels, "hotels", ["hotel_id"])
-    others = [F.first(name).alias(name) for name in bookings.columns if name != "booking_id"]
-    once = bookings.groupBy("booking_id").agg(*others, F.count("*").alias("copies"))
-    checked = with_parsed(
-        once.join(hotels.select("hotel_id", F.lit(True).alias("_listed")), "hotel_id", "left"),
-        _nights=F.datediff(strict_date("srch_co"), strict_date("srch_ci")),
-    )
-    nights = F.col("_nights")
-    status = (
-        F.when(F.col("hotel_id").isNull(), "no_hotel")
-        .when(F.col("_listed").isNull(), "unknown_hotel")
-        .when(nights > 0, ACCEPTED)
+    nights = F.col("nights")
+    date_fault = (
+        F.when(nights > 0, None)
         .when(nights == 0, "no_nights")
         .when(nights < 0, "reversed_dates")
         .when(is_blank("srch_ci") | is_blank("srch_co"), "missing_date")
         .otherwise("malformed_date")
     )
-    return checked.select(*bookings.columns, "copies", status.alias("status"))
+    fault = (
+        F.when(F.col("hotel_id").isNull(), "no_hotel")
+        .when(F.col("listed").isNull(), "unknown_hotel")
+        .otherwise(F.col("date_fault"))
+    )
+    stays = bookings.select("booking_id", "hotel_id", "srch_ci", "srch_co")
+    return (
+        with_parsed(stays, nights=F.datediff(strict_date("srch_co"), strict_date("srch_ci")))
+        .select("booking_id", "hotel_id", date_fault.alias("date_fault"))
+        .join(hotels.select("hotel_id", F.lit(True).alias("listed")), "hotel_id", "left")
+        .select("booking_id", fault.alias("status"))
+        .dropna(subset="status")
+        .distinct()
+    )
 
 
 def store_validated_bookings(
     warehouse: Warehouse, bookings: DataFrame, hotels: DataFrame
 ) -> DataFrame:
-    """Replace ``bookings_accepted`` and ``bookings_quarantine``, and return both together."""
-    accepted = F.col("status") == ACCEPTED
-    with cached(judge_bookings(bookings, hotels)) as judged:
-        good = warehouse.overwrite("bookings_accepted", judged.where(accepted))
-        bad = warehouse.overwrite("bookings_quarantine", judged.where(~accepted))
-    stored = good.unionByName(bad)
+    """Replace ``bookings_accepted`` and ``bookings_quarantine``, and return both together.
+
+    Both hold each booking once, with all columns, its ``status`` and its number of ``copies``.
+    Faults are found on four columns, so whole rows are only ever shuffled by booking.
+    """
+
+    def once(rows: DataFrame) -> DataFrame:
+        others = [F.first(name).alias(name) for name in rows.columns if name != "booking_id"]
+        return rows.groupBy("booking_id").agg(*others, F.count("*").alias("copies"))
+
+    faults = materialize(booking_faults(bookings, hotels))
+    good = once(bookings).join(faults, "booking_id", "left").where(F.col("status").isNull())
+    bad = once(lookup(bookings, faults, ["booking_id"], "inner"))
+    accepted = warehouse.overwrite("bookings_accepted", good.withColumn("status", F.lit(ACCEPTED)))
+    stored = accepted.unionByName(warehouse.overwrite("bookings_quarantine", bad))
     counts = stored.groupBy("status").agg(
         F.count("*").alias("bookings"), F.sum("copies").alias("rows")
     )

@@ -10,6 +10,7 @@ from sojourn.functions.months import month_range, visit_month
 # A stay is extended when it lasts more nights than this.
 EXTENDED_NIGHTS = 7
 STAY = ["hotel_id", "check_in", "check_out"]
+NIGHTS = ("check_in", "last_night")
 
 
 def nights() -> Column:
@@ -17,6 +18,11 @@ def nights() -> Column:
     return F.datediff("check_out", "check_in")
 
 
+def with_last_night(stays: DataFrame) -> DataFrame:
+    """Replace ``check_out`` with ``last_night``, the last date on which a room is occupied."""
+    return stays.withColumn("last_night", F.date_sub("check_out", 1)).drop("check_out")
+
+
 def stay_as_booked() -> list[Column]:
     """A stay's hotel and dates, spelled as in the feed."""
     return [

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.numbers import floor_to, stable_mean
-from sojourn.operators.intervals import count_overlaps, label_runs
+from sojourn.operators.intervals import count_overlaps_with, label_runs
 from sojourn.plans.readings import daily_temperatures, during_stays
-from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, nights, valid_stays
+from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, STAY, nights, valid_stays, with_last_night
 from sojourn.sources.feeds import read_feed
 
 MIN_CORRELATION_DAYS = 3
@@ -30,7 +30,7 @@ def heat_spells(days: DataFrame, *, degrees: float = 25.0, min_days: int = 3) ->
 
 def stays_during_spells(bookings: DataFrame, spells: DataFrame) -> DataFrame:
     """Add to each heat spell the number of ``stays`` that share a day with it."""
-    return count_overlaps(
+    return count_overlaps_with(
         spells,
         ("spell_start", "spell_end"),
         valid_stays(bookings),
@@ -42,11 +42,11 @@ def stays_during_spells(bookings: DataFrame, spells: DataFrame) -> DataFrame:
 
 def demand_correlation(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per hotel, the correlation between a day's temperature and the stays in house that night."""
-    days = count_overlaps(
+    days = count_overlaps_with(
         daily_temperatures(weather),
         ("weather_day", "weather_day"),
-        valid_stays(bookings),
-        ("check_in", F.date_sub("check_out", 1)),
+        with_last_night(valid_stays(bookings)),
+        NIGHTS,
         key=["hotel_id"],
         name="demand",
     )
