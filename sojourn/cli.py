@@ -10,9 +10,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from sojourn.jobs import JOBS
-from sojourn.plans.reports.run import reports, run_all_reports
+from sojourn.plans.reports.run import reports, run_reports
 from sojourn.session import session_builder
-from sojourn.sources.feeds import FEEDS, read_feed
+from sojourn.sources.feeds import FEEDS, read_as_delivered, read_feed, read_files
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.intake import BookingIngest, BusiestHotels, WeeklyBookings
 from sojourn.streaming.live import LiveBookings
@@ -33,6 +33,7 @@ STREAMS = {
         StayTrends,
     )
 }
+FEED_FOLDER_HELP = "folder with the feeds, named <feed>.parquet or <feed>.avro"
 
 log = logging.getLogger("sojourn")
 
@@ -52,13 +53,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    sizes = run_all_reports(
-        warehouse.spark,
-        options.input,
+
+    def delivered(feed: str, path: str | None, file_format: str | None) -> DataFrame:
+        if path:
+            return read_files(warehouse.spark, path, file_format or "parquet")
+        if not options.input:
+            raise ValueError(f"Give --input, or the path of the {feed} files")
+        return read_as_delivered(warehouse.spark, options.input, feed, file_format)
+
+    sizes = run_reports(
         warehouse,
-        bookings_format=options.bookings_format,
-        weather_format=options.weather_format,
+        delivered("bookings", options.bookings, options.bookings_format),
+        delivered("hotel_weather", options.weather, options.weather_format),
         strict=options.strict,
+        run_id=options.run_id,
     )
     for name, report in (reports(warehouse) | {"stored outputs": sizes}).items():
         _show(name, report, report.count())
@@ -138,16 +146,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sojourn", description="Hotel stay and weather analytics")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[storage], help="ingest, analyse and print the reports")
-    run.add_argument("--input", required=True, help="folder with the feeds, named <feed>.<format>")
-    run.add_argument("--bookings-format", default="parquet", help="such as avro or parquet")
-    run.add_argument("--weather-format", default="parquet", help="such as avro or parquet")
+    run = commands.add_parser("run", parents=[storage], help="ingest, analyse and print reports")
+    run.add_argument("--input", help=FEED_FOLDER_HELP)
+    for feed in ("bookings", "weather"):
+        run.add_argument(f"--{feed}", metavar="PATH", help="these files, if they lie elsewhere")
+        run.add_argument(f"--{feed}-format", metavar="FORMAT", help="such as avro or parquet")
+    run.add_argument("--run-id", help="such as the date; a restart under it keeps finished tables")
     run.add_argument("--strict", action="store_true", help="fail on malformed booking dates")
     run.set_defaults(command=_run)
 
     job = commands.add_parser("job", parents=[storage, tuning], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="NAME", help="see the command 'list'")
-    job.add_argument("--input", required=True, help="folder with the feeds, named <feed>.parquet")
+    job.add_argument("--input", required=True, help=FEED_FOLDER_HELP)
     job.add_argument("--save-as", metavar="TABLE", help="also store the result under this name")
     job.set_defaults(command=_job)
 

@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         corrections.restated_stay_temperatures,
         history.booking_version_history,
         history.booking_pace,
+        history.busiest_hotels_as_of,
         reload.reload_check_in_months,
         rankings.busiest_hotels_with_weather,
         rankings.visit_rank_movement,
@@ -68,14 +69,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         effects.demand_temperature_correlation,
         effects.stays_by_temperature_band,
         neighbours.nearest_weather_hotel,
+        neighbours.stand_in_stay_trends,
         neighbours.hotel_areas,
         listings.recover_weather_hotel_ids,
         listings.link_relisted_hotels,
+        listings.busiest_united_hotels,
         sketches.approx_distinct_guests,
         sketches.approx_temperature_quantiles,
         sketches.approx_busiest_hotels,
         sampling.sample_extended_stays,
         climate.seasonal_temperature_model,
+        climate.expected_stay_temperatures,
         climate.climate_clusters,
         forecast.forecast_monthly_visits,
         stay_length.estimate_stay_length,

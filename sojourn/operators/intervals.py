@@ -1,7 +1,8 @@
 """Runs, chains and overlaps along a time line, without comparing pairs of rows.
 
-Every window here runs over one row per key and point or range in time. Its size is bounded by
-the calendar, however many input rows a key has.
+Windows here run over one row per key and point or range in time, so the calendar bounds their
+size however many input rows a key has. A caller who has set the hot keys aside passes
+``hot=False``, and the window then runs over the rows themselves, which saves a join.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,35 +24,50 @@ def label_runs(rows: DataFrame, key: Sequence[str], step: ColumnOrName, name: st
 
 
 def label_chains(
-    rows: DataFrame, key: Sequence[str], *, start: Column, end: Column, gap: int, name: str
+    rows: DataFrame, key: Sequence[str], *, start: Column, end: Column, gap: int, hot: bool = True
 ) -> DataFrame:
-    """Label each row with the start of its chain.
+    """Add ``chain_start`` and ``chain_end``, the ends of the chain that a row belongs to.
 
     Taken by ``start``, a key's row continues the chain unless it starts more than ``gap`` after
     every earlier row has ended. Rows that start in the same slot of that width always share a
-    chain, so chains are found among slots and then looked up.
+    chain, so the chains of hot keys are found among slots and then looked up.
     """
+    if not hot:
+        return _chain(rows.withColumns({"_first": start, "_last": end}), key, gap)
     slotted = rows.withColumn("_slot", start - F.pmod(start, F.lit(max(gap, 1))))
     slots = slotted.groupBy(*key, "_slot").agg(
-        F.min(start).alias("_start"), F.max(end).alias("_end")
+        F.min(start).alias("_first"), F.max(end).alias("_last")
     )
-    in_order = Window.partitionBy(*key).orderBy("_slot")
-    reach = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reach.isNull() | (F.col("_start") - reach > gap), F.col("_start"))
-    chains = slots.withColumn("_opening", opening).select(
-        *key, "_slot", F.max("_opening").over(_so_far(key, "_slot")).alias(name)
+    return lookup(slotted, _chain(slots, key, gap), [*key, "_slot"]).drop("_slot")
+
+
+def _chain(spans: DataFrame, key: Sequence[str], gap: int) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy("_first")
+    reach = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (F.col("_first") - reach > gap), F.col("_first"))
+    return (
+        spans.withColumn("_opening", opening)
+        .withColumn("chain_start", F.max("_opening").over(in_order))
+        .withColumn("chain_end", F.max("_last").over(Window.partitionBy(*key, "chain_start")))
+        .drop("_first", "_last", "_opening")
     )
-    return lookup(slotted, chains, [*key, "_slot"]).drop("_slot")
 
 
-def count_overlaps(spans: DataFrame, span: Span, *, key: Sequence[str], name: str) -> DataFrame:
-    """For each distinct key and span, count the rows of that key that share a day with it.
+def count_overlaps(
+    rows: DataFrame, span: Span, *, key: Sequence[str], name: str, hot: bool = True
+) -> DataFrame:
+    """Add to each of the distinct ``rows`` how many others of its key share a day with it.
 
-    A span is a first and a last day, both included, so the span's own rows count too.
+    A span is a first and a last day, both included. Hot keys are counted by distinct span.
     """
-    distinct = spans.groupBy(*key, *_ends(span)).agg(F.count("*").alias("_weight"))
-    counted = _sweep(distinct, key, name)
-    return counted.select(*key, "_first", "_last", name).toDF(*key, *span, name)
+    spans = rows.select("*", *_ends(span))
+    if hot:
+        same_span = [*key, "_first", "_last"]
+        weighted = spans.groupBy(same_span).agg(F.count("*").alias("_weight"))
+        counted = lookup(spans, _sweep(weighted.repartition(*key), key, name), same_span)
+    else:
+        counted = _sweep(spans.withColumn("_weight", F.lit(1)), key, name)
+    return counted.select(*rows.columns, (F.col(name) - 1).alias(name))
 
 
 def count_overlaps_with(
@@ -66,7 +82,7 @@ def count_overlaps_with(
     """Add to each of the distinct ``rows`` how many of its key's ``others`` share a day with it."""
     weighted = others.groupBy(*key, *_ends(other_span)).agg(F.count("*").alias("_weight"))
     weightless = rows.select("*", *_ends(span), F.lit(0).alias("_weight"))
-    counted = _sweep(union_all([weightless, weighted]), key, name)
+    counted = _sweep(union_all([weightless, weighted]).repartition(*key), key, name)
     return counted.where(F.col("_weight") == 0).select(*rows.columns, name)
 
 
@@ -81,8 +97,7 @@ def _sweep(spans: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     begun = F.sum(F.col("_weight") * (1 - F.col("_end"))).over(so_far)
     ended = F.sum(F.col("_weight") * F.col("_end")).over(so_far)
     return (
-        spans.repartition(*key)
-        .select("*", ends)
+        spans.select("*", ends)
         .withColumn(name, F.when(F.col("_end") == 1, begun).otherwise(-ended))
         .groupBy(spans.columns)
         .agg(F.sum(name).alias(name))

@@ -1,11 +1,11 @@
 """Ranks, neighbours and winners within groups of any size.
 
-A plain window sorts each group in a single task. Nothing here does.
+A plain window sorts each group in a single task. Nothing here does so with a group that may be hot.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import ColumnOrName
@@ -49,27 +49,34 @@ def number_rows(
     number: str,
     *,
     following: Mapping[str, str] | None = None,
+    hot: bool = True,
 ) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, which must leave no ties.
 
     ``following`` maps new column names to the columns whose value they take from the group's
-    next row, as ``lead`` does.
+    next row, as ``lead`` does. With ``hot=False``, every group is known to fit a task, and this
+    is a plain window.
 
-    The rows are cut into evenly sized slices of the overall order, so a hot group fills many
-    slices, and each slice is numbered by itself. The slices come from a random sample and are
-    therefore stored, which keeps them fixed when tasks run again. Groups that cross a border
+    Otherwise the rows are cut into evenly sized slices of the overall order, so a hot group fills
+    many slices, and each slice is numbered by itself. The slices come from a random sample and
+    are therefore stored, which keeps them fixed when tasks run again. Groups that cross a border
     then learn what came before them and what comes next from a table of two rows per slice.
     """
     following = following or {}
+
+    def numbered_within(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        leads = {name: F.lead(source).over(window) for name, source in following.items()}
+        return {number: F.row_number().over(window).cast("bigint")} | leads
+
+    if not hot:
+        return rows.withColumns(numbered_within(*group))
+
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = ["_slice", *group]
-    within = Window.partitionBy(*piece).orderBy(*order)
-    numbered = sliced.withColumns(
-        {number: F.row_number().over(within).cast("bigint")}
-        | {name: F.lead(source).over(within) for name, source in following.items()}
-    )
+    numbered = sliced.withColumns(numbered_within(*piece))
     if len(sliced.inputFiles()) > 1:
         borders = _border_pieces(sliced, group, order, following)
         ends_piece = F.col(number) == F.col("_size")

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_text
-from sojourn.operators.joins import lookup
-from sojourn.operators.ordering import latest_per_key, number_rows
+from sojourn.operators.ordering import latest_per_key
 from sojourn.plans.changes.batches import in_arrival_batches
 from sojourn.plans.reports.visits import rank_all, rank_columns
-from sojourn.plans.stays import busiest_first, monthly_visits, visit_counts
+from sojourn.plans.stays import monthly_visits, visit_counts
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.incremental import KeyedTable
+from sojourn.sources.incremental import KeyedTable, within_range_of
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import NO_BATCH, Warehouse
 
@@ -37,6 +36,7 @@ class CurrentBookings:
             "booking_id bigint, hotel_id bigint, srch_ci string, srch_co string, "
             "last_change_id bigint, changed_at timestamp, cancelled boolean",
             key=["booking_id"],
+            sort_by="booking_id",
         )
 
     def load(self, bookings: DataFrame, batch: int = NO_BATCH) -> None:
@@ -60,11 +60,12 @@ class CurrentBookings:
         )
         recency = ["changed_at", "last_change_id"]
         latest = latest_per_key(offered, ["booking_id"], recency)
-        stored = self.table.rows_for(changes.select("booking_id").distinct())
+        nearby = self.table.rows(within_range_of(changes, "booking_id"))
+        stored = nearby.join(changes.select("booking_id").distinct(), "booking_id", "left_semi")
         before = stored.select("booking_id", F.struct(*_STATE).alias("before"))
         # Nulls sort first, so any change is newer than an untouched or unknown booking.
         newer = F.struct(*recency) > F.struct(*(f"before.{name}" for name in recency))
-        return lookup(latest, before, ["booking_id"]).where(newer)
+        return latest.join(before, "booking_id", "left").where(newer)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Those that were applied before have no effect."""
@@ -118,14 +119,15 @@ class CurrentVisitRanks:
         months = moved.select("month_visited").distinct()
         # The calendar has fewer than 120,000 months, so the list always fits a broadcast.
         counts = (
-            self.table.rows_for(F.broadcast(months))
+            self.table.rows()
+            .join(F.broadcast(months), "month_visited", "left_semi")
             .drop("rank")
             .unionByName(moved)
             .groupBy("hotel_id", "month_visited")
             .agg(F.sum("visit_count").alias("visit_count"))
             .where(F.col("visit_count") > 0)
         )
-        ranks = number_rows(counts, ["month_visited"], busiest_first(), "rank")
+        ranks = rank_all(counts, "month_visited")
         self.table.replace(months, ranks.withColumn("rank", F.col("rank").cast("int")), batch)
         self.bookings.table.merge(updates, batch)
 

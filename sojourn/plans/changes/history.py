@@ -1,50 +1,50 @@
 """What was known about bookings at earlier times."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import strict_date, utc_day
 from sojourn.functions.months import month_of
-from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import latest_per_key, number_rows
+from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.bookings import BOOKED_STAY, is_cancel
+from sojourn.plans.reports.visits import busiest_hotels, rank_columns, rank_leaders
+from sojourn.plans.stays import visit_counts
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.warehouse import Warehouse
 
 DAYS_BEFORE = (90, 30, 0)
+YEAR_END = datetime(2024, 1, 1, tzinfo=UTC)
+
+
+def delivered_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of both feeds as versions of a booking, each with the time it is ``valid_from``."""
+    originals = bookings.withColumns({"cancelled": F.lit(False), "valid_from": F.col("booked_at")})
+    amended = changes.withColumns({"cancelled": is_cancel(), "valid_from": F.col("changed_at")})
+    return union_all([originals, amended]).select(
+        "booking_id", "change_id", *BOOKED_STAY, "cancelled", "valid_from"
+    )
 
 
 def booking_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every booking with its period of validity.
 
-    The booking as first made always comes first, so only the changes need to be put in order.
+    The booking as first made always comes first, whatever its time says.
     """
-    first_change = changes.groupBy("booking_id").agg(F.min("changed_at").alias("valid_to"))
-    originals = (
-        bookings.select("booking_id", *BOOKED_STAY, F.col("booked_at").alias("valid_from"))
-        .dropDuplicates(["booking_id"])
-        .join(first_change, "booking_id", "left")
-        .withColumns({"version_no": F.lit(1), "cancelled": F.lit(False)})
-    )
-    ordered = number_rows(
-        changes.distinct(),
-        ["booking_id"],
-        ["changed_at", "change_id"],
-        "change_no",
-        following={"valid_to": "changed_at"},
-    )
-    known = bookings.select("booking_id", F.lit(1).alias("originals")).distinct()
-    amended = lookup(ordered, known, ["booking_id"]).withColumns(
-        {
-            "version_no": F.col("change_no") + F.coalesce("originals", F.lit(0)),
-            "cancelled": is_cancel(),
-            "valid_from": F.col("changed_at"),
-        }
-    )
-    return union_all([originals, amended]).select(
+    versions = delivered_versions(bookings, changes)
+    order = [F.col("change_id").isNotNull(), "valid_from", "change_id"]
+
+    def number(rows: DataFrame, hot: bool) -> DataFrame:
+        following = {"valid_to": "valid_from"}
+        return number_rows(
+            rows.distinct(), ["booking_id"], order, "version_no", following=following, hot=hot
+        )
+
+    return split_hot_keys(versions, "booking_id", hot_keys(versions, "booking_id"), number).select(
         "booking_id",
         F.col("version_no").cast("int"),
         "change_id",
@@ -56,6 +56,19 @@ def booking_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def bookings_as_of(bookings: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
+    """The live bookings, each once, going only by what was stamped before ``instant``."""
+    known = changes.where(F.col("changed_at") < F.lit(instant))
+    deciding = latest_per_key(known, ["booking_id"], ["changed_at", "change_id"])
+    untouched = (
+        bookings.where(F.col("booked_at") < F.lit(instant))
+        .select("booking_id", *BOOKED_STAY)
+        .distinct()
+        .join(deciding, "booking_id", "left_anti")
+    )
+    return untouched.unionByName(deciding.where(~is_cancel()).select(untouched.columns))
+
+
 def on_the_books(
     bookings: DataFrame, changes: DataFrame, days_before: Sequence[int] = DAYS_BEFORE
 ) -> DataFrame:
@@ -116,3 +129,16 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_the_books(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "booking_changes")
     )
+
+
+def busiest_hotels_as_of(
+    spark: SparkSession, data_dir: str, *, instant: datetime = YEAR_END, count: int = 10
+) -> DataFrame:
+    """Reproduce each month's busiest hotels as the live bookings showed them at an instant.
+
+    Later bookings, amendments and cancellations are ignored, so a past report can be audited.
+    """
+    live = bookings_as_of(
+        read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "booking_changes"), instant
+    )
+    return busiest_hotels(rank_columns(rank_leaders(visit_counts(live), count)), count)

@@ -9,7 +9,7 @@ from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_of
 from sojourn.sources.catalog import add_partitions, drop_partitions, register_table
-from sojourn.sources.feeds import feed_path, read_files
+from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
 TABLE = "bookings_by_month"
@@ -75,7 +75,7 @@ def reload_check_in_months(
 ) -> DataFrame:
     """Store bookings by check-in month, reload some months without repeats, and count all."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    bookings = read_files(spark, feed_path(data_dir, "bookings"))
+    bookings = read_as_delivered(spark, data_dir, "bookings")
     store_by_month(warehouse, bookings)
     stored = reload_months(warehouse, bookings, months)
     return stored.groupBy(MONTH).agg(

@@ -1,7 +1,8 @@
 """How the stays of one user relate to each other.
 
-An agency account can hold a large part of all bookings, so nothing here pairs a user's stays or
-gathers them in one task.
+Ordinary users are brought together by one shuffle, which then serves all the work on them. An
+agency account can hold a large part of all bookings, so its stays are spread over many tasks
+instead. No user's stays are ever paired with each other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,62 +10,67 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.graphs import page_rank
 from sojourn.operators.intervals import count_overlaps, label_chains
-from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows
-from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, guest_stays, with_last_night
+from sojourn.operators.skew import Plan, hot_keys, split_hot_keys
+from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, STAY, dated_bookings, with_last_night
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 
 
+def per_user(bookings: DataFrame, plan: Plan) -> DataFrame:
+    """Run ``plan`` on the valid stays of ordinary users, and on those of very large accounts."""
+    known = bookings.where(F.col("user_id").isNotNull())
+    deliveries = dated_bookings(known, 1).select("booking_id", "user_id", *STAY)
+    agencies = hot_keys(bookings, "user_id")
+    return split_hot_keys(
+        deliveries, "user_id", agencies, lambda rows, hot: plan(rows.distinct(), hot)
+    )
+
+
 def overlap_counts(bookings: DataFrame) -> DataFrame:
     """The stays that share a night with others of their user: how many, and how many there."""
 
-    def with_others(stays: DataFrame, key: list[str], name: str, how: str) -> DataFrame:
-        stays = materialize(stays)
-        counts = count_overlaps(stays, NIGHTS, key=key, name=name)
-        others = counts.withColumn(name, F.col(name) - 1).where(F.col(name) > 0)
-        return lookup(stays, others, [*key, *NIGHTS], how)
+    def count(stays: DataFrame, hot: bool) -> DataFrame:
+        def among(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+            # Counting a hot key reads its rows twice.
+            rows = materialize(rows) if hot else rows
+            return count_overlaps(rows, NIGHTS, key=key, name=name, hot=hot)
 
-    stays = with_last_night(guest_stays(bookings))
-    overlapping = with_others(stays, ["user_id"], "overlap_count", "inner")
-    counted = with_others(overlapping, ["user_id", "hotel_id"], "same_hotel_count", "left")
-    return counted.select("booking_id", "user_id", "overlap_count", "same_hotel_count").fillna(0)
+        anywhere = among(with_last_night(stays), ["user_id"], "overlap_count")
+        overlapping = anywhere.where(F.col("overlap_count") > 0)
+        return among(overlapping, ["user_id", "hotel_id"], "same_hotel_count")
+
+    counted = per_user(bookings, count)
+    return counted.select("booking_id", "user_id", "overlap_count", "same_hotel_count")
 
 
 def trips(bookings: DataFrame) -> DataFrame:
     """Each user's overlapping and back-to-back stays, merged into trips."""
-    chained = label_chains(
-        guest_stays(bookings),
-        ["user_id"],
-        start=F.unix_date("check_in"),
-        end=F.unix_date("check_out"),
-        gap=0,
-        name="trip",
-    )
-    return (
-        chained.groupBy("user_id", "trip")
-        .agg(
-            F.min("check_in").alias("trip_start"),
+
+    def merge(stays: DataFrame, hot: bool) -> DataFrame:
+        start, end = F.unix_date("check_in"), F.unix_date("check_out")
+        chained = label_chains(stays, ["user_id"], start=start, end=end, gap=0, hot=hot)
+        trip_start = F.date_from_unix_date("chain_start").alias("trip_start")
+        return chained.groupBy("user_id", trip_start).agg(
             F.max("check_out").alias("trip_end"),
             F.count("*").alias("stays"),
             F.count_distinct("hotel_id").alias("hotel_count"),
         )
-        .withColumn("is_extended", F.datediff("trip_end", "trip_start") > EXTENDED_NIGHTS)
-        .drop("trip")
-    )
+
+    is_extended = F.datediff("trip_end", "trip_start") > EXTENDED_NIGHTS
+    return per_user(bookings, merge).withColumn("is_extended", is_extended)
 
 
 def hotel_moves(bookings: DataFrame) -> DataFrame:
     """How often a stay at hotel ``source`` was followed by one at ``target``, as ``weight``."""
-    ordered = number_rows(
-        guest_stays(bookings).drop("check_out"),
-        ["user_id"],
-        ["check_in", "booking_id"],
-        "stay_no",
-        following={"target": "hotel_id"},
-    )
+
+    def follow(stays: DataFrame, hot: bool) -> DataFrame:
+        order, following = ["check_in", "booking_id"], {"target": "hotel_id"}
+        return number_rows(stays, ["user_id"], order, "stay_no", following=following, hot=hot)
+
     return (
-        ordered.where(F.col("target") != F.col("hotel_id"))
+        per_user(bookings, follow)
+        .where(F.col("target") != F.col("hotel_id"))
         .groupBy(F.col("hotel_id").alias("source"), "target")
         .agg(F.count("*").alias("weight"))
     )

@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.plans.changes.bookings import is_cancel
-from sojourn.plans.models.features import FACTS, TRAINING_CUTOFF, booked_before, with_features
+from sojourn.plans.models.features import (
+    PROFILE,
+    TRAINING_CUTOFF,
+    booked_before,
+    profile,
+    with_features,
+)
 from sojourn.plans.stays import valid_stays
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.scratch import materialize
+from sojourn.sources.scratch import materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 
 def labelled_stays(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The valid stays with their facts, and whether each was ever ``cancelled``."""
+    """The valid stays with their profile, and whether each was ever ``cancelled``."""
     cancels = changes.where(is_cancel()).select("booking_id", F.lit(True).alias("cancelled"))
-    stays = valid_stays(bookings, *FACTS).join(cancels.distinct(), "booking_id", "left")
+    stays = valid_stays(bookings, *profile()).join(cancels.distinct(), "booking_id", "left")
     return stays.fillna({"cancelled": False})
 
 
@@ -28,11 +34,14 @@ def train(stays: DataFrame, path: str) -> LogisticRegressionModel | None:
 
     Logistic regression keeps its probabilities calibrated, so they can discount visit counts.
     """
-    if stays.isEmpty():
-        return None
     label = F.col("cancelled").cast("double").alias("label")
-    estimator = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-    estimator.fit(with_features(stays).select("features", label)).write().overwrite().save(path)
+    examples, size = materialize_counted(stays.groupBy(*PROFILE, label).count())
+    if not size:
+        return None
+    estimator = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4
+    )
+    estimator.fit(with_features(examples)).write().overwrite().save(path)
     return LogisticRegressionModel.load(path)
 
 
@@ -69,9 +78,10 @@ def predict_cancellation(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
-    stays = materialize(labelled_stays(bookings, read_feed(spark, data_dir, "booking_changes")))
-    model = train(stays.where(booked_before(cutoff)), warehouse.folder.child("cancellation_model"))
-    later = with_probability(stays.where(~booked_before(cutoff)), model)
+    changes = read_feed(spark, data_dir, "booking_changes")
+    earlier = labelled_stays(bookings.where(booked_before(cutoff)), changes)
+    model = train(earlier, warehouse.folder.child("cancellation_model"))
+    later = with_probability(labelled_stays(bookings.where(~booked_before(cutoff)), changes), model)
     scored = warehouse.overwrite(
         "cancel_probabilities", later.select("booking_id", "cancelled", "cancel_probability")
     )

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.operators.clustering import refine_clusters
+from sojourn.operators.intervals import count_overlaps_with
 from sojourn.operators.ordering import number_rows
 from sojourn.plans.readings import daily_temperatures
+from sojourn.plans.stays import distinct_extended_stays, nights, stay_as_booked
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
@@ -60,6 +62,21 @@ def seasonal_curves(days: DataFrame) -> DataFrame:
     )
 
 
+def expected_temperatures(stays: DataFrame, curves: DataFrame) -> DataFrame:
+    """Add ``expected_temperature``, the mean of the hotel's curve over all days of a stay.
+
+    The mean of a sine wave over consecutive days is its value at their middle, damped by their
+    number, so no stay is expanded into days. Stays at hotels without a curve are left out.
+    """
+    half_day = math.pi / DAYS_PER_YEAR
+    middle = (F.unix_date("check_in") + F.unix_date("check_out")) * half_day
+    days = nights() + 1
+    damping = F.sin(days * half_day) / (days * math.sin(half_day))
+    wave = F.col("cos_weight") * F.cos(middle) + F.col("sin_weight") * F.sin(middle)
+    expected = (F.col("base_level") + damping * wave).alias("expected_temperature")
+    return stays.join(curves, "hotel_id").select(*stays.columns, expected)
+
+
 def climates(days: DataFrame, count: int = 4) -> DataFrame:
     """Cluster the hotels with a full year of weather by its mean and its standard deviation.
 
@@ -107,6 +124,25 @@ def seasonal_temperature_model(
     return warehouse.overwrite("seasonal_curves", seasonal_curves(days))
 
 
+def expected_stay_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the mean temperature of extended stays without any reading, from yearly curves.
+
+    These are the stays that still lie ahead, or that fall into a gap in their hotel's weather.
+    """
+    days = materialize(daily_temperatures(read_feed(spark, data_dir, "hotel_weather")))
+    stays = distinct_extended_stays(read_feed(spark, data_dir, "bookings"))
+    counted = count_overlaps_with(
+        expected_temperatures(stays, seasonal_curves(days)),
+        ("check_in", "check_out"),
+        days,
+        ("weather_day", "weather_day"),
+        key=["hotel_id"],
+        name="days_covered",
+    )
+    unmeasured = counted.where(F.col("days_covered") == 0)
+    return unmeasured.select(*stay_as_booked(), "expected_temperature")
+
+
 def climate_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, count: int = 4
 ) -> DataFrame:

@@ -1,4 +1,9 @@
-"""What the models may know about a booking: its own row, without the check-out date."""
+"""What the models may know about a booking: its own row, without the check-out date.
+
+The facts are reduced to a coarse *profile*. There are fewer than 300,000 possible profiles, so
+one aggregation turns any number of bookings into a small weighted training set, and a model that
+needs many passes makes them over that.
+"""
 
 from datetime import UTC, datetime
 
@@ -13,16 +18,19 @@ from sojourn.functions.numbers import is_finite
 TRAINING_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
 
 CHANNELS = ["direct", "search", "affiliate", "email", "metasearch", "phone"]
-FACTS = [
-    "booked_at",
-    "distance_km",
-    "is_mobile",
-    "is_package",
-    "channel",
-    "srch_adults_cnt",
-    "srch_children_cnt",
-    "srch_rm_cnt",
-]
+FLAGS = {
+    "package": "is_package",
+    "mobile": "is_mobile",
+    "alone": "srch_adults_cnt = 1",
+    "with_children": "srch_children_cnt > 0",
+    "several_rooms": "srch_rm_cnt > 1",
+    "weekend_arrival": "weekday(check_in) IN (4, 5)",
+}
+STEPS = ["lead_step", "distance_step"]
+PROFILE = [*FLAGS, "channel_no", *STEPS]
+
+# Amounts are cut into this many steps per unit of their natural logarithm.
+STEPS_PER_LOG = 2.5
 # Larger values are typing errors, and must not pull a linear model.
 MAX_LEAD_DAYS = 730
 MAX_DISTANCE_KM = 20_000
@@ -33,28 +41,30 @@ def booked_before(cutoff: datetime) -> Column:
     return F.col("booked_at") < F.lit(cutoff)
 
 
-def with_features(bookings: DataFrame) -> DataFrame:
-    """Add the vector ``features``, made from ``FACTS`` and the date ``check_in``.
-
-    Every row gets one: a missing amount is zero beside a flag, and an unseen category sets none.
-    """
-    distance = F.when(is_finite("distance_km"), F.col("distance_km"))
+def profile() -> list[Column]:
+    """The ``PROFILE`` columns of a bookings row that has the date ``check_in``."""
     lead = F.datediff("check_in", utc_day("booked_at"))
-    flags = [
-        F.col("is_package"),
-        F.col("is_mobile"),
-        F.col("srch_adults_cnt") == 1,
-        F.col("srch_children_cnt") > 0,
-        F.col("srch_rm_cnt") > 1,
-        F.weekday("check_in").isin(4, 5),
-        *(F.col("channel") == channel for channel in CHANNELS),
+    return [
+        *(F.expr(condition).eqNullSafe(True).alias(flag) for flag, condition in FLAGS.items()),
+        F.zeroifnull(F.array_position(F.lit(CHANNELS), F.col("channel"))).alias("channel_no"),
+        _log_step(lead, MAX_LEAD_DAYS).alias("lead_step"),
+        _log_step(F.col("distance_km"), MAX_DISTANCE_KM).alias("distance_step"),
     ]
-    parts = [*_log_curve(lead, MAX_LEAD_DAYS), *_log_curve(distance, MAX_DISTANCE_KM), *flags]
+
+
+def with_features(profiles: DataFrame) -> DataFrame:
+    """Add the vector ``features``, made from the ``PROFILE`` columns.
+
+    Every row gets one: a missing amount is zero beside a flag, and an unseen channel sets none.
+    """
+    parts = [F.col(flag) for flag in FLAGS]
+    parts += [F.col("channel_no") == number for number in range(1, len(CHANNELS) + 1)]
+    for step in map(F.col, STEPS):
+        parts += [step.isNull(), step, step * step]
     values = F.array(*(F.coalesce(part.cast("double"), F.lit(0.0)) for part in parts))
-    return bookings.withColumn("features", array_to_vector(values))
+    return profiles.withColumn("features", array_to_vector(values))
 
 
-def _log_curve(amount: Column, limit: float) -> list[Column]:
-    """An amount as a missing flag, its logarithm and that logarithm squared."""
-    scale = F.log1p(F.least(F.greatest(amount, F.lit(0)), F.lit(limit)))
-    return [amount.isNull(), scale, scale * scale]
+def _log_step(amount: Column, limit: float) -> Column:
+    bounded = F.least(F.greatest(amount, F.lit(0)), F.lit(limit))
+    return F.when(is_finite(amount), F.rint(F.log1p(bounded) * STEPS_PER_LOG).cast("int"))

@@ -9,6 +9,7 @@ that the user never visited. The best new hotels are thus among the first unseen
 ranked lists, and no user is ever paired with every hotel.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows, top_per_group
+from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.models.features import TRAINING_CUTOFF, booked_before
 from sojourn.sources.feeds import read_feed
@@ -24,8 +26,6 @@ from sojourn.sources.warehouse import Warehouse
 
 EXPLORATION = 3.0
 PAIR = ["user_id", "hotel_id"]
-# A user who must be walked far down a list is walked in stretches of this many places.
-STRETCH = 10_000
 
 
 def booked_pairs(bookings: DataFrame) -> DataFrame:
@@ -34,7 +34,10 @@ def booked_pairs(bookings: DataFrame) -> DataFrame:
 
 
 def popularity_lists(history: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Each hotel's ``place`` by ``users``, in its ``town`` and in the overall list (null town)."""
+    """Each hotel's ``place`` by users, in its ``town`` and in the overall list (null town).
+
+    ``list_share`` is its part of the list's users, and ``overall_share`` its part of all.
+    """
     town = F.when(F.col("city").isNotNull(), F.xxhash64("country", "city"))
     listed = (
         history.groupBy("hotel_id")
@@ -42,46 +45,61 @@ def popularity_lists(history: DataFrame, hotels: DataFrame) -> DataFrame:
         .join(hotels.select("hotel_id", town.alias("town")), "hotel_id", "left")
         .withColumn("town", F.explode(F.array_distinct(F.array("town", F.lit(None)))))
     )
-    return materialize(number_rows(listed, ["town"], [-F.col("users"), "hotel_id"], "place"))
+    ranked = number_rows(listed, ["town"], [-F.col("users"), "hotel_id"], "place")
+    sizes = ranked.groupBy("town").agg(F.sum("users").alias("list_users"))
+    shares = {
+        "list_share": F.col("users") / F.col("list_users"),
+        "overall_share": F.try_divide("users", F.lit(history.count())),
+    }
+    return lookup(ranked, sizes, ["town"]).withColumns(shares).drop("users", "list_users")
 
 
-def candidates(history: DataFrame, lists: DataFrame, count: int) -> DataFrame:
-    """Score, for each user and list they know, at least its first ``count`` unseen hotels.
+def first_unseen(seen: DataFrame, lists: DataFrame, count: int, hot: bool) -> DataFrame:
+    """For each user and list, the first ``count`` hotels whose place is not among the ``seen``.
 
-    A user who knows ``seen`` hotels of a list finds these within its first ``seen + count``.
+    A user's n-th seen place has ``place - n`` unseen ones above it. The k-th unseen place is
+    therefore k, pushed down by one for every seen place with fewer than k unseen ones above it.
     """
-    depth = F.col("seen") + count
+    numbered = number_rows(seen, ["user_id", "town"], ["place"], "seen_no", hot=hot)
+    unseen_above = F.col("place") - F.col("seen_no")
+    places = F.array(*(k + F.count_if(unseen_above < k) for k in range(1, count + 1)))
     wanted = (
-        history.join(lists.select("hotel_id", "town"), "hotel_id")
-        .groupBy("user_id", "town")
-        .agg(F.count("*").alias("seen"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(STRETCH))))
-        .repartition("user_id", "town", "start")
-        .withColumn(
-            "place", F.explode(F.sequence("start", F.least(F.col("start") + STRETCH - 1, depth)))
-        )
-    )
-    sizes = lists.groupBy("town").agg(F.sum("users").alias("list_users"))
-    all_users = history.agg(F.count("*")).scalar()
-    affinity = F.when(F.col("town").isNull(), 0.0).otherwise(F.col("seen") / F.col("list_users"))
-    score = F.col("users") * (affinity + F.try_divide(F.lit(EXPLORATION), all_users))
-    offered = lookup(wanted, lookup(lists, sizes, ["town"]), ["town", "place"], "inner")
-    return offered.select(*PAIR, "town", "place", score.alias("score")).join(
-        history, PAIR, "left_anti"
+        numbered.groupBy("user_id", "town")
+        .agg(F.count("*").alias("seen"), places.alias("places"))
+        .select("user_id", "town", "seen", F.explode("places").alias("place"))
     )
+    return lookup(wanted, lists, ["town", "place"], "inner")
+
+
+def recommendations(
+    history: DataFrame, lists: DataFrame, count: int, agencies: Sequence[int]
+) -> DataFrame:
+    """Each user's most likely new hotels, ranked; ``agencies`` are the hot users."""
+    affinity = F.when(F.col("town").isNull(), 0.0).otherwise(F.col("seen") * F.col("list_share"))
+    score = affinity + EXPLORATION * F.col("overall_share")
+
+    def best(seen: DataFrame, hot: bool) -> DataFrame:
+        scores = first_unseen(seen, lists, count, hot).groupBy(PAIR).agg(F.max(score).alias("score"))
+        return top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
+
+    ranked = split_hot_keys(_seen_places(history, lists), "user_id", agencies, best)
+    return ranked.select("user_id", "rank", "hotel_id")
+
+
+def busiest_unseen(
+    history: DataFrame, lists: DataFrame, count: int, agencies: Sequence[int]
+) -> DataFrame:
+    """The baseline: each user's most popular new hotels."""
+    overall = lists.where(F.col("town").isNull())
 
+    def busiest(seen: DataFrame, hot: bool) -> DataFrame:
+        return first_unseen(seen, overall, count, hot).select(PAIR)
 
-def best_candidates(offered: DataFrame, count: int) -> DataFrame:
-    """Each user's hotels with the highest score, ranked."""
-    scores = offered.groupBy(PAIR).agg(F.max("score").alias("score"))
-    best = top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
-    return best.select("user_id", "rank", "hotel_id")
+    return split_hot_keys(_seen_places(history, overall), "user_id", agencies, busiest)
 
 
-def busiest_candidates(offered: DataFrame, count: int) -> DataFrame:
-    """The baseline: each user's most popular unseen hotels, ranked."""
-    overall = offered.where(F.col("town").isNull())
-    return top_per_group(overall, ["user_id"], ["place"], count).select("user_id", "rank", "hotel_id")
+def _seen_places(history: DataFrame, lists: DataFrame) -> DataFrame:
+    return history.join(lists, "hotel_id").select("user_id", "town", "place")
 
 
 def hits(later: DataFrame, **methods: DataFrame) -> DataFrame:
@@ -111,10 +129,10 @@ def recommend_hotels(
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
     history = materialize(booked_pairs(bookings.where(booked_before(cutoff))))
-    lists = popularity_lists(history, read_feed(spark, data_dir, "hotels"))
-    offered = materialize(candidates(history, lists, count))
-    stored = warehouse.overwrite("recommendations", best_candidates(offered, count))
+    lists = materialize(popularity_lists(history, read_feed(spark, data_dir, "hotels")))
+    agencies = hot_keys(history, "user_id")
+    stored = warehouse.overwrite("recommendations", recommendations(history, lists, count, agencies))
     later = booked_pairs(bookings.where(~booked_before(cutoff)))
-    baseline = busiest_candidates(offered, count)
+    baseline = busiest_unseen(history, lists, count, agencies)
     warehouse.report("recommendation_hits", hits(later, model=stored, baseline=baseline))
     return stored

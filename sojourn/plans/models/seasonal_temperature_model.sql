@@ -1,22 +1,2 @@
--- Least squares in two steps: take the cosine out of both other series, then fit the sine.
-WITH series AS (
-    SELECT hotel_id, temperature AS t, 2 * pi() * (weather_day - DATE '1970-01-01') / 365.25 AS x,
-        cos(x) AS c, sin(x) AS s
-    FROM hotel_days
-    QUALIFY count(DISTINCT month(weather_day)) OVER (PARTITION BY hotel_id) >= 9
-),
-apart AS (
-    SELECT *, s - c * regr_slope(s, c) OVER (PARTITION BY hotel_id) AS s_alone FROM series
-),
-with_sine AS (
-    SELECT *, regr_slope(t, s_alone) OVER (PARTITION BY hotel_id) AS sin_weight FROM apart
-),
-fitted AS (
-    SELECT *, regr_slope(t - sin_weight * s, c) OVER (PARTITION BY hotel_id) AS cos_weight,
-        regr_intercept(t - sin_weight * s, c) OVER (PARTITION BY hotel_id) AS base_level
-    FROM with_sine
-)
-SELECT hotel_id, count(*) AS day_count, avg(f.base_level) AS base_level,
-    avg(f.cos_weight) AS cos_weight, avg(f.sin_weight) AS sin_weight,
-    sqrt(avg((t - f.base_level - f.cos_weight * c - f.sin_weight * s) ** 2)) AS rmse
-FROM fitted f GROUP BY hotel_id
+-- The least-squares yearly curve of each hotel with temperatures in nine months of the year.
+SELECT * FROM seasonal_curves

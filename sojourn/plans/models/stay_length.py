@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import loose_date, strict_date
-from sojourn.plans.models.features import FACTS, TRAINING_CUTOFF, booked_before, with_features
+from sojourn.plans.models.features import (
+    PROFILE,
+    TRAINING_CUTOFF,
+    booked_before,
+    profile,
+    with_features,
+)
 from sojourn.plans.stays import nights, valid_stays
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
@@ -17,32 +23,52 @@ from sojourn.sources.warehouse import Warehouse
 LONGEST_ESTIMATE = 3650
 
 
-def train(stays: DataFrame, path: str) -> LinearRegressionModel | None:
+def profiled_stays(bookings: DataFrame) -> DataFrame:
+    """The valid stays with their profile and their true length in ``nights``."""
+    return valid_stays(bookings, *profile()).withColumn("nights", nights())
+
+
+def train(lengths: DataFrame, path: str) -> LinearRegressionModel | None:
     """Fit the model, store it at ``path`` and load it again; None if there are no stays.
 
-    The target is the logarithm of ``nights``. Its mean is close to the median length, which is
-    what keeps the absolute error low, and mistyped years barely move it. The normal equations
-    need a single pass over the stays.
+    ``lengths`` has the ``count`` of stays per profile and number of ``nights``. The target is
+    the logarithm of that number. Its mean is close to the median length, which is what keeps the
+    absolute error low, and mistyped years barely move it.
     """
-    if stays.isEmpty():
+    if lengths.isEmpty():
         return None
-    examples = with_features(stays).select("features", F.log("nights").alias("label"))
-    LinearRegression(solver="normal", regParam=1e-6).fit(examples).write().overwrite().save(path)
+    stays = F.sum("count")
+    examples = lengths.groupBy(PROFILE).agg(
+        (F.sum(F.log("nights") * F.col("count")) / stays).alias("label"), stays.alias("stays")
+    )
+    estimator = LinearRegression(solver="normal", regParam=1e-6, weightCol="stays")
+    estimator.fit(with_features(examples)).write().overwrite().save(path)
     return LinearRegressionModel.load(path)
 
 
-def with_estimate(bookings: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def with_estimate(profiles: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
     """Add ``estimated_nights``, a whole number of at least one."""
     if model is None:
-        return bookings.withColumn("estimated_nights", F.lit(1.0))
+        return profiles.withColumn("estimated_nights", F.lit(1.0))
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LONGEST_ESTIMATE)))
     estimate = F.rint(F.exp(bounded)).alias("estimated_nights")
-    return model.transform(with_features(bookings)).select(*bookings.columns, estimate)
+    return model.transform(with_features(profiles)).select(*profiles.columns, estimate)
 
 
-def errors(scored: DataFrame, training: DataFrame) -> DataFrame:
+def open_ended_estimates(bookings: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+    """The ``estimated_nights`` of each booking without a usable check-out date."""
+    profiles = (
+        bookings.where(strict_date("srch_co").isNull())
+        .withColumn("check_in", loose_date("srch_ci"))
+        .select("booking_id", *profile())
+        .distinct()
+    )
+    return with_estimate(profiles, model).select("booking_id", "estimated_nights")
+
+
+def errors(scored: DataFrame, lengths: DataFrame) -> DataFrame:
     """The mean absolute error of the estimates, and of always guessing the training median."""
-    median = training.agg(F.median("nights")).scalar()
+    median = lengths.agg(F.percentile("nights", 0.5, F.col("count"))).scalar()
     return scored.withColumn("median", median).agg(
         F.count("*").alias("stays"),
         F.avg(F.abs(F.col("estimated_nights") - F.col("nights"))).alias("model_error"),
@@ -64,16 +90,12 @@ def estimate_stay_length(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
-    stays = materialize(valid_stays(bookings, *FACTS).withColumn("nights", nights()))
-    training = stays.where(booked_before(cutoff))
-    model = train(training, warehouse.folder.child("stay_length_model"))
-
-    open_ended = bookings.where(strict_date("srch_co").isNull()).select(
-        "booking_id", loose_date("srch_ci").alias("check_in"), *FACTS
-    )
-    estimates = with_estimate(open_ended.distinct(), model).select("booking_id", "estimated_nights")
-    warehouse.overwrite("estimated_stay_lengths", estimates)
-
-    scored = with_estimate(stays.where(~booked_before(cutoff)), model)
-    warehouse.report("stay_length_errors", errors(scored, training))
-    return scored.select("booking_id", "nights", "estimated_nights")
+    earlier = profiled_stays(bookings.where(booked_before(cutoff)))
+    lengths = materialize(earlier.groupBy(*PROFILE, "nights").count())
+    model = train(lengths, warehouse.folder.child("stay_length_model"))
+    warehouse.overwrite("estimated_stay_lengths", open_ended_estimates(bookings, model))
+
+    later = with_estimate(profiled_stays(bookings.where(~booked_before(cutoff))), model)
+    scored = materialize(later.select("booking_id", "nights", "estimated_nights"))
+    warehouse.report("stay_length_errors", errors(scored, lengths))
+    return scored

@@ -1,17 +1,2 @@
--- All ids that each id reaches through shared names and addresses.
-WITH RECURSIVE listings AS (
-    SELECT DISTINCT hotel_id, n.key AS name_key, a.key AS address_key
-    FROM hotel_weather JOIN hotel_numbers USING (id)
-    LEFT JOIN match_keys n ON name = n.text
-    LEFT JOIN match_keys a ON address = a.text
-    WHERE hotel_id IS NOT NULL
-),
-reached AS (
-    SELECT DISTINCT hotel_id, hotel_id AS other_id FROM listings
-    UNION
-    SELECT r.hotel_id, b.hotel_id
-    FROM reached r
-    JOIN listings a ON a.hotel_id = r.other_id
-    JOIN listings b ON a.name_key = b.name_key AND a.address_key = b.address_key
-)
-SELECT hotel_id, min(other_id) AS canonical_id, count(*) AS group_size FROM reached GROUP BY ALL
+-- Each hotel id with the lowest id and the size of its group of listings.
+SELECT * FROM relisted_groups

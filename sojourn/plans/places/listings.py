@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.months import month_text
 from sojourn.functions.text import hotel_number, match_key
 from sojourn.operators.graphs import connected_groups
 from sojourn.operators.joins import lookup
+from sojourn.plans.reports.visits import rank_leaders
+from sojourn.plans.stays import at_known_hotel, visit_counts
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 
@@ -58,6 +61,19 @@ def relisted_groups(weather: DataFrame) -> DataFrame:
     return connected_groups(members, links).toDF("hotel_id", "canonical_id", "group_size")
 
 
+def united_leaders(bookings: DataFrame, groups: DataFrame, count: int = 10) -> DataFrame:
+    """Each month's busiest hotels, with the ids of each of :func:`relisted_groups` as one."""
+    united = (
+        visit_counts(at_known_hotel(bookings))
+        .join(groups.where(F.col("group_size") > 1), "hotel_id", "left")
+        .groupBy(F.coalesce("canonical_id", "hotel_id").alias("hotel_id"), "month")
+        .agg(F.sum("visit_count").alias("visit_count"), F.count("*").alias("visited_ids"))
+    )
+    month = month_text("month").alias("month_visited")
+    leaders = rank_leaders(united, count)
+    return leaders.select(month, "rank", "hotel_id", "visit_count", "visited_ids")
+
+
 def recover_weather_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the hotel of weather rows with an unreadable id from their name and address."""
     return recovered_ids(
@@ -68,3 +84,12 @@ def recover_weather_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_relisted_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the ids under which one hotel was listed, so that rankings can count it once."""
     return relisted_groups(read_feed(spark, data_dir, "hotel_weather"))
+
+
+def busiest_united_hotels(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """Report each month's busiest hotels, counting a relisted hotel once under its lowest id.
+
+    A hotel whose visits are split over several ids can otherwise miss the ranking altogether.
+    """
+    groups = link_relisted_hotels(spark, data_dir)
+    return united_leaders(read_feed(spark, data_dir, "bookings"), groups, count)

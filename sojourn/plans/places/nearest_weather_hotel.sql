@@ -1,8 +1,2 @@
 -- The nearest hotel with weather within 25 km of each hotel without.
-SELECT hotel_id, other_id AS source_hotel_id, km AS distance_km
-FROM hotels ANTI JOIN hotel_days USING (hotel_id)
-LEFT JOIN (
-    SELECT * FROM hotel_distances
-    WHERE km <= 25 AND other_id IN (SELECT hotel_id FROM hotel_days)
-    QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY round(km, 9), other_id) = 1
-) USING (hotel_id)
+SELECT * FROM stand_ins

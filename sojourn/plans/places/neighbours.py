@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.geo import chord_of, great_circle_km, is_located, position
+from sojourn.operators.joins import lookup
 from sojourn.operators.spatial import nearest_within, proximity_groups
 from sojourn.plans.readings import finite_readings
+from sojourn.plans.reports.trends import FULL_RANGE, full_range_trends
+from sojourn.plans.stays import STAY, distinct_extended_stays, stay_as_booked
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 
@@ -32,6 +35,20 @@ def weather_stand_ins(hotels: DataFrame, weather: DataFrame, within_km: float =
     return lacking.select("hotel_id").join(nearest, "hotel_id", "left")
 
 
+def borrowed_trends(bookings: DataFrame, weather: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """The weather of extended stays as measured at their hotels' :func:`weather_stand_ins`.
+
+    One hotel may stand in for a whole city, so its readings meet each pair of dates only once.
+    """
+    stays = materialize(
+        distinct_extended_stays(bookings).join(stand_ins.dropna(subset="source_hotel_id"), "hotel_id")
+    )
+    at_source = ["source_hotel_id", "check_in", "check_out"]
+    trends = full_range_trends(stays.select(at_source).distinct().toDF(*STAY), weather)
+    borrowed = lookup(stays, trends.toDF(*at_source, *FULL_RANGE), at_source, "inner")
+    return borrowed.select(*stay_as_booked(), "source_hotel_id", *FULL_RANGE)
+
+
 def areas(hotels: DataFrame, within_km: float = 2.0) -> DataFrame:
     """Each hotel's area: all hotels that can be reached from it in steps of ``within_km``."""
     groups = proximity_groups(located(hotels), chord_of(within_km))
@@ -47,6 +64,18 @@ def nearest_weather_hotel(
     return weather_stand_ins(hotels, read_feed(spark, data_dir, "hotel_weather"), within_km)
 
 
+def stand_in_stay_trends(
+    spark: SparkSession, data_dir: str, *, within_km: float = 25.0
+) -> DataFrame:
+    """Give extended stays at hotels without weather the mean and warming of the nearest one.
+
+    Most hotels have no readings of their own, so their stays never reach the trend table.
+    """
+    weather = read_feed(spark, data_dir, "hotel_weather")
+    stand_ins = weather_stand_ins(read_feed(spark, data_dir, "hotels"), weather, within_km)
+    return borrowed_trends(read_feed(spark, data_dir, "bookings"), weather, stand_ins)
+
+
 def hotel_areas(spark: SparkSession, data_dir: str, *, within_km: float = 2.0) -> DataFrame:
     """Group neighbouring hotels into areas, whatever city they are listed under."""
     return areas(read_feed(spark, data_dir, "hotels"), within_km)

@@ -9,7 +9,7 @@ from sojourn.functions.text import is_blank
 from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import HOTEL_DAY, with_hotel_day
-from sojourn.sources.feeds import feed_path, read_feed, read_files, require_columns
+from sojourn.sources.feeds import read_as_delivered, read_feed, require_columns
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
 
@@ -113,8 +113,8 @@ def validate_bookings(
     """Accept or quarantine every booking once, and list each one's status."""
     stored = store_validated_bookings(
         warehouse or Warehouse.temporary(spark),
-        read_files(spark, feed_path(data_dir, "bookings")),
-        read_files(spark, feed_path(data_dir, "hotels")),
+        read_as_delivered(spark, data_dir, "bookings"),
+        read_as_delivered(spark, data_dir, "hotels"),
     )
     return stored.select("booking_id", "status", "copies")
 

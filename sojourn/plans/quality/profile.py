@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.text import is_blank
 from sojourn.operators.unions import union_all
-from sojourn.sources.feeds import feed_path, read_files
+from sojourn.sources.feeds import read_as_delivered
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _empty_profile(rows: DataFrame, texts: list[str]) -> DataFrame:
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the bookings and the weather as they were delivered."""
     profiles = {
-        feed: profile_columns(read_files(spark, feed_path(data_dir, feed)))
+        feed: profile_columns(read_as_delivered(spark, data_dir, feed))
         for feed in ("bookings", "hotel_weather")
     }
     return union_all(

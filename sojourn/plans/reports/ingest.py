@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.sources.catalog import register_table
-from sojourn.sources.feeds import feed_path, read_files
+from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
 BOOKINGS_TABLE = "bookings"
@@ -12,21 +12,20 @@ WEATHER_TABLE = "hotel_weather"
 WEATHER_COLUMNS = ["id", "name", "address", "avg_tmpr_c", "wthr_date"]
 
 
-def ingest(warehouse: Warehouse, table: str, path: str, file_format: str = "parquet") -> DataFrame:
-    """Replace a table with all rows and columns of the files at ``path``, and read it back."""
-    return warehouse.overwrite(table, read_files(warehouse.spark, path, file_format))
-
-
 def ingest_bookings(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
-    file_format: str = "parquet",
+    file_format: str | None = None,
 ) -> DataFrame:
-    """Copy the booking files, Avro or Parquet, into the table ``bookings``."""
-    path = feed_path(data_dir, "bookings", file_format)
-    return ingest(warehouse or Warehouse.temporary(spark), BOOKINGS_TABLE, path, file_format)
+    """Copy the booking files, Avro or Parquet, into the table ``bookings``.
+
+    Every row and column is kept as it is, new columns included, and nothing of an earlier load
+    remains. The result is the table as read back by name.
+    """
+    delivered = read_as_delivered(spark, data_dir, "bookings", file_format)
+    return (warehouse or Warehouse.temporary(spark)).overwrite(BOOKINGS_TABLE, delivered)
 
 
 def ingest_hotel_weather(
@@ -34,11 +33,11 @@ def ingest_hotel_weather(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
-    file_format: str = "parquet",
+    file_format: str | None = None,
 ) -> DataFrame:
-    """Copy the weather files into the table ``hotel_weather``."""
-    path = feed_path(data_dir, "hotel_weather", file_format)
-    return ingest(warehouse or Warehouse.temporary(spark), WEATHER_TABLE, path, file_format)
+    """Copy the weather files into the table ``hotel_weather``, in the same way as the bookings."""
+    delivered = read_as_delivered(spark, data_dir, "hotel_weather", file_format)
+    return (warehouse or Warehouse.temporary(spark)).overwrite(WEATHER_TABLE, delivered)
 
 
 def reregister_changed_table(
@@ -55,7 +54,7 @@ def reregister_changed_table(
     location = warehouse.folder.child(name)
     registration = (spark, warehouse.qualified(name), location, warehouse.table_format)
 
-    weather = read_files(spark, feed_path(data_dir, "hotel_weather"))
+    weather = read_as_delivered(spark, data_dir, "hotel_weather")
     for load in (weather.select(WEATHER_COLUMNS), weather):
         warehouse.write_files(name, load, location)
         register_table(*registration, replace=False)

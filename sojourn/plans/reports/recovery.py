@@ -1,13 +1,14 @@
 """A drill that proves, on real storage, that an interrupted run can just be started again."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.plans.reports.run import build_tables
 from sojourn.plans.reports.visits import RANK_TABLE
-from sojourn.sources.feeds import feed_path, read_files
+from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,16 +43,17 @@ def restart_stopped_run(
 ) -> DataFrame:
     """Interrupt a run in mid-write, start it again, and summarise the rank table per month."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    bookings = read_files(spark, feed_path(data_dir, "bookings"))
-    weather = read_files(spark, feed_path(data_dir, "hotel_weather"))
+    bookings = read_as_delivered(spark, data_dir, "bookings")
+    weather = read_as_delivered(spark, data_dir, "hotel_weather")
+    run_id = f"drill-{uuid.uuid4().hex}"
     try:
-        build_tables(InterruptedWarehouse(warehouse, stop_during), bookings, weather)
+        build_tables(InterruptedWarehouse(warehouse, stop_during), bookings, weather, run_id=run_id)
     except RunStopped as stop:
         log.info("%s; starting again with the leftover files in place", stop)
     else:
         raise ValueError(f"The run writes no table named {stop_during}")
 
-    ranks = build_tables(warehouse, bookings, weather)[RANK_TABLE]
+    ranks = build_tables(warehouse, bookings, weather, run_id=run_id)[RANK_TABLE]
     return ranks.groupBy("month_visited").agg(
         F.count("*").alias("hotel_rows"),
         F.sum("visit_count").alias("visits"),

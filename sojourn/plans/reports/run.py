@@ -1,5 +1,8 @@
 """The whole run, from delivered files to reports."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from sojourn.plans.reports.temperatures import (
 )
 from sojourn.plans.reports.trends import TREND_TABLE, preview, store_stay_trends
 from sojourn.plans.reports.visits import RANK_TABLE, busiest_hotels, store_visit_ranks
-from sojourn.sources.feeds import feed_path, read_files, require_columns
+from sojourn.sources.feeds import read_as_delivered, require_columns
 from sojourn.sources.warehouse import Warehouse
 
 # Each report, the table that it reads and how it is taken from it.
@@ -21,27 +24,45 @@ REPORTS = {
     "busiest_hotels_per_month": (RANK_TABLE, busiest_hotels),
     "extended_stay_preview": (TREND_TABLE, preview),
 }
+# The folder in which a run with an id notes the tables that it has finished.
+JOURNALS = "_runs"
+
+log = logging.getLogger(__name__)
 
 
 def build_tables(
-    warehouse: Warehouse, bookings: DataFrame, weather: DataFrame, *, strict: bool = False
+    warehouse: Warehouse,
+    bookings: DataFrame,
+    weather: DataFrame,
+    *,
+    strict: bool = False,
+    run_id: str | None = None,
 ) -> dict[str, DataFrame]:
     """Store both feeds, then the three analyses of the stored feeds; return all five tables.
 
-    Every step replaces its table, so a run that stopped anywhere is simply started again.
+    Every step replaces its table, so a run that stopped anywhere is simply started again. If it
+    is started under the same ``run_id``, it keeps the tables that it had finished.
     """
     require_columns(bookings, "bookings", ["hotel_id", "srch_ci", "srch_co"])
     require_columns(weather, "hotel_weather", WEATHER_COLUMNS)
     warehouse.make_current()
-    bookings = warehouse.overwrite(BOOKINGS_TABLE, bookings)
-    weather = warehouse.overwrite(WEATHER_TABLE, weather)
-    return {
-        BOOKINGS_TABLE: bookings,
-        WEATHER_TABLE: weather,
-        TEMPERATURE_TABLE: store_monthly_extremes(warehouse, weather),
-        RANK_TABLE: store_visit_ranks(warehouse, bookings, strict=strict),
-        TREND_TABLE: store_stay_trends(warehouse, bookings, weather),
-    }
+    journal = f"{JOURNALS}/{run_id}"
+    finished = warehouse.folder.names(journal) if run_id else []
+    tables = {}
+
+    def step(table: str, store: Callable[[], DataFrame]) -> DataFrame:
+        tables[table] = warehouse.table(table) if table in finished else store()
+        if run_id:
+            warehouse.folder.touch(f"{journal}/{table}")
+        log.info("%s %s", "Kept" if table in finished else "Stored", table)
+        return tables[table]
+
+    booked = step(BOOKINGS_TABLE, lambda: warehouse.overwrite(BOOKINGS_TABLE, bookings))
+    readings = step(WEATHER_TABLE, lambda: warehouse.overwrite(WEATHER_TABLE, weather))
+    step(TEMPERATURE_TABLE, lambda: store_monthly_extremes(warehouse, readings))
+    step(RANK_TABLE, lambda: store_visit_ranks(warehouse, booked, strict=strict))
+    step(TREND_TABLE, lambda: store_stay_trends(warehouse, booked, readings))
+    return tables
 
 
 def reports(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -49,25 +70,36 @@ def reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: take(warehouse.table(table)) for name, (table, take) in REPORTS.items()}
 
 
+def run_reports(
+    warehouse: Warehouse,
+    bookings: DataFrame,
+    weather: DataFrame,
+    *,
+    strict: bool = False,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run :func:`build_tables`, store the three reports too, and count the rows of all eight."""
+    outputs = build_tables(warehouse, bookings, weather, strict=strict, run_id=run_id)
+    outputs |= {name: warehouse.overwrite(name, rows) for name, rows in reports(warehouse).items()}
+    return union_all(
+        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
+        for name, rows in outputs.items()
+    )
+
+
 def run_all_reports(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
-    bookings_format: str = "parquet",
-    weather_format: str = "parquet",
+    bookings_format: str | None = None,
+    weather_format: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Ingest both feeds, store the three analyses and their reports, and count every output."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    outputs = build_tables(
-        warehouse,
-        read_files(spark, feed_path(data_dir, "bookings", bookings_format), bookings_format),
-        read_files(spark, feed_path(data_dir, "hotel_weather", weather_format), weather_format),
+    return run_reports(
+        warehouse or Warehouse.temporary(spark),
+        read_as_delivered(spark, data_dir, "bookings", bookings_format),
+        read_as_delivered(spark, data_dir, "hotel_weather", weather_format),
         strict=strict,
     )
-    outputs |= {name: warehouse.overwrite(name, rows) for name, rows in reports(warehouse).items()}
-    return union_all(
-        rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
-        for name, rows in outputs.items()
-    )

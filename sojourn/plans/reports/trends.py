@@ -24,6 +24,7 @@ from sojourn.sources.warehouse import Warehouse
 
 TREND_TABLE = "hotel_weather_and_trend"
 ENDPOINTS = ["check_in_temperature", "check_out_temperature"]
+FULL_RANGE = ["avg_temperature", "temperature_change", *ENDPOINTS, "days_covered"]
 
 
 def measured_readings(weather: DataFrame) -> DataFrame:
@@ -102,6 +103,29 @@ def stay_trends(
     return trend_columns(totals, precision).where(is_reportable())
 
 
+def full_range_trends(stays: DataFrame, weather: DataFrame) -> DataFrame:
+    """The ``FULL_RANGE`` figures of the distinct stays with a finite reading at both ends.
+
+    Nothing is rounded, and the change is check-out minus check-in, so warming is positive.
+    """
+    figures = {
+        "avg_temperature": F.col("total") / F.col("readings"),
+        "temperature_change": F.col("check_out_temperature") - F.col("check_in_temperature"),
+    }
+    totals = stay_totals(stays, day_totals(finite_readings(weather)))
+    return totals.where(has_endpoints()).withColumns(figures).select(*STAY, *FULL_RANGE)
+
+
+def loosely_extended(bookings: DataFrame, longer_than: int = EXTENDED_NIGHTS) -> DataFrame:
+    """The rows, repeats included, whose loosely read dates are more than so many days apart."""
+    dated = with_parsed(
+        bookings.select("booking_id", "hotel_id", "srch_ci", "srch_co"),
+        check_in=loose_date("srch_ci"),
+        check_out=loose_date("srch_co"),
+    )
+    return dated.withColumn("nights", nights()).where(F.col("nights") > longer_than)
+
+
 def store_stay_trends(warehouse: Warehouse, bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """Replace the table ``hotel_weather_and_trend`` and read it back."""
     return warehouse.overwrite(TREND_TABLE, stay_trends(bookings, weather))
@@ -131,31 +155,17 @@ def extended_stay_preview(
 
 
 def extended_stay_trend_full_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give extended stays their unrounded mean and warming, however warm or cold they were."""
+    """Give extended stays their unrounded mean and warming, however warm or cold they were.
+
+    The trend table loses every stay whose mean is ten degrees or more; this loses none.
+    """
     stays = distinct_extended_stays(read_feed(spark, data_dir, "bookings"))
-    days = day_totals(finite_readings(read_feed(spark, data_dir, "hotel_weather")))
-    warming = F.col("check_out_temperature") - F.col("check_in_temperature")
-    return (
-        stay_totals(stays, days)
-        .where(has_endpoints())
-        .select(
-            *stay_as_booked(),
-            (F.col("total") / F.col("readings")).alias("avg_temperature"),
-            warming.alias("temperature_change"),
-            *ENDPOINTS,
-            "days_covered",
-        )
-    )
+    trends = full_range_trends(stays, read_feed(spark, data_dir, "hotel_weather"))
+    return trends.select(*stay_as_booked(), *FULL_RANGE)
 
 
 def extended_stays(
     spark: SparkSession, data_dir: str, *, longer_than: int = EXTENDED_NIGHTS
 ) -> DataFrame:
     """Select the booking rows that last more than a week, accepting loosely written dates."""
-    bookings = read_feed(spark, data_dir, "bookings")
-    dated = with_parsed(
-        bookings.select("booking_id", "hotel_id", "srch_ci", "srch_co"),
-        check_in=loose_date("srch_ci"),
-        check_out=loose_date("srch_co"),
-    )
-    return dated.withColumn("nights", nights()).where(F.col("nights") > longer_than)
+    return loosely_extended(read_feed(spark, data_dir, "bookings"), longer_than)

@@ -8,11 +8,13 @@ from sojourn.functions.text import is_blank
 from sojourn.operators.ordering import number_rows, top_per_group
 from sojourn.plans.stays import busiest_first, visit_counts, with_visit_span
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.scratch import materialize
+from sojourn.sources.scratch import materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 RANK_TABLE = "hotel_months_count"
 MALFORMED_TABLE = "bookings_malformed_dates"
+# Beyond this many hotel-months, a month is no longer sorted in a single task.
+PLAIN_RANKING_ROWS = 1_000_000
 
 BOOKING_MONTHS = """
 SELECT booking_id, hotel_id, month_visited, position + 1 AS month_number
@@ -32,9 +34,14 @@ def rank_columns(ranked: DataFrame) -> DataFrame:
     return ranked.select("hotel_id", month, "visit_count", F.col("rank").cast("int"))
 
 
-def rank_all(counts: DataFrame) -> DataFrame:
-    """Add every hotel's ``rank`` within its month."""
-    return number_rows(counts, ["month"], busiest_first(), "rank")
+def rank_all(counts: DataFrame, month: str = "month", *, size: int | None = None) -> DataFrame:
+    """Add every hotel's ``rank`` within its ``month``.
+
+    How depends on the number of rows. Unless ``size`` bounds it, they are stored to learn it.
+    """
+    if size is None:
+        counts, size = materialize_counted(counts)
+    return number_rows(counts, [month], busiest_first(), "rank", hot=size > PLAIN_RANKING_ROWS)
 
 
 def rank_leaders(counts: DataFrame, count: int = 10) -> DataFrame:
@@ -55,22 +62,26 @@ def store_visit_ranks(
     Bookings with a malformed date go to ``bookings_malformed_dates``. If ``strict``, they raise
     :class:`MalformedDates` instead, before any table changes.
     """
-    counts, malformed = _count_and_set_aside(bookings)
+    evidence = [name for name in ("booking_id", "srch_ci", "srch_co") if name in bookings.columns]
+    tally, size = materialize_counted(_visits_and_malformed(bookings, evidence))
+    visited = F.col("month").isNotNull()
+    counts = tally.where(visited).select("hotel_id", "month", F.col("count").alias("visit_count"))
+    malformed = tally.where(~visited).select(*evidence, "hotel_id", F.col("count").alias("copies"))
     if strict and (example := malformed.first()):
         raise MalformedDates(f"Bookings have malformed dates, such as {example.asDict()}")
     warehouse.overwrite(MALFORMED_TABLE, malformed)
-    return warehouse.overwrite(RANK_TABLE, rank_columns(rank_all(counts)))
+    return warehouse.overwrite(RANK_TABLE, rank_columns(rank_all(counts, size=size)))
 
 
-def _count_and_set_aside(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The visit counts and the malformed bookings, both from one pass over the feed.
+def _visits_and_malformed(bookings: DataFrame, evidence: list[str]) -> DataFrame:
+    """Count visits per hotel and ``month``, and malformed bookings, in one pass over the feed.
 
-    A booking with a blank date is incomplete rather than malformed, whatever its other date says.
+    Only malformed bookings keep their ``evidence`` columns, and they have no month. A booking
+    with a blank date is incomplete rather than malformed, whatever its other date says.
     """
     unreadable = F.col("first_month").isNull() | F.col("last_month").isNull()
     malformed = unreadable & ~is_blank("srch_ci") & ~is_blank("srch_co")
-    evidence = [name for name in ("booking_id", "srch_ci", "srch_co") if name in bookings.columns]
-    tally = materialize(
+    return (
         with_visit_span(bookings)
         .withColumns({name: F.when(malformed, F.col(name)) for name in evidence})
         .withColumn("month", F.explode_outer(month_range("first_month", "last_month")))
@@ -78,11 +89,6 @@ def _count_and_set_aside(bookings: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("hotel_id", "month", *evidence)
         .count()
     )
-    visited = F.col("month").isNotNull()
-    return (
-        tally.where(visited).select("hotel_id", "month", F.col("count").alias("visit_count")),
-        tally.where(~visited).select(*evidence, "hotel_id", F.col("count").alias("copies")),
-    )
 
 
 def monthly_visit_rank_table(

@@ -136,4 +136,57 @@ hotel_distances AS (
         sin((a.north - b.north) / 2) ** 2
         + cos(a.north) * cos(b.north) * sin((a.east - b.east) / 2) ** 2))) AS km
     FROM located_hotels a JOIN located_hotels b ON b.north BETWEEN a.north - 0.01 AND a.north + 0.01
+),
+-- The nearest hotel with weather within 25 km of each hotel without.
+stand_ins AS (
+    SELECT hotel_id, other_id AS source_hotel_id, km AS distance_km
+    FROM hotels ANTI JOIN hotel_days USING (hotel_id)
+    LEFT JOIN (
+        SELECT * FROM hotel_distances
+        WHERE km <= 25 AND other_id IN (SELECT hotel_id FROM hotel_days)
+        QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY round(km, 9), other_id) = 1
+    ) USING (hotel_id)
+),
+-- All ids that each id reaches through shared names and addresses.
+relisted_groups AS (
+    WITH RECURSIVE listings AS (
+        SELECT DISTINCT hotel_id, n.key AS name_key, a.key AS address_key
+        FROM hotel_weather JOIN hotel_numbers USING (id)
+        LEFT JOIN match_keys n ON name = n.text
+        LEFT JOIN match_keys a ON address = a.text
+        WHERE hotel_id IS NOT NULL
+    ),
+    reached AS (
+        SELECT DISTINCT hotel_id, hotel_id AS other_id FROM listings
+        UNION
+        SELECT r.hotel_id, b.hotel_id
+        FROM reached r
+        JOIN listings a ON a.hotel_id = r.other_id
+        JOIN listings b ON a.name_key = b.name_key AND a.address_key = b.address_key
+    )
+    SELECT hotel_id, min(other_id) AS canonical_id, count(*) AS group_size FROM reached GROUP BY ALL
+),
+-- Least squares in two steps: take the cosine out of both other series, then fit the sine.
+seasonal_curves AS (
+    WITH series AS (
+        SELECT hotel_id, temperature AS t, 2 * pi() * (weather_day - DATE '1970-01-01') / 365.25 AS x,
+            cos(x) AS c, sin(x) AS s
+        FROM hotel_days
+        QUALIFY count(DISTINCT month(weather_day)) OVER (PARTITION BY hotel_id) >= 9
+    ),
+    apart AS (
+        SELECT *, s - c * regr_slope(s, c) OVER (PARTITION BY hotel_id) AS s_alone FROM series
+    ),
+    with_sine AS (
+        SELECT *, regr_slope(t, s_alone) OVER (PARTITION BY hotel_id) AS sin_weight FROM apart
+    ),
+    fitted AS (
+        SELECT *, regr_slope(t - sin_weight * s, c) OVER (PARTITION BY hotel_id) AS cos_weight,
+            regr_intercept(t - sin_weight * s, c) OVER (PARTITION BY hotel_id) AS base_level
+        FROM with_sine
+    )
+    SELECT hotel_id, count(*) AS day_count, avg(f.base_level) AS base_level,
+        avg(f.cos_weight) AS cos_weight, avg(f.sin_weight) AS sin_weight,
+        sqrt(avg((t - f.base_level - f.cos_weight * c - f.sin_weight * s) ** 2)) AS rmse
+    FROM fitted f GROUP BY hotel_id
 )

@@ -50,11 +50,6 @@ def valid_stays(bookings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return dated_bookings(bookings, 1).select("booking_id", *STAY, *columns).distinct()
 
 
-def guest_stays(bookings: DataFrame) -> DataFrame:
-    """The valid stays whose user is known, with ``user_id``."""
-    return valid_stays(bookings.where(F.col("user_id").isNotNull()), "user_id")
-
-
 def distinct_extended_stays(bookings: DataFrame, longer_than: int = EXTENDED_NIGHTS) -> DataFrame:
     """Each hotel and pair of dates of an extended stay, once however often it was booked."""
     return dated_bookings(bookings, longer_than + 1).select(STAY).distinct()

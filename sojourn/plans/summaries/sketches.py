@@ -19,6 +19,8 @@ QUANTILE_ACCURACY = 1000
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # With this many counters, an estimate is off by less than 0.03% of the month's visits.
 TRACKED_HOTELS = 10_000
+# The sketches of this many tasks are merged before a month's sketches meet in one task.
+MERGED_TASKS = 1000
 
 
 def guest_sketches(bookings: DataFrame) -> DataFrame:
@@ -63,16 +65,23 @@ def frequent_hotels(bookings: DataFrame, count: int = 10) -> DataFrame:
     have a visit: the lowest id in each of ``count`` hash classes.
     """
     hash_class = F.pmod(F.hash("hotel_id"), F.lit(count))
-    fillers = [F.min(F.when(hash_class == index, F.col("hotel_id"))) for index in range(count)]
-    sketch = F.call_function("approx_top_k", F.col("hotel_id"), F.lit(count), F.lit(TRACKED_HOTELS))
+    fillers = {f"filler_{n}": F.when(hash_class == n, F.col("hotel_id")) for n in range(count)}
     months = (
         monthly_visits(at_known_hotel(bookings))
+        .withColumn("task_group", F.floor(F.spark_partition_id() / MERGED_TASKS))
+        .groupBy("month", "task_group")
+        .agg(
+            F.count("*").alias("visits"),
+            F.expr(f"approx_top_k_accumulate(hotel_id, {TRACKED_HOTELS})").alias("sketch"),
+            *(F.min(hotel).alias(name) for name, hotel in fillers.items()),
+        )
         .groupBy("month")
         .agg(
-            F.count("*").alias("month_visits"),
-            sketch.alias("frequent"),
-            F.array(*fillers).alias("fillers"),
+            F.sum("visits").alias("month_visits"),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_HOTELS})").alias("sketch"),
+            F.array(*map(F.min, fillers)).alias("fillers"),
         )
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {count})"))
     )
     unnamed = F.array_except(F.array_compact("fillers"), "frequent.item")
     once = F.transform(

@@ -1,6 +1,6 @@
 """A Spark session for running the jobs from the command line.
 
-The jobs work in any session. These settings only make them faster; everything about the
+The jobs work in any session, and no result depends on these settings. Everything about the
 cluster, such as its master, memory and shuffle partitions, is left to ``spark-submit``.
 """
 
@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default encoding, this one has statistics, so filters on time can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Scheduled jobs serve no web page; the event log has the same figures.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Databases and external tables in the session catalog. Nothing here deletes data."""
+"""Databases, external tables and views in the session catalog. Nothing here deletes data."""
 
 import json
 from collections.abc import Iterable
@@ -52,19 +52,19 @@ def register_table(
     if existing and not replace:
         spark.catalog.refreshTable(table)
         return
+    same_shape = (
+        existing is not None
+        and schema is not None
+        and existing["type"] == "EXTERNAL"
+        and not (partition_by or existing.get("partition_columns"))
+        and existing.get("provider") == provider(file_format)
+        and spark.table(table).schema == schema.toNullable()
+    )
+    if same_shape:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
+        return
     if existing:
-        if existing["type"] != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table; replacing it could delete data")
-        same_shape = (
-            schema is not None
-            and not (partition_by or existing.get("partition_columns"))
-            and existing.get("provider") == provider(file_format)
-            and spark.table(table).schema == schema.toNullable()
-        )
-        if same_shape:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-            return
-        spark.sql(f"DROP TABLE {table}")
+        _unregister(spark, table, existing["type"])
     columns = f"({schema.toNullable().toDDL()})" if schema else ""
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     spark.sql(
@@ -73,6 +73,17 @@ def register_table(
     )
 
 
+def register_view(spark: SparkSession, view: str, query: str) -> None:
+    """Define a view, in place of any view or external table of that name."""
+    existing = describe_table(spark, view)
+    if existing and existing["type"] == "VIEW":
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+        return
+    if existing:
+        _unregister(spark, view, existing["type"])
+    spark.sql(f"CREATE VIEW {view} AS {query}")
+
+
 def add_partitions(spark: SparkSession, table: str, column: str, values: Iterable[object]) -> None:
     """Make the folders ``column=value`` part of a table, unless they already are."""
     if partitions := _partitions(column, values):
@@ -85,5 +96,11 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterab
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(partitions)}")
 
 
+def _unregister(spark: SparkSession, name: str, kind: str) -> None:
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} is not an external table; replacing it could delete data")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def _partitions(column: str, values: Iterable[object]) -> list[str]:
     return [f"PARTITION ({quoted(column)} = {literal(str(value))})" for value in values]

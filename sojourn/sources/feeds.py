@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sojourn.sources.folders import Folder
+
 FEEDS = {
     "bookings": {
         "booking_id": "bigint",
@@ -60,6 +62,9 @@ FEEDS = {
     },
 }
 
+# The formats in which a feed is looked for, in this order.
+FEED_FORMATS = ("parquet", "avro")
+
 # Spark ships the Avro reader and writer, but only the optional module gives them a short name.
 _PROVIDERS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
@@ -89,9 +94,29 @@ def read_files(spark: SparkSession, path: str, file_format: str = "parquet") ->
     return spark.read.format(provider(file_format)).load(path)
 
 
+def feed_format(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """The format in which a feed lies in a folder."""
+    folder = Folder(spark, data_dir)
+    for file_format in FEED_FORMATS:
+        if folder.exists(f"{feed}.{file_format}"):
+            return file_format
+    expected = " or ".join(f"{feed}.{file_format}" for file_format in FEED_FORMATS)
+    raise FileNotFoundError(f"{data_dir} holds no {expected}")
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Read a Parquet feed with its declared schema."""
-    return spark.read.schema(feed_schema(feed)).parquet(feed_path(data_dir, feed))
+    """Read the declared columns of a feed."""
+    file_format = feed_format(spark, data_dir, feed)
+    reader = spark.read.schema(feed_schema(feed)).format(provider(file_format))
+    return reader.load(feed_path(data_dir, feed, file_format))
+
+
+def read_as_delivered(
+    spark: SparkSession, data_dir: str, feed: str, file_format: str | None = None
+) -> DataFrame:
+    """Read a feed with whatever columns and types its files carry."""
+    file_format = file_format or feed_format(spark, data_dir, feed)
+    return read_files(spark, feed_path(data_dir, feed, file_format), file_format)
 
 
 def require_columns(rows: DataFrame, feed: str, columns: Sequence[str]) -> None:

@@ -19,12 +19,16 @@ class Folder:
         """The absolute URI of a path inside this folder."""
         return f"{self.uri}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        """Whether a file or subfolder is there."""
+        return self._files.exists(self._make_path(self._path, relative))
+
     def names(self, relative: str) -> list[str]:
         """The names of what a subfolder holds; none if it does not exist."""
-        path = self._make_path(self._path, relative)
-        if not self._files.exists(path):
+        if not self.exists(relative):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)]
+        entries = self._files.listStatus(self._make_path(self._path, relative))
+        return [entry.getPath().getName() for entry in entries]
 
     def marks(self, relative: str, prefix: str) -> list[str]:
         """The names that start with ``prefix`` in any folder directly below a subfolder."""

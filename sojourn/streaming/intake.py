@@ -11,7 +11,7 @@ from sojourn.operators.ordering import top_per_group
 from sojourn.plans.changes.bookings import BOOKED_STAY
 from sojourn.plans.stays import busiest_first, visit_counts
 from sojourn.sources.feeds import FEEDS, feed_schema, read_feed
-from sojourn.sources.incremental import AppendTable, KeyedTable
+from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
 from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
@@ -31,8 +31,7 @@ class DistinctBookings(AppendTable):
     def add_unseen(self, number: int, bookings: DataFrame) -> DataFrame:
         """Store the bookings that no earlier batch brought, and read them back."""
         with cached(bookings) as batch:
-            lowest, highest = batch.agg(F.min("booking_id"), F.max("booking_id")).first()
-            seen = self.rows().where(F.col("booking_id").between(lowest, highest))
+            seen = self.rows().where(within_range_of(batch, "booking_id"))
             unseen = batch.dropDuplicates(["booking_id"]).join(seen, "booking_id", "left_anti")
             return self.append(number, unseen)
 

@@ -50,7 +50,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, *, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow the folders ``<inbox>/<feed>`` from where the last run stopped.
+        """Follow the files below ``<inbox>/<feed>`` from where the last run stopped.
 
         With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped. Without
         one, it ends when it has worked off the files that are there.
@@ -59,6 +59,7 @@ class StreamJob(ABC):
         streams = [
             spark.readStream.schema(feed_schema(feed, columns))
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", True)
             .parquet(f"{inbox}/{feed}")
             for feed, columns in self.feeds.items()
         ]

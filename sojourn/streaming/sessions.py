@@ -6,34 +6,50 @@ from pyspark.sql import functions as F
 from sojourn.functions.dates import MICROS_PER_MINUTE
 from sojourn.operators.intervals import label_chains
 from sojourn.operators.joins import lookup
-from sojourn.operators.unions import union_all
-from sojourn.sources.incremental import AppendTable, KeyedTable
+from sojourn.operators.skew import hot_keys, split_hot_keys
+from sojourn.sources.catalog import register_view
+from sojourn.sources.incremental import KeyedTable
 from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
+from sojourn.streaming.intake import DistinctBookings
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
 
-
-def sessions(bookings: DataFrame, gap: int) -> DataFrame:
-    """The sessions of distinct bookings made ``at`` a time; times and gap are in microseconds."""
-    at = F.col("at")
-    return (
-        label_chains(bookings, ["user_id"], start=at, end=at, gap=gap, name="session")
-        .groupBy("user_id", F.timestamp_micros("session").alias("session_start"))
-        .agg(
-            F.timestamp_micros(F.max(at)).alias("session_end"),
-            F.count("*").alias("booking_count"),
-            F.count_distinct("hotel_id").alias("hotel_count"),
+# A session is stored as one piece per hotel. Its first and last instant are in microseconds.
+PIECE = "user_id bigint, first_at bigint, last_at bigint, hotel_id bigint, bookings bigint"
+
+WHOLE_SESSIONS = """
+SELECT user_id,
+    timestamp_micros(first_at) AS session_start,
+    timestamp_micros(last_at) AS session_end,
+    sum(bookings) AS booking_count,
+    count(hotel_id) AS hotel_count
+FROM {pieces}
+GROUP BY user_id, first_at, last_at
+"""
+
+
+def unite_sessions(pieces: DataFrame, gap: int) -> DataFrame:
+    """Merge the sessions of a user that lie at most ``gap`` microseconds apart."""
+
+    def unite(rows: DataFrame, hot: bool) -> DataFrame:
+        start, end = F.col("first_at"), F.col("last_at")
+        return (
+            label_chains(rows, ["user_id"], start=start, end=end, gap=gap, hot=hot)
+            .groupBy("user_id", "chain_start", "chain_end", "hotel_id")
+            .agg(F.sum("bookings").alias("bookings"))
+            .withColumnsRenamed({"chain_start": "first_at", "chain_end": "last_at"})
         )
-    )
+
+    return split_hot_keys(pieces, "user_id", hot_keys(pieces, "user_id"), unite)
 
 
 class BookingSessions(StreamJob):
     """Keep every user's sessions current; a late booking may extend one or unite two.
 
-    Spark's own session windows emit a session only once a watermark has closed it. Instead, the
-    bookings are kept, and a batch rebuilds the sessions in the stretch of each user's time line
-    that it touches.
+    Spark's own session windows emit a session only once a watermark has closed it. Here a new
+    booking is a session of its own, which is united with the stored sessions around it. Keeping
+    a session per hotel lets its hotels be counted exactly without going back to its bookings.
     """
 
     name = "booking_sessions"
@@ -42,47 +58,41 @@ class BookingSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
         super().__init__(warehouse)
         self.gap = gap_minutes * MICROS_PER_MINUTE
-        self.bookings = AppendTable(
-            warehouse,
-            f"{self.name}_bookings",
-            "booking_id bigint, user_id bigint, at bigint, hotel_id bigint",
-        )
-        self.table = KeyedTable(
-            warehouse,
-            self.name,
-            "user_id bigint, session_start timestamp, session_end timestamp, "
-            "booking_count bigint, hotel_count bigint",
-            key=["user_id", "session_start"],
+        self.counted = DistinctBookings(warehouse, f"{self.name}_seen", self.feeds["bookings"])
+        self.pieces = KeyedTable(
+            warehouse, f"{self.name}_by_hotel", PIECE, ["user_id", "last_at"], sort_by="last_at"
         )
+        self.view = warehouse.qualified(self.name)
+        register_view(warehouse.spark, self.view, WHOLE_SESSIONS.format(pieces=self.pieces.view))
 
     def transform(self, bookings: DataFrame) -> DataFrame:
-        timed = bookings.withColumn("at", F.unix_micros("booked_at")).drop("booked_at")
-        return timed.dropna(subset=["user_id", "at"])
+        return bookings.dropna(subset=["user_id", "booked_at"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = self.bookings.append(number, batch.distinct())
-        new = _hull(arrived.select("user_id", F.col("at").alias("first"), F.col("at").alias("last")))
-
-        start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
-        within_gap = (end >= F.col("first") - self.gap) & (start <= F.col("last") + self.gap)
-        touched = lookup(self.table.rows(), new, ["user_id"], "inner").where(within_gap)
-        stretch = _hull(union_all([new, touched.withColumns({"first": start, "last": end})]))
-
-        involved = (
-            lookup(self.bookings.rows(), stretch, ["user_id"], "inner")
-            .where(F.col("at").between(F.col("first"), F.col("last")))
-            .select(self.bookings.columns)
-            .distinct()
+        at = F.unix_micros("booked_at")
+        new = (
+            self.counted.add_unseen(number, batch)
+            .withColumns({"first_at": at, "last_at": at, "bookings": F.lit(1)})
+            .select(self.pieces.columns)
         )
-        with cached(involved):
-            self.table.replace(touched, sessions(involved, self.gap), number)
+        with cached(self._around(new)) as touched:
+            self.pieces.replace(touched, unite_sessions(new.unionByName(touched), self.gap), number)
 
     def result(self) -> DataFrame:
-        return self.table.rows()
-
-
-def _hull(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        return self.warehouse.spark.table(self.view)
+
+    def _around(self, new: DataFrame) -> DataFrame:
+        """The stored pieces that come within the gap of the time their user's ``new`` ones span."""
+        reach = [
+            (F.min("first_at") - self.gap).alias("since"),
+            (F.max("last_at") + self.gap).alias("until"),
+        ]
+        recent = self.pieces.rows(F.col("last_at") >= new.agg(*reach).first().since)
+        return (
+            lookup(recent, new.groupBy("user_id").agg(*reach), ["user_id"], "inner")
+            .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
+            .select(self.pieces.columns)
+        )
 
 
 def stream_booking_sessions(

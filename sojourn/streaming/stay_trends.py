@@ -5,26 +5,36 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.unions import union_all
 from sojourn.plans.reports.trends import (
+    ENDPOINTS,
     day_totals,
-    has_endpoints,
     is_reportable,
     measured_readings,
     stay_totals,
-    trend_columns,
+    with_trend,
 )
 from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, dated_bookings
-from sojourn.sources.incremental import REMOVED, AppendTable, KeyedTable
+from sojourn.sources.catalog import register_view
+from sojourn.sources.incremental import AppendTable, KeyedTable
+from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
 
+REPORTABLE_STAYS = """
+SELECT hotel_id, string(check_in) AS srch_ci, string(check_out) AS srch_co,
+    avg_temperature, weather_trend, check_in_temperature, check_out_temperature
+FROM {totals}
+WHERE reportable
+"""
+
 
 class StayTrends(StreamJob):
     """Match extended stays and readings, whichever comes first, and revise rows as both grow.
 
     A stream-to-stream join would keep every raw row as state and could not revise its output.
-    Instead, each batch is reduced to distinct stays and totals per hotel-day, and kept. Only
-    stays that are new, or lie where their hotel got new readings, are then worked out again.
+    Instead, each batch is reduced to distinct stays and totals per hotel-day, and every stay
+    keeps running totals. A new stay meets all readings so far and a known stay only the new
+    ones, so a stay and a reading meet exactly once.
     """
 
     name = "streamed_stay_trends"
@@ -41,13 +51,17 @@ class StayTrends(StreamJob):
             "hotel_id bigint, check_in date, check_out date, "
             "weather_day date, total double, readings bigint, highest double",
         )
-        self.table = KeyedTable(
+        self.totals = KeyedTable(
             warehouse,
-            self.name,
-            "hotel_id bigint, srch_ci string, srch_co string, avg_temperature decimal(3,2), "
-            "weather_trend decimal(3,2), check_in_temperature double, check_out_temperature double",
-            key=["hotel_id", "srch_ci", "srch_co"],
+            f"{self.name}_totals",
+            "hotel_id bigint, check_in date, check_out date, total double, readings bigint, "
+            "check_in_temperature double, check_out_temperature double, "
+            "avg_temperature decimal(3,2), weather_trend decimal(3,2), reportable boolean",
+            key=STAY,
+            sort_by="check_out",
         )
+        self.view = warehouse.qualified(self.name)
+        register_view(warehouse.spark, self.view, REPORTABLE_STAYS.format(totals=self.totals.view))
 
     def transform(self, bookings: DataFrame, weather: DataFrame) -> DataFrame:
         stays = dated_bookings(bookings, EXTENDED_NIGHTS + 1).select(STAY)
@@ -55,24 +69,33 @@ class StayTrends(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.arrivals.append(number, day_totals(batch, "check_in", "check_out"))
-        new_weather = (
-            _days(arrived)
-            .groupBy("hotel_id")
-            .agg(F.min("weather_day").alias("first"), F.max("weather_day").alias("last"))
-        )
-        revisited = (
-            _stays(self.arrivals.rows(before=number))
-            .join(new_weather, "hotel_id")
-            .where((F.col("check_in") <= F.col("last")) & (F.col("check_out") >= F.col("first")))
-        )
-        affected = _stays(arrived).unionByName(revisited.select(STAY)).distinct()
-        trends = trend_columns(stay_totals(affected, _days(self.arrivals.rows())))
-        # Readings are never taken back, so a stay without both endpoints was never stored.
-        changes = trends.where(has_endpoints()).withColumn(REMOVED, ~is_reportable())
-        self.table.merge(changes, number)
+        # Readings before the first of these days, and stays that end before the second, lie
+        # beyond the reach of this batch.
+        readings_since, stays_since = arrived.agg(
+            F.min("check_in"), F.min(F.coalesce("check_out", "weather_day"))
+        ).first()
+        history = _days(self.arrivals.rows()).where(F.col("weather_day") >= readings_since)
+        with cached(self.totals.rows(F.col("check_out") >= stays_since)) as known:
+            new = _stays(arrived).join(known, STAY, "left_anti")
+            started = stay_totals(new, history, keep_empty=True)
+            grown = _add_known(stay_totals(known.select(STAY), _days(arrived)), known)
+            trends = with_trend(started.unionByName(grown))
+            self.totals.merge(trends.withColumn("reportable", is_reportable()), number)
 
     def result(self) -> DataFrame:
-        return self.table.rows()
+        return self.warehouse.spark.table(self.view)
+
+
+def _add_known(gained: DataFrame, known: DataFrame) -> DataFrame:
+    """Add to the totals that stays ``gained`` in a batch those that they had before."""
+    sums = ["total", "readings"]
+    before = known.select(*STAY, F.struct(*sums, *ENDPOINTS).alias("before"))
+    return (
+        gained.join(before, STAY)
+        .withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in sums})
+        .withColumns({name: F.greatest(name, f"before.{name}") for name in ENDPOINTS})
+        .drop("before")
+    )
 
 
 def _stays(arrivals: DataFrame) -> DataFrame:

@@ -38,24 +38,29 @@ def test_runs_break_where_a_step_is_missing(spark):
     assert_same_rows(runs.agg(F.min("step"), F.max("step")).drop("run"), [(1, 1, 2), (1, 4, 4), (2, 3, 4)])
 
 
+@pytest.mark.parametrize("hot", [True, False])
 @pytest.mark.parametrize("gap", [0, 1, 5])
-def test_chains_continue_up_to_the_gap(large_data_spark, gap):
+def test_chains_continue_up_to_the_gap(large_data_spark, gap, hot):
     epoch = date(1970, 1, 1)
     spans = [(key, (a - epoch).days, (b - epoch).days) for key, a, b in random_spans(3, 90)]
-    expected, chains = [], {}
+    labelled, chains, ends = [], {}, {}
     for key, start, end in sorted(spans):
         opened, reach = chains.get(key, (start, end))
-        chains[key] = (start if start - reach > gap else opened, max(reach, end))
-        expected.append((key, start, end, chains[key][0]))
+        opened, reach = chains[key] = (start if start - reach > gap else opened, max(reach, end))
+        ends[key, opened] = reach
+        labelled.append((key, start, end, opened))
     table = frame(large_data_spark, "key int, first int, last int", spans)
-    result = label_chains(table, ["key"], start=F.col("first"), end=F.col("last"), gap=gap, name="c")
-    assert_same_rows(result, expected)
+    result = label_chains(table, ["key"], start=F.col("first"), end=F.col("last"), gap=gap, hot=hot)
+    assert_same_rows(result, [(*row, ends[row[0], row[3]]) for row in labelled])
 
 
-def test_overlaps_among_spans(large_data_spark):
+@pytest.mark.parametrize("hot", [True, False])
+def test_overlaps_among_spans(large_data_spark, hot):
     spans = random_spans(4, 300)
-    counts = count_overlaps(frame(large_data_spark, SPANS, spans), SPAN, key=["key"], name="n")
-    assert_same_rows(counts, [(*span, overlapping(span, spans)) for span in set(spans)])
+    rows = [(*span, number) for number, span in enumerate(spans)]
+    table = frame(large_data_spark, f"{SPANS}, id int", rows)
+    counts = count_overlaps(table, SPAN, key=["key"], name="others", hot=hot)
+    assert_same_rows(counts, [(*row, overlapping(row[:3], spans) - 1) for row in rows])
 
 
 def test_overlaps_with_other_spans(large_data_spark):

@@ -12,7 +12,7 @@ from sojourn.plans.models.cancellation import predict_cancellation
 from sojourn.plans.models.climate import climate_clusters, seasonal_curves
 from sojourn.plans.models.features import booked_before
 from sojourn.plans.models.forecast import forecast_monthly_visits, visit_forecast
-from sojourn.plans.models.recommend import recommend_hotels
+from sojourn.plans.models.recommend import EXPLORATION, recommend_hotels
 from sojourn.plans.models.stay_length import estimate_stay_length
 from sojourn.sources.feeds import read_feed
 from tests.comparing import ask, assert_same_rows, rows_of
@@ -147,7 +147,7 @@ def test_recommendations_are_new_complete_and_beat_the_busiest(
             WHERE {period} AND user_id IS NOT NULL AND hotel_id IS NOT NULL GROUP BY ALL"""
         return {user: set(hotels) for user, hotels in ask(data_dir, query)}
 
-    monkeypatch.setattr("sojourn.plans.models.recommend.STRETCH", 7)
+    monkeypatch.setattr("sojourn.operators.skew.HOT_ROWS", 15)
     data_dir = request.getfixturevalue(feeds)
     history, later = hotels_by_user(EARLIER), hotels_by_user(f"NOT {EARLIER}")
     users = Counter(hotel for hotels in history.values() for hotel in hotels)
@@ -167,3 +167,30 @@ def test_recommendations_are_new_complete_and_beat_the_busiest(
     )
     assert hits[0] >= lift * hits[1]
     assert rows_of(warehouse.table("recommendation_hits")) == [hits]
+
+
+def test_recommendations_are_the_best_of_all_hotels(spark, awkward_dir):
+    every_score = f"""
+        WITH history AS (
+            SELECT DISTINCT user_id, hotel_id, city || '/' || coalesce(country, '') AS town
+            FROM bookings LEFT JOIN hotels USING (hotel_id)
+            WHERE {EARLIER} AND user_id IS NOT NULL AND hotel_id IS NOT NULL),
+        shares AS (
+            SELECT hotel_id, town, count(*) / sum(count(*)) OVER () AS overall,
+                count(*) / sum(count(*)) OVER (PARTITION BY town) AS local
+            FROM history GROUP BY hotel_id, town)
+        SELECT user_id, s.hotel_id,
+            count(*) FILTER (s.town = h.town) * local + {EXPLORATION} * overall
+        FROM history h, shares s
+        GROUP BY user_id, s.hotel_id, local, overall
+        HAVING NOT bool_or(s.hotel_id = h.hotel_id)"""
+    scores = defaultdict(dict)
+    for user, hotel, score in ask(awkward_dir, every_score):
+        scores[user][hotel] = score
+    recommended = rows_of(recommend_hotels(spark, awkward_dir))
+    best = [
+        (user, rank, score)
+        for user, hotels in scores.items()
+        for rank, score in enumerate(sorted(hotels.values(), reverse=True)[:5], 1)
+    ]
+    assert_same_rows([(user, rank, scores[user][hotel]) for user, rank, hotel in recommended], best)
