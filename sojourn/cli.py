@@ -1,4 +1,4 @@
-"""The command line: ``python -m sojourn run | job | stream | list``."""
+"""The command line: ``python -m sojourn run | job | stream | sql | list``."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from sojourn.functions.months import register_stay_months
 from sojourn.jobs import JOBS
 from sojourn.plans.reports.run import reports, run_reports
 from sojourn.session import session_builder
@@ -96,7 +97,22 @@ def _stream(options: argparse.Namespace) -> None:
     _show(options.name, job.result(), options.rows)
 
 
-def _list(_: argparse.Namespace) -> None:
+def _sql(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    log.info("Tables: %s", ", ".join(warehouse.register_all()))
+    warehouse.make_current()
+    register_stay_months(warehouse.spark, strict=options.strict)
+    _show(options.query, warehouse.spark.sql(options.query), options.rows)
+
+
+def _list(options: argparse.Namespace) -> None:
+    if options.name:
+        job = JOBS[options.name]
+        print(inspect.getdoc(job))
+        for name, default in _defaults(job).items():
+            text = default if isinstance(default, str | datetime) else json.dumps(default)
+            print(f"  --set '{name}={text}'")
+        return
     for name, job in JOBS.items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
 
@@ -111,13 +127,18 @@ def _show(title: str, rows: DataFrame, count: int) -> None:
     rows.show(count, truncate=False)
 
 
-def _settings(target: Callable, assignments: Sequence[str]) -> dict[str, object]:
-    """Keyword arguments from ``name=value`` texts, each read as the type of its default."""
-    defaults = {
+def _defaults(target: Callable) -> dict[str, object]:
+    """The parameters that ``--set`` can change."""
+    return {
         name: parameter.default
         for name, parameter in inspect.signature(target).parameters.items()
         if parameter.default not in (parameter.empty, None)
     }
+
+
+def _settings(target: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments from ``name=value`` texts, each read as the type of its default."""
+    defaults = _defaults(target)
     settings = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -169,5 +190,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.set_defaults(command=_stream)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    sql = commands.add_parser("sql", parents=[storage], help="query the stored tables")
+    sql.add_argument("query", help="Spark SQL, which may call stay_months(check_in, check_out)")
+    sql.add_argument("--strict", action="store_true", help="let stay_months fail on bad dates")
+    sql.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    sql.set_defaults(command=_sql)
+
+    listing = commands.add_parser("list", help="list the jobs, or describe one")
+    listing.add_argument("name", nargs="?", choices=JOBS, metavar="NAME")
+    listing.set_defaults(command=_list)
     return parser

@@ -77,6 +77,7 @@ def register_stay_months(
 
     The list is empty for blank dates and reversed months. Malformed dates give an empty list
     too, or fail the query if ``strict``. The body is SQL, so Spark inlines it into each query.
+    Spark allows no such function inside ``explode``: select the list first, then explode it.
     """
     spark.sql(
         _STAY_MONTHS_FUNCTION.format(

@@ -7,6 +7,7 @@ from sojourn.functions.columns import ColumnOrName, as_column
 
 # In Java patterns \s and \d match ASCII characters only.
 BLANK = r"\A\s*\z"
+PLAIN_NUMBER = r"\A\d{1,18}\z"
 HOTEL_NUMBER = r"\A\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
 
 
@@ -22,8 +23,10 @@ def hotel_number(text: ColumnOrName) -> Column:
     Padding, a sign, leading zeros and decimals are allowed: ``' 012 '``, ``'+12'`` and
     ``'12.7'`` are all hotel 12, while ``'H-12'`` and ``'1e3'`` are none.
     """
-    digits = F.regexp_extract(text, HOTEL_NUMBER, 1)
-    return digits.try_cast("bigint")
+    text = as_column(text)
+    # Nearly all ids are plain, and testing for that is much cheaper than extracting digits.
+    digits = F.when(text.rlike(PLAIN_NUMBER), text)
+    return digits.otherwise(F.regexp_extract(text, HOTEL_NUMBER, 1)).try_cast("bigint")
 
 
 def match_key(text: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators.joins import lookup
+from sojourn.operators.unions import union_all
 from sojourn.sources.scratch import cached, materialize, materialize_counted
 
 # A node with more outgoing edges than this is joined in several lanes.
@@ -76,7 +77,8 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
 
     The total score of the dead ends is carried by one extra node, the pool, so an iteration is
     one join and one sum and needs no global total. The edges are partitioned once and stay in
-    place; only scores move.
+    place; only scores move. The edges of a hub are dealt into several *lanes*, each of which
+    gets a copy of its score.
     """
     nodes = materialize(_outflows(edges))
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow").isNull())).first()
@@ -84,7 +86,9 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     sender, receiver = ["pool", "node", "lane"], ["to_pool", "to_node", "to_lanes"]
-    lane = F.explode(F.sequence(F.lit(0), F.col("to_lanes") - 1))
+    # Where every node has just one lane, summed scores already lie where the next join needs them.
+    lanes = F.col("to_lanes")
+    lane = lanes if count < EDGES_PER_LANE else F.explode(F.sequence(F.lit(1), lanes))
     even_share = F.when(F.col("to_pool"), dead_ends / count).otherwise(1 / count)
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
 
@@ -115,23 +119,37 @@ def _routes(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     The pool sends an equal share to every node. Whatever reaches a dead end also reaches the
     pool, which keeps the pool equal to their total.
     """
+    pool, to_pool, dead_end = F.col("pool"), F.col("to_pool"), F.col("dead_end")
     pool_lanes = count // EDGES_PER_LANE + 1
-    along_edges = edges.join(nodes, F.col("source") == F.col("node")).selectExpr(
-        "false AS pool", "node", "lanes", "target", "weight / outflow AS share"
+    along_edges = edges.join(nodes, F.col("source") == F.col("node")).withColumns(
+        {"pool": F.lit(False), "share": F.col("weight") / F.col("outflow")}
     )
-    from_pool = nodes.selectExpr("true", "0", f"{pool_lanes}", "node", f"1 / {count}")
-    targets = nodes.selectExpr("node AS target", "lanes AS to_lanes", "outflow IS NULL AS dead_end")
+    from_pool = nodes.select(F.col("node").alias("target")).withColumns(
+        {
+            "pool": F.lit(True),
+            "node": F.lit(0),
+            "lanes": F.lit(pool_lanes),
+            "share": F.lit(1 / count),
+        }
+    )
+    targets = nodes.select(
+        F.col("node").alias("target"),
+        F.col("lanes").alias("to_lanes"),
+        F.col("outflow").isNull().alias("dead_end"),
+    )
+    # The pool always has a route to itself, if only an empty one, so that it never drops out.
+    copies = F.when(dead_end | pool, F.lit([False, True])).otherwise(F.lit([False]))
     return (
-        along_edges.union(from_pool)
+        union_all([along_edges, from_pool])
         .join(targets, "target")
-        .selectExpr("*", "explode(if(dead_end OR pool, array(false, true), array(false))) AS to_pool")
-        .selectExpr(
+        .withColumn("to_pool", F.explode(copies))
+        .select(
             "pool",
             "node",
-            "pmod(hash(target), lanes) AS lane",
+            (F.pmod(F.hash("target"), "lanes") + 1).alias("lane"),
             "to_pool",
-            "if(to_pool, 0, target) AS to_node",
-            f"if(to_pool, {pool_lanes}, to_lanes) AS to_lanes",
-            "if(to_pool AND NOT dead_end, 0, share) AS share",
+            F.when(to_pool, 0).otherwise(F.col("target")).alias("to_node"),
+            F.when(to_pool, pool_lanes).otherwise(F.col("to_lanes")).alias("to_lanes"),
+            F.when(to_pool & ~dead_end, 0.0).otherwise(F.col("share")).alias("share"),
         )
     )

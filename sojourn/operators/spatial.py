@@ -58,7 +58,7 @@ def proximity_groups(points: DataFrame, reach: float) -> DataFrame:
     undecided = pairs.where(~F.col("linked")).select("a", "b")
     named = cells.select(*CELL, F.col("first.id").alias("node"))
     if not undecided.isEmpty():
-        starts = _in_own_cell(places, edge).join(named, CELL).select(F.col("node").alias("a"), *AXES)
+        starts = _in_own_cell(places, edge).join(named, CELL).selectExpr("node AS a", *AXES)
         probes = starts.join(undecided.join(named.withColumnRenamed("node", "b"), "b"), "a")
         found = _search_cells(
             probes.withColumnsRenamed(ORIGIN), ["a", "b"], places, edge, reach, cells

@@ -137,7 +137,9 @@ def merge_booking_changes(
 ) -> DataFrame:
     """Store the bookings and merge amendments, new bookings and cancellations into them.
 
-    The last batch is offered twice, as it would be after a failure, and has no further effect.
+    The changes are worked off in ``batches`` in order of arrival. Wherever those are cut, the
+    change made last decides its booking. The last batch is offered twice, as it would be after a
+    failure, and has no further effect. The result is the bookings that are not cancelled.
     """
     current = CurrentBookings(warehouse or Warehouse.temporary(spark))
     current.load(read_feed(spark, data_dir, "bookings"))
@@ -151,7 +153,11 @@ def merge_booking_changes(
 def refresh_visit_ranks(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the monthly visit ranks and update them from the booking changes alone."""
+    """Store the monthly visit ranks and update them from the booking changes alone.
+
+    Each booking counts once here. Moved and cancelled bookings take their visits back, and the
+    table ends up as if it had been rebuilt from the live bookings.
+    """
     ranks = CurrentVisitRanks(warehouse or Warehouse.temporary(spark))
     ranks.load(read_feed(spark, data_dir, "bookings"))
     ranks.refresh(read_feed(spark, data_dir, "booking_changes"))

@@ -107,7 +107,8 @@ class CurrentMonthlyExtremes:
         touched = materialize(with_year_month(new.where(names_a_day())).select(ID_MONTH).distinct())
 
         def in_touched_months(rows: DataFrame) -> DataFrame:
-            return lookup(with_year_month(rows), touched, ID_MONTH, "left_semi").select(rows.columns)
+            dated = with_year_month(rows)
+            return lookup(dated, touched, ID_MONTH, "left_semi").select(rows.columns)
 
         deciding = deciding_corrections(in_touched_months(corrections))
         readings = corrected_readings(in_touched_months(weather), deciding)
@@ -162,7 +163,11 @@ def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFra
 def upsert_weather_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, batches: int = 2
 ) -> DataFrame:
-    """Store the weather and apply revised, belated and withdrawn readings to it."""
+    """Store the weather and apply revised, belated and withdrawn readings to it.
+
+    The corrections are worked off in ``batches`` in order of arrival. Wherever those are cut, the
+    one issued last decides its day. Readings without a correction stay as delivered.
+    """
     current = CurrentWeather(warehouse or Warehouse.temporary(spark))
     current.load(read_feed(spark, data_dir, "hotel_weather"))
     corrections = read_feed(spark, data_dir, "weather_corrections")
@@ -174,7 +179,11 @@ def upsert_weather_corrections(
 def refresh_monthly_temperatures(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the monthly extremes and recompute only the hotel-months that corrections touch."""
+    """Store the monthly extremes and recompute only the hotel-months that corrections touch.
+
+    The table ends up as if it had been rebuilt from the corrected readings, so a range can shrink
+    and a month whose readings were all withdrawn disappears.
+    """
     weather = read_feed(spark, data_dir, "hotel_weather")
     extremes = CurrentMonthlyExtremes(warehouse or Warehouse.temporary(spark))
     extremes.load(weather)
@@ -183,7 +192,11 @@ def refresh_monthly_temperatures(
 
 
 def restated_stay_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the extended stays whose mean temperature changes once corrections are applied."""
+    """List the extended stays whose mean temperature changes once corrections are applied.
+
+    This tells readers of an earlier report which figures no longer hold. A stay has ``gained`` its
+    first readings, ``lost`` its last ones, or had its mean ``revised``.
+    """
     return restated_means(
         read_feed(spark, data_dir, "bookings"),
         read_feed(spark, data_dir, "hotel_weather"),

@@ -82,7 +82,8 @@ def on_the_books(
         .where(in_force)
         .groupBy("hotel_id", "month", "days_before")
         .agg(F.count("*").alias("on_the_books"))
-        .select("hotel_id", month_of("month").alias("check_in_month"), "days_before", "on_the_books")
+        .withColumn("month", month_of("month"))
+        .withColumnRenamed("month", "check_in_month")
     )
 
 
@@ -117,7 +118,11 @@ def _end_of_day_states(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 def booking_version_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every version of every booking, so that past reports can be reproduced."""
+    """Store every version of every booking, so that past reports can be reproduced.
+
+    In ``booking_history``, a version is valid from its own time until that of the next one. Each
+    booking has exactly one current version, which may be a cancellation.
+    """
     versions = booking_versions(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "booking_changes")
     )
@@ -125,7 +130,11 @@ def booking_version_history(
 
 
 def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the arrivals each hotel had on its books 90, 30 and 0 days before a month began."""
+    """Count the arrivals each hotel had on its books 90, 30 and 0 days before a month began.
+
+    A count uses only what was stamped before midnight UTC of its day, so it shows how early a
+    month filled as the hotel saw it then. Cancelled bookings are off the books.
+    """
     return on_the_books(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "booking_changes")
     )
@@ -138,7 +147,6 @@ def busiest_hotels_as_of(
 
     Later bookings, amendments and cancellations are ignored, so a past report can be audited.
     """
-    live = bookings_as_of(
-        read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "booking_changes"), instant
-    )
+    bookings = read_feed(spark, data_dir, "bookings")
+    live = bookings_as_of(bookings, read_feed(spark, data_dir, "booking_changes"), instant)
     return busiest_hotels(rank_columns(rank_leaders(visit_counts(live), count)), count)

@@ -92,15 +92,27 @@ def flow_ranks(bookings: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def overlapping_guest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bookings that share a night with another booking of the same user."""
+    """Find bookings that share a night with another booking of the same user.
+
+    Double bookings inflate the visit counts. Each valid stay that has one is listed with how many
+    it overlaps, overall and at its own hotel. Arriving on another's check-out day is no overlap.
+    """
     return overlap_counts(read_feed(spark, data_dir, "bookings"))
 
 
 def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each user's stays into trips, revealing extended stays booked in pieces."""
+    """Merge each user's stays into trips, revealing extended stays booked in pieces.
+
+    A valid stay continues a trip, at any hotel, if it begins by the day on which the trip would
+    end. There is one row per trip, single stays included.
+    """
     return trips(read_feed(spark, data_dir, "bookings"))
 
 
 def hotel_flow_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
-    """Rank hotels by where guests go next."""
+    """Rank hotels by where guests go next.
+
+    Two consecutive valid stays of a user at different hotels are a move. A hotel's score is its
+    PageRank over the moves, which measures its draw rather than its size; the scores sum to one.
+    """
     return flow_ranks(read_feed(spark, data_dir, "bookings"), iterations)

@@ -84,15 +84,27 @@ def stay_lengths(bookings: DataFrame) -> DataFrame:
 
 
 def nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stays, rooms and arrivals of every hotel on every night."""
+    """Count the stays, rooms and arrivals of every hotel on every night.
+
+    A valid stay occupies its rooms from the night of check-in to the night before check-out.
+    Nights on which a hotel is empty have no row.
+    """
     return occupancy_by_night(read_feed(spark, data_dir, "bookings"))
 
 
 def monthly_room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split room nights over calendar months and find each hotel's peak night per month."""
+    """Split room nights over calendar months and find each hotel's peak night per month.
+
+    Unlike a visit, a valid stay weighs by its rooms and nights here, and a check-out on the first
+    of a month adds nothing to that month.
+    """
     return occupancy_by_month(read_feed(spark, data_dir, "bookings"))
 
 
 def stay_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each hotel's stay lengths exactly, and its share of extended stays."""
+    """Describe each hotel's stay lengths exactly, and its share of extended stays.
+
+    This shows how well the one-week threshold suits a hotel. A percentile is the length of the
+    valid stay at that position, rounded up; nothing is interpolated.
+    """
     return stay_lengths(read_feed(spark, data_dir, "bookings"))

@@ -111,7 +111,11 @@ def _month_visited() -> Column:
 
 
 def busiest_hotels_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each month's ten busiest hotels with their names and temperature extremes."""
+    """List each month's ten busiest hotels with their names and temperature extremes.
+
+    The extremes are those of the hotel's finite readings in that month. A hotel that the register
+    or the weather lacks keeps its place, with nulls.
+    """
     return leaders_with_weather(
         read_feed(spark, data_dir, "bookings"),
         read_feed(spark, data_dir, "hotel_weather"),
@@ -120,17 +124,29 @@ def busiest_hotels_with_weather(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def visit_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every hotel's monthly visits and rank with the month and the year before."""
+    """Compare every hotel's monthly visits and rank with the month and the year before.
+
+    There is one row per hotel and visited month. The comparison is with the calendar month, so
+    after a month without visits the previous count is zero and the previous rank null.
+    """
     return rank_movement(read_feed(spark, data_dir, "bookings"))
 
 
 def top_ten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how long hotels stay among the ten busiest without a break."""
+    """Find how long hotels stay among the ten busiest without a break.
+
+    There is one row per run of consecutive months, even a single one, with the best rank reached
+    and the visits during the run. It tells steady leaders from seasonal ones.
+    """
     return leader_streaks(read_feed(spark, data_dir, "bookings"))
 
 
 def visit_rollup_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the monthly visits by city, by country and overall."""
+    """Total the monthly visits by city, by country and overall.
+
+    ``place_level`` says which of the three a row is, because a null city or country also stands
+    for hotels whose place is unknown. Each row names its busiest hotel.
+    """
     return visits_by_place(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotels")
     )

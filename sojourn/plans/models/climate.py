@@ -118,7 +118,11 @@ def _equal_groups(position: Column, total: int, count: int) -> Column:
 def seasonal_temperature_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Fit and store each hotel's yearly temperature curve."""
+    """Fit and store each hotel's yearly temperature curve.
+
+    A curve in ``seasonal_curves`` is a base level plus a cosine and a sine of the time of year,
+    with the error of its fit. A hotel needs temperatures in nine months of the year.
+    """
     days = daily_temperatures(read_feed(spark, data_dir, "hotel_weather"))
     warehouse = warehouse or Warehouse.temporary(spark)
     return warehouse.overwrite("seasonal_curves", seasonal_curves(days))
@@ -146,7 +150,11 @@ def expected_stay_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, count: int = 4
 ) -> DataFrame:
-    """Group hotels by how warm and how changeable their weather is, and store the centres."""
+    """Group hotels by how warm and how changeable their weather is, and store the centres.
+
+    Only hotels with temperatures in all twelve months take part, so that a season is not mistaken
+    for a climate. The centres go to ``climate_centres``.
+    """
     hotels = climates(daily_temperatures(read_feed(spark, data_dir, "hotel_weather")), count)
     centres = hotels.groupBy("cluster_id").agg(
         *(F.avg(name).alias(name) for name in CLIMATE), F.count("*").alias("hotels")

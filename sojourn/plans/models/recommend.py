@@ -79,7 +79,8 @@ def recommendations(
     score = affinity + EXPLORATION * F.col("overall_share")
 
     def best(seen: DataFrame, hot: bool) -> DataFrame:
-        scores = first_unseen(seen, lists, count, hot).groupBy(PAIR).agg(F.max(score).alias("score"))
+        offered = first_unseen(seen, lists, count, hot)
+        scores = offered.groupBy(PAIR).agg(F.max(score).alias("score"))
         return top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
 
     ranked = split_hot_keys(_seen_places(history, lists), "user_id", agencies, best)
@@ -131,7 +132,8 @@ def recommend_hotels(
     history = materialize(booked_pairs(bookings.where(booked_before(cutoff))))
     lists = materialize(popularity_lists(history, read_feed(spark, data_dir, "hotels")))
     agencies = hot_keys(history, "user_id")
-    stored = warehouse.overwrite("recommendations", recommendations(history, lists, count, agencies))
+    best = recommendations(history, lists, count, agencies)
+    stored = warehouse.overwrite("recommendations", best)
     later = booked_pairs(bookings.where(~booked_before(cutoff)))
     baseline = busiest_unseen(history, lists, count, agencies)
     warehouse.report("recommendation_hits", hits(later, model=stored, baseline=baseline))

@@ -75,14 +75,22 @@ def united_leaders(bookings: DataFrame, groups: DataFrame, count: int = 10) -> D
 
 
 def recover_weather_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the hotel of weather rows with an unreadable id from their name and address."""
+    """Recover the hotel of weather rows with an unreadable id from their name and address.
+
+    Names and addresses are compared without regard to case, spacing or Unicode form. There is one
+    row per spelling, with a hotel only where the register has exactly one match.
+    """
     return recovered_ids(
         read_feed(spark, data_dir, "hotel_weather"), read_feed(spark, data_dir, "hotels")
     )
 
 
 def link_relisted_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unite the ids under which one hotel was listed, so that rankings can count it once."""
+    """Unite the ids under which one hotel was listed, so that rankings can count it once.
+
+    Ids that ever shared a name and an address belong together, over any number of steps. Each id
+    in the weather feed is listed with the lowest id and the size of its group.
+    """
     return relisted_groups(read_feed(spark, data_dir, "hotel_weather"))
 
 

@@ -40,9 +40,8 @@ def borrowed_trends(bookings: DataFrame, weather: DataFrame, stand_ins: DataFram
 
     One hotel may stand in for a whole city, so its readings meet each pair of dates only once.
     """
-    stays = materialize(
-        distinct_extended_stays(bookings).join(stand_ins.dropna(subset="source_hotel_id"), "hotel_id")
-    )
+    served = stand_ins.dropna(subset="source_hotel_id").select("hotel_id", "source_hotel_id")
+    stays = materialize(distinct_extended_stays(bookings).join(served, "hotel_id"))
     at_source = ["source_hotel_id", "check_in", "check_out"]
     trends = full_range_trends(stays.select(at_source).distinct().toDF(*STAY), weather)
     borrowed = lookup(stays, trends.toDF(*at_source, *FULL_RANGE), at_source, "inner")
@@ -59,7 +58,11 @@ def areas(hotels: DataFrame, within_km: float = 2.0) -> DataFrame:
 def nearest_weather_hotel(
     spark: SparkSession, data_dir: str, *, within_km: float = 25.0
 ) -> DataFrame:
-    """For every hotel without weather, find the nearest hotel whose readings can stand in."""
+    """For every hotel without weather, find the nearest hotel whose readings can stand in.
+
+    Distances are great-circle distances, and ties go to the lowest id. A hotel without usable
+    coordinates, or with no such neighbour within ``within_km``, is listed with nulls.
+    """
     hotels = read_feed(spark, data_dir, "hotels")
     return weather_stand_ins(hotels, read_feed(spark, data_dir, "hotel_weather"), within_km)
 
@@ -77,5 +80,9 @@ def stand_in_stay_trends(
 
 
 def hotel_areas(spark: SparkSession, data_dir: str, *, within_km: float = 2.0) -> DataFrame:
-    """Group neighbouring hotels into areas, whatever city they are listed under."""
+    """Group neighbouring hotels into areas, whatever city they are listed under.
+
+    Hotels up to ``within_km`` apart share an area, as do their neighbours in turn. An area is
+    named after its lowest hotel id. Hotels without usable coordinates have none.
+    """
     return areas(read_feed(spark, data_dir, "hotels"), within_km)

@@ -77,21 +77,33 @@ def trend_outcomes(bookings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def hotel_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which hotels meet across the numeric booking key and the textual weather key."""
+    """Show which hotels meet across the numeric booking key and the textual weather key.
+
+    A hotel that is in only one feed never reaches the trend table. There is one row per hotel, and
+    the row counts add up to the size of each feed.
+    """
     return key_matches(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )
 
 
 def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the strict, the loose and the month rule each understand every date text."""
+    """Show how the strict, the loose and the month rule each understand every date text.
+
+    The three analyses read dates differently, so a row can count in one and not in another. There
+    is one row per date column and distinct text, null included.
+    """
     return date_readings(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )
 
 
 def trend_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month why extended stays are missing from the trend table."""
+    """Count per month why extended stays are missing from the trend table.
+
+    Each stay has one outcome, the first that applies: it has no readings, lacks them on its first
+    or last day, has a mean that does not fit the table, is kept without a trend, or is kept.
+    """
     return trend_outcomes(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.text import is_blank
-from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import HOTEL_DAY, with_hotel_day
 from sojourn.sources.feeds import read_as_delivered, read_feed, require_columns
@@ -52,16 +51,15 @@ def store_validated_bookings(
     """Replace ``bookings_accepted`` and ``bookings_quarantine``, and return both together.
 
     Both hold each booking once, with all columns, its ``status`` and its number of ``copies``.
-    Faults are found on four columns, so whole rows are only ever shuffled by booking.
+    Faults are found on four columns, so whole rows are only ever shuffled by booking, and only
+    after each task has collapsed its copies.
     """
-
-    def once(rows: DataFrame) -> DataFrame:
-        others = [F.first(name).alias(name) for name in rows.columns if name != "booking_id"]
-        return rows.groupBy("booking_id").agg(*others, F.count("*").alias("copies"))
-
     faults = materialize(booking_faults(bookings, hotels))
-    good = once(bookings).join(faults, "booking_id", "left").where(F.col("status").isNull())
-    bad = once(lookup(bookings, faults, ["booking_id"], "inner"))
+    values = [F.first(name).alias(name) for name in bookings.columns if name != "booking_id"]
+    once = bookings.groupBy("booking_id").agg(*values, F.count("*").alias("copies"))
+    good = once.join(faults, "booking_id", "left_anti")
+    # Spark moves a semi join before the shuffle if, and only if, the faults fit a broadcast.
+    bad = once.join(faults, "booking_id", "left_semi").join(faults, "booking_id")
     accepted = warehouse.overwrite("bookings_accepted", good.withColumn("status", F.lit(ACCEPTED)))
     stored = accepted.unionByName(warehouse.overwrite("bookings_quarantine", bad))
     counts = stored.groupBy("status").agg(
@@ -110,7 +108,12 @@ def store_daily_weather(warehouse: Warehouse, weather: DataFrame) -> DataFrame:
 def validate_bookings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Accept or quarantine every booking once, and list each one's status."""
+    """Accept or quarantine every booking once, and list each one's status.
+
+    The status is the first fault found, checking the hotel before the dates, or ``ok``. Nothing is
+    repaired. ``copies`` says how often the booking was delivered, and the totals per status go to
+    ``booking_status_counts``.
+    """
     stored = store_validated_bookings(
         warehouse or Warehouse.temporary(spark),
         read_as_delivered(spark, data_dir, "bookings"),
@@ -122,6 +125,11 @@ def validate_bookings(
 def clean_daily_weather(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store one typed temperature per hotel and day, and quarantine unusable readings."""
+    """Store one typed temperature per hotel and day, and quarantine unusable readings.
+
+    A reading needs a readable hotel, a strict date and a plausible temperature. A day keeps its
+    highest, and is marked ``conflicting`` if its readings disagree. The totals per reason go to
+    ``weather_reason_counts``.
+    """
     weather = read_feed(spark, data_dir, "hotel_weather")
     return store_daily_weather(warehouse or Warehouse.temporary(spark), weather)

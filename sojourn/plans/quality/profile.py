@@ -20,7 +20,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     for name, data_type in rows.dtypes:
         by_type[data_type].append(name)
     values = [_value_counts(rows, names, kind == "string") for kind, names in by_type.items()]
-    return union_all([_empty_profile(rows, by_type["string"]), *values]).groupBy("column_name").agg(
+    parts = union_all([_empty_profile(rows, by_type["string"]), *values])
+    return parts.groupBy("column_name").agg(
         F.sum("rows").alias("row_count"),
         F.sum("nulls").alias("null_count"),
         F.sum("values").alias("distinct_count"),
@@ -31,7 +32,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def _value_counts(rows: DataFrame, names: list[str], is_text: bool) -> DataFrame:
     """What each distinct value of some columns adds to their profiles."""
-    counted = rows.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    stacked = rows.unpivot([], names, "column_name", "value")
+    counted = stacked.groupBy("column_name", "value").count()
     missing, count = F.col("value").isNull(), F.col("count")
     text_measures = [
         F.when(~missing & is_blank("value"), count).alias("blanks"),
@@ -56,7 +58,11 @@ def _empty_profile(rows: DataFrame, texts: list[str]) -> DataFrame:
 
 
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the bookings and the weather as they were delivered."""
+    """Profile every column of the bookings and the weather as they were delivered.
+
+    The feeds declare no keys or constraints, so this is the check to run before trusting a load.
+    It gives one row per column, with exact counts.
+    """
     profiles = {
         feed: profile_columns(read_as_delivered(spark, data_dir, feed))
         for feed in ("bookings", "hotel_weather")

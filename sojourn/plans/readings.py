@@ -1,4 +1,8 @@
-"""The views of the weather feed that jobs share, and how they meet stays."""
+"""The views of the weather feed that jobs share, and how they meet stays.
+
+- A *reading* is a row whose id spells a hotel number and whose date is strict.
+- A hotel's *daily temperature* is the highest finite reading of the day.
+"""
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F

@@ -41,7 +41,11 @@ def restart_stopped_run(
     *,
     stop_during: str = RANK_TABLE,
 ) -> DataFrame:
-    """Interrupt a run in mid-write, start it again, and summarise the rank table per month."""
+    """Interrupt a run in mid-write, start it again, and summarise the rank table per month.
+
+    The second attempt finds the database, the finished tables and a half-written folder in place,
+    and nobody cleans up in between. Its tables equal those of an undisturbed run.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_as_delivered(spark, data_dir, "bookings")
     weather = read_as_delivered(spark, data_dir, "hotel_weather")

@@ -96,7 +96,11 @@ def run_all_reports(
     weather_format: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Ingest both feeds, store the three analyses and their reports, and count every output."""
+    """Ingest both feeds, store the three analyses and their reports, and count every output.
+
+    This is the scheduled run. It returns one row per stored table and report with its number of
+    rows, and a second run on the same files gives the same tables.
+    """
     return run_reports(
         warehouse or Warehouse.temporary(spark),
         read_as_delivered(spark, data_dir, "bookings", bookings_format),

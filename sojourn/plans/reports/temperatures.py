@@ -49,7 +49,11 @@ def store_monthly_extremes(warehouse: Warehouse, weather: DataFrame) -> DataFram
 def monthly_temperature_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build and store each hotel's highest and lowest temperature per month."""
+    """Build and store each hotel's highest and lowest temperature per month.
+
+    The table ``hotel_weather_temp`` has one row per listing, year and month. Dates are read
+    loosely. Null temperatures are ignored, and NaN counts as higher than any number.
+    """
     weather = read_feed(spark, data_dir, "hotel_weather")
     return store_monthly_extremes(warehouse or Warehouse.temporary(spark), weather)
 
@@ -57,5 +61,9 @@ def monthly_temperature_table(
 def top_temperature_ranges(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, count: int = 10
 ) -> DataFrame:
-    """Report the hotel-months with the widest temperature range, from the stored table."""
+    """Report the hotel-months with the widest temperature range, from the stored table.
+
+    These are the leaders over all months, widest first, so a hotel may appear more than once. A
+    NaN range comes first and a missing one last.
+    """
     return widest_ranges(monthly_temperature_table(spark, data_dir, warehouse), count)

@@ -33,7 +33,7 @@ def measured_readings(weather: DataFrame) -> DataFrame:
 
 
 def day_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """Per hotel, day and ``keys``: the ``total``, the number of ``readings`` and the ``highest``."""
+    """Per hotel, day and ``keys``: the ``total``, number of ``readings`` and ``highest``."""
     return readings.groupBy(*HOTEL_DAY, *keys).agg(
         F.sum("temperature").alias("total"),
         F.count("temperature").alias("readings"),
@@ -139,7 +139,13 @@ def preview(trends: DataFrame, count: int = 20) -> DataFrame:
 def extended_stay_trend_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Build and store the mean temperature and weather trend of every extended stay."""
+    """Build and store the mean temperature and weather trend of every extended stay.
+
+    The table ``hotel_weather_and_trend`` needs a reading on both the first and the last day of a
+    stay, and takes the highest of each. Every reading weighs the same in the mean. Mean and trend
+    have room for 9.99 degrees either way: a stay whose mean does not fit is left out, and a trend
+    that does not fit is null.
+    """
     return store_stay_trends(
         warehouse or Warehouse.temporary(spark),
         read_feed(spark, data_dir, "bookings"),
@@ -150,7 +156,10 @@ def extended_stay_trend_table(
 def extended_stay_preview(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, count: int = 20
 ) -> DataFrame:
-    """Show the first rows of the stored trend table."""
+    """Show the first rows of the stored trend table.
+
+    The rows are the first by hotel and dates, so two people looking at it see the same ones.
+    """
     return preview(extended_stay_trend_table(spark, data_dir, warehouse), count)
 
 
@@ -167,5 +176,9 @@ def extended_stay_trend_full_range(spark: SparkSession, data_dir: str) -> DataFr
 def extended_stays(
     spark: SparkSession, data_dir: str, *, longer_than: int = EXTENDED_NIGHTS
 ) -> DataFrame:
-    """Select the booking rows that last more than a week, accepting loosely written dates."""
+    """Select the booking rows that last more than a week, accepting loosely written dates.
+
+    Rows stay as delivered, with their repeats and missing hotels, and gain the dates as they were
+    read and the number of ``nights``.
+    """
     return loosely_extended(read_feed(spark, data_dir, "bookings"), longer_than)

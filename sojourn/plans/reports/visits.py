@@ -94,7 +94,12 @@ def _visits_and_malformed(bookings: DataFrame, evidence: list[str]) -> DataFrame
 def monthly_visit_rank_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Build and store every hotel's visit count and rank per month."""
+    """Build and store every hotel's visit count and rank per month.
+
+    The table ``hotel_months_count`` keeps all ranks of all months. Equal counts are ranked by
+    hotel id, and bookings without a hotel compete as one. See :func:`store_visit_ranks` for what
+    happens to malformed dates.
+    """
     bookings = read_feed(spark, data_dir, "bookings")
     return store_visit_ranks(warehouse or Warehouse.temporary(spark), bookings, strict=strict)
 
@@ -107,13 +112,20 @@ def busiest_hotels_per_month(
     count: int = 10,
     strict: bool = False,
 ) -> DataFrame:
-    """Report the most visited hotels of every month, from the stored rank table."""
+    """Report the most visited hotels of every month, from the stored rank table.
+
+    The report has the first ``count`` ranks of every visited month, ordered by month and rank.
+    """
     ranks = monthly_visit_rank_table(spark, data_dir, warehouse, strict=strict)
     return busiest_hotels(ranks, count)
 
 
 def busiest_hotels_from_feed(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Report the most visited hotels of every month in one query, storing nothing."""
+    """Report the most visited hotels of every month in one query, storing nothing.
+
+    The rows are those of :func:`busiest_hotels_per_month`. Use this when the full ranking is not
+    needed: each task drops all but its own leaders before the months are brought together.
+    """
     counts = visit_counts(read_feed(spark, data_dir, "bookings"))
     return busiest_hotels(rank_columns(rank_leaders(counts, count)), count)
 

@@ -33,7 +33,8 @@ hotel_numbers AS (
 ),
 match_keys AS (
     SELECT text,
-        nullif(trim(regexp_replace(lower(nfc_normalize(text)), '[\s\v]+', ' ', 'g'), ' '), '') AS key
+        nullif(trim(regexp_replace(lower(nfc_normalize(text)), '[\s\v]+', ' ', 'g'), ' '), '')
+            AS key
     FROM (
         SELECT unnest([name, address]) AS text FROM hotel_weather
         UNION SELECT unnest([name, address]) FROM hotels)
@@ -79,7 +80,8 @@ hotel_days AS (
     FROM readings WHERE isfinite(avg_tmpr_c) GROUP BY ALL
 ),
 listing_months AS (
-    SELECT id, name, address, year(loose_date)::INTEGER AS year, month(loose_date)::INTEGER AS month,
+    SELECT id, name, address,
+        year(loose_date)::INTEGER AS year, month(loose_date)::INTEGER AS month,
         max(avg_tmpr_c) AS max_temp, min(avg_tmpr_c) AS min_temp,
         abs(max(avg_tmpr_c) - min(avg_tmpr_c)) AS max_diff, count(*) AS readings
     FROM hotel_weather LEFT JOIN dates ON wthr_date = text GROUP BY ALL
@@ -169,7 +171,8 @@ relisted_groups AS (
 -- Least squares in two steps: take the cosine out of both other series, then fit the sine.
 seasonal_curves AS (
     WITH series AS (
-        SELECT hotel_id, temperature AS t, 2 * pi() * (weather_day - DATE '1970-01-01') / 365.25 AS x,
+        SELECT hotel_id, temperature AS t,
+            2 * pi() * (weather_day - DATE '1970-01-01') / 365.25 AS x,
             cos(x) AS c, sin(x) AS s
         FROM hotel_days
         QUALIFY count(DISTINCT month(weather_day)) OVER (PARTITION BY hotel_id) >= 9

@@ -1,4 +1,10 @@
-"""The views of the bookings feed that jobs share: stays and monthly visits."""
+"""The views of the bookings feed that jobs share.
+
+- A *valid stay* is a booking, counted once, with a hotel and strict dates at least a night apart.
+- An *extended stay* is a hotel and a pair of strict dates more than a week apart, counted once
+  however many bookings share them.
+- A *visit* is a bookings row, repeats included, in each month from check-in to check-out.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

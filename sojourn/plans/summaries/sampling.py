@@ -28,5 +28,9 @@ def monthly_sample(bookings: DataFrame, *, count: int = 20, seed: int = 0) -> Da
 def sample_extended_stays(
     spark: SparkSession, data_dir: str, *, count: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Draw a fair, repeatable sample of extended stays per check-in month for inspection."""
+    """Draw a fair, repeatable sample of extended stays per check-in month for inspection.
+
+    Unlike the preview, it favours no hotel. The same ``seed`` draws the same stays, and
+    ``population`` says how many there were to draw from.
+    """
     return monthly_sample(read_feed(spark, data_dir, "bookings"), count=count, seed=seed)

@@ -88,8 +88,8 @@ def frequent_hotels(bookings: DataFrame, count: int = 10) -> DataFrame:
         unnamed, lambda item: F.struct(item.alias("item"), F.lit(1).cast("bigint").alias("count"))
     )
     candidates = months.select("month", "month_visits", F.inline(F.concat("frequent", once)))
-    ranked = rank_leaders(candidates.toDF("month", "month_visits", "hotel_id", "visit_count"), count)
-    return ranked.select(
+    named = candidates.withColumnsRenamed({"item": "hotel_id", "count": "visit_count"})
+    return rank_leaders(named, count).select(
         month_text("month").alias("month_visited"),
         "rank",
         "hotel_id",
@@ -101,7 +101,11 @@ def frequent_hotels(bookings: DataFrame, count: int = 10) -> DataFrame:
 def approx_distinct_guests(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Estimate distinct guests per hotel, by month and overall, from stored monthly sketches."""
+    """Estimate distinct guests per hotel, by month and overall, from stored monthly sketches.
+
+    Distinct counts cannot be added up, but the sketches in ``guest_sketches`` can: see
+    :func:`guests_over_months`. The period ``all`` is made that way, without the bookings.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
     sketches = warehouse.overwrite("guest_sketches", guest_sketches(bookings))
@@ -114,10 +118,18 @@ def approx_distinct_guests(
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a temperature range per country and month that sensor spikes do not distort."""
+    """Estimate a temperature range per country and month that sensor spikes do not distort.
+
+    The 5th, 50th and 95th percentile are actual finite readings whose rank is off by at most a
+    thousandth. The number of readings is exact.
+    """
     return temperature_quantiles(read_feed(spark, data_dir, "hotel_weather"))
 
 
 def approx_busiest_hotels(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
-    """Estimate each month's busiest hotels without counting every hotel."""
+    """Estimate each month's busiest hotels without counting every hotel.
+
+    What is shuffled does not grow with the number of hotels. An estimate is within a thousandth of
+    the month's visits, whose total is exact.
+    """
     return frequent_hotels(read_feed(spark, data_dir, "bookings"), count)

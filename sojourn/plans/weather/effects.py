@@ -84,14 +84,22 @@ def temperature_bands(bookings: DataFrame, weather: DataFrame, width: float = 5.
 def heat_spell_stays(
     spark: SparkSession, data_dir: str, *, degrees: float = 25.0, min_days: int = 3
 ) -> DataFrame:
-    """Find each hotel's heat spells and count the stays that they touched."""
+    """Find each hotel's heat spells and count the stays that they touched.
+
+    A spell is ``min_days`` or more consecutive days at ``degrees`` or above; a missing day ends
+    it. A valid stay counts for each spell with which it shares a day, its check-out day included.
+    """
     hot = read_feed(spark, data_dir, "hotel_weather").where(F.col("avg_tmpr_c") >= degrees)
     spells = heat_spells(daily_temperatures(hot), degrees=degrees, min_days=min_days)
     return stays_during_spells(read_feed(spark, data_dir, "bookings"), spells)
 
 
 def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hotel how closely nightly demand follows the temperature."""
+    """Measure per hotel how closely nightly demand follows the temperature.
+
+    The Pearson correlation is taken over the hotel's days with a temperature, empty nights
+    included. It is null for fewer than three days, or if either series never changes.
+    """
     return demand_correlation(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )
@@ -100,6 +108,10 @@ def demand_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFr
 def stays_by_temperature_band(
     spark: SparkSession, data_dir: str, *, width: float = 5.0
 ) -> DataFrame:
-    """Compare the number and length of stays across bands of the temperature that guests had."""
+    """Compare the number and length of stays across bands of the temperature that guests had.
+
+    Every valid stay falls into one band of ``width`` degrees, by the mean of its daily
+    temperatures. Stays without any form the null band.
+    """
     bookings = read_feed(spark, data_dir, "bookings")
     return temperature_bands(bookings, read_feed(spark, data_dir, "hotel_weather"), width)

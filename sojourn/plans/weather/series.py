@@ -71,17 +71,29 @@ def anomalies(
 def top_temperature_ranges_per_month(
     spark: SparkSession, data_dir: str, *, count: int = 10
 ) -> DataFrame:
-    """Rank the hotels with the widest temperature range within each month."""
+    """Rank the hotels with the widest temperature range within each month.
+
+    Unlike the overall report, this goes by hotel number rather than by listing, and uses only
+    finite readings with a strict date. Equal ranges are ranked by hotel id.
+    """
     return widest_ranges_per_month(read_feed(spark, data_dir, "hotel_weather"), count)
 
 
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of days missing from each hotel's weather."""
+    """List the runs of days missing from each hotel's weather.
+
+    A stay that begins or ends in such a gap drops out of the trend table. The time before a
+    hotel's first temperature and after its last is not a gap.
+    """
     return gaps(daily_temperatures(read_feed(spark, data_dir, "hotel_weather")))
 
 
 def fill_weather_gaps(spark: SparkSession, data_dir: str, *, longest_gap: int = 7) -> DataFrame:
-    """Make a daily temperature series per hotel, interpolating across short gaps."""
+    """Make a daily temperature series per hotel, interpolating across short gaps.
+
+    Gaps of more than ``longest_gap`` days stay open. ``origin`` tells observed days from
+    interpolated ones.
+    """
     days = daily_temperatures(read_feed(spark, data_dir, "hotel_weather"))
     return interpolate(days, longest_gap)
 
@@ -94,6 +106,11 @@ def temperature_anomalies(
     min_days: int = 10,
     degrees: float = 8.0,
 ) -> DataFrame:
-    """Flag hotel-days that are far from the hotel's recent temperatures."""
+    """Flag hotel-days that are far from the hotel's recent temperatures.
+
+    Sensor faults would otherwise lead the range ranking. A day is flagged if it is ``degrees`` or
+    more from the mean of the ``look_back`` days before it, of which ``min_days`` must have a
+    temperature.
+    """
     days = daily_temperatures(read_feed(spark, data_dir, "hotel_weather"))
     return anomalies(days, look_back=look_back, min_days=min_days, degrees=degrees)

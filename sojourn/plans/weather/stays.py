@@ -64,14 +64,22 @@ def temperature_slopes(bookings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def stay_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every weather reading within each extended stay: the detail behind the trend table."""
+    """List every weather reading within each extended stay: the detail behind the trend table.
+
+    Readings are listed as delivered, with repeats, nulls and NaN, from the day of check-in, which
+    is day 0, to the day of check-out.
+    """
     return readings_per_stay(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )
 
 
 def stay_endpoint_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every stay, of any length, the temperature on its check-in and check-out day."""
+    """Give every stay, of any length, the temperature on its check-in and check-out day.
+
+    There is one row per hotel and pair of strict dates that are not reversed, with the number of
+    rows that booked it. A day without a reading gives null, and the stay is kept.
+    """
     return endpoint_temperatures(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )
@@ -80,13 +88,21 @@ def stay_endpoint_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_in_temperature_as_of(
     spark: SparkSession, data_dir: str, *, look_back: int = 7
 ) -> DataFrame:
-    """Give each booking the latest temperature known at its hotel on check-in."""
+    """Give each booking the latest temperature known at its hotel on check-in.
+
+    This bridges missing days without looking ahead. Every valid stay is listed, with nulls if its
+    hotel has no temperature from the ``look_back`` days before or the day itself.
+    """
     bookings = read_feed(spark, data_dir, "bookings")
     return arrival_temperatures(bookings, read_feed(spark, data_dir, "hotel_weather"), look_back)
 
 
 def stay_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each extended stay's weather trend from all its days, not just the two ends."""
+    """Measure each extended stay's weather trend from all its days, not just the two ends.
+
+    The slope is in degrees per day and warming is positive. Two daily temperatures are enough, so
+    a missing or odd endpoint no longer decides the result.
+    """
     return temperature_slopes(
         read_feed(spark, data_dir, "bookings"), read_feed(spark, data_dir, "hotel_weather")
     )

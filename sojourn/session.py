@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default encoding, this one has statistics, so filters on time can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run or a streaming batch has more compiled stages than the default of 100 would keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Scheduled jobs serve no web page; the event log has the same figures.
     "spark.ui.enabled": "false",
 }

@@ -6,11 +6,12 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sojourn.sources.catalog import create_database, quoted, register_table
-from sojourn.sources.feeds import provider
+from sojourn.sources.catalog import create_database, describe_table, quoted, register_table
+from sojourn.sources.feeds import provider, read_files
 from sojourn.sources.folders import Folder
 from sojourn.sources.scratch import shared_folder
 
+# The empty file that marks an edition as fully written; its two numbers follow the dot.
 COMPLETE = "_complete."
 NO_BATCH = -1
 
@@ -69,9 +70,13 @@ class Warehouse:
         marks = self.folder.marks(name, COMPLETE)
         latest = max((Edition(*map(int, mark.split(".")[1:])) for mark in marks), default=None)
         if latest and self._registered.get(name) != latest:
-            self._register(name, latest)
+            self._rediscover(name, latest)
         return latest
 
+    def register_all(self) -> list[str]:
+        """Make every table that :meth:`overwrite` stored known to the catalog, and list them."""
+        return [name for name in sorted(self.folder.names(".")) if self.edition(name)]
+
     def table(self, name: str) -> DataFrame:
         """Read a stored table by name."""
         self.edition(name)
@@ -96,10 +101,15 @@ class Warehouse:
         """Overwrite the folder that will hold a table's next edition."""
         rows.write.format(provider(self.table_format)).mode("overwrite").save(location)
 
-    def _register(self, name: str, edition: Edition, rows: DataFrame | None = None) -> None:
+    def _rediscover(self, name: str, edition: Edition) -> None:
+        """Register files that another session wrote, unless a view has taken over their name."""
+        entry = describe_table(self.spark, self.qualified(name))
+        if not entry or entry["type"] != "VIEW":
+            location = self.folder.child(f"{name}/{edition.side}")
+            self._register(name, edition, read_files(self.spark, location, self.table_format))
+
+    def _register(self, name: str, edition: Edition, rows: DataFrame) -> None:
         location = self.folder.child(f"{name}/{edition.side}")
-        if rows is None:
-            rows = self.spark.read.format(provider(self.table_format)).load(location)
         register_table(
             self.spark, self.qualified(name), location, self.table_format, schema=rows.schema
         )

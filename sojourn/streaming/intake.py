@@ -12,7 +12,6 @@ from sojourn.plans.changes.bookings import BOOKED_STAY
 from sojourn.plans.stays import busiest_first, visit_counts
 from sojourn.sources.feeds import FEEDS, feed_schema, read_feed
 from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
-from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
@@ -28,12 +27,13 @@ class DistinctBookings(AppendTable):
     def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str]):
         super().__init__(warehouse, name, feed_schema("bookings", columns))
 
-    def add_unseen(self, number: int, bookings: DataFrame) -> DataFrame:
+    def add_unseen(self, number: int, batch: DataFrame) -> DataFrame:
         """Store the bookings that no earlier batch brought, and read them back."""
-        with cached(bookings) as batch:
+        unseen = batch.dropDuplicates(["booking_id"])
+        if self.batches:
             seen = self.rows().where(within_range_of(batch, "booking_id"))
-            unseen = batch.dropDuplicates(["booking_id"]).join(seen, "booking_id", "left_anti")
-            return self.append(number, unseen)
+            unseen = unseen.join(seen, "booking_id", "left_anti")
+        return self.append(number, unseen)
 
 
 class BookingIngest(StreamJob):
@@ -71,7 +71,8 @@ class BusiestHotels(StreamJob):
         super().__init__(warehouse)
         self.count = count
         if not warehouse.edition(self.name):
-            warehouse.overwrite(self.name, warehouse.spark.createDataFrame([], self.columns).limit(0))
+            no_leaders = warehouse.spark.createDataFrame([], self.columns).limit(0)
+            warehouse.overwrite(self.name, no_leaders)
 
     def transform(self, bookings: DataFrame) -> DataFrame:
         month = month_text("month").alias("month_visited")
@@ -121,7 +122,9 @@ class WeeklyBookings(StreamJob):
         windows = (
             self.counted.add_unseen(number, batch)
             .groupBy("hotel_id", utc_day("booked_at").alias("day"))
-            .agg(F.count("*").alias("booking_count"), F.count_if("is_package").alias("package_count"))
+            .agg(
+                F.count("*").alias("booking_count"), F.count_if("is_package").alias("package_count")
+            )
             .join(self.countries, "hotel_id", "left")
             .groupBy("country", "day")
             .agg(*totals)
@@ -137,20 +140,30 @@ class WeeklyBookings(StreamJob):
 def stream_ingest_bookings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the bookings into a table that holds each of them exactly once."""
+    """Stream the bookings into a table that holds each of them exactly once.
+
+    A repeated delivery is dropped however late it comes, and no first delivery ever is.
+    """
     return replay(BookingIngest(warehouse or Warehouse.temporary(spark)), data_dir)
 
 
 def stream_busiest_hotels(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the bookings into each month's ten busiest hotels."""
+    """Stream the bookings into each month's ten busiest hotels.
+
+    The stored report is current after every batch, and ends up equal to the batch report.
+    """
     return replay(BusiestHotels(warehouse or Warehouse.temporary(spark)), data_dir)
 
 
 def stream_weekly_bookings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the bookings into sliding weekly counts per destination country."""
+    """Stream the bookings into sliding weekly counts per destination country.
+
+    Each booking with a time counts once in each of the seven windows that contain it, however late
+    it arrives. Bookings at unknown hotels count under a null country.
+    """
     hotels = read_feed(spark, data_dir, "hotels")
     return replay(WeeklyBookings(warehouse or Warehouse.temporary(spark), hotels), data_dir)

@@ -57,6 +57,10 @@ def _per_hotel(states: DataFrame) -> DataFrame:
 def stream_live_bookings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream the booking changes into each hotel's number of live bookings."""
+    """Stream the booking changes into each hotel's number of live bookings.
+
+    The change made last decides a booking, in whatever order the changes arrive.
+    ``changed_bookings`` counts the live bookings that have had one.
+    """
     bookings = read_feed(spark, data_dir, "bookings")
     return replay(LiveBookings(warehouse or Warehouse.temporary(spark), bookings), data_dir)

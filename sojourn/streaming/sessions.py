@@ -98,5 +98,9 @@ class BookingSessions(StreamJob):
 def stream_booking_sessions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, gap_minutes: int = 30
 ) -> DataFrame:
-    """Stream the bookings into each user's sittings."""
+    """Stream the bookings into each user's sittings.
+
+    A sitting ends when the user books nothing for more than ``gap_minutes``. There is one row per
+    sitting with its bookings and hotels, which shows how many stays are booked together.
+    """
     return replay(BookingSessions(warehouse or Warehouse.temporary(spark), gap_minutes), data_dir)

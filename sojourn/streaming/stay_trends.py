@@ -109,5 +109,8 @@ def _days(arrivals: DataFrame) -> DataFrame:
 def stream_extended_stay_trend(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Stream both feeds into the mean temperature and weather trend of every extended stay."""
+    """Stream both feeds into the mean temperature and weather trend of every extended stay.
+
+    The stored rows end up equal to the batch trend table, whichever feed is ahead.
+    """
     return replay(StayTrends(warehouse or Warehouse.temporary(spark)), data_dir)

@@ -18,7 +18,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for feed in FEEDS:
             path = Path(data_dir, f"{feed}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(feed)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(feed)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -37,7 +37,8 @@ def frame(spark: SparkSession, columns: str, rows: Sequence[Sequence]) -> DataFr
     """A DataFrame from tuples and a schema such as ``"id bigint, name string"``."""
     fields = [column.split() for column in columns.split(",")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-    return spark.createDataFrame(pa.table([[r[i] for r in rows] for i in range(len(fields))], schema))
+    values = [[row[index] for row in rows] for index in range(len(fields))]
+    return spark.createDataFrame(pa.table(values, schema))
 
 
 def feed_table(feed: str, rows: Sequence[dict]) -> pa.Table:
@@ -63,7 +64,8 @@ def instant(text: str) -> datetime:
 
 
 def booking(booking_id: int, hotel_id: int | None, check_in, check_out, **more) -> dict:
-    return dict(booking_id=booking_id, hotel_id=hotel_id, srch_ci=check_in, srch_co=check_out, **more)
+    stay = dict(hotel_id=hotel_id, srch_ci=check_in, srch_co=check_out)
+    return dict(booking_id=booking_id, **stay, **more)
 
 
 def reading(hotel: str | None, day: str | None, temperature: float | None, **more) -> dict:
@@ -73,7 +75,8 @@ def reading(hotel: str | None, day: str | None, temperature: float | None, **mor
 def change(change_id: int, booking_id: int, at: str, *stay) -> dict:
     """An upsert to a hotel and two dates, or a cancellation if none are given."""
     fields = booking(booking_id, *(stay or (None, None, None)))
-    return fields | dict(change_id=change_id, changed_at=instant(at), op="upsert" if stay else "cancel")
+    op = "upsert" if stay else "cancel"
+    return fields | dict(change_id=change_id, changed_at=instant(at), op=op)
 
 
 def correction(correction_id: int, at: str, *fields) -> dict:
@@ -105,7 +108,8 @@ def _redelivered(dice: random.Random, rows: list[dict]) -> list[dict]:
 
 def _moment(dice: random.Random) -> datetime:
     """Instants on a coarse grid, so that ties, midnights and exact half hours are common."""
-    midnight = instant("2023-09-02") + timedelta(days=dice.randrange(0, 180, 15) + dice.randrange(2))
+    day = dice.randrange(0, 180, 15) + dice.randrange(2)
+    midnight = instant("2023-09-02") + timedelta(days=day)
     return midnight + timedelta(minutes=30 * dice.randrange(-3, 4), microseconds=dice.randrange(2))
 
 
@@ -139,26 +143,32 @@ def _bookings(dice: random.Random) -> list[dict]:
     ]
 
 
+def _temperature(dice: random.Random, level: float) -> float | None:
+    return _sometimes(dice, round(dice.gauss(level, 4) * 4) / 4, ODD_TEMPERATURES, 0.03)
+
+
 def _weather(dice: random.Random) -> list[dict]:
     rows = []
     for hotel, days in [(1, 420), (2, 380), (3, 120), (4, 60), (0, 30), (-3, 2), (2**63 - 1, 90)]:
         spellings = [f" {hotel} ", f"{hotel}.0", f"{hotel}.", f"{hotel:+}", f"{hotel:04}", *ODD_IDS]
         for offset in range(days):
             level = 10 + 18 * math.sin(offset / 58 + hotel % 5)
-            for _ in range(0 if 20 <= offset % 97 < 27 + hotel % 2 else dice.choice([0, 1, 1, 1, 2])):
+            in_gap = 20 <= offset % 97 < 27 + hotel % 2
+            for _ in range(0 if in_gap else dice.choice([0, 1, 1, 1, 2])):
                 rows.append(
                     reading(
                         _sometimes(dice, str(hotel), spellings),
                         _sometimes(dice, str(FIRST_DAY + timedelta(offset)), ODD_DATES, 0.04),
-                        _sometimes(dice, round(dice.gauss(level, 4) * 4) / 4, ODD_TEMPERATURES, 0.03),
+                        _temperature(dice, level),
                         name=_sometimes(dice, f"Café {hotel}", [f" CAFÉ \t{hotel}", "", None]),
                         address=_sometimes(dice, "1 Quay", ["1  quay ", " ", None]),
                         city=dice.choice(["Port", None]),
                         country=dice.choice(["Norland", "Norland", None]),
                     )
                 )
-    relisted = [(20, "A"), (21, "A"), (21, "B"), (22, "b"), (22, "C"), (23, "c "), (24, "ç"), (25, "")]
-    rows += [reading(str(hotel), None, None, name=name, address="2 Hill") for hotel, name in relisted]
+    relisted = [(20, "A"), (21, "A"), (21, "B"), (22, "b"), (22, "C"), (23, "c ")]
+    relisted += [(24, "ç"), (25, "")]
+    rows += [reading(str(key), None, None, name=name, address="2 Hill") for key, name in relisted]
     rows += [reading("?", None, None, name="twin", address="3 Lane")]
     return rows + [reading("1", day, 2.0) for day in ("1969-12-20", "1969-12-31", "1970-01-10")]
 
@@ -198,7 +208,8 @@ def _changes(dice: random.Random) -> list[dict]:
 
 
 def _corrections(dice: random.Random, weather: list[dict]) -> list[dict]:
-    days = dice.sample(weather, 60) + [reading("5", f"2023-12-{day:02}", 0.0) for day in range(1, 9)]
+    days = dice.sample(weather, 60)
+    days += [reading("5", f"2023-12-{day:02}", 0.0) for day in range(1, 9)]
     days += [row for row in weather if row["id"] == "-3"]
     return [
         dice.choice(days)

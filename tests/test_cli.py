@@ -2,10 +2,11 @@
 
 import shutil
 import uuid
+from pathlib import Path
 
 import pytest
 
-from sojourn.cli import main
+from sojourn.cli import STREAMS, main
 from sojourn.jobs import JOBS
 from tests.comparing import ask
 
@@ -28,6 +29,21 @@ def test_run_prints_all_reports_in_full(awkward_dir, storage, capsys):
     assert f"|{last_month} " in printed
 
 
+def test_sql_finds_the_tables_of_a_run_on_files_of_any_name(awkward_dir, storage, tmp_path, capsys):
+    stays = shutil.copy(f"{awkward_dir}/bookings.parquet", str(tmp_path / "stays"))
+    weather = shutil.copy(f"{awkward_dir}/hotel_weather.parquet", str(tmp_path / "weather"))
+    assert main(["run", "--bookings", stays, *storage]) == 1
+    assert main(["run", "--bookings", stays, "--weather", weather, *storage]) == 0
+
+    query = """
+        SELECT concat(count(*), ' visits')
+        FROM (SELECT stay_months(srch_ci, srch_co) AS months FROM bookings)
+        LATERAL VIEW explode(months) AS month"""
+    assert main(["sql", query, *storage, "--database", f"test_{uuid.uuid4().hex}"]) == 0
+    [(visits,)] = ask(awkward_dir, "SELECT count(*) FROM visits")
+    assert f"|{visits} visits" in capsys.readouterr().out
+
+
 def test_a_failed_stage_ends_with_a_failure_status(awkward_dir, storage, tmp_path):
     assert main(["run", "--input", str(tmp_path / "nothing"), *storage]) == 1
     assert main(["run", "--input", awkward_dir, "--strict", *storage]) == 1
@@ -54,3 +70,14 @@ def test_a_stream_catches_up_and_adds_nothing_the_second_time(
 def test_list_describes_every_job(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+
+
+def test_list_explains_one_job_with_its_settings(capsys):
+    assert main(["list", "heat_spell_stays"]) == 0
+    printed = capsys.readouterr().out
+    assert "consecutive days" in printed and "--set 'degrees=25.0'" in printed
+
+
+def test_the_readme_names_every_job_and_stream():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in [*JOBS, *STREAMS] if f"`{name}`" not in readme] == []

@@ -25,7 +25,8 @@ def clumps(seed: int, shapes: list[tuple[float, float, int]], first_id: int = 0)
     """Points scattered about places on the x axis; a shape is a place, a spread and a count."""
     dice = np.random.default_rng(seed)
     points = np.vstack([dice.normal((x, 0, 0), spread, (count, 3)) for x, spread, count in shapes])
-    return [(first_id + number, *point) for number, point in enumerate(dice.permutation(points).tolist())]
+    shuffled = dice.permutation(points).tolist()
+    return [(number, *point) for number, point in enumerate(shuffled, first_id)]
 
 
 def distances(these: list[tuple], those: list[tuple]) -> np.ndarray:
@@ -69,7 +70,8 @@ def test_nearest_source_is_exact_in_and_beside_crowds(spark, monkeypatch):
         for point, row in zip(points, distances(points, sources))
         if row.min() <= 10
     ]
-    nearest = spatial.nearest_within(frame(spark, POINTS, points), frame(spark, POINTS, sources), 10)
+    tables = frame(spark, POINTS, points), frame(spark, POINTS, sources)
+    nearest = spatial.nearest_within(*tables, 10)
     assert 0 < len(expected) < len(points)
     assert_same_rows(nearest, expected)
 

@@ -24,7 +24,8 @@ SPANS = "key int, first date, last date"
 def random_spans(seed: int, count: int) -> list[tuple]:
     dice = random.Random(seed)
     starts = [date(1969, 11, 1) + timedelta(dice.randrange(200)) for _ in range(count)]
-    return [(dice.choice([1, 1, 2, 3]), s, s + timedelta(dice.choice([0, 1, 2, 9]))) for s in starts]
+    keys, lengths = [1, 1, 2, 3], [0, 1, 2, 9]
+    return [(dice.choice(keys), day, day + timedelta(dice.choice(lengths))) for day in starts]
 
 
 def overlapping(span: tuple, others: list[tuple]) -> int:
@@ -35,7 +36,8 @@ def overlapping(span: tuple, others: list[tuple]) -> int:
 def test_runs_break_where_a_step_is_missing(spark):
     steps = frame(spark, "key int, step int", [(1, 1), (1, 2), (1, 4), (2, 3), (2, 4)])
     runs = label_runs(steps, ["key"], "step", "run").groupBy("key", "run")
-    assert_same_rows(runs.agg(F.min("step"), F.max("step")).drop("run"), [(1, 1, 2), (1, 4, 4), (2, 3, 4)])
+    ends = runs.agg(F.min("step"), F.max("step")).drop("run")
+    assert_same_rows(ends, [(1, 1, 2), (1, 4, 4), (2, 3, 4)])
 
 
 @pytest.mark.parametrize("hot", [True, False])
@@ -79,7 +81,8 @@ def test_overlaps_with_other_spans(large_data_spark):
 def test_levels_equal_a_count_for_every_day(large_data_spark):
     spans = [span for span in random_spans(7, 120) if span[1] < span[2]]
     table = frame(large_data_spark, SPANS, spans)
-    levels = levels_over_time(table, ["key"], start="first", end="last", amounts={"sum": F.col("key")})
+    amounts = {"sum": F.col("key")}
+    levels = levels_over_time(table, ["key"], start="first", end="last", amounts=amounts)
     found = [
         (key, first + timedelta(offset), count, total)
         for key, first, _, count, total, last in rows_of(levels)

@@ -21,7 +21,8 @@ def day(number: int) -> date:
 def test_lookup_matches_null_keys(spark):
     rows = frame(spark, "key bigint, value int", [(1, 10), (None, 20), (0, 30)])
     table = frame(spark, "key bigint, label string", [(1, "one"), (None, "none")])
-    assert_same_rows(lookup(rows, table, ["key"]), [(1, 10, "one"), (None, 20, "none"), (0, 30, None)])
+    expected = [(1, 10, "one"), (None, 20, "none"), (0, 30, None)]
+    assert_same_rows(lookup(rows, table, ["key"]), expected)
 
 
 def test_lookup_splits_a_hot_key_even_against_a_table_grouped_by_it(large_data_spark):
@@ -29,7 +30,8 @@ def test_lookup_splits_a_hot_key_even_against_a_table_grouped_by_it(large_data_s
     spark.conf.set("spark.sql.shuffle.partitions", "32")
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
+    numbers = spark.range(0, 30_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS v")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     regrouped = joined.groupBy("key").agg(F.max("v"), F.max("count"))
     assert len(regrouped.collect()) == 20_001
@@ -80,6 +82,7 @@ def test_as_of_join_takes_the_latest_day_within_reach(large_data_spark, look_bac
     )
 
     def latest(key: int, asked: int) -> date | None:
-        return max((day(n) for k, n in days if k == key and 0 <= asked - n <= look_back), default=None)
+        in_reach = [day(n) for k, n in days if k == key and 0 <= asked - n <= look_back]
+        return max(in_reach, default=None)
 
     assert_same_rows(joined, [(key, day(number), latest(key, number)) for key, number in rows])

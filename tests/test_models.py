@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from sojourn.plans.models.cancellation import predict_cancellation
 from sojourn.plans.models.climate import climate_clusters, seasonal_curves
@@ -120,7 +119,8 @@ def test_models_learn_from_a_single_stay(spark, tmp_path):
 
 
 def test_cancellation_chances_separate_and_are_calibrated(spark, warehouse, sample_dir):
-    _, labels, chances = map(pd.Series, zip(*rows_of(predict_cancellation(spark, sample_dir, warehouse))))
+    scored = rows_of(predict_cancellation(spark, sample_dir, warehouse))
+    _, labels, chances = map(pd.Series, zip(*scored))
     area = (chances.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
     assert area >= 0.7
     assert chances.mean() == pytest.approx(labels.mean(), abs=0.02)
@@ -130,7 +130,8 @@ def test_cancellation_chances_separate_and_are_calibrated(spark, warehouse, samp
 
 def test_every_odd_stay_gets_a_label_and_a_chance(spark, awkward_dir):
     exact = f"""
-        SELECT booking_id, booking_id IN (SELECT booking_id FROM booking_changes WHERE op = 'cancel')
+        SELECT booking_id,
+            booking_id IN (SELECT booking_id FROM booking_changes WHERE op = 'cancel')
         FROM valid_stays WHERE NOT {EARLIER}"""
     scored = rows_of(predict_cancellation(spark, awkward_dir))
     assert_same_rows([row[:2] for row in scored], ask(awkward_dir, exact))

@@ -60,7 +60,7 @@ def test_a_hot_group_is_numbered_in_many_tasks(large_data_spark, rows):
 
 
 @pytest.mark.parametrize("threshold", [1000, 2])
-def test_top_per_group_on_either_side_of_the_limit_for_early_cuts(large_data_spark, rows, threshold):
+def test_top_per_group_with_and_without_an_early_cut(large_data_spark, rows, threshold):
     large_data_spark.conf.set(GROUP_LIMIT_SETTING, threshold)
     top = top_per_group(frame(large_data_spark, COLUMNS, rows), ["team"], ["place"], 3)
     assert_same_rows(top, [row[:4] for row in numbered(rows) if row[3] <= 3])

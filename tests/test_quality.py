@@ -16,7 +16,8 @@ from tests.made_up import frame, reading, write_feeds
 
 def test_every_booking_is_stored_whole_in_exactly_one_table(spark, warehouse, awkward_dir):
     validate_bookings(spark, awkward_dir, warehouse)
-    accepted, rejected = warehouse.table("bookings_accepted"), warehouse.table("bookings_quarantine")
+    accepted = warehouse.table("bookings_accepted")
+    rejected = warehouse.table("bookings_quarantine")
     both = accepted.unionByName(rejected).select(*FEEDS["bookings"])
     assert_same_rows(both, ask(awkward_dir, "SELECT DISTINCT * FROM bookings"))
     assert rows_of(accepted.select("status").distinct()) == [("ok",)]

@@ -30,7 +30,7 @@ def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", s)) for s in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
-def test_avro_bookings_are_copied_unchanged_with_any_new_column(spark, warehouse, awkward_dir, tmp_path):
+def test_avro_bookings_are_copied_with_any_new_column(spark, warehouse, awkward_dir, tmp_path):
     ingest_bookings(spark, awkward_dir, warehouse)
     delivered = read_feed(spark, awkward_dir, "bookings").withColumn("voucher", F.lit("none"))
     delivered.write.format(provider("avro")).save(str(tmp_path / "bookings.avro"))
@@ -118,6 +118,30 @@ def test_runs_that_stopped_anywhere_end_like_an_undisturbed_one(spark, warehouse
         assert_same_rows(table, rows_of(undisturbed[name]))
 
 
+def test_a_restart_under_the_same_id_keeps_only_what_that_run_had_finished(spark, warehouse):
+    def feeds(hotel: int) -> tuple:
+        stays = [booking(1, hotel, "2023-01-01", "2023-01-02")]
+        return feed_frame(spark, "bookings", stays), feed_frame(spark, "hotel_weather", [])
+
+    build_tables(warehouse, *feeds(1), run_id="monday")
+    with pytest.raises(RunStopped):
+        build_tables(InterruptedWarehouse(warehouse, RANK_TABLE), *feeds(2), run_id="tuesday")
+    assert rows_of(warehouse.table(RANK_TABLE)) == [(1, "2023-01", 1, 1)]
+
+    tables = build_tables(warehouse, *feeds(2), run_id="tuesday")
+    assert rows_of(tables[RANK_TABLE]) == [(2, "2023-01", 1, 1)]
+    assert [warehouse.edition(name).number for name in tables] == [1] * 5
+
+
+def test_jobs_find_a_feed_in_either_format(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="bookings.parquet or bookings.avro"):
+        busiest_hotels_from_feed(spark, str(tmp_path))
+    delivered = read_feed(spark, awkward_dir, "bookings")
+    delivered.write.format(provider("avro")).save(str(tmp_path / "bookings.avro"))
+    expected = rows_of(busiest_hotels_from_feed(spark, awkward_dir))
+    assert rows_of(busiest_hotels_from_feed(spark, str(tmp_path))) == expected
+
+
 def test_a_run_checks_its_columns_before_it_writes(spark, warehouse, awkward_dir):
     bookings = read_feed(spark, awkward_dir, "bookings").drop("srch_co")
     with pytest.raises(SchemaMismatch, match="srch_co must be string but is missing"):

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sojourn.sources import incremental
 from sojourn.sources.feeds import read_feed
+from sojourn.sources.folders import Folder
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming import intake, live, readings, sessions, stay_trends
 from sojourn.streaming.job import STATE_DEFAULTS, StreamJob
@@ -60,6 +62,38 @@ def test_a_crash_between_storing_and_saving_progress_doubles_nothing(
     assert_matches_sql(job.result(), entry, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sessions.stream_booking_sessions,
+        live.stream_live_bookings,
+        stay_trends.stream_extended_stay_trend,
+    ],
+)
+def test_results_outlast_compaction_after_every_batch(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(incremental, "COMPACT_BATCHES", 1)
+    monkeypatch.setattr(incremental, "COMPACT_SHARE", 0)
+    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+
+
+def test_a_replay_that_is_started_again_adds_only_what_is_missing(
+    spark, warehouse, awkward_dir, monkeypatch
+):
+    touch = Folder.touch
+
+    def fail_on_second_delivery(folder: Folder, relative: str) -> None:
+        if "delivery-1" in relative:
+            raise OSError("storage is away")
+        touch(folder, relative)
+
+    job = readings.stream_monthly_temperatures
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "touch", fail_on_second_delivery)
+        job(spark, awkward_dir, warehouse)
+    for _ in range(2):
+        assert_matches_sql(job(spark, awkward_dir, warehouse), job, awkward_dir)
+
+
 def test_a_late_booking_unites_two_sessions(warehouse, tmp_path):
     def made(number: int, time: str) -> dict:
         return booking(number, number % 2, None, None, user_id=1, booked_at=instant(time))
@@ -74,7 +108,7 @@ def test_a_late_booking_unites_two_sessions(warehouse, tmp_path):
 
 def test_a_late_reading_withdraws_one_alert_and_raises_the_next(spark, warehouse, tmp_path):
     job = readings.TemperatureSwings(warehouse)
-    days = [reading("1", f"2023-01-0{day}", value) for day, value in [(1, 10.0), (2, 2.0), (3, 1.0)]]
+    days = [reading("1", f"2023-01-0{day}", value) for day, value in enumerate([10.0, 2.0, 1.0], 1)]
     deliver(job, tmp_path, hotel_weather=days)
     assert rows_of(job.result()) == [(1, date(2023, 1, 2), 2.0, 10.0, "drop")]
     deliver(job, tmp_path, hotel_weather=[reading("1.0", "2023-01-02", 9.0)])

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.sources import incremental
 from sojourn.sources.catalog import describe_table, register_table
-from sojourn.sources.incremental import AppendTable, KeyedTable
+from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
 from sojourn.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from sojourn.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
+from tests.inspecting import plan_of
 from tests.made_up import frame
 
 COLUMNS = "key bigint, value bigint"
@@ -98,6 +99,34 @@ def test_merging_inserts_replaces_and_deletes_without_touching_the_base(spark, w
     assert set((tmp_path / "tables" / "t_base").rglob("*")) == base_files
 
 
+def test_a_condition_on_the_key_reaches_every_file_scan(spark, warehouse):
+    table = KeyedTable(warehouse, "t", COLUMNS, ["key"], sort_by="key")
+    table.load(frame(spark, COLUMNS, [(1, 1), (5, 5), (6, 6), (7, 7), (9, 9)]))
+    table.replace(frame(spark, "key bigint", [(6,)]), frame(spark, COLUMNS, [(1, 0), (7, 0)]))
+    part = table.rows(within_range_of(frame(spark, "key bigint", [(7,), (5,)]), "key"))
+    scans = [line for line in plan_of(part).splitlines() if "FileScan" in line]
+    assert all(any(name in scan for scan in scans) for name in ("t_base", "t_changes"))
+    assert all("GreaterThanOrEqual(key,5), LessThanOrEqual(key,7)" in scan for scan in scans)
+    assert_same_rows(part, [(5, 5), (7, 0)])
+
+
+def test_few_changes_are_applied_without_shuffling_the_base(spark, warehouse):
+    table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
+    table.load(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
+    table.merge(frame(spark, COLUMNS, [(1, 0)]))
+    assert "BroadcastHashJoin" in plan_of(table.rows())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    assert "Broadcast" not in plan_of(table.rows())
+
+
+def test_a_name_belongs_to_whichever_kind_of_table_was_stored_last(spark, warehouse):
+    warehouse.overwrite("t", frame(spark, COLUMNS, [(1, 1)]))
+    KeyedTable(warehouse, "t", COLUMNS, ["key"]).load(frame(spark, COLUMNS, [(2, 2)]))
+    reopened = Warehouse(spark, warehouse.folder.uri, warehouse.database)
+    assert_same_rows(reopened.table("t"), [(2, 2)])
+    assert_same_rows(reopened.overwrite("t", frame(spark, COLUMNS, [(3, 3)])), [(3, 3)])
+
+
 def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, warehouse):
     table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
     table.load(frame(spark, COLUMNS, [(1, 1)]))
