@@ -90,8 +90,8 @@ def feed_schema(feed: str, columns: Sequence[str] = ()) -> str:
 
 
 def read_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read self-describing files with the schema they carry."""
-    return spark.read.format(provider(file_format)).load(path)
+    """Read self-describing files, including columns that only some Parquet files carry."""
+    return spark.read.format(provider(file_format)).option("mergeSchema", True).load(path)
 
 
 def feed_format(spark: SparkSession, data_dir: str, feed: str) -> str:

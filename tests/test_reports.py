@@ -3,10 +3,11 @@
 import re
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn.plans.reports.ingest import ingest_bookings
+from sojourn.plans.reports.ingest import ingest_bookings, ingest_hotel_weather
 from sojourn.plans.reports.recovery import InterruptedWarehouse, RunStopped
 from sojourn.plans.reports.run import build_tables
 from sojourn.plans.reports.temperatures import monthly_extremes, widest_ranges
@@ -23,7 +24,7 @@ from sojourn.sources.feeds import SchemaMismatch, provider, read_feed
 from sojourn.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, rows_of
 from tests.inspecting import plan_of
-from tests.made_up import booking, feed_frame, reading
+from tests.made_up import booking, feed_frame, feed_table, reading
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -39,6 +40,16 @@ def test_avro_bookings_are_copied_with_any_new_column(spark, warehouse, awkward_
     assert_same_rows(stored, rows_of(delivered))
 
 
+def test_a_column_that_only_newer_files_have_is_copied_too(spark, warehouse, tmp_path):
+    old = feed_table("hotel_weather", [reading("1", "2023-01-01", 4.0)])
+    folder = tmp_path / "hotel_weather.parquet"
+    folder.mkdir()
+    pq.write_table(old, folder / "day-1.parquet")
+    pq.write_table(old.append_column("wind", [[3.5]]), folder / "day-2.parquet")
+    stored = ingest_hotel_weather(spark, str(tmp_path), warehouse)
+    assert_same_rows(stored.select("wind"), [(None,), (3.5,)])
+
+
 def test_widest_ranges_put_nan_first_null_last_and_break_ties_by_id(spark):
     temperatures = {"b": [1.0, 4.0], "a": [-3.0, 0.0], "c": [2.0, float("nan")], "d": [None]}
     rows = [reading(hotel, "2023-1-5", t) for hotel, values in temperatures.items() for t in values]

@@ -102,7 +102,8 @@ def test_merging_inserts_replaces_and_deletes_without_touching_the_base(spark, w
 def test_a_condition_on_the_key_reaches_every_file_scan(spark, warehouse):
     table = KeyedTable(warehouse, "t", COLUMNS, ["key"], sort_by="key")
     table.load(frame(spark, COLUMNS, [(1, 1), (5, 5), (6, 6), (7, 7), (9, 9)]))
-    table.replace(frame(spark, "key bigint", [(6,)]), frame(spark, COLUMNS, [(1, 0), (7, 0)]))
+    table.merge(frame(spark, COLUMNS, [(1, 0), (7, 0)]))
+    table.replace(frame(spark, "key bigint", [(6,)]), frame(spark, COLUMNS, [(8, 8)]))
     part = table.rows(within_range_of(frame(spark, "key bigint", [(7,), (5,)]), "key"))
     scans = [line for line in plan_of(part).splitlines() if "FileScan" in line]
     assert all(any(name in scan for scan in scans) for name in ("t_base", "t_changes"))
