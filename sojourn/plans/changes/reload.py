@@ -73,7 +73,11 @@ def reload_check_in_months(
     *,
     months: Sequence[str] = ("2024-01", "2024-02", "2024-03"),
 ) -> DataFrame:
-    """Store bookings by check-in month, reload some months without repeats, and count all."""
+    """Store bookings by check-in month, reload some months without repeats, and count all.
+
+    Bookings without a strict check-in date lie under ``unknown``. The result has the rows and the
+    distinct bookings of every stored month; only in reloaded months must the two be equal.
+    """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_as_delivered(spark, data_dir, "bookings")
     store_by_month(warehouse, bookings)

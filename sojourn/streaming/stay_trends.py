@@ -1,8 +1,9 @@
 """Keeping the stay trend table current while bookings and weather arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.months import month_number, month_start
 from sojourn.operators.unions import union_all
 from sojourn.plans.reports.trends import (
     ENDPOINTS,
@@ -69,11 +70,7 @@ class StayTrends(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.arrivals.append(number, day_totals(batch, "check_in", "check_out"))
-        # Readings before the first of these days, and stays that end before the second, lie
-        # beyond the reach of this batch.
-        readings_since, stays_since = arrived.agg(
-            F.min("check_in"), F.min(F.coalesce("check_out", "weather_day"))
-        ).first()
+        readings_since, stays_since = _reach(arrived)
         history = _days(self.arrivals.rows()).where(F.col("weather_day") >= readings_since)
         with cached(self.totals.rows(F.col("check_out") >= stays_since)) as known:
             new = _stays(arrived).join(known, STAY, "left_anti")
@@ -86,6 +83,16 @@ class StayTrends(StreamJob):
         return self.warehouse.spark.table(self.view)
 
 
+def _reach(arrived: DataFrame) -> list[Column]:
+    """The start of the earliest month whose readings, and whose check-outs, concern a batch.
+
+    Month numbers, unlike ancient dates, pass through Python and Parquet filters unchanged.
+    """
+    days = [F.col("check_in"), F.coalesce("check_out", "weather_day")]
+    months = arrived.agg(*(month_number(F.min(day)) for day in days)).first()
+    return [month_start(F.lit(month).cast("int")) for month in months]
+
+
 def _add_known(gained: DataFrame, known: DataFrame) -> DataFrame:
     """Add to the totals that stays ``gained`` in a batch those that they had before."""
     sums = ["total", "readings"]

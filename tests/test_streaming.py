@@ -125,3 +125,12 @@ def test_late_readings_complete_and_remove_trend_rows(warehouse, tmp_path):
     late = [reading("1", "2023-01-05", 30.0), reading("2", "2023-01-09", 3.0)]
     deliver(job, tmp_path, hotel_weather=late)
     assert_same_rows(job.result().select("hotel_id", "avg_temperature"), [(2, 2)])
+
+
+@pytest.mark.parametrize("days", [("0001-01-01", "0001-01-09"), ("1582-10-05", "1582-10-14")])
+def test_stays_in_the_distant_past_meet_their_readings(warehouse, tmp_path, days):
+    job = stay_trends.StayTrends(warehouse)
+    first, last = (reading("1", day, 4.0) for day in days)
+    deliver(job, tmp_path, bookings=[booking(1, 1, *days)], hotel_weather=[first])
+    deliver(job, tmp_path, hotel_weather=[last])
+    assert_same_rows(job.result(), [(1, *days, 4, 0, 4.0, 4.0)])
