@@ -8,7 +8,7 @@ from sojourn.plans.changes import bookings, corrections, history, reload
 from sojourn.plans.demand import guests, occupancy, rankings
 from sojourn.plans.models import cancellation, climate, forecast, recommend, stay_length
 from sojourn.plans.places import listings, neighbours
-from sojourn.plans.quality import audits, cleaning, profile
+from sojourn.plans.quality import audits, cleaning, faults, profile
 from sojourn.plans.reports import ingest, recovery, run, temperatures, trends, visits
 from sojourn.plans.summaries import sampling, sketches
 from sojourn.plans.weather import effects, series, stays
@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audits.hotel_key_audit,
         audits.date_text_audit,
         audits.trend_loss_audit,
+        faults.diagnose_faulty_readings,
         cleaning.validate_bookings,
         cleaning.clean_daily_weather,
         bookings.merge_booking_changes,

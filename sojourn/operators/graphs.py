@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
-from sojourn.sources.scratch import cached, materialize, materialize_counted
+from sojourn.sources.scratch import materialize, materialize_counted
 
 # A node with more outgoing edges than this is joined in several lanes.
 EDGES_PER_LANE = 100_000
@@ -48,6 +48,7 @@ def _component_labels(links: DataFrame) -> DataFrame:
             relabelled = lookup(links, merges[-1].toDF(end, "label"), [end])
             links = relabelled.select(F.col("label").alias(end), other)
 
+    # Follow the merges backwards, from the last and smallest pass to the original nodes.
     labels = merges.pop() if merges else links.toDF("node", "label")
     for leaders in reversed(merges):
         labels = lookup(leaders, labels.toDF("label", "final"), ["label"]).select(
@@ -61,6 +62,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """The ``label`` into which each ``node`` merges in one pass."""
+
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(f"pass {seed}"), node)
 
@@ -76,9 +79,9 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     more than once. A dead end, a node without outgoing edges, shares its score among all nodes.
 
     The total score of the dead ends is carried by one extra node, the pool, so an iteration is
-    one join and one sum and needs no global total. The edges are partitioned once and stay in
-    place; only scores move. The edges of a hub are dealt into several *lanes*, each of which
-    gets a copy of its score.
+    one join and one sum and needs no global total. Iterations between two cuts share one shuffle
+    of the edges, which are never sorted. The edges of a hub are dealt into several *lanes*, each
+    of which gets a copy of its score.
     """
     nodes = materialize(_outflows(edges))
     count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("outflow").isNull())).first()
@@ -93,14 +96,14 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     received = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
 
     routes = materialize(_routes(edges, nodes, count))
-    with cached(routes.repartition(*sender).sortWithinPartitions(sender)) as routes:
-        everyone = routes.where("pool").select(receiver).distinct()
-        scores = materialize(everyone.withColumn("score", even_share))
-        for done in range(1, iterations + 1):
-            sent = scores.select("to_pool", "to_node", lane, "score").toDF(*sender, "score")
-            scores = routes.join(sent, sender).groupBy(receiver).agg(received.alias("score"))
-            if done % ITERATIONS_PER_CUT == 0 or done == iterations:
-                scores = materialize(scores)
+    everyone = routes.where("pool").select(receiver).distinct()
+    scores = everyone.withColumn("score", even_share)
+    for done in range(1, iterations + 1):
+        sent = scores.select("to_pool", "to_node", lane, "score").toDF(*sender, "score")
+        flows = routes.join(sent.hint("shuffle_hash"), sender)
+        scores = flows.groupBy(receiver).agg(received.alias("score"))
+        if done % ITERATIONS_PER_CUT == 0 or done == iterations:
+            scores = materialize(scores)
     return scores.where(~F.col("to_pool")).select(F.col("to_node").alias("node"), "score")
 
 

@@ -3,6 +3,8 @@
 Points have an ``id`` and the coordinates ``x``, ``y`` and ``z``; distances are straight lines.
 Points are sorted into cubic cells. A cell with few points is searched directly. A crowded one is
 cut into smaller cells, and only those that can still hold the answer are followed.
+
+A *place* is a distinct position. A *probe* is a position to search from, with a cell to look in.
 """
 
 import itertools
@@ -16,9 +18,12 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.geo import AXES
 from sojourn.operators.graphs import connected_groups
+from sojourn.operators.unions import union_all
 from sojourn.sources.scratch import materialize
 
+# A cell with more places than this is crowded.
 CROWD = 64
+# A crowded cell is cut into this many parts along each axis.
 SPLIT = 4
 # Distances that agree to this many decimals are equal; the rest is floating-point noise.
 DECIMALS = 9
@@ -58,6 +63,7 @@ def proximity_groups(points: DataFrame, reach: float) -> DataFrame:
     undecided = pairs.where(~F.col("linked")).select("a", "b")
     named = cells.select(*CELL, F.col("first.id").alias("node"))
     if not undecided.isEmpty():
+        # Such cells are linked if any place of the one finds a neighbour in the other.
         starts = _in_own_cell(places, edge).join(named, CELL).selectExpr("node AS a", *AXES)
         probes = starts.join(undecided.join(named.withColumnRenamed("node", "b"), "b"), "a")
         found = _search_cells(
@@ -79,44 +85,53 @@ def _search_cells(
     cells: DataFrame | None = None,
 ) -> DataFrame:
     """The nearest place per ``key``, where each probe is a position and a cell to look in."""
-    origin = [F.col(name) for name in ORIGIN.values()]
     probe = [*key, *ORIGIN.values(), "reach"]
-    probes = probes.withColumn("reach", F.lit(reach))
+    probes = probes.withColumn("reach", F.lit(reach)).select(*probe, *CELL)
     places = _in_own_cell(places, edge)
-    within_reach = _box_distance(origin, origin, _corner("low"), _corner("high")) <= F.col("reach")
     is_crowded = F.col("size") > CROWD
 
     compared = []
     while True:
         if edge < TOLERANCE:
+            # The places of so small a cell are equally near, so the lowest id stands for all.
             places = _cell_summaries(places).select(*CELL, "first.*")
         cells = materialize(_cell_summaries(places)) if cells is None else cells
         crowds = cells.where(is_crowded).select(CELL)
         if crowds.isEmpty():
-            compared.append(probes.select(*probe, *CELL).join(places, CELL))
-            break
-
-        # Any one place of a cell bounds the answer; cells that lie beyond that bound drop out.
-        bound = F.min(_distance(origin, _corner("first"))).over(Window.partitionBy(*probe))
-        hopeful = materialize(
-            probes.join(cells, CELL)
-            .where(within_reach)
-            .withColumn("reach", F.least("reach", bound + TOLERANCE))
-            .where(within_reach)
-            .select(*probe, *CELL, "size")
-        )
-        compared.append(hopeful.where(~is_crowded).drop("size").join(places, CELL))
+            return _nearest(union_all([*compared, probes.join(places, CELL)]), key)
 
+        hopeful = materialize(_hopeful_probes(probes, probe, cells))
+        compared.append(hopeful.where(~is_crowded).drop("size").join(places, CELL))
         edge /= SPLIT
         places = materialize(_in_own_cell(places.join(crowds, CELL), edge))
-        cells = materialize(_cell_summaries(places)) if edge >= TOLERANCE else None
         probes = _in_smaller_cells(hopeful.where(is_crowded), places).select(*probe, *CELL)
+        cells = None
+
 
-    distance = _distance(origin, [F.col(axis) for axis in AXES])
+def _hopeful_probes(probes: DataFrame, probe: Sequence[str], cells: DataFrame) -> DataFrame:
+    """The probes whose cell can still hold the answer, with that cell's ``size``.
+
+    The distance to any one place bounds the answer, so ``reach`` shrinks to the nearest of the
+    cells' first places, and cells whose box lies beyond it drop out.
+    """
+    origin = _origin()
+    within_reach = _box_distance(origin, origin, _corner("low"), _corner("high")) <= F.col("reach")
+    bound = F.min(_distance(origin, _corner("first"))).over(Window.partitionBy(*probe))
+    return (
+        probes.join(cells, CELL)
+        .where(within_reach)
+        .withColumn("reach", F.least("reach", bound + TOLERANCE))
+        .where(within_reach)
+        .select(*probe, *CELL, "size")
+    )
+
+
+def _nearest(compared: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The nearest place within reach per ``key``, from pairs of a probe and a place."""
+    distance = _distance(_origin(), [F.col(axis) for axis in AXES])
     best = F.min(F.struct(F.rint(distance / TOLERANCE), "id", distance.alias("distance")))
     return (
-        reduce(DataFrame.unionByName, compared)
-        .where(distance <= F.col("reach"))
+        compared.where(distance <= F.col("reach"))
         .groupBy(*key)
         .agg(best.alias("best"))
         .select(*key, F.col("best.id").alias("source_id"), "best.distance")
@@ -194,6 +209,10 @@ def _in_smaller_cells(probes: DataFrame, places: DataFrame) -> DataFrame:
     return probes.withColumnsRenamed(parent).join(parts, list(parent.values()))
 
 
+def _origin() -> list[Column]:
+    return [F.col(name) for name in ORIGIN.values()]
+
+
 def _corner(struct: str) -> list[Column]:
     return [F.col(f"{struct}.{axis}") for axis in AXES]
 

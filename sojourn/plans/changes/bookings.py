@@ -15,6 +15,12 @@ from sojourn.sources.warehouse import NO_BATCH, Warehouse
 
 BOOKED_STAY = ["hotel_id", "srch_ci", "srch_co"]
 _STATE = [*BOOKED_STAY, "last_change_id", "changed_at", "cancelled"]
+_STATE_COLUMNS = (
+    "hotel_id bigint, srch_ci string, srch_co string, "
+    "last_change_id bigint, changed_at timestamp, cancelled boolean"
+)
+BOOKING_COLUMNS = f"booking_id bigint, {_STATE_COLUMNS}"
+UPDATE_COLUMNS = f"{BOOKING_COLUMNS}, before struct<{_STATE_COLUMNS}>"
 
 
 def is_cancel() -> Column:
@@ -30,14 +36,8 @@ class CurrentBookings:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_bookings"):
-        self.table = KeyedTable(
-            warehouse,
-            name,
-            "booking_id bigint, hotel_id bigint, srch_ci string, srch_co string, "
-            "last_change_id bigint, changed_at timestamp, cancelled boolean",
-            key=["booking_id"],
-            sort_by="booking_id",
-        )
+        key = "booking_id"
+        self.table = KeyedTable(warehouse, name, BOOKING_COLUMNS, [key], sort_by=key)
 
     def load(self, bookings: DataFrame, batch: int = NO_BATCH) -> None:
         """Start over from the bookings as first made, numbering later merges after ``batch``."""

@@ -7,6 +7,7 @@ day replaces all readings of that day, or withdraws them if it has no temperatur
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.numbers import is_finite
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import latest_per_key
 from sojourn.operators.unions import union_all
@@ -25,6 +26,7 @@ RECENCY = ["issued_at", "correction_id"]
 ID_MONTH = ["id", "year", "month"]
 # Means that differ by no more than this count as unchanged.
 MEAN_TOLERANCE = 1e-9
+_TOTALS = {"old_mean": ("old_total", "old_readings"), "new_mean": ("new_total", "new_readings")}
 
 
 def names_a_day() -> Column:
@@ -121,29 +123,18 @@ def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFra
     Only hotels with a correction are looked at, and their old and new readings meet the stays
     in a single join.
     """
-    deciding = materialize(deciding_corrections(corrections).select(*CORRECTED_DAY, "avg_tmpr_c"))
-    hotels = hotel_readings(deciding).select("hotel_id").distinct()
-    delivered = lookup(finite_readings(weather, *CORRECTED_DAY), hotels, ["hotel_id"], "left_semi")
-    replaced = deciding.select(*CORRECTED_DAY, F.lit(True).alias("replaced"))
-    readings = union_all(
-        [
-            lookup(delivered, replaced, CORRECTED_DAY).select(
-                *HOTEL_DAY,
-                F.col("temperature").alias("old"),
-                F.when(F.col("replaced").isNull(), F.col("temperature")).alias("new"),
-            ),
-            finite_readings(deciding).withColumnRenamed("temperature", "new"),
-        ]
+    deciding = materialize(hotel_readings(deciding_corrections(corrections), "id"))
+    hotels = deciding.select("hotel_id").distinct()
+    days = (
+        _old_and_new_totals(weather, deciding)
+        .join(hotels, "hotel_id", "left_semi")
+        .groupBy(HOTEL_DAY)
+        .agg(*(F.sum(name).alias(name) for pair in _TOTALS.values() for name in pair))
     )
-    sides = ("old", "new")
-    days = readings.groupBy(HOTEL_DAY).agg(
-        *(F.sum(side).alias(f"{side}_total") for side in sides),
-        *(F.count(side).alias(f"{side}_readings") for side in sides),
-    )
-    stays = lookup(distinct_extended_stays(bookings), hotels, ["hotel_id"], "left_semi")
+    stays = distinct_extended_stays(bookings).join(hotels, "hotel_id", "left_semi")
     means = [
-        F.try_divide(F.sum(f"{side}_total"), F.sum(f"{side}_readings")).alias(f"{side}_mean")
-        for side in sides
+        F.try_divide(F.sum(total), F.sum(readings)).alias(mean)
+        for mean, (total, readings) in _TOTALS.items()
     ]
     old, new = F.col("old_mean"), F.col("new_mean")
     kind = (
@@ -160,6 +151,31 @@ def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFra
     )
 
 
+def _old_and_new_totals(weather: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The sum and number of finite readings per day and spelling of an id, before and after.
+
+    Readings meet their correction in an aggregation, which unlike a join combines them first.
+    """
+    revisions = deciding.select(
+        *HOTEL_DAY,
+        "id",
+        F.lit(True).alias("corrected"),
+        F.when(is_finite("temperature"), F.col("temperature")).alias("revised"),
+    )
+    corrected = F.bool_or("corrected")
+    total, readings = F.sum("temperature"), F.count("temperature")
+    return (
+        union_all([finite_readings(weather, "id"), revisions])
+        .groupBy(*HOTEL_DAY, "id")
+        .agg(
+            total.alias("old_total"),
+            readings.alias("old_readings"),
+            F.when(corrected, F.sum("revised")).otherwise(total).alias("new_total"),
+            F.when(corrected, F.count("revised")).otherwise(readings).alias("new_readings"),
+        )
+    )
+
+
 def upsert_weather_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, batches: int = 2
 ) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.plans.changes.bookings import CurrentBookings, signed_states
+from sojourn.plans.changes.bookings import UPDATE_COLUMNS, CurrentBookings, signed_states
 from sojourn.sources.feeds import FEEDS, read_feed
-from sojourn.sources.incremental import KeyedTable
-from sojourn.sources.scratch import cached
+from sojourn.sources.incremental import AppendTable, KeyedTable
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
@@ -24,6 +23,7 @@ class LiveBookings(StreamJob):
     def __init__(self, warehouse: Warehouse, bookings: DataFrame):
         super().__init__(warehouse)
         self.bookings = CurrentBookings(warehouse, f"{self.name}_state")
+        self.updates = AppendTable(warehouse, f"{self.name}_updates", UPDATE_COLUMNS)
         self.table = KeyedTable(
             warehouse,
             self.name,
@@ -38,10 +38,10 @@ class LiveBookings(StreamJob):
         return changes
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The counts go first: until the bookings take the batch, a retry finds the same updates.
-        with cached(self.bookings.updates(batch)) as updates:
-            self.table.add(_per_hotel(signed_states(updates)), number)
-            self.bookings.table.merge(updates, number)
+        # Once stored, the updates are the same for both tables, wherever a batch has to resume.
+        updates = self.updates.append(number, self.bookings.updates(batch))
+        self.table.add(_per_hotel(signed_states(updates)), number)
+        self.bookings.table.merge(updates, number)
 
     def result(self) -> DataFrame:
         return self.table.rows()

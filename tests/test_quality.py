@@ -8,10 +8,11 @@ from sojourn.plans.quality.cleaning import (
     store_validated_bookings,
     validate_bookings,
 )
+from sojourn.plans.quality.faults import faulty_readings
 from sojourn.plans.quality.profile import profile_columns
 from sojourn.sources.feeds import FEEDS, SchemaMismatch, read_feed
 from tests.comparing import ask, assert_same_rows, rows_of
-from tests.made_up import frame, reading, write_feeds
+from tests.made_up import feed_frame, frame, reading, write_feeds
 
 
 def test_every_booking_is_stored_whole_in_exactly_one_table(spark, warehouse, awkward_dir):
@@ -49,6 +50,17 @@ def test_rejected_readings_keep_their_raw_values_and_first_reason(spark, warehou
     assert_same_rows(warehouse.table("weather_reason_counts"), counts)
 
 
+def test_faults_are_told_apart_and_their_sound_neighbours_left_alone(spark):
+    week = [reading("1", f"2023-07-0{day}", 20.0 + day % 2) for day in range(1, 8)]
+    faults = [reading("1", "2023-07-03", 68.0)] * 2 + [reading("1", "2023-07-05", -30.0)]
+    too_few = [reading("2", "2023-07-01", 20.0), reading("2", "2023-07-02", 68.0)]
+    found = faulty_readings(feed_frame(spark, "hotel_weather", week + faults + too_few))
+    assert_same_rows(
+        found.select("temperature", "readings", "fault", "repaired"),
+        [(68.0, 2, "fahrenheit", 20.0), (-30.0, 1, "spike", None)],
+    )
+
+
 def test_a_table_without_rows_is_profiled_too(spark):
     profile = profile_columns(frame(spark, "text string, number double", []))
     assert_same_rows(profile, [("text", 0, 0, 0, 0, None), ("number", 0, 0, 0, None, None)])
