@@ -9,7 +9,7 @@ from sojourn.plans.changes.batches import in_arrival_batches
 from sojourn.plans.reports.visits import rank_all, rank_columns
 from sojourn.plans.stays import monthly_visits, visit_counts
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.incremental import KeyedTable, within_range_of
+from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import NO_BATCH, Warehouse
 
@@ -89,6 +89,7 @@ class CurrentVisitRanks:
 
     def __init__(self, warehouse: Warehouse):
         self.bookings = CurrentBookings(warehouse, "ranked_bookings")
+        self.updates = AppendTable(warehouse, "ranked_booking_updates", UPDATE_COLUMNS)
         self.table = KeyedTable(
             warehouse,
             "current_visit_ranks",
@@ -98,17 +99,23 @@ class CurrentVisitRanks:
 
     def load(self, bookings: DataFrame) -> None:
         """Start over from the bookings as first made."""
-        self.bookings.load(bookings, self.table.last_batch)
+        self.bookings.load(bookings, self.updates.last_batch)
         self.table.load(rank_columns(rank_all(visit_counts(self.bookings.live()))))
 
     def refresh(self, changes: DataFrame) -> None:
         """Move the visits of changed bookings and rank again the months in which counts moved.
 
-        Both tables take the batch under one number, the ranks first. After a failure, calling
-        this again with the same changes completes whatever is missing.
+        What the changes do to the bookings is stored first, and both tables then take it under
+        one batch number. A refresh that failed on the way is completed by the next one.
         """
-        batch = self.bookings.table.last_batch + 1
-        updates = materialize(self.bookings.updates(changes))
+        if self.updates.last_batch > self.bookings.table.last_batch:
+            self._apply(self.updates.last_batch)
+        batch = self.updates.last_batch + 1
+        self.updates.append(batch, self.bookings.updates(changes))
+        self._apply(batch)
+
+    def _apply(self, batch: int) -> None:
+        updates = self.updates.batch(batch)
         moved = materialize(
             monthly_visits(signed_states(updates), "sign")
             .groupBy("hotel_id", "month")

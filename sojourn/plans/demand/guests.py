@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from sojourn.operators.graphs import page_rank
 from sojourn.operators.intervals import count_overlaps, label_chains
 from sojourn.operators.ordering import number_rows
-from sojourn.operators.skew import Plan, hot_keys, split_hot_keys
-from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, STAY, dated_bookings, with_last_night
+from sojourn.operators.skew import Plan
+from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, valid_stays_by, with_last_night
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 
@@ -20,11 +20,7 @@ from sojourn.sources.scratch import materialize
 def per_user(bookings: DataFrame, plan: Plan) -> DataFrame:
     """Run ``plan`` on the valid stays of ordinary users, and on those of very large accounts."""
     known = bookings.where(F.col("user_id").isNotNull())
-    deliveries = dated_bookings(known, 1).select("booking_id", "user_id", *STAY)
-    agencies = hot_keys(bookings, "user_id")
-    return split_hot_keys(
-        deliveries, "user_id", agencies, lambda rows, hot: plan(rows.distinct(), hot)
-    )
+    return valid_stays_by(known, "user_id", plan, "user_id")
 
 
 def overlap_counts(bookings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_number, month_start, month_text
 from sojourn.operators.intervals import levels_over_time
-from sojourn.plans.stays import EXTENDED_NIGHTS, nights, valid_stays
+from sojourn.plans.stays import EXTENDED_NIGHTS, nights, valid_stays, valid_stays_by
 from sojourn.sources.feeds import read_feed
 
 PERCENTILES = {"median_nights": 50, "p90_nights": 90, "p99_nights": 99}
@@ -17,10 +17,14 @@ PERCENTILES = {"median_nights": 50, "p90_nights": 90, "p99_nights": 99}
 
 def occupancy_levels(bookings: DataFrame) -> DataFrame:
     """Each hotel's stretches of nights with the same guests; a stay takes at least one room."""
-    stays = valid_stays(bookings, F.greatest("srch_rm_cnt", F.lit(1)).alias("rooms"))
-    return levels_over_time(
-        stays, ["hotel_id"], start="check_in", end="check_out", amounts={"rooms": F.col("rooms")}
-    )
+
+    def levels(stays: DataFrame, _hot: bool) -> DataFrame:
+        rooms = {"rooms": F.greatest("srch_rm_cnt", F.lit(1))}
+        return levels_over_time(
+            stays, ["hotel_id"], start="check_in", end="check_out", amounts=rooms
+        )
+
+    return valid_stays_by(bookings, "hotel_id", levels, "srch_rm_cnt")
 
 
 def occupancy_by_night(bookings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import ColumnOrName, with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_range, visit_month
+from sojourn.operators.skew import Plan, hot_keys, split_hot_keys
 
 # A stay is extended when it lasts more nights than this.
 EXTENDED_NIGHTS = 7
@@ -56,6 +57,17 @@ def valid_stays(bookings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return dated_bookings(bookings, 1).select("booking_id", *STAY, *columns).distinct()
 
 
+def valid_stays_by(bookings: DataFrame, key: str, plan: Plan, *columns: ColumnOrName) -> DataFrame:
+    """Run ``plan`` on the :func:`valid_stays`, with the hot values of ``key`` taken apart.
+
+    For all other values, one shuffle both removes the repeats and brings their stays together.
+    """
+    deliveries = dated_bookings(bookings, 1).select("booking_id", *STAY, *columns)
+    return split_hot_keys(
+        deliveries, key, hot_keys(bookings, key), lambda rows, hot: plan(rows.distinct(), hot)
+    )
+
+
 def distinct_extended_stays(bookings: DataFrame, longer_than: int = EXTENDED_NIGHTS) -> DataFrame:
     """Each hotel and pair of dates of an extended stay, once however often it was booked."""
     return dated_bookings(bookings, longer_than + 1).select(STAY).distinct()

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.numbers import floor_to, stable_mean
 from sojourn.operators.intervals import count_overlaps_with, label_runs
-from sojourn.plans.readings import daily_temperatures, during_stays
-from sojourn.plans.stays import EXTENDED_NIGHTS, NIGHTS, STAY, nights, valid_stays, with_last_night
+from sojourn.operators.unions import union_all
+from sojourn.plans.readings import (
+    HOTEL_DAY,
+    daily_temperatures,
+    day_by_day,
+    during_stays,
+    finite_readings,
+)
+from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, nights, valid_stays
 from sojourn.sources.feeds import read_feed
 
 MIN_CORRELATION_DAYS = 3
@@ -40,17 +47,31 @@ def stays_during_spells(bookings: DataFrame, spells: DataFrame) -> DataFrame:
     )
 
 
-def demand_correlation(bookings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per hotel, the correlation between a day's temperature and the stays in house that night."""
-    days = count_overlaps_with(
-        daily_temperatures(weather),
-        ("weather_day", "weather_day"),
-        with_last_night(valid_stays(bookings)),
-        NIGHTS,
-        key=["hotel_id"],
-        name="demand",
+def daily_demand(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each hotel's daily temperatures, with the stays in house that night as ``demand``.
+
+    Readings, arrivals and departures are summed up by day together, and demand is the running
+    total of the latter two. No stay is expanded into nights or joined to a day.
+    """
+    moves = [
+        F.struct(F.col(day).alias("weather_day"), F.lit(change).alias("change"))
+        for day, change in [("check_in", 1), ("check_out", -1)]
+    ]
+    changes = valid_stays(bookings).select("hotel_id", F.inline(F.array(*moves)))
+    return (
+        union_all([changes, finite_readings(weather)])
+        .groupBy(HOTEL_DAY)
+        .agg(F.sum("change").alias("change"), F.max("temperature").alias("temperature"))
+        .withColumn("demand", F.zeroifnull(F.sum("change").over(day_by_day())))
+        .dropna(subset="temperature")
+        .drop("change")
     )
 
+
+def demand_correlation(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per hotel, the correlation between the two series of :func:`daily_demand`."""
+    days = daily_demand(bookings, weather)
+
     def varies(series: str) -> Column:
         return F.max(series) > F.min(series)
 

@@ -1,6 +1,7 @@
 """Incremental updates: late changes, replays, failures and what stays untouched."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.plans.changes.batches import in_arrival_batches
@@ -15,6 +16,10 @@ MARCH = ("2023-03-10", "2023-03-12")
 MAY = ("2023-05-10", "2023-05-12")
 
 
+def fail(*_):
+    raise OSError("storage is away")
+
+
 def test_batches_rise_and_hold_every_row_over_the_whole_id_range(spark):
     ids = [(-(2**63),), (0,), (0,), (2**63 - 1,)]
     batches = in_arrival_batches(frame(spark, "id bigint", ids), "id", 3)
@@ -42,9 +47,6 @@ def test_refreshing_ranks_rewrites_only_moved_months_and_survives_a_failure(
     ranks = CurrentVisitRanks(warehouse)
     ranks.load(feed_frame(spark, "bookings", [booking(n, *stay) for n, stay in enumerate(stays)]))
 
-    def fail(*_):
-        raise OSError("storage is away")
-
     monkeypatch.setattr(ranks.bookings.table, "merge", fail)
     with pytest.raises(OSError):
         ranks.refresh(changes)
@@ -58,6 +60,21 @@ def test_refreshing_ranks_rewrites_only_moved_months_and_survives_a_failure(
     assert_same_rows(rewritten.select("month_visited").distinct(), [("2023-01",), ("2023-03",)])
 
 
+def test_a_half_done_refresh_is_completed_before_other_changes(spark, warehouse, monkeypatch):
+    def move(number: int, hotel: int) -> DataFrame:
+        moved = change(number, number, "2023-01-01", hotel, *JANUARY)
+        return feed_frame(spark, "booking_changes", [moved])
+
+    ranks = CurrentVisitRanks(warehouse)
+    ranks.load(feed_frame(spark, "bookings", [booking(n, 1, *JANUARY) for n in (1, 2)]))
+    monkeypatch.setattr(ranks.bookings.table, "merge", fail)
+    with pytest.raises(OSError):
+        ranks.refresh(move(1, hotel=2))
+    ranks = CurrentVisitRanks(warehouse)
+    ranks.refresh(move(2, hotel=3))
+    assert_same_rows(ranks.table.rows(), [(2, "2023-01", 1, 1), (3, "2023-01", 1, 2)])
+
+
 def test_a_withdrawn_day_stays_withdrawn_and_nameless_corrections_are_kept_aside(spark, warehouse):
     current = CurrentWeather(warehouse)
     days = [reading("1", day, 5.0) for day in JANUARY * 2] + [reading("01", JANUARY[0], None)]

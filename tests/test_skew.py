@@ -18,6 +18,8 @@ SPLITTING_JOBS = [
     "overlapping_guest_stays",
     "guest_trips",
     "hotel_flow_rank",
+    "nightly_occupancy",
+    "monthly_room_nights",
     "booking_version_history",
     "monthly_visit_rank_table",
     "visit_rank_movement",
