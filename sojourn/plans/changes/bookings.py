@@ -140,16 +140,23 @@ class CurrentVisitRanks:
 
 
 def merge_booking_changes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    batches: int = 2,
+    reload: bool = True,
 ) -> DataFrame:
     """Store the bookings and merge amendments, new bookings and cancellations into them.
 
     The changes are worked off in ``batches`` in order of arrival. Wherever those are cut, the
     change made last decides its booking. The last batch is offered twice, as it would be after a
     failure, and has no further effect. The result is the bookings that are not cancelled.
+    Without ``reload``, the table of an earlier run is carried on.
     """
     current = CurrentBookings(warehouse or Warehouse.temporary(spark))
-    current.load(read_feed(spark, data_dir, "bookings"))
+    if reload or not current.table.is_loaded:
+        current.load(read_feed(spark, data_dir, "bookings"))
     changes = read_feed(spark, data_dir, "booking_changes")
     backlog = in_arrival_batches(changes, "change_id", batches)
     for batch in backlog + backlog[-1:]:
@@ -158,14 +165,16 @@ def merge_booking_changes(
 
 
 def refresh_visit_ranks(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, reload: bool = True
 ) -> DataFrame:
     """Store the monthly visit ranks and update them from the booking changes alone.
 
     Each booking counts once here. Moved and cancelled bookings take their visits back, and the
-    table ends up as if it had been rebuilt from the live bookings.
+    table ends up as if it had been rebuilt from the live bookings. Without ``reload``, the table
+    of an earlier run is carried on.
     """
     ranks = CurrentVisitRanks(warehouse or Warehouse.temporary(spark))
-    ranks.load(read_feed(spark, data_dir, "bookings"))
+    if reload or not ranks.table.is_loaded:
+        ranks.load(read_feed(spark, data_dir, "bookings"))
     ranks.refresh(read_feed(spark, data_dir, "booking_changes"))
     return ranks.table.rows()

@@ -107,9 +107,11 @@ class CurrentMonthlyExtremes:
         """
         new = corrections if new is None else new
         touched = materialize(with_year_month(new.where(names_a_day())).select(ID_MONTH).distinct())
+        # The calendar bounds this list, so other months drop out unshuffled at any scale.
+        months = F.broadcast(touched.select("year", "month").distinct())
 
         def in_touched_months(rows: DataFrame) -> DataFrame:
-            dated = with_year_month(rows)
+            dated = lookup(with_year_month(rows), months, months.columns, "left_semi")
             return lookup(dated, touched, ID_MONTH, "left_semi").select(rows.columns)
 
         deciding = deciding_corrections(in_touched_months(corrections))
@@ -177,15 +179,22 @@ def _old_and_new_totals(weather: DataFrame, deciding: DataFrame) -> DataFrame:
 
 
 def upsert_weather_corrections(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    batches: int = 2,
+    reload: bool = True,
 ) -> DataFrame:
     """Store the weather and apply revised, belated and withdrawn readings to it.
 
     The corrections are worked off in ``batches`` in order of arrival. Wherever those are cut, the
-    one issued last decides its day. Readings without a correction stay as delivered.
+    one issued last decides its day. Readings without a correction stay as delivered. Without
+    ``reload``, the table of an earlier run is carried on.
     """
     current = CurrentWeather(warehouse or Warehouse.temporary(spark))
-    current.load(read_feed(spark, data_dir, "hotel_weather"))
+    if reload or not current.table.is_loaded:
+        current.load(read_feed(spark, data_dir, "hotel_weather"))
     corrections = read_feed(spark, data_dir, "weather_corrections")
     for batch in in_arrival_batches(corrections, "correction_id", batches):
         current.apply(batch)
@@ -193,16 +202,18 @@ def upsert_weather_corrections(
 
 
 def refresh_monthly_temperatures(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, reload: bool = True
 ) -> DataFrame:
     """Store the monthly extremes and recompute only the hotel-months that corrections touch.
 
     The table ends up as if it had been rebuilt from the corrected readings, so a range can shrink
-    and a month whose readings were all withdrawn disappears.
+    and a month whose readings were all withdrawn disappears. Without ``reload``, the table of an
+    earlier run is carried on; the feeds must still hold all readings and corrections so far.
     """
     weather = read_feed(spark, data_dir, "hotel_weather")
     extremes = CurrentMonthlyExtremes(warehouse or Warehouse.temporary(spark))
-    extremes.load(weather)
+    if reload or not extremes.table.is_loaded:
+        extremes.load(weather)
     extremes.refresh(weather, read_feed(spark, data_dir, "weather_corrections"))
     return extremes.table.rows()
 

@@ -35,16 +35,20 @@ def doubtful_days(readings: DataFrame, degrees: float) -> DataFrame:
 
 
 def faulty_readings(weather: DataFrame, degrees: float = 15.0) -> DataFrame:
-    """Each distinct faulty value of a hotel-day, with its ``fault`` and any ``repaired`` value."""
-    readings = finite_readings(weather)
-    doubtful = materialize(doubtful_days(readings, degrees))
+    """Each distinct faulty value of a hotel-day, with its ``fault`` and any ``repaired`` value.
+
+    Repeats are counted before the join. If the doubtful days fit a broadcast, as they mostly do,
+    Spark applies the semi join first and counts only their readings.
+    """
+    by_value = finite_readings(weather).groupBy(*HOTEL_DAY, "temperature")
+    values = by_value.agg(F.count("*").alias("readings"))
+    doubtful = materialize(doubtful_days(finite_readings(weather), degrees))
     celsius = (F.col("temperature") - 32) * 5 / 9
     was_fahrenheit = F.abs(celsius - F.col("typical")) <= FAHRENHEIT_MATCH
     return (
-        lookup(readings, doubtful, HOTEL_DAY, "inner")
+        lookup(values.join(doubtful, HOTEL_DAY, "left_semi"), doubtful, HOTEL_DAY, "inner")
         .where(F.abs(F.col("temperature") - F.col("typical")) >= degrees)
-        .groupBy(*HOTEL_DAY, "temperature", "typical")
-        .agg(F.count("*").alias("readings"))
+        .select(*HOTEL_DAY, "temperature", "typical", "readings")
         .withColumn("fault", F.when(was_fahrenheit, "fahrenheit").otherwise("spike"))
         .withColumn("repaired", F.when(was_fahrenheit, celsius))
     )

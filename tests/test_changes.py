@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.plans.changes.batches import in_arrival_batches
-from sojourn.plans.changes.bookings import CurrentBookings, CurrentVisitRanks
+from sojourn.plans.changes.bookings import CurrentBookings, CurrentVisitRanks, merge_booking_changes
 from sojourn.plans.changes.corrections import CurrentMonthlyExtremes, CurrentWeather
 from sojourn.plans.changes.reload import reload_months, store_by_month
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import booking, change, correction, feed_frame, frame, reading
+from tests.made_up import booking, change, correction, feed_frame, frame, reading, write_feeds
 
 JANUARY = ("2023-01-10", "2023-01-12")
 MARCH = ("2023-03-10", "2023-03-12")
@@ -38,6 +38,20 @@ def test_an_older_change_arriving_late_neither_undoes_nor_revives(spark, warehou
     assert spark.table(warehouse.qualified("current_bookings_changes")).count() == 4
 
 
+def test_a_scheduled_merge_carries_on_until_it_is_told_to_reload(spark, warehouse, tmp_path):
+    def merge_cancellation(number: int, reload: bool) -> DataFrame:
+        feeds = write_feeds(
+            tmp_path / f"day-{number}",
+            bookings=[booking(n, 1, *JANUARY) for n in (1, 2, 3)],
+            booking_changes=[change(number, number, "2023-01-05")],
+        )
+        return merge_booking_changes(spark, feeds, warehouse, reload=reload).select("booking_id")
+
+    assert_same_rows(merge_cancellation(1, reload=False), [(2,), (3,)])
+    assert_same_rows(merge_cancellation(2, reload=False), [(3,)])
+    assert_same_rows(merge_cancellation(3, reload=True), [(1,), (2,)])
+
+
 def test_refreshing_ranks_rewrites_only_moved_months_and_survives_a_failure(
     spark, warehouse, monkeypatch
 ):
