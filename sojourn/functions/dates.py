@@ -26,7 +26,8 @@ def loose_date(text: ColumnOrName) -> Column:
     the day. A missing month or day is the first.
     """
     text = as_column(text)
-    return F.when(text.rlike(LOOSE_DATE), text.try_cast("date"))
+    # Nearly all dates are strict, and that pattern is the cheaper one.
+    return F.when(text.rlike(STRICT_DATE) | text.rlike(LOOSE_DATE), text.try_cast("date"))
 
 
 def utc_day(instant: ColumnOrName) -> Column:

@@ -12,6 +12,15 @@ BLOCK_BITS = 5
 BLOCKS = 128
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of ``rows`` shuffle both its sides, because both grow with the feeds.
+
+    Spark judges a side by the size of its files. Readings compress so well that it would
+    broadcast millions of them, at a hundred times the size that it expects.
+    """
+    return rows.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a table with few rows per key.
 
@@ -55,7 +64,7 @@ def join_days_in_range(
         & (block_of(day).bitwiseAND(BLOCKS - 1) == F.col("_block").bitwiseAND(BLOCKS - 1))
         & F.col(day).between(F.col(first), F.col(last))
     )
-    days = days.withColumnRenamed(key, "_day_key")
+    days = never_broadcast(days.withColumnRenamed(key, "_day_key"))
     return days.join(pieces, meets, "right" if keep_empty else "inner").drop("_day_key", "_block")
 
 
@@ -76,4 +85,4 @@ def join_as_of(
         .withColumn(on, F.date_add(day, "_age"))
         .drop("_reach", "_age")
     )
-    return rows.join(carried, [key, on], "left")
+    return rows.join(never_broadcast(carried), [key, on], "left")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_text
-from sojourn.operators.ordering import latest_per_key
+from sojourn.operators.ordering import drop_copies, latest_per_key
 from sojourn.plans.changes.batches import in_arrival_batches
 from sojourn.plans.reports.visits import rank_all, rank_columns
 from sojourn.plans.stays import monthly_visits, visit_counts
@@ -41,7 +41,7 @@ class CurrentBookings:
 
     def load(self, bookings: DataFrame, batch: int = NO_BATCH) -> None:
         """Start over from the bookings as first made, numbering later merges after ``batch``."""
-        once = bookings.select("booking_id", *BOOKED_STAY).distinct()
+        once = drop_copies(bookings.select("booking_id", *BOOKED_STAY), "booking_id")
         untouched = {
             "last_change_id": F.lit(None).cast("bigint"),
             "changed_at": F.lit(None).cast("timestamp"),

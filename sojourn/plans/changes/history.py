@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import strict_date, utc_day
 from sojourn.functions.months import month_of
-from sojourn.operators.ordering import latest_per_key, number_rows
+from sojourn.operators.ordering import drop_copies, latest_per_key, number_rows
 from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.bookings import BOOKED_STAY, is_cancel
@@ -60,12 +60,8 @@ def bookings_as_of(bookings: DataFrame, changes: DataFrame, instant: datetime) -
     """The live bookings, each once, going only by what was stamped before ``instant``."""
     known = changes.where(F.col("changed_at") < F.lit(instant))
     deciding = latest_per_key(known, ["booking_id"], ["changed_at", "change_id"])
-    untouched = (
-        bookings.where(F.col("booked_at") < F.lit(instant))
-        .select("booking_id", *BOOKED_STAY)
-        .distinct()
-        .join(deciding, "booking_id", "left_anti")
-    )
+    made = bookings.where(F.col("booked_at") < F.lit(instant)).select("booking_id", *BOOKED_STAY)
+    untouched = drop_copies(made, "booking_id").join(deciding, "booking_id", "left_anti")
     return untouched.unionByName(deciding.where(~is_cancel()).select(untouched.columns))
 
 

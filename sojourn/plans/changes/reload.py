@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_of
+from sojourn.operators.ordering import drop_copies
 from sojourn.sources.catalog import add_partitions, drop_partitions, register_table
 from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
@@ -37,7 +38,7 @@ def reload_months(warehouse: Warehouse, bookings: DataFrame, months: Sequence[st
     spark, table = warehouse.spark, warehouse.qualified(TABLE)
     before = _month_files(warehouse, months)
     chosen = _with_month(bookings).where(F.col(MONTH).isin(list(months)))
-    _write(warehouse, chosen.dropDuplicates(["booking_id"]), "dynamic")
+    _write(warehouse, drop_copies(chosen, "booking_id"), "dynamic")
     after = _month_files(warehouse, months)
     written = {month for month, files in after.items() if files != before.get(month)}
     add_partitions(spark, table, MONTH, written)

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.joins import lookup
+from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import number_rows, top_per_group
 from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.operators.unions import union_all
@@ -108,7 +108,8 @@ def hits(later: DataFrame, **methods: DataFrame) -> DataFrame:
     recommended = union_all(
         rows.select(*PAIR, F.lit(method).alias("method")) for method, rows in methods.items()
     )
-    users = recommended.join(later, PAIR, "left_semi").select("method", "user_id").distinct()
+    booked = recommended.join(never_broadcast(later), PAIR, "left_semi")
+    users = booked.select("method", "user_id").distinct()
     return users.agg(
         *(F.count_if(F.col("method") == method).alias(f"{method}_hits") for method in methods)
     )

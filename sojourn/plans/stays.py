@@ -54,7 +54,8 @@ def dated_bookings(bookings: DataFrame, min_nights: int) -> DataFrame:
 
 def valid_stays(bookings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per booking of at least one night: its id, hotel, dates and ``columns``."""
-    return dated_bookings(bookings, 1).select("booking_id", *STAY, *columns).distinct()
+    deliveries = dated_bookings(bookings, 1).select("booking_id", *STAY, *columns)
+    return deliveries.dropDuplicates(["booking_id"])
 
 
 def valid_stays_by(bookings: DataFrame, key: str, plan: Plan, *columns: ColumnOrName) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.joins import join_as_of
+from sojourn.operators.joins import join_as_of, never_broadcast
 from sojourn.plans.readings import HOTEL_DAY, daily_temperatures, during_stays, hotel_readings
 from sojourn.plans.reports.trends import ENDPOINTS, measured_readings
 from sojourn.plans.stays import (
@@ -32,7 +32,7 @@ def endpoint_temperatures(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     highest = measured_readings(weather).groupBy(HOTEL_DAY).agg(F.max("temperature"))
     for day in ("check_in", "check_out"):
         on_that_day = highest.toDF("hotel_id", day, f"{day}_temperature")
-        stays = stays.join(on_that_day, ["hotel_id", day], "left")
+        stays = stays.join(never_broadcast(on_that_day), ["hotel_id", day], "left")
     return stays.select(*stay_as_booked(), "booking_rows", *ENDPOINTS)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import utc_day, utc_midnight
 from sojourn.functions.months import month_text
-from sojourn.operators.ordering import top_per_group
+from sojourn.operators.joins import never_broadcast
+from sojourn.operators.ordering import drop_copies, top_per_group
 from sojourn.plans.changes.bookings import BOOKED_STAY
 from sojourn.plans.stays import busiest_first, visit_counts
 from sojourn.sources.feeds import FEEDS, feed_schema, read_feed
@@ -29,10 +30,10 @@ class DistinctBookings(AppendTable):
 
     def add_unseen(self, number: int, batch: DataFrame) -> DataFrame:
         """Store the bookings that no earlier batch brought, and read them back."""
-        unseen = batch.dropDuplicates(["booking_id"])
+        unseen = drop_copies(batch, "booking_id")
         if self.batches:
-            seen = self.rows().where(within_range_of(batch, "booking_id"))
-            unseen = unseen.join(seen, "booking_id", "left_anti")
+            seen = self.rows(before=number).where(within_range_of(batch, "booking_id"))
+            unseen = unseen.join(never_broadcast(seen), "booking_id", "left_anti")
         return self.append(number, unseen)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import MICROS_PER_MINUTE
 from sojourn.operators.intervals import label_chains
-from sojourn.operators.joins import lookup
+from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.sources.catalog import register_view
 from sojourn.sources.incremental import KeyedTable
@@ -87,9 +87,10 @@ class BookingSessions(StreamJob):
             (F.min("first_at") - self.gap).alias("since"),
             (F.max("last_at") + self.gap).alias("until"),
         ]
+        users = new.groupBy("user_id").agg(*reach)
         recent = self.pieces.rows(F.col("last_at") >= new.agg(*reach).first().since)
         return (
-            lookup(recent, new.groupBy("user_id").agg(*reach), ["user_id"], "inner")
+            lookup(never_broadcast(recent), users, ["user_id"], "inner")
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
             .select(self.pieces.columns)
         )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_number, month_start
+from sojourn.operators.joins import never_broadcast
 from sojourn.operators.unions import union_all
 from sojourn.plans.reports.trends import (
     ENDPOINTS,
@@ -73,7 +74,7 @@ class StayTrends(StreamJob):
         readings_since, stays_since = _reach(arrived)
         history = _days(self.arrivals.rows()).where(F.col("weather_day") >= readings_since)
         with cached(self.totals.rows(F.col("check_out") >= stays_since)) as known:
-            new = _stays(arrived).join(known, STAY, "left_anti")
+            new = _stays(arrived).join(never_broadcast(known), STAY, "left_anti")
             started = stay_totals(new, history, keep_empty=True)
             grown = _add_known(stay_totals(known.select(STAY), _days(arrived)), known)
             trends = with_trend(started.unionByName(grown))
@@ -98,7 +99,7 @@ def _add_known(gained: DataFrame, known: DataFrame) -> DataFrame:
     sums = ["total", "readings"]
     before = known.select(*STAY, F.struct(*sums, *ENDPOINTS).alias("before"))
     return (
-        gained.join(before, STAY)
+        gained.join(never_broadcast(before), STAY)
         .withColumns({name: F.col(name) + F.zeroifnull(f"before.{name}") for name in sums})
         .withColumns({name: F.greatest(name, f"before.{name}") for name in ENDPOINTS})
         .drop("before")

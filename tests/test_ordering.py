@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.ordering import (
     GROUP_LIMIT_SETTING,
+    drop_copies,
     latest_per_key,
     number_rows,
     top_per_group,
@@ -71,6 +72,13 @@ def test_top_per_group_cuts_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(many, ["team"], ["id"], 3))
 
 
+def test_copies_are_dropped_before_the_shuffle(spark):
+    copies = spark.range(0, 100, 1, 4).selectExpr("id % 2 AS key", "string(id % 2) AS text")
+    once = drop_copies(copies, "key")
+    assert "row_number(), 1, Partial" in plan_of(once).partition("Exchange")[2]
+    assert_same_rows(once, [(0, "0"), (1, "1")])
+
+
 def test_latest_per_key_keeps_whole_rows(spark):
     versions = [(1, 5, 1, "old"), (1, 6, 0, "tied"), (1, 6, 2, None), (None, 1, 1, "keyless")]
     table = frame(spark, "key int, at int, id int, text string", versions * 2)

@@ -160,6 +160,11 @@ def test_a_run_checks_its_columns_before_it_writes(spark, warehouse, awkward_dir
     assert warehouse.edition("bookings") is None
 
 
+def test_stays_and_readings_are_never_broadcast_however_small_their_files(spark, awkward_dir):
+    bookings, weather = (read_feed(spark, awkward_dir, f) for f in ("bookings", "hotel_weather"))
+    assert "Broadcast" not in plan_of(stay_trends(bookings, weather))
+
+
 def test_analyses_read_each_feed_once_and_only_the_columns_they_need(spark, awkward_dir):
     bookings, weather = (read_feed(spark, awkward_dir, f) for f in ("bookings", "hotel_weather"))
     stay, day = {"hotel_id", "srch_ci", "srch_co"}, {"id", "avg_tmpr_c", "wthr_date"}
