@@ -94,6 +94,26 @@ def test_a_replay_that_is_started_again_adds_only_what_is_missing(
         assert_matches_sql(job(spark, awkward_dir, warehouse), job, awkward_dir)
 
 
+def test_a_running_stream_picks_up_files_in_new_subfolders(warehouse, tmp_path):
+    feed = tmp_path / "bookings"
+    feed.mkdir()
+    job = intake.BusiestHotels(warehouse, count=1)
+    query = job.start(str(tmp_path), interval="100 milliseconds")
+    try:
+        for day, (hotels, leader) in enumerate([([1, 1, 2], (1, 2)), ([2, 2], (2, 3))]):
+            stays = [booking(day, hotel, "2023-01-01", "2023-01-02") for hotel in hotels]
+            delivery = tmp_path / f"day-{day}"
+            delivery.mkdir()
+            pq.write_table(feed_table("bookings", stays), delivery / "part.parquet")
+            delivery.rename(feed / delivery.name)
+            # The first wait may end on a look at the folder from just before the delivery.
+            for _ in range(2):
+                query.processAllAvailable()
+            assert rows_of(job.result().select("hotel_id", "visit_count")) == [leader]
+    finally:
+        query.stop()
+
+
 def test_a_late_booking_unites_two_sessions(warehouse, tmp_path):
     def made(number: int, time: str) -> dict:
         return booking(number, number % 2, None, None, user_id=1, booked_at=instant(time))

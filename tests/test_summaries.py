@@ -90,6 +90,15 @@ def test_ten_hotels_are_listed_even_if_few_stand_out_from_a_full_sketch(spark):
     assert_busiest_within_error(rows_of(frequent_hotels(bookings)), counts)
 
 
+def test_sketches_of_many_task_groups_merge_within_the_error(large_data_spark, monkeypatch):
+    monkeypatch.setattr("sojourn.plans.summaries.sketches.MERGED_TASKS", 2)
+    hotel = "if(id % 2 = 0, bigint(sqrt(id % 900)), id) AS hotel_id"
+    stay = ["'2023-01-01' AS srch_ci", "'2023-01-02' AS srch_co"]
+    bookings = large_data_spark.range(0, 240_000, 1, 12).selectExpr(hotel, *stay)
+    counts = dict(rows_of(bookings.groupBy("hotel_id").count()))
+    assert_busiest_within_error(rows_of(frequent_hotels(bookings)), counts)
+
+
 def test_samples_are_complete_and_fair(spark, data_dir):
     months = defaultdict(list)
     for stay in sorted(ask(data_dir, "SELECT hotel_id, srch_ci, srch_co FROM long_stays")):
