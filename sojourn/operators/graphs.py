@@ -13,16 +13,17 @@ EDGES_PER_LANE = 100_000
 ITERATIONS_PER_CUT = 5
 
 
-def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+def connected_groups(members: DataFrame, links: DataFrame, *, keep_node: bool = False) -> DataFrame:
     """Group members whose nodes are connected, over chains of any length.
 
-    ``members`` has a unique ``member`` and its ``node``; ``links`` has the nodes ``a`` and ``b``.
-    Returns each ``member`` with ``group_id``, the smallest member of its group, and
-    ``group_size``.
+    ``members`` has a ``member`` and its ``node``; ``links`` has the nodes ``a`` and ``b``.
+    Returns each ``member``, with its ``node`` if asked, ``group_id``, the smallest member of its
+    group, and ``group_size``.
     """
+    kept = ["member", "node"] if keep_node else ["member"]
     labelled = materialize(
         lookup(members, _component_labels(links), ["node"]).select(
-            "member", F.coalesce("label", "node").alias("label")
+            *kept, F.coalesce("label", "node").alias("label")
         )
     )
     groups = labelled.groupBy("label").agg(
