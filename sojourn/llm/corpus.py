@@ -80,12 +80,14 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into parts with about ``size`` bytes of text."""
+    """Cut batches between rows into parts with about ``size`` bytes of texts and lists."""
     for batch in filter(len, batches):
         sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:
             if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
+            elif pa.types.is_list(column.type):
+                sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
@@ -133,8 +135,12 @@ def store(rows: DataFrame) -> Stored:
         settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` beside its whole ``row``, where no column's name can clash with a new one."""
+    return docs.select(doc_id(), F.struct("*").alias("row"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
     ids = store(unwanted.select("doc_id").distinct())
-    wrapped = docs.select(doc_id(), F.struct("*").alias("row"))
-    return lookup(wrapped, ids.join_side(), ["doc_id"], "left_anti").select("row.*")
+    return lookup(whole_rows(docs), ids.join_side(), ["doc_id"], "left_anti").select("row.*")

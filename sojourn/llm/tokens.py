@@ -5,8 +5,10 @@ batches, and it makes most segments repeat, so the tokenizer encodes each only o
 """
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,13 +20,14 @@ from tokenizers import Tokenizer
 
 from sojourn.llm.corpus import doc_id, slices, whole_text
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 # A task remembers the ids of about this many bytes of segments.
-MEMORY_BYTES = 24 << 20
-SEGMENTS_PER_CALL = 4096
+MEMORY_BYTES = 12 << 20
 
+# A word of Latin letters, which is most segments.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Every kind of safe boundary, beside the spacing, contractions and marks that could disturb one.
-_PROBE = "It's one, two.\nThree  four \n five\n\nsix.) 7,8 é\ńe  x...y\t语 言\n'd <a>\n"
+_PROBE = "It's one, two.\nThree  four \n five\n\nsix.) 7,8 é\n\u0301e\u00a0 x...y\t语 言\n'd <a>\n"
 
 
 def load_tokenizer(spark: SparkSession, file: str) -> Broadcast:
@@ -71,7 +74,7 @@ def encode_documents(
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     """Each row's ``doc_id`` and the token ids of its ``text``, followed by ``end_id``."""
     encoder = SegmentEncoder(definition)
-    for part in slices(batches, 2 * BATCH_BYTES):
+    for part in slices(batches, BATCH_BYTES):
         ids, lengths = encoder.ids(part["text"])
         ended = np.insert(ids, np.cumsum(lengths), end_id)
         yield from zip(part["doc_id"].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
@@ -81,7 +84,7 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Whether UTF-8 bytes may be split after each position.
 
     Tokenizers that first split text into words never join a visible character to the space or
-    line break after it, a letter to a full stop or comma, or a lone line break to the next word.
+    line break after it, a letter to punctuation, or a lone line break to the next word.
     Characters that share their first byte with some kind of white space do not count as visible.
     """
     one_byte = (data > 0x20) & (data < 0x7F)
@@ -93,11 +96,14 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     ends_visible[2:] |= three_bytes[:-2]
 
     lowered = data | 0x20
-    letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    ends_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    # The characters that start with this byte are accented letters, but for × and ÷.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (lowered[1:] != 0xB7)
+    punctuation = (data >= ord("!")) & (data <= ord(".")) & (data != ord("'"))
     line_break = data == ord("\n")
     safe = np.zeros(len(data), bool)
     safe[:-1] = ends_visible[:-1] & (line_break | (data == ord(" ")))[1:]
-    safe[:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
+    safe[:-1] |= ends_letter[:-1] & punctuation[1:]
     safe[1:-1] |= ends_visible[:-2] & line_break[1:-1] & starts_visible[2:]
     return safe
 
@@ -114,12 +120,15 @@ class SegmentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _plain_spelling(self._tokenizer)
         self._segments = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
         self._batch_bytes = BATCH_BYTES
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self.ids(pa.array([_PROBE]))[0].tolist() != whole:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(f"a {token.content} b" for token in added)])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self.ids(pa.array([probe]))[0].tolist() != whole:
             raise ValueError("This tokenizer does not split text into words before encoding it")
         self._batch_bytes = batch_bytes
 
@@ -142,8 +151,8 @@ class SegmentEncoder:
         _, offsets, data = texts.buffers()
         borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         done = borders[0]
-        for start in range(borders[0], borders[-1], self._batch_bytes):
-            stop = min(start + self._batch_bytes, borders[-1])
+        count = max(round((borders[-1] - done) / self._batch_bytes), 1)
+        for start, stop in pairwise(np.linspace(done, borders[-1], count + 1, dtype=np.int64)):
             ends = safe_boundaries(np.frombuffer(data, np.uint8, stop - start, start))
             ends[borders[(borders > start) & (borders <= stop)] - start - 1] = True
             if not ends.any():
@@ -162,19 +171,40 @@ class SegmentEncoder:
             half = len(self._segments) // 2
             self._segments, self._ids = self._segments[:half], self._ids[:half]
 
-        coded = segments.dictionary_encode()
-        places = pc.index_in(self._segments, coded.dictionary).fill_null(-1).to_numpy()
-        met = np.flatnonzero(places >= 0)
-        slots = np.full(len(coded.dictionary), -1)
-        slots[places[met]] = met
-
-        new = coded.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._segments) + np.arange(len(new))
-        calls = batched(new.to_numpy(zero_copy_only=False), SEGMENTS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
-        self._segments = pa.concat_arrays([self._segments, new])
-        return slots[coded.indices.to_numpy()]
-
-    def _encode(self, segments: tuple[str, ...]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        # Codes follow first occurrence, so the known segments keep theirs.
+        coded = pa.chunked_array([self._segments, segments]).dictionary_encode().chunks[-1]
+        new = coded.dictionary[len(self._segments) :]
+        self._segments = coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        return coded.indices.to_numpy()
+
+    def _encode(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment. Plain words go straight to the model, in a third of the time."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for segment in segments.to_numpy(zero_copy_only=False):
+            if self._spelling and _PLAIN_WORD.fullmatch(segment):
+                ids.fromlist([token.id for token in tokenize(segment.translate(self._spelling))])
+            else:
+                ids.fromlist(self._tokenizer.encode(segment, add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """What the tokenizer's model gets for each character of a plain word, by code point.
+
+    None unless the tokenizer hands over such a word in one piece, spelt letter by letter.
+    """
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(t.content) for t in added):
+        return None
+
+    def words(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    characters = list(map(chr, range(256)))
+    spelling = ["".join(words(character)) for character in characters]
+    letters = "".join(filter(_PLAIN_WORD.fullmatch, characters))
+    probes = (letters, f" {letters[::-1]}")
+    return spelling if all(words(text) == [text.translate(spelling)] for text in probes) else None
