@@ -19,6 +19,8 @@ from sojourn.llm.corpus import doc_id, map_rows, whole_text
 MIN_NOVELTY = 0.7
 # The code around a candidate is this many characters on either side.
 SURROUNDING = 512
+# On inputs this short, higher levels pass over matches that this one takes.
+COMPRESSION_LEVEL = 8
 NOVEL = "novel"
 
 # Forms that are reported whatever their novelty: kind, pattern, and the least length of the value,
@@ -51,6 +53,8 @@ COMMON_IDENTIFIERS = """
     server service session settings signature storage string system test token undefined username
     value variable your
 """.split()
+# The compressor looks for no match in its last bytes, so a candidate must not stand there.
+_FILLER = bytes(32)
 
 
 class Finding(NamedTuple):
@@ -103,10 +107,11 @@ class SecretScanner:
         self._known = [(kind, re.compile(form, re.A), least) for kind, form, least in KNOWN_FORMS]
         self._candidate = re.compile(f"(?i:{'|'.join(SENSITIVE_PLACES)})({CANDIDATE})", re.A)
 
-        words = [*identifiers, *COMMON_IDENTIFIERS]
+        # A match costs less the nearer it lies, so the commonest words come last.
+        words = [*reversed(identifiers), *COMMON_IDENTIFIERS]
         spellings = "".join(f"_{word}_{word.upper()}_{word.title()}" for word in words)
         primer = zstandard.ZstdCompressionDict(spellings.encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        primer.precompute_compress(level=12)
+        primer.precompute_compress(level=COMPRESSION_LEVEL)
         self._compressor = zstandard.ZstdCompressor(dict_data=primer, write_content_size=False)
 
     def scan(self, text: str) -> list[Finding]:
@@ -134,7 +139,7 @@ class SecretScanner:
         value, reach = text[start:end], SURROUNDING + end - start
         before = text[max(start - reach, 0) : start].replace(value, "")[-SURROUNDING:]
         after = text[end : end + reach].replace(value, "")[:SURROUNDING]
-        with_value, without = (
-            len(self._compressor.compress(f"{after}{before}{tail}".encode())) for tail in (value, "")
-        )
-        return (with_value - without) / len(value)
+        return (self._size(before + value + after) - self._size(before + after)) / len(value)
+
+    def _size(self, text: str) -> int:
+        return len(self._compressor.compress(text.encode() + _FILLER))

@@ -71,7 +71,8 @@ class SuffixIndex:
     def _sort(self, text: bytes, starts: np.ndarray) -> np.ndarray:
         """The stable order of suffixes: roughly by their leading bits, and then exactly."""
         place = np.uint64((1 << len(starts).bit_length()) - 1)
-        leading = sliding(text + bytes(7), ">u8")[starts] & ~place
+        beyond_depth = np.uint64((1 << 8 * max(8 - self.depth, 0)) - 1)
+        leading = sliding(text + bytes(7), ">u8")[starts] & ~(place | beyond_depth)
         rough = np.sort(leading | np.arange(len(starts), dtype=np.uint64)) & place
         rough = rough.astype(np.intp)
         return rough[np.argsort(self._prefixes(text, starts[rough]), kind="stable")]
