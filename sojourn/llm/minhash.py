@@ -28,27 +28,31 @@ PERMUTATIONS = 126
 BAND_ROWS = 6
 SHINGLE_WORDS = 5
 # This many shingles go through all permutations at once.
-STRIP_SHINGLES = 512
+STRIP_SHINGLES = 1024
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class MinHasher:
-    """Fingerprints by the multiply-add-shift family of Dietzfelbinger (1996)."""
+    """Fingerprints by universal multiply-shift hashing (Dietzfelbinger et al., 1997).
+
+    With an odd factor, ``factor * key + term`` permutes the 32-bit keys. Its leading bits are the
+    universal hash, and it is they that decide a minimum.
+    """
 
     def __init__(self, permutations: int = PERMUTATIONS, shingle_words: int = SHINGLE_WORDS):
-        self._factors, self._terms = np.random.PCG64(0).random_raw((2, permutations, 1))
-        self._shingle_words = shingle_words
+        factors, self._terms = np.uint32(np.random.PCG64(0).random_raw((2, permutations, 1)) >> 32)
+        self._factors, self._shingle_words = factors | 1, shingle_words
 
     def fingerprint(self, text: bytes) -> bytes:
         """A big-endian 32-bit minimum per permutation; all ones for a text without words."""
-        least = np.full(len(self._factors), np.iinfo(np.uint64).max, np.uint64)
-        keys = shingle_hashes(text, self._shingle_words) >> 32
+        least = np.full(len(self._factors), np.iinfo(np.uint32).max, np.uint32)
+        keys = np.uint32(shingle_hashes(text, self._shingle_words) >> 32)
         for start in range(0, len(keys), STRIP_SHINGLES):
             permuted = self._factors * keys[start : start + STRIP_SHINGLES]
             permuted += self._terms
             np.minimum(least, permuted.min(axis=1), out=least)
-        return (least >> 32).astype(">u4").tobytes()
+        return least.astype(">u4").tobytes()
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
