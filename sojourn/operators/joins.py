@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Days meet ranges in blocks of 2**5 days, whose numbers start over after about eleven years.
 BLOCK_BITS = 5
 BLOCKS = 128
+# A table that was measured is broadcast up to this many rows and bytes of text.
+BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 16 << 20
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -21,6 +24,19 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def is_small(count: int, text_bytes: int = 0) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return count <= BROADCAST_ROWS and text_bytes <= BROADCAST_TEXT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, count: int, text_bytes: int = 0) -> DataFrame:
+    """Make the next join broadcast ``rows`` if their measured size allows, and shuffle otherwise.
+
+    Unless ``text_bytes`` is given, the rows must be a few numbers each.
+    """
+    return F.broadcast(rows) if is_small(count, text_bytes) else never_broadcast(rows)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a table with few rows per key.
 

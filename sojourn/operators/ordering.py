@@ -96,6 +96,26 @@ def number_rows(
     return numbered.select(*rows.columns, number, *following)
 
 
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column, total: str
+) -> DataFrame:
+    """Add up ``amount`` over each group in ascending ``order``, as far as each row and its ties.
+
+    As in :func:`number_rows`, a large group is cut into slices, which then learn the sum before.
+    """
+    sliced = materialize(
+        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    piece = ["_slice", *group]
+    before = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_sum")
+    sums = sliced.groupBy(piece).agg(F.sum(amount).alias("_sum"))
+    within = F.sum(amount).over(Window.partitionBy(piece).orderBy(*order))
+    offsets = sums.select(*piece, before.alias("_before"))
+    return lookup(sliced.withColumn(total, within), offsets, piece).select(
+        *rows.columns, (F.col(total) + F.col("_before")).alias(total)
+    )
+
+
 def _border_pieces(
     sliced: DataFrame,
     group: Sequence[str],

@@ -6,15 +6,19 @@ aggregation that follows. Only hot keys have to pay for the extra steps that spr
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.joins import lookup, never_broadcast
+
 # A key is hot from about this many rows.
 HOT_ROWS = 25_000
 # The sample is just large enough to hold this many rows of such a key.
 SAMPLED_ROWS = 100
 # A key that is not among this many largest has less than a ten-thousandth of all rows.
 MAX_HOT_KEYS = 10_000
+# A join spreads this many of them by itself, and leaves the smaller ones to adaptive execution.
+SALTED_KEYS = 100
 
 Plan = Callable[[DataFrame, bool], DataFrame]
 
@@ -41,3 +45,29 @@ def split_hot_keys(rows: DataFrame, key: str, hot: Sequence, plan: Plan) -> Data
     is_hot = F.col(key).isin(list(hot))
     light = plan(rows.where(~is_hot).repartition(key), False)
     return light.unionByName(plan(rows.where(is_hot), True))
+
+
+def is_crowded(rows: DataFrame, key: str) -> Column:
+    """Whether ``key`` is null, or one of its hottest values in ``rows``."""
+    return F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key)[:SALTED_KEYS])
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    hot: Column,
+    spread_by: str,
+) -> DataFrame:
+    """A shuffled ``lookup`` that deals the rows of ``hot`` keys over all partitions.
+
+    ``hot`` is a condition on the key. Such rows choose a lane by the column ``spread_by``, and
+    their few matches in ``table`` are copied to every lane.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(hot, 4 * partitions).otherwise(1)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes) + 1)
+    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(1), lanes)))
+    return lookup(dealt, never_broadcast(copies), [*key, "_lane"], how).drop("_lane")

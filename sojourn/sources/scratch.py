@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.operators.joins import broadcast_if_small
 from sojourn.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,11 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+class Stored(NamedTuple):
+    """Rows in the shared folder, and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+    def join_side(self, rows: DataFrame | None = None) -> DataFrame:
+        """These rows, or ``rows`` reduced from them, to be broadcast only if they are few.
+
+        They must be a few numbers each, so that their count bounds their bytes.
+        """
+        return broadcast_if_small(self.rows if rows is None else rows, self.size)
+
+
+def materialize_counted(rows: DataFrame) -> Stored:
     """:func:`materialize`, also counting the rows while they are written."""
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    return Stored(stored, written.get["rows"])
 
 
 @contextmanager

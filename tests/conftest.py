@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from sojourn.operators import joins
 from sojourn.session import session_builder
 from sojourn.sources.scratch import CHECKPOINT_SETTING
 from sojourn.sources.warehouse import Warehouse
@@ -43,8 +44,9 @@ def spark(cluster: SparkSession) -> SparkSession:
 
 
 @pytest.fixture
-def large_data_spark(spark: SparkSession) -> SparkSession:
+def large_data_spark(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
     """A session that plans small data as it would large: no broadcasts, no merged partitions."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return spark
@@ -57,6 +59,8 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

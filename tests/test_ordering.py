@@ -12,6 +12,7 @@ from sojourn.operators.ordering import (
     drop_copies,
     latest_per_key,
     number_rows,
+    running_total,
     top_per_group,
 )
 from tests.comparing import assert_same_rows, rows_of
@@ -83,3 +84,13 @@ def test_latest_per_key_keeps_whole_rows(spark):
     versions = [(1, 5, 1, "old"), (1, 6, 0, "tied"), (1, 6, 2, None), (None, 1, 1, "keyless")]
     table = frame(spark, "key int, at int, id int, text string", versions * 2)
     assert_same_rows(latest_per_key(table, ["key"], ["at", "id"]), versions[2:])
+
+
+def test_running_totals_carry_over_the_slices_of_a_hot_group(large_data_spark, rows):
+    tied = [(team, place // 100, place) for team, place, _ in rows]
+    expected = [
+        (*row, sum(value for team, place, value in tied if team == row[0] and place <= row[1]))
+        for row in tied
+    ]
+    table = frame(large_data_spark, COLUMNS, tied)
+    assert_same_rows(running_total(table, ["team"], ["place"], F.col("value"), "total"), expected)
