@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.joins import lookup
 from sojourn.sources.feeds import feed_path
-from sojourn.sources.scratch import materialize_counted
+from sojourn.sources.scratch import Stored, materialize_counted
 
 # About this many bytes of text are turned into Python objects at a time.
 SLICE_BYTES = 1 << 20
 # Results go back to Spark this many rows at a time.
 BATCH_ROWS = 1024
-# A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 500_000
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -106,21 +103,6 @@ def fill[T](items: Iterable[T], weight: Callable[[T], int], target: int) -> Iter
         yield gathered
 
 
-class Stored(NamedTuple):
-    """Rows in the shared folder, and how many they are."""
-
-    rows: DataFrame
-    size: int
-
-    def join_side(self, rows: DataFrame | None = None) -> DataFrame:
-        """These rows, or ``rows`` reduced from them, to be broadcast only if they are few.
-
-        They must be narrow and of a fixed width, so that their number bounds their bytes.
-        """
-        rows = self.rows if rows is None else rows
-        return F.broadcast(rows) if self.size <= BROADCAST_ROWS else never_broadcast(rows)
-
-
 def store(rows: DataFrame) -> Stored:
     """Write ``rows`` to the shared folder, and free the executors' disks of the shuffles behind.
 

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import with_parsed
-from sojourn.llm.corpus import Stored, doc_id, store, whole_text, without
+from sojourn.llm.corpus import doc_id, store, whole_text, without
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import top_per_group
+from sojourn.sources.scratch import Stored
 
 WORD = r"[a-z0-9\p{L}\p{M}\p{N}]++"
 # A candidate shares at least this many hashes with a signature, unless the item has fewer.

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sojourn.llm.corpus import Stored, doc_id, map_rows, store, text_bytes
+from sojourn.llm.corpus import doc_id, map_rows, store, text_bytes
 from sojourn.llm.shingles import Forest, word_runs
 from sojourn.operators.graphs import connected_groups
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import drop_copies
+from sojourn.sources.scratch import Stored
 
 # With 21 bands of 6, texts with a similarity of 0.8 meet in 998 of 1000 cases.
 PERMUTATIONS = 126

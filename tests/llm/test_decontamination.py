@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from sojourn.llm import corpus
 from sojourn.llm.decontamination import contained_items, drop_contaminated
 from sojourn.llm.jobs import benchmark_contamination
 from tests.comparing import assert_same_rows
@@ -34,7 +33,7 @@ def brute_force(rows: list[tuple], items: list[tuple], threshold: float = 0.8) -
 def test_items_of_every_size_are_found_whole_cut_short_and_restyled(
     spark, monkeypatch, threshold, broadcast_rows
 ):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("sojourn.operators.joins.BROADCAST_ROWS", broadcast_rows)
     dice, stock = random.Random(0), "which of the following is true "
     items = [(n, stock * (n % 2) + prose(n, 5 + n * n // 8)) for n in range(50)]
     rows = []

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sojourn.llm import corpus, shingles
+from sojourn.llm import shingles
 from sojourn.llm.jobs import simhash_components
 from sojourn.llm.minhash import MinHasher, fingerprint, likeness, near_duplicate_classes
 from sojourn.llm.simhash import drop_near_duplicates, near_links, simhash, simhash_groups
@@ -81,9 +81,8 @@ def test_simhash_groups_of_odd_rows(large_data_spark, rows):
     assert_same_rows(simhash_groups(documents(large_data_spark, rows)), expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
-    docs = documents(spark, odd_rows())
+def test_one_row_of_each_group_stays_with_all_its_columns(large_data_spark):
+    docs = documents(large_data_spark, odd_rows())
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id"), [(n,) for n in (1, 4, 5, 6, 7, None, -(2**63))])
