@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 # More labels than this are a mistake in the data, and too many for the tasks to hold.
 MAX_LANGUAGES = 2000
+# Below this score a text is too short to tell a mixture of languages from chance.
+TELLING_SCORE = 0.45
 # A long text is counted in blocks of this many characters.
 BLOCK_CHARACTERS = 1 << 20
 
@@ -72,15 +74,19 @@ def learn_languages(docs: DataFrame, *, dimensions: int = DIMENSIONS) -> Languag
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.05
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.05, min_lead: float = 0.15
 ) -> DataFrame:
     """Each row's ``doc_id``, closest language ``lang_pred``, ``score`` and whether ``rejected``.
 
     The score is the cosine, or 0 if that is negative; a tie goes to the first language in the
-    alphabet. Unrelated text scores about 0, give or take ``1 / sqrt(dimensions)``, and is
-    rejected below ``min_score``. A null text or one without letters is ``und``, scores 0 and is
-    rejected. A model without languages calls every text ``und`` but rejects no other for that.
-    Rows are judged one by one, on their whole text, so repeated rows come out repeated.
+    alphabet. Rows are judged one by one, on their whole text, so repeated rows come out repeated.
+    Three kinds of text are rejected:
+
+    - A null text or one without letters. It is ``und`` and scores 0.
+    - One below ``min_score``. An unknown script scores 0, give or take ``1 / sqrt(dimensions)``.
+    - An even mixture: its lead over the second language is under ``min_lead`` of a pure text's.
+
+    A model without languages calls every text ``und``, and rejects only the first kind.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -92,9 +98,9 @@ def identify_languages(
             if profile is None or not languages:
                 yield doc, UNDETERMINED, 0.0, profile is None
             else:
-                cosines = prototypes @ profile
-                score = min(max(float(cosines.max()), 0.0), 1.0)
-                yield doc, languages[cosines.argmax()], score, score < min_score
+                best, score, lead = _closest(prototypes, profile)
+                mixed = score >= TELLING_SCORE and lead < min_lead
+                yield doc, languages[best], score, score < min_score or mixed
 
     schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
     return map_rows(docs.select(doc_id(), whole_text()), identify, schema)
@@ -105,6 +111,16 @@ def letter_vector(letter: int, dimensions: int) -> np.ndarray:
     return np.random.PCG64(letter).random_raw(dimensions // 64)
 
 
+def _closest(prototypes: np.ndarray, profile: np.ndarray) -> tuple[int, float, float]:
+    """The closest prototype, its score, and its lead as a share of what a pure text would have."""
+    cosines = prototypes @ profile
+    best, *others = np.argsort(-cosines, kind="stable")[:2]
+    second = others[0] if others else best
+    expected = cosines[best] * (1 - prototypes[best] @ prototypes[second])
+    lead = (cosines[best] - cosines[second]) / expected if expected > 1e-9 else 1.0
+    return best, min(max(float(cosines[best]), 0.0), 1.0), float(lead)
+
+
 def _require_few(languages: int) -> None:
     if languages > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")

@@ -45,6 +45,13 @@ def test_odd_rows_and_an_unknown_script(spark):
     assert judged[21][::2] == ("bb", False) and judged[22][2]
 
 
+def test_an_even_mixture_is_rejected_but_a_quotation_is_not(spark):
+    model = learn_languages(documents(spark, LABELLED))
+    rows = [(words, f"{prose(1, 1000)} {prose(1, words, 'bb')}") for words in (0, 100, 680, 5000)]
+    judged = identify_languages(documents(spark, rows), model)
+    assert_same_rows(judged.where("rejected").select("doc_id"), [(680,)])
+
+
 def test_the_end_of_a_long_text_counts(spark):
     model = learn_languages(documents(spark, LABELLED))
     mostly_other = documents(spark, [(1, f"{prose(1, 2000)} {prose(1, 60_000, 'bb')}")])
