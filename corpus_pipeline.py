@@ -17,7 +17,7 @@ from sojourn.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those unlike every language that ``lang`` names."""
+    """Drop documents without letters, in no language that ``lang`` names, or evenly mixed."""
     model = learn_languages(docs.where(~held_out()))
     return without(docs, identify_languages(docs, model).where("rejected"))
 
