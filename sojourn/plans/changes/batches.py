@@ -1,10 +1,17 @@
-"""Working off a backlog in order of arrival."""
+"""Working off amendments that arrive in batches and out of order."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.ordering import latest_per_key
+from sojourn.sources.feeds import feed_schema
+from sojourn.sources.incremental import KeyedTable
+from sojourn.sources.warehouse import NO_BATCH
+
 
 def in_arrival_batches(backlog: DataFrame, arrival_id: str, count: int) -> list[DataFrame]:
     """Cut a backlog into ``count`` batches of rising id, which together hold every row."""
@@ -19,3 +26,38 @@ def in_arrival_batches(backlog: DataFrame, arrival_id: str, count: int) -> list[
         for start, end in pairwise(cuts)
         if start < end
     ]
+
+
+class AmendedTable:
+    """A keyed ``table`` that a ``feed`` amends, where the latest amendment by ``recency`` wins.
+
+    The table ``<name>_applied`` remembers that amendment for each key, even if it deleted the
+    key's rows. An older one that arrives late therefore neither undoes nor revives anything.
+    """
+
+    def __init__(self, table: KeyedTable, feed: str, recency: Sequence[str]):
+        self.table, self._recency = table, list(recency)
+        columns = feed_schema(feed, [*table.key, *recency])
+        self.applied = KeyedTable(
+            table.warehouse, f"{table.name}_applied", columns, table.key, table.block
+        )
+        if not table.is_in_blocks:
+            self.applied.clear()
+
+    def start_over(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
+        """Replace the table with rows that no amendment has touched."""
+        self.applied.clear(batch)
+        self.table.load(rows, batch)
+
+    def effective(self, amendments: DataFrame) -> DataFrame:
+        """The latest amendment of each key, unless it or a later one was applied already."""
+        key, recency = self.table.key, F.struct(*self._recency)
+        standing = self.applied.matching(amendments).select(*key, recency.alias("_standing"))
+        latest = latest_per_key(amendments, key, self._recency)
+        newer = F.col("_standing").isNull() | (recency > F.col("_standing"))
+        return lookup(latest, never_broadcast(standing), key).where(newer).drop("_standing")
+
+    def commit(self, effective: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """Give the keys of ``effective`` amendments their new ``rows``, and then note them."""
+        self.table.replace(effective, rows, batch)
+        self.applied.merge(effective, batch)

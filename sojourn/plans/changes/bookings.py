@@ -4,23 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_text
-from sojourn.operators.ordering import drop_copies, latest_per_key
-from sojourn.plans.changes.batches import in_arrival_batches
+from sojourn.operators.joins import never_broadcast
+from sojourn.operators.ordering import drop_copies
+from sojourn.plans.changes.batches import AmendedTable, in_arrival_batches
 from sojourn.plans.reports.visits import rank_all, rank_columns
 from sojourn.plans.stays import monthly_visits, visit_counts
-from sojourn.sources.feeds import read_feed
-from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
-from sojourn.sources.scratch import materialize
+from sojourn.sources.feeds import feed_schema, read_feed
+from sojourn.sources.incremental import AppendTable, KeyedTable, id_block
+from sojourn.sources.scratch import materialize, materialize_counted
 from sojourn.sources.warehouse import NO_BATCH, Warehouse
 
 BOOKED_STAY = ["hotel_id", "srch_ci", "srch_co"]
-_STATE = [*BOOKED_STAY, "last_change_id", "changed_at", "cancelled"]
-_STATE_COLUMNS = (
-    "hotel_id bigint, srch_ci string, srch_co string, "
-    "last_change_id bigint, changed_at timestamp, cancelled boolean"
-)
-BOOKING_COLUMNS = f"booking_id bigint, {_STATE_COLUMNS}"
-UPDATE_COLUMNS = f"{BOOKING_COLUMNS}, before struct<{_STATE_COLUMNS}>"
+CHANGE_RECENCY = ["changed_at", "change_id"]
+_STATE_COLUMNS = f"{feed_schema('bookings', BOOKED_STAY)}, last_change_id bigint"
+UPDATE_COLUMNS = f"{feed_schema('booking_changes')}, before struct<{_STATE_COLUMNS}>"
 
 
 def is_cancel() -> Column:
@@ -28,60 +25,57 @@ def is_cancel() -> Column:
     return F.col("op") == "cancel"
 
 
-class CurrentBookings:
-    """The table ``current_bookings``: each booking after the changes merged so far.
+def bookings_by_id(warehouse: Warehouse, name: str, columns: str) -> KeyedTable:
+    """A table of bookings that change by ``booking_id``."""
+    return KeyedTable(warehouse, name, columns, ["booking_id"], id_block("booking_id"))
 
-    A cancelled booking keeps its row, marked as such. The row remembers the deciding change, so
-    an older change that arrives late cannot revive or alter the booking.
-    """
+
+def ranks_by_month(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A table of visit ranks that change a month at a time, stored by year."""
+    columns = "hotel_id bigint, month_visited string, visit_count bigint, rank int"
+    year = F.substring("month_visited", 1, 4)
+    return KeyedTable(warehouse, name, columns, ["month_visited"], year)
+
+
+class CurrentBookings(AmendedTable):
+    """The table ``current_bookings``: the bookings that are live after the changes so far."""
 
     def __init__(self, warehouse: Warehouse, name: str = "current_bookings"):
-        key = "booking_id"
-        self.table = KeyedTable(warehouse, name, BOOKING_COLUMNS, [key], sort_by=key)
+        table = bookings_by_id(warehouse, name, f"booking_id bigint, {_STATE_COLUMNS}")
+        super().__init__(table, "booking_changes", CHANGE_RECENCY)
 
     def load(self, bookings: DataFrame, batch: int = NO_BATCH) -> None:
         """Start over from the bookings as first made, numbering later merges after ``batch``."""
         once = drop_copies(bookings.select("booking_id", *BOOKED_STAY), "booking_id")
-        untouched = {
-            "last_change_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp"),
-            "cancelled": F.lit(False),
-        }
-        self.table.load(once.withColumns(untouched), batch)
+        self.start_over(once.withColumn("last_change_id", F.lit(None).cast("bigint")), batch)
 
     def updates(self, changes: DataFrame) -> DataFrame:
-        """The new row of each booking that ``changes`` decide, with its old one as ``before``."""
-        offered = changes.select(
-            "booking_id",
-            *BOOKED_STAY,
-            F.col("change_id").alias("last_change_id"),
-            "changed_at",
-            is_cancel().alias("cancelled"),
-        )
-        recency = ["changed_at", "last_change_id"]
-        latest = latest_per_key(offered, ["booking_id"], recency)
-        nearby = self.table.rows(within_range_of(changes, "booking_id"))
-        stored = nearby.join(changes.select("booking_id").distinct(), "booking_id", "left_semi")
-        before = stored.select("booking_id", F.struct(*_STATE).alias("before"))
-        # Nulls sort first, so any change is newer than an untouched or unknown booking.
-        newer = F.struct(*recency) > F.struct(*(f"before.{name}" for name in recency))
-        return latest.join(before, "booking_id", "left").where(newer)
+        """The changes that take effect, each with its booking as it was ``before``, if live."""
+        state = F.struct(*BOOKED_STAY, "last_change_id").alias("before")
+        before = self.table.matching(changes).select("booking_id", state)
+        return self.effective(changes).join(never_broadcast(before), "booking_id", "left")
+
+    def apply(self, effective: DataFrame, batch: int | None = None) -> None:
+        """Store changes that are known to take effect. They must not be read from this table."""
+        upserts = effective.where(~is_cancel()).withColumnRenamed("change_id", "last_change_id")
+        self.commit(effective, upserts, batch)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes. Those that were applied before have no effect."""
-        self.table.merge(self.updates(changes))
+        effective = materialize_counted(self.effective(changes))
+        if effective.size:
+            self.apply(effective.rows)
 
     def live(self) -> DataFrame:
         """The bookings that are not cancelled."""
-        live = self.table.rows().where(~F.col("cancelled"))
-        return live.select("booking_id", *BOOKED_STAY, "last_change_id")
+        return self.table.rows()
 
 
 def signed_states(updates: DataFrame) -> DataFrame:
     """What updates do to any count of live bookings: old rows with ``sign`` -1, new with +1."""
-    old = F.struct(*(F.col(f"before.{name}") for name in _STATE), F.lit(-1).alias("sign"))
-    new = F.struct(*_STATE, F.lit(1).alias("sign"))
-    return updates.select(F.inline(F.array(old, new))).where(~F.col("cancelled"))
+    after = F.when(~is_cancel(), F.struct(*BOOKED_STAY, F.col("change_id").alias("last_change_id")))
+    old, new = F.col("before").withField("sign", F.lit(-1)), after.withField("sign", F.lit(1))
+    return updates.select(F.inline(F.array(old, new))).where(F.col("sign").isNotNull())
 
 
 class CurrentVisitRanks:
@@ -90,12 +84,7 @@ class CurrentVisitRanks:
     def __init__(self, warehouse: Warehouse):
         self.bookings = CurrentBookings(warehouse, "ranked_bookings")
         self.updates = AppendTable(warehouse, "ranked_booking_updates", UPDATE_COLUMNS)
-        self.table = KeyedTable(
-            warehouse,
-            "current_visit_ranks",
-            "hotel_id bigint, month_visited string, visit_count bigint, rank int",
-            key=["month_visited"],
-        )
+        self.table = ranks_by_month(warehouse, "current_visit_ranks")
 
     def load(self, bookings: DataFrame) -> None:
         """Start over from the bookings as first made."""
@@ -105,10 +94,10 @@ class CurrentVisitRanks:
     def refresh(self, changes: DataFrame) -> None:
         """Move the visits of changed bookings and rank again the months in which counts moved.
 
-        What the changes do to the bookings is stored first, and both tables then take it under
+        What the changes do to the bookings is stored first, and all tables then take it under
         one batch number. A refresh that failed on the way is completed by the next one.
         """
-        if self.updates.last_batch > self.bookings.table.last_batch:
+        if self.updates.last_batch > self.bookings.applied.last_batch:
             self._apply(self.updates.last_batch)
         batch = self.updates.last_batch + 1
         self.updates.append(batch, self.bookings.updates(changes))
@@ -124,10 +113,8 @@ class CurrentVisitRanks:
             .select("hotel_id", month_text("month").alias("month_visited"), "visit_count")
         )
         months = moved.select("month_visited").distinct()
-        # The calendar has fewer than 120,000 months, so the list always fits a broadcast.
         counts = (
-            self.table.rows()
-            .join(F.broadcast(months), "month_visited", "left_semi")
+            self.table.matching(months)
             .drop("rank")
             .unionByName(moved)
             .groupBy("hotel_id", "month_visited")
@@ -136,7 +123,7 @@ class CurrentVisitRanks:
         )
         ranks = rank_all(counts, "month_visited")
         self.table.replace(months, ranks.withColumn("rank", F.col("rank").cast("int")), batch)
-        self.bookings.table.merge(updates, batch)
+        self.bookings.apply(updates, batch)
 
 
 def merge_booking_changes(

@@ -5,7 +5,7 @@ WITH states AS (
         FROM booking_changes WHERE changed_at < TIMESTAMPTZ '2024-01-01 00:00:00Z'
         UNION ALL
         SELECT booking_id, hotel_id, srch_ci, srch_co, 'original', NULL, NULL
-        FROM bookings WHERE booked_at < TIMESTAMPTZ '2024-01-01 00:00:00Z')
+        FROM bookings WHERE booked_at IS NULL OR booked_at < TIMESTAMPTZ '2024-01-01 00:00:00Z')
     QUALIFY row_number() OVER (
         PARTITION BY booking_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 )

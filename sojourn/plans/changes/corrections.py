@@ -7,18 +7,25 @@ day replaces all readings of that day, or withdraws them if it has no temperatur
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.functions.dates import loose_date
+from sojourn.functions.months import month_number
 from sojourn.functions.numbers import is_finite
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import latest_per_key
 from sojourn.operators.unions import union_all
-from sojourn.plans.changes.batches import in_arrival_batches
+from sojourn.plans.changes.batches import AmendedTable, in_arrival_batches
 from sojourn.plans.readings import HOTEL_DAY, during_stays, finite_readings, hotel_readings
 from sojourn.plans.reports.ingest import WEATHER_COLUMNS
-from sojourn.plans.reports.temperatures import TEMPERATURE_TABLE, monthly_extremes, with_year_month
+from sojourn.plans.reports.temperatures import (
+    TEMPERATURE_TABLE,
+    monthly_extremes,
+    store_monthly_extremes,
+    with_year_month,
+)
 from sojourn.plans.stays import STAY, distinct_extended_stays, stay_as_booked
 from sojourn.sources.feeds import feed_schema, read_feed
-from sojourn.sources.incremental import KeyedTable
-from sojourn.sources.scratch import materialize
+from sojourn.sources.incremental import KeyedTable, id_block
+from sojourn.sources.scratch import materialize, materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 CORRECTED_DAY = ["id", "wthr_date"]
@@ -39,84 +46,114 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(corrections.where(names_a_day()), CORRECTED_DAY, RECENCY)
 
 
-def corrected_readings(weather: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The readings as they stand after the :func:`deciding_corrections`."""
-    untouched = lookup(weather, deciding, CORRECTED_DAY, "left_anti").select(WEATHER_COLUMNS)
-    revised = deciding.where(F.col("avg_tmpr_c").isNotNull()).select(WEATHER_COLUMNS)
-    return untouched.unionByName(revised)
+def revisions(corrections: DataFrame) -> DataFrame:
+    """The corrections that bring a reading, rather than withdraw a day."""
+    return corrections.where(F.col("avg_tmpr_c").isNotNull())
 
 
-class CurrentWeather:
+def readings_by_day(warehouse: Warehouse, name: str, columns: str) -> KeyedTable:
+    """A table of readings that change by corrected day, stored by month."""
+    month = month_number(loose_date("wthr_date"))
+    return KeyedTable(warehouse, name, columns, CORRECTED_DAY, month)
+
+
+def extremes_by_month(warehouse: Warehouse) -> KeyedTable:
+    """The table ``hotel_weather_temp``, to be changed by hotel and month."""
+    columns = (
+        "id string, name string, address string, year int, month int, "
+        "max_temp double, min_temp double"
+    )
+    month = F.col("year") * 12 + F.col("month") - 1
+    return KeyedTable(warehouse, TEMPERATURE_TABLE, columns, ID_MONTH, month)
+
+
+def touched_months(corrections: DataFrame) -> DataFrame:
+    """The hotel-months of some corrections."""
+    return with_year_month(corrections).select(ID_MONTH).distinct()
+
+
+def corrected_extremes(
+    extremes: KeyedTable, readings: KeyedTable, effective: DataFrame
+) -> DataFrame:
+    """The extremes of the :func:`touched_months` once ``effective`` corrections are applied.
+
+    An extreme cannot be taken back arithmetically, so the stored readings of those months are
+    read again, and no others.
+    """
+    months, touched = extremes.survey(touched_months(effective))
+    named = with_year_month(readings.rows(months).where(F.col("id").isNotNull()))
+    nearby = lookup(named, touched, ID_MONTH, "left_semi")
+    standing = lookup(nearby, readings.survey(effective).keys, CORRECTED_DAY, "left_anti")
+    return monthly_extremes(union_all([standing, revisions(effective)]))
+
+
+class CurrentWeather(AmendedTable):
     """The table ``current_weather``: the readings after the corrections applied so far.
 
-    A withdrawal keeps a row without a temperature, so an older correction that arrives late
-    cannot bring the day back. Corrections that name no day go to ``rejected_corrections``.
+    Corrections that name no day go to ``rejected_corrections``.
     """
 
     def __init__(self, warehouse: Warehouse):
-        columns = feed_schema("weather_corrections")
-        self.table = KeyedTable(warehouse, "current_weather", columns, key=CORRECTED_DAY)
-        self.rejected = KeyedTable(warehouse, "rejected_corrections", columns, ["correction_id"])
+        columns = feed_schema("weather_corrections", [*WEATHER_COLUMNS, "correction_id"])
+        table = readings_by_day(warehouse, "current_weather", columns)
+        super().__init__(table, "weather_corrections", RECENCY)
+        self.rejected = KeyedTable(
+            warehouse,
+            "rejected_corrections",
+            feed_schema("weather_corrections"),
+            ["correction_id"],
+            id_block("correction_id"),
+        )
 
     def load(self, weather: DataFrame) -> None:
-        """Start over from the readings as delivered."""
-        uncorrected = {
-            "correction_id": F.lit(None).cast("bigint"),
-            "issued_at": F.lit(None).cast("timestamp"),
-        }
-        self.table.load(weather.withColumns(uncorrected))
+        """Start over from the readings as delivered, with an empty quarantine."""
+        self.rejected.clear()
+        self.start_over(weather.withColumn("correction_id", F.lit(None).cast("bigint")))
 
     def apply(self, corrections: DataFrame) -> None:
         """Apply a batch of corrections. Those that were applied before have no effect."""
         self.rejected.merge(corrections.where(~names_a_day()).dropDuplicates(["correction_id"]))
-        applied = self.table.rows().where(F.col("correction_id").isNotNull())
-        standing = applied.select(*CORRECTED_DAY, F.struct(*RECENCY).alias("standing"))
-        offered = lookup(deciding_corrections(corrections), standing, CORRECTED_DAY)
-        newer = F.col("standing").isNull() | (F.struct(*RECENCY) > F.col("standing"))
-        self.table.merge(offered.where(newer))
+        effective = materialize_counted(self.effective(corrections.where(names_a_day())))
+        if effective.size:
+            self.commit(effective.rows, revisions(effective.rows))
 
     def readings(self) -> DataFrame:
         """The readings that stand, each with the correction that made it, if any."""
-        withdrawn = F.col("correction_id").isNotNull() & F.col("avg_tmpr_c").isNull()
-        return self.table.rows().where(~withdrawn).select(*WEATHER_COLUMNS, "correction_id")
+        return self.table.rows()
 
 
 class CurrentMonthlyExtremes:
-    """The monthly temperature extremes, kept current by recomputing single hotel-months."""
+    """The main run's table ``hotel_weather_temp``, kept current by recomputing hotel-months.
 
-    def __init__(self, warehouse: Warehouse, name: str = TEMPERATURE_TABLE):
-        self.table = KeyedTable(
-            warehouse,
-            name,
-            "id string, name string, address string, year int, month int, "
-            "max_temp double, min_temp double",
-            key=ID_MONTH,
-        )
+    Its readings are kept by month in ``hotel_weather_temp_readings``, so that a refresh does not
+    scan the feed. They are taken from the feed again whenever another job has rebuilt the table.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = extremes_by_month(warehouse)
+        columns = feed_schema("hotel_weather", WEATHER_COLUMNS)
+        readings = readings_by_day(warehouse, f"{TEMPERATURE_TABLE}_readings", columns)
+        self.readings = AmendedTable(readings, "weather_corrections", RECENCY)
 
     def load(self, weather: DataFrame) -> None:
         """Start over from the readings as delivered."""
-        self.table.load(monthly_extremes(weather))
+        store_monthly_extremes(self.table.warehouse, weather)
 
-    def refresh(
-        self, weather: DataFrame, corrections: DataFrame, new: DataFrame | None = None
-    ) -> None:
-        """Recompute the months touched by ``new``, which by default is all ``corrections``.
+    def refresh(self, weather: DataFrame, corrections: DataFrame) -> None:
+        """Recompute the months of the ``corrections`` that were not applied before.
 
-        An extreme cannot be taken back arithmetically, so those months are read again from the
-        delivered readings. All other readings are dropped before anything is aggregated.
+        A correction counts as applied only in the last step, so a failed refresh can be repeated.
         """
-        new = corrections if new is None else new
-        touched = materialize(with_year_month(new.where(names_a_day())).select(ID_MONTH).distinct())
-        # The calendar bounds this list, so other months drop out unshuffled at any scale.
-        months = F.broadcast(touched.select("year", "month").distinct())
-
-        def in_touched_months(rows: DataFrame) -> DataFrame:
-            dated = lookup(with_year_month(rows), months, months.columns, "left_semi")
-            return lookup(dated, touched, ID_MONTH, "left_semi").select(rows.columns)
-
-        deciding = deciding_corrections(in_touched_months(corrections))
-        readings = corrected_readings(in_touched_months(weather), deciding)
-        self.table.replace(touched, monthly_extremes(readings))
+        rebuilt = not self.table.is_in_blocks
+        if rebuilt:
+            self.readings.start_over(weather)
+        effective, count = materialize_counted(
+            self.readings.effective(corrections.where(names_a_day()))
+        )
+        if count or rebuilt:
+            extremes = corrected_extremes(self.table, self.readings.table, effective)
+            self.table.replace(touched_months(effective), extremes)
+            self.readings.commit(effective, revisions(effective))
 
 
 def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -207,8 +244,9 @@ def refresh_monthly_temperatures(
     """Store the monthly extremes and recompute only the hotel-months that corrections touch.
 
     The table ends up as if it had been rebuilt from the corrected readings, so a range can shrink
-    and a month whose readings were all withdrawn disappears. Without ``reload``, the table of an
-    earlier run is carried on; the feeds must still hold all readings and corrections so far.
+    and a month whose readings were all withdrawn disappears. Without ``reload``, the table is
+    carried on from whichever job wrote it last. A rebuild knows no correction, so after one the
+    feed must hold all corrections so far.
     """
     weather = read_feed(spark, data_dir, "hotel_weather")
     extremes = CurrentMonthlyExtremes(warehouse or Warehouse.temporary(spark))

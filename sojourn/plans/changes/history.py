@@ -57,10 +57,14 @@ def booking_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def bookings_as_of(bookings: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
-    """The live bookings, each once, going only by what was stamped before ``instant``."""
+    """The live bookings, each once, going only by what was stamped before ``instant``.
+
+    A booking without a time of its own counts as known at every instant.
+    """
     known = changes.where(F.col("changed_at") < F.lit(instant))
     deciding = latest_per_key(known, ["booking_id"], ["changed_at", "change_id"])
-    made = bookings.where(F.col("booked_at") < F.lit(instant)).select("booking_id", *BOOKED_STAY)
+    later = (F.col("booked_at") >= F.lit(instant)).eqNullSafe(True)
+    made = bookings.where(~later).select("booking_id", *BOOKED_STAY)
     untouched = drop_copies(made, "booking_id").join(deciding, "booking_id", "left_anti")
     return untouched.unionByName(deciding.where(~is_cancel()).select(untouched.columns))
 
@@ -141,7 +145,9 @@ def busiest_hotels_as_of(
 ) -> DataFrame:
     """Reproduce each month's busiest hotels as the live bookings showed them at an instant.
 
-    Later bookings, amendments and cancellations are ignored, so a past report can be audited.
+    These are the first ranks of ``current_visit_ranks``, the table of ``refresh_visit_ranks``,
+    with later bookings, amendments and cancellations ignored, so that a past state of it can be
+    audited. The main run's report differs: it counts repeated deliveries and knows no changes.
     """
     bookings = read_feed(spark, data_dir, "bookings")
     live = bookings_as_of(bookings, read_feed(spark, data_dir, "booking_changes"), instant)

@@ -9,7 +9,6 @@ from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_of
 from sojourn.operators.ordering import drop_copies
-from sojourn.sources.catalog import add_partitions, drop_partitions, register_table
 from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
@@ -19,31 +18,15 @@ NO_MONTH = "unknown"
 
 
 def store_by_month(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
-    """Replace the Parquet table ``bookings_by_month`` with all rows, and read it back."""
-    spark, table = warehouse.spark, warehouse.qualified(TABLE)
-    rows = _with_month(bookings)
-    _write(warehouse, rows, "static")
-    location = warehouse.folder.child(TABLE)
-    register_table(spark, table, location, schema=rows.schema, partition_by=MONTH)
-    add_partitions(spark, table, MONTH, _month_files(warehouse))
-    return spark.table(table)
+    """Replace the table ``bookings_by_month`` with all rows, and read it back."""
+    return warehouse.publish(TABLE, warehouse.stage(TABLE, _with_month(bookings), [MONTH]))
 
 
 def reload_months(warehouse: Warehouse, bookings: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Replace some months with their bookings, each once, leaving all other files untouched.
-
-    Spark replaces only the folders that it has rows for. A chosen month whose files did not
-    change therefore has no bookings any more, and is taken out of the table.
-    """
-    spark, table = warehouse.spark, warehouse.qualified(TABLE)
-    before = _month_files(warehouse, months)
-    chosen = _with_month(bookings).where(F.col(MONTH).isin(list(months)))
-    _write(warehouse, drop_copies(chosen, "booking_id"), "dynamic")
-    after = _month_files(warehouse, months)
-    written = {month for month, files in after.items() if files != before.get(month)}
-    add_partitions(spark, table, MONTH, written)
-    drop_partitions(spark, table, MONTH, after.keys() - written)
-    return spark.table(table)
+    """Replace some months with their bookings, each once, leaving all other files untouched."""
+    chosen = drop_copies(_with_month(bookings).where(F.col(MONTH).isin(list(months))), "booking_id")
+    partitions = [f"{MONTH}={month}" for month in months]
+    return warehouse.publish(TABLE, warehouse.stage(TABLE, chosen, [MONTH], replacing=partitions))
 
 
 def _with_month(bookings: DataFrame) -> DataFrame:
@@ -51,37 +34,24 @@ def _with_month(bookings: DataFrame) -> DataFrame:
     return with_parsed(bookings, **{MONTH: month})
 
 
-def _write(warehouse: Warehouse, rows: DataFrame, overwrite_mode: str) -> None:
-    """Rebalancing gathers a small month into one file and spreads a large one over many."""
-    writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH).mode("overwrite")
-    writer.option("partitionOverwriteMode", overwrite_mode).parquet(warehouse.folder.child(TABLE))
-
-
-def _month_files(warehouse: Warehouse, months: Sequence[str] | None = None) -> dict[str, set[str]]:
-    """The file names in the folder of each stored month, or of each one among ``months``."""
-    folders = [name.partition("=") for name in warehouse.folder.names(TABLE)]
-    return {
-        month: set(warehouse.folder.names(f"{TABLE}/{MONTH}={month}"))
-        for column, _, month in folders
-        if column == MONTH and (months is None or month in months)
-    }
-
-
 def reload_check_in_months(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
     months: Sequence[str] = ("2024-01", "2024-02", "2024-03"),
+    reload: bool = True,
 ) -> DataFrame:
     """Store bookings by check-in month, reload some months without repeats, and count all.
 
     Bookings without a strict check-in date lie under ``unknown``. The result has the rows and the
     distinct bookings of every stored month; only in reloaded months must the two be equal.
+    Without ``reload``, the table of an earlier run is kept and only the chosen months are written.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_as_delivered(spark, data_dir, "bookings")
-    store_by_month(warehouse, bookings)
+    if reload or not warehouse.edition(TABLE):
+        store_by_month(warehouse, bookings)
     stored = reload_months(warehouse, bookings, months)
     return stored.groupBy(MONTH).agg(
         F.count("*").alias("row_count"), F.count_distinct("booking_id").alias("booking_count")

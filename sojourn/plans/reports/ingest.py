@@ -17,14 +17,16 @@ def ingest_bookings(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
+    source: str | None = None,
     file_format: str | None = None,
 ) -> DataFrame:
     """Copy the booking files, Avro or Parquet, into the table ``bookings``.
 
     Every row and column is kept as it is, new columns included, and nothing of an earlier load
-    remains. The result is the table as read back by name.
+    remains. ``source`` names the files if they lie elsewhere than in the folder of feeds. The
+    result is the table as read back by name.
     """
-    delivered = read_as_delivered(spark, data_dir, "bookings", file_format)
+    delivered = read_as_delivered(spark, data_dir, "bookings", file_format, source)
     return (warehouse or Warehouse.temporary(spark)).overwrite(BOOKINGS_TABLE, delivered)
 
 
@@ -33,10 +35,11 @@ def ingest_hotel_weather(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
+    source: str | None = None,
     file_format: str | None = None,
 ) -> DataFrame:
     """Copy the weather files into the table ``hotel_weather``, in the same way as the bookings."""
-    delivered = read_as_delivered(spark, data_dir, "hotel_weather", file_format)
+    delivered = read_as_delivered(spark, data_dir, "hotel_weather", file_format, source)
     return (warehouse or Warehouse.temporary(spark)).overwrite(WEATHER_TABLE, delivered)
 
 
@@ -51,12 +54,12 @@ def reregister_changed_table(
     warehouse = warehouse or Warehouse.temporary(spark)
     warehouse.make_current()
     name = "weather_readings"
-    location = warehouse.folder.child(name)
-    registration = (spark, warehouse.qualified(name), location, warehouse.table_format)
+    table_format = warehouse.format_of(name)
+    registration = (spark, warehouse.qualified(name), warehouse.folder.child(name), table_format)
 
     weather = read_as_delivered(spark, data_dir, "hotel_weather")
     for load in (weather.select(WEATHER_COLUMNS), weather):
-        warehouse.write_files(name, load, location)
+        warehouse.write_files(name, load, name, table_format)
         register_table(*registration, replace=False)
     register_table(*registration, replace=True)
 

@@ -3,14 +3,18 @@
 import logging
 import uuid
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.operators.unions import union_all
 from sojourn.plans.reports.run import build_tables
 from sojourn.plans.reports.visits import RANK_TABLE
 from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
+STOP_SIGNAL = "This write was stopped on purpose"
+
 log = logging.getLogger(__name__)
 
 
@@ -19,7 +23,7 @@ class RunStopped(RuntimeError):
 
 
 class InterruptedWarehouse(Warehouse):
-    """Stands in for a warehouse, but dies with about half of one table's rows on disk."""
+    """Stands in for a warehouse, but one task fails in the write of a chosen table."""
 
     def __init__(self, warehouse: Warehouse, stop_during: str):
         super().__init__(
@@ -27,11 +31,17 @@ class InterruptedWarehouse(Warehouse):
         )
         self._stop_during = stop_during
 
-    def write_files(self, name: str, rows: DataFrame, location: str) -> None:
-        if name == self._stop_during:
-            super().write_files(name, rows.sample(0.5), location)
-            raise RunStopped(f"Stopped while writing {name}")
-        super().write_files(name, rows, location)
+    def write_files(self, name: str, rows: DataFrame, *destination: str) -> None:
+        if name != self._stop_during:
+            return super().write_files(name, rows, *destination)
+        # The failing task comes after all others, and exists even if the table has no rows.
+        failing = self.spark.range(0, 1, 1, 1).where(F.raise_error(STOP_SIGNAL).isNull())
+        try:
+            super().write_files(name, union_all([rows, failing.select()]), *destination)
+        except SparkRuntimeException as failure:
+            if STOP_SIGNAL not in str(failure):
+                raise
+            raise RunStopped(f"Stopped while writing {name}") from failure
 
 
 def restart_stopped_run(
@@ -43,7 +53,7 @@ def restart_stopped_run(
 ) -> DataFrame:
     """Interrupt a run in mid-write, start it again, and summarise the rank table per month.
 
-    The second attempt finds the database, the finished tables and a half-written folder in place,
+    The second attempt finds the database, the finished tables and whatever the aborted write left,
     and nobody cleans up in between. Its tables equal those of an undisturbed run.
     """
     warehouse = warehouse or Warehouse.temporary(spark)

@@ -1,7 +1,7 @@
 """Databases, external tables and views in the session catalog. Nothing here deletes data."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -38,39 +38,42 @@ def register_table(
     file_format: str = "parquet",
     *,
     schema: StructType | None = None,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
     replace: bool = True,
-) -> None:
+) -> bool:
     """Register a stored folder as the external table ``table``.
 
     Without ``replace``, an existing table is left alone and so keeps its columns even if the
     folder has gained some. With it, a table of the same shape is pointed at the folder in one
     step, and any other is defined anew. The columns come from the files unless ``schema`` is
-    given.
+    given. Returns whether the table was defined anew, and so has no partitions yet.
     """
     existing = describe_table(spark, table)
     if existing and not replace:
         spark.catalog.refreshTable(table)
-        return
+        return False
+    if schema is not None:
+        fields = [field for field in schema if field.name not in partition_by]
+        schema = StructType(fields + [schema[column] for column in partition_by]).toNullable()
     same_shape = (
         existing is not None
-        and schema is not None
         and existing["type"] == "EXTERNAL"
-        and not (partition_by or existing.get("partition_columns"))
+        and existing.get("partition_columns", []) == list(partition_by)
         and existing.get("provider") == provider(file_format)
-        and spark.table(table).schema == schema.toNullable()
+        and spark.table(table).schema == schema
     )
     if same_shape:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-        return
+        return False
     if existing:
         _unregister(spark, table, existing["type"])
-    columns = f"({schema.toNullable().toDDL()})" if schema else ""
-    partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    columns = f"({schema.toDDL()})" if schema else ""
+    partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
     spark.sql(
-        f"CREATE TABLE {table} {columns} USING {provider(file_format)} {partitioning} "
-        f"LOCATION {literal(location)}"
+        f"CREATE TABLE {table} {columns} USING {provider(file_format)} "
+        f"{partitioning if partition_by else ''} LOCATION {literal(location)}"
     )
+    return True
 
 
 def register_view(spark: SparkSession, view: str, query: str) -> None:
@@ -84,16 +87,22 @@ def register_view(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
-def add_partitions(spark: SparkSession, table: str, column: str, values: Iterable[object]) -> None:
-    """Make the folders ``column=value`` part of a table, unless they already are."""
-    if partitions := _partitions(column, values):
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
+def list_partitions(spark: SparkSession, table: str) -> list[str]:
+    """A table's partitions, written as ``column=value/column=value``."""
+    return [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterable[object]) -> None:
-    """Take partitions out of an external table. Their files stay where they are."""
-    if partitions := _partitions(column, values):
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(partitions)}")
+def move_partitions(
+    spark: SparkSession, table: str, before: Mapping[str, str | None], after: Mapping[str, str]
+) -> None:
+    """Add, move and drop partitions so that they lie as in ``after``. No file is touched."""
+    if added := [f"{_spec(at)} LOCATION {literal(after[at])}" for at in after.keys() - before]:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}")
+    for partition, location in after.items():
+        if before.get(partition, location) != location:
+            spark.sql(f"ALTER TABLE {table} {_spec(partition)} SET LOCATION {literal(location)}")
+    if dropped := [_spec(partition) for partition in before.keys() - after if partition]:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")
 
 
 def _unregister(spark: SparkSession, name: str, kind: str) -> None:
@@ -102,5 +111,6 @@ def _unregister(spark: SparkSession, name: str, kind: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _partitions(column: str, values: Iterable[object]) -> list[str]:
-    return [f"PARTITION ({quoted(column)} = {literal(str(value))})" for value in values]
+def _spec(partition: str) -> str:
+    parts = (part.split("=") for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {literal(value)}' for name, value in parts)})"

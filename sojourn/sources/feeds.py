@@ -112,9 +112,19 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def read_as_delivered(
-    spark: SparkSession, data_dir: str, feed: str, file_format: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    file_format: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
-    """Read a feed with whatever columns and types its files carry."""
+    """Read a feed with whatever columns and types its files carry.
+
+    The files lie in ``data_dir`` under the feed's name, unless ``source`` gives their path.
+    """
+    if source:
+        named_avro = source.rstrip("/").endswith(".avro")
+        return read_files(spark, source, file_format or ("avro" if named_avro else "parquet"))
     file_format = file_format or feed_format(spark, data_dir, feed)
     return read_files(spark, feed_path(data_dir, feed, file_format), file_format)
 

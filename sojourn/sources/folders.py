@@ -1,6 +1,7 @@
 """The few folder operations that jobs need, on any file system that Spark can write to."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,15 +31,36 @@ class Folder:
         entries = self._files.listStatus(self._make_path(self._path, relative))
         return [entry.getPath().getName() for entry in entries]
 
-    def marks(self, relative: str, prefix: str) -> list[str]:
-        """The names that start with ``prefix`` in any folder directly below a subfolder."""
-        literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.child(relative))
-        found = self._files.globStatus(self._make_path(f"{literal}/*/{prefix}*"))
-        return [entry.getPath().getName() for entry in found or ()]
+    def with_files(self, relative: str) -> set[str]:
+        """The paths, from a subfolder on, of all folders below it that hold a file."""
+        found, waiting = set(), [""]
+        while waiting:
+            path = waiting.pop()
+            for entry in self._files.listStatus(self._make_path(self._path, relative + path)):
+                if entry.isDirectory():
+                    waiting.append(f"{path}/{entry.getPath().getName()}")
+                elif path:
+                    found.add(path.removeprefix("/"))
+        return found
 
-    def size(self, relative: str) -> int:
-        """The bytes stored below a subfolder."""
-        return self._files.getContentSummary(self._make_path(self._path, relative)).getLength()
+    def stamp(self, relative: str) -> str:
+        """A file's size and time of last change, which differ once it is written again."""
+        status = self._files.getFileStatus(self._make_path(self._path, relative))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
+    def is_file(self, relative: str) -> bool:
+        """Whether a path is a file rather than a subfolder."""
+        return self._files.getFileStatus(self._make_path(self._path, relative)).isFile()
+
+    def read(self, relative: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._make_path(self._path, relative))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, relative: str, text: str) -> None:
+        """Write a small text file."""
+        with closing(self._files.create(self._make_path(self._path, relative))) as stream:
+            stream.write(text.encode())
 
     def make(self, relative: str) -> str:
         """Create a subfolder if it is absent and return its URI."""

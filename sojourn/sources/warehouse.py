@@ -1,116 +1,244 @@
 """Where jobs store their results: a folder, a database and a file format."""
 
+import json
 import logging
 import uuid
+from collections.abc import Collection, Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sojourn.sources.catalog import create_database, describe_table, quoted, register_table
-from sojourn.sources.feeds import provider, read_files
+from sojourn.sources import catalog
+from sojourn.sources.feeds import provider
 from sojourn.sources.folders import Folder
-from sojourn.sources.scratch import shared_folder
+from sojourn.sources.scratch import scratch_path
 
-# The empty file that marks an edition as fully written; its two numbers follow the dot.
-COMPLETE = "_complete."
+DEFAULT_FORMAT = "parquet"
 NO_BATCH = -1
+# The folders that describe the tables and the views.
+EDITIONS, VIEWS = "_editions", "_views"
+# The empty file that publishes an edition; its number follows the dot.
+COMPLETE = "complete."
+# What stands for the one partition of a table that has no partition columns.
+WHOLE = ""
+SIDE = "_side"
 
 log = logging.getLogger(__name__)
 
 
 class Edition(NamedTuple):
-    """One completed write of a table, and the last input batch that it includes."""
+    """One state of a table.
+
+    ``sides`` says for each partition, such as ``month=2024-01``, which of its two folders is in
+    use. ``last_batch`` is the last input batch that the table includes. A ``layout`` is the rule
+    behind partition columns that only serve to find rows, and are no part of them.
+    """
 
     number: int
-    last_batch: int
+    table_format: str
+    columns: str
+    partition_by: list[str]
+    sides: dict[str, str]
+    last_batch: int = NO_BATCH
+    layout: str = ""
 
-    @property
-    def side(self) -> str:
-        """Which of the table's two folders holds this edition."""
-        return "ab"[self.number % 2]
+    def folder(self, partition: str = WHOLE) -> str:
+        """Where a partition's files lie within the table's folder."""
+        side = self.sides[partition]
+        return side if partition == WHOLE else f"{partition}/{SIDE}={side}"
 
 
 class Warehouse:
     """Stores DataFrames as external tables that readers never see half-written.
 
-    A table has two folders, ``<name>/a`` and ``<name>/b``. A write overwrites the one that is
-    not in use, marks it complete and only then points the catalog at it. A write that fails
-    leaves the previous table readable, and the next one overwrites what it left behind. The
-    marks also let a session with an empty catalog find the tables again.
+    A table, or each of its partitions, has two folders. A write is *staged* in those that are not
+    in use, and then *published*: noted in the warehouse, after which the catalog is pointed at it.
+    A write that fails leaves the previous table readable, and the next one overwrites what it
+    left behind. The notes also let a session with an empty catalog find the tables again.
 
-    One job at a time may write to a table.
+    Without a ``table_format``, each table keeps the format that it has. One job at a time may
+    write to a table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, database: str, table_format: str = "parquet"
+        self, spark: SparkSession, folder: str, database: str, table_format: str | None = None
     ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.database = database
         self.table_format = table_format
         self._registered: dict[str, Edition] = {}
-        create_database(spark, database, self.folder.child(f"{database}.db"))
+        catalog.create_database(spark, database, self.folder.child(f"{database}.db"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the cluster's shared folder, for a one-off run."""
-        name = f"sojourn_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", name)
+        """A new, empty warehouse in the shared folder that lasts until the application ends."""
+        return cls(spark, scratch_path(spark), f"sojourn_{uuid.uuid4().hex[:12]}")
 
     def make_current(self) -> None:
         """Let SQL in this session name the tables without their database."""
-        self.spark.catalog.setCurrentDatabase(quoted(self.database))
+        self.spark.catalog.setCurrentDatabase(catalog.quoted(self.database))
 
     def qualified(self, name: str) -> str:
         """The name of a table with its database, quoted for SQL."""
-        return quoted(self.database, name)
+        return catalog.quoted(self.database, name)
 
     def edition(self, name: str) -> Edition | None:
-        """The latest complete edition of a table, registered if it was not; None if absent."""
-        marks = self.folder.marks(name, COMPLETE)
-        latest = max((Edition(*map(int, mark.split(".")[1:])) for mark in marks), default=None)
-        if latest and self._registered.get(name) != latest:
-            self._rediscover(name, latest)
-        return latest
+        """The latest published edition of a table, registered if it was not; None if absent."""
+        notes = self.folder.names(f"{EDITIONS}/{name}")
+        numbers = [int(note.removeprefix(COMPLETE)) for note in notes if note.startswith(COMPLETE)]
+        if not numbers:
+            return None
+        if name not in self._registered or self._registered[name].number != max(numbers):
+            described = self.folder.read(f"{EDITIONS}/{name}/{max(numbers) % 2}.json")
+            self._register(name, Edition(**json.loads(described)))
+        return self._registered[name]
+
+    def format_of(self, name: str) -> str:
+        """The format in which a table would be written whole."""
+        edition = self.edition(name)
+        return self.table_format or (edition.table_format if edition else DEFAULT_FORMAT)
 
     def register_all(self) -> list[str]:
-        """Make every table that :meth:`overwrite` stored known to the catalog, and list them."""
-        return [name for name in sorted(self.folder.names(".")) if self.edition(name)]
+        """Make all stored tables and views known to the catalog, and list the tables."""
+        tables = [name for name in sorted(self.folder.names(EDITIONS)) if self.edition(name)]
+        for view in self.folder.names(VIEWS):
+            self._register_view(view, self.folder.read(f"{VIEWS}/{view}"))
+        return tables
+
+    def define_view(self, name: str, query: str) -> None:
+        """Store and register a view, whose ``query`` names tables as ``{database}.table``."""
+        self.folder.write(f"{VIEWS}/{name}", query)
+        self._register_view(name, query)
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table by name."""
-        self.edition(name)
-        return self.spark.table(self.qualified(name))
+        edition = self.edition(name)
+        rows = self.spark.table(self.qualified(name))
+        return rows.drop(*edition.partition_by) if edition and edition.layout else rows
 
-    def overwrite(self, name: str, rows: DataFrame, *, last_batch: int = NO_BATCH) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows``, which may be derived from it, and read it back."""
-        previous = self.edition(name)
-        edition = Edition(previous.number + 1 if previous else 0, last_batch)
-        side = f"{name}/{edition.side}"
-        self.write_files(name, rows, self.folder.child(side))
-        self.folder.touch(f"{side}/{COMPLETE}{edition.number}.{edition.last_batch}")
-        self._register(name, edition, rows)
-        return self.spark.table(self.qualified(name))
+        return self.publish(name, self.stage(name, rows))
 
     def report(self, name: str, figures: DataFrame) -> None:
         """Store a handful of figures about a run as a table, and log them."""
         for row in self.overwrite(name, figures).collect():
             log.info("%s: %s", name, row.asDict())
 
-    def write_files(self, name: str, rows: DataFrame, location: str) -> None:
-        """Overwrite the folder that will hold a table's next edition."""
-        rows.write.format(provider(self.table_format)).mode("overwrite").save(location)
-
-    def _rediscover(self, name: str, edition: Edition) -> None:
-        """Register files that another session wrote, unless a view has taken over their name."""
-        entry = describe_table(self.spark, self.qualified(name))
-        if not entry or entry["type"] != "VIEW":
-            location = self.folder.child(f"{name}/{edition.side}")
-            self._register(name, edition, read_files(self.spark, location, self.table_format))
-
-    def _register(self, name: str, edition: Edition, rows: DataFrame) -> None:
-        location = self.folder.child(f"{name}/{edition.side}")
-        register_table(
-            self.spark, self.qualified(name), location, self.table_format, schema=rows.schema
+    def stage(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        replacing: Collection[str] | None = None,
+    ) -> Edition:
+        """Write a table's next edition, which nobody sees until it is published.
+
+        With ``replacing``, only those partitions and the ones that ``rows`` fill are replaced,
+        and the files of all others stay untouched. Partition values must be plain: not null, and
+        of letters, digits and dashes.
+        """
+        previous = self.edition(name)
+        in_use = previous.sides if previous else {}
+        kept, table_format = {}, self.format_of(name)
+        if previous and replacing is not None:
+            kept = {partition: in_use[partition] for partition in in_use.keys() - replacing}
+            table_format = previous.table_format
+
+        def free_side(partition: str) -> str:
+            return "b" if in_use.get(partition) == "a" else "a"
+
+        if partition_by:
+            taken = [partition for partition in in_use if free_side(partition) == "b"]
+            written = self._write_partitions(name, rows, partition_by, taken, table_format)
+        else:
+            written = [WHOLE]
+            self.write_files(name, rows, f"{name}/{free_side(WHOLE)}", table_format)
+        return Edition(
+            previous.number + 1 if previous else 0,
+            table_format,
+            rows.schema.toNullable().toDDL(),
+            list(partition_by),
+            kept | {partition: free_side(partition) for partition in written},
+        )
+
+    def restage(self, name: str, rows: DataFrame) -> Edition:
+        """:meth:`stage` a whole table in the partitions, and with the batch number, that it has."""
+        previous = self.edition(name)
+        edition = self.stage(name, rows, previous.partition_by)
+        return edition._replace(last_batch=previous.last_batch, layout=previous.layout)
+
+    def staged(self, name: str, edition: Edition) -> DataFrame:
+        """Read an edition from its files, whether or not it is published."""
+        schema = StructType.fromDDL(edition.columns)
+        reader = self.spark.read.schema(schema).format(provider(edition.table_format))
+        if edition.partition_by and edition.sides:
+            reader = reader.option("basePath", self.folder.child(name))
+        return reader.load(list(self._locations(name, edition).values())).select(
+            *map(catalog.quoted, schema.names)
+        )
+
+    def publish(self, name: str, edition: Edition) -> DataFrame:
+        """Make a staged edition the table, and read it back."""
+        notes = f"{EDITIONS}/{name}"
+        self.folder.write(f"{notes}/{edition.number % 2}.json", json.dumps(edition._asdict()))
+        self.folder.touch(f"{notes}/{COMPLETE}{edition.number}")
+        self._register(name, edition)
+        return self.table(name)
+
+    def write_files(
+        self, name: str, rows: DataFrame, folder: str, table_format: str, *partition_by: str
+    ) -> None:
+        """Overwrite a folder of the table ``name``, or the partitions in it that have rows."""
+        writer = rows.write.format(provider(table_format)).mode("overwrite")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.child(folder))
+
+    def _write_partitions(
+        self, name: str, rows: DataFrame, columns: Sequence[str], taken: list[str], file_format: str
+    ) -> list[str]:
+        """Write each partition to its side a, unless that is ``taken``, and list them.
+
+        Rebalancing gathers a small partition into one file and spreads a large one over many.
+        """
+        partition = F.concat_ws("/", *(F.concat_ws("=", F.lit(c), c) for c in columns))
+        written = Observation()
+        sided = (
+            rows.hint("rebalance", *columns)
+            .withColumn(SIDE, F.when(partition.isin(taken), "b").otherwise("a"))
+            .observe(written, F.collect_set(partition).alias("partitions"))
+        )
+        self.write_files(name, sided, name, file_format, *columns, SIDE)
+        return list(written.get["partitions"])
+
+    def _locations(self, name: str, edition: Edition) -> dict[str, str]:
+        return {at: self.folder.child(f"{name}/{edition.folder(at)}") for at in edition.sides}
+
+    def _register(self, name: str, edition: Edition) -> None:
+        table, locations = self.qualified(name), self._locations(name, edition)
+        is_new = catalog.register_table(
+            self.spark,
+            table,
+            locations.pop(WHOLE, None) or self.folder.make(name),
+            edition.table_format,
+            schema=StructType.fromDDL(edition.columns),
+            partition_by=edition.partition_by,
         )
+        if edition.partition_by:
+            known = self._registered.get(name)
+            if is_new:
+                before = {}
+            elif known and known.number == edition.number - 1:
+                before = self._locations(name, known)
+            else:
+                before = dict.fromkeys(catalog.list_partitions(self.spark, table))
+            catalog.move_partitions(self.spark, table, before, locations)
         self._registered[name] = edition
+
+    def _register_view(self, name: str, query: str) -> None:
+        query = query.format(database=catalog.quoted(self.database))
+        catalog.register_view(self.spark, self.qualified(name), query)

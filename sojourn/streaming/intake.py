@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import utc_day, utc_midnight
 from sojourn.functions.months import month_text
-from sojourn.operators.joins import never_broadcast
+from sojourn.operators.joins import broadcast_if_small, never_broadcast
 from sojourn.operators.ordering import drop_copies, top_per_group
 from sojourn.plans.changes.bookings import BOOKED_STAY
 from sojourn.plans.stays import busiest_first, visit_counts
 from sojourn.sources.feeds import FEEDS, feed_schema, read_feed
-from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
+from sojourn.sources.incremental import AppendTable, KeyedTable, id_block
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
@@ -22,17 +22,19 @@ class DistinctBookings(AppendTable):
     """Stores each booking the first time that it arrives.
 
     A repeat may come at any distance, so streaming state would have to hold every id for ever.
-    The table is that memory already, and a batch reads only the ids within its own range.
+    The table is that memory already, and a batch reads only the ids in its own blocks.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: Sequence[str]):
-        super().__init__(warehouse, name, feed_schema("bookings", columns))
+        super().__init__(warehouse, name, feed_schema("bookings", columns), id_block("booking_id"))
 
     def add_unseen(self, number: int, batch: DataFrame) -> DataFrame:
         """Store the bookings that no earlier batch brought, and read them back."""
         unseen = drop_copies(batch, "booking_id")
-        if self.batches:
-            seen = self.rows(before=number).where(within_range_of(batch, "booking_id"))
+        if self.is_loaded and number > self.last_batch:
+            ids = batch.select("booking_id")
+            blocks, count = ids.agg(F.collect_set(self.block), F.count("*")).first()
+            seen = self.rows(blocks).join(broadcast_if_small(ids, count), "booking_id", "left_semi")
             unseen = unseen.join(never_broadcast(seen), "booking_id", "left_anti")
         return self.append(number, unseen)
 
@@ -113,6 +115,7 @@ class WeeklyBookings(StreamJob):
             self.name,
             "window_start date, country string, booking_count bigint, package_count bigint",
             key=["window_start", "country"],
+            block=F.year("window_start"),
         )
 
     def transform(self, bookings: DataFrame) -> DataFrame:

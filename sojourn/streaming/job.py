@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sojourn.sources.feeds import feed_schema
+from sojourn.sources.feeds import feed_format, feed_path, feed_schema, provider
+from sojourn.sources.folders import Folder
 from sojourn.sources.incremental import KeyedTable
 from sojourn.sources.warehouse import Warehouse
 
@@ -19,10 +20,26 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FILES_PER_BATCH = 1000
+# By default, Spark passes over a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
+
+class Arrivals(NamedTuple):
+    """A folder in which the files of a feed arrive, and the options for reading them."""
+
+    folder: str
+    file_format: str
+    options: Mapping[str, object]
+
+    def stream(self, spark: SparkSession, columns: str) -> DataFrame:
+        """The rows of every file, once. Spark's saved progress records which files it has read."""
+        reader = spark.readStream.schema(columns).format(provider(self.file_format))
+        return reader.options(maxFileAge=ANY_FILE_AGE, **self.options).load(self.folder)
 
 
 class StreamJob(ABC):
-    """A job that follows folders of Parquet files and keeps the table ``name`` current.
+    """A job that follows folders of arriving files and keeps the table ``name`` current.
 
     Progress is saved in the warehouse beside the tables. After a failure Spark runs the last
     batch again with the same number and the same files, and ``store`` must then add nothing twice.
@@ -34,6 +51,12 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._progress = f"{self.name}_progress"
+
+    @property
+    def has_started(self) -> bool:
+        """Whether an earlier run has saved any progress."""
+        return self.warehouse.folder.exists(self._progress)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -48,32 +71,45 @@ class StreamJob(ABC):
         """The stored table as it stands."""
 
     def start(
-        self, inbox: str, *, files_per_batch: int = 1000, interval: str | None = None
+        self, inbox: str, *, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow the files below ``<inbox>/<feed>`` from where the last run stopped.
+        """:meth:`follow` the files at any depth below each feed's folder in an inbox.
+
+        That folder is ``<feed>.parquet``, ``<feed>.avro``, or just ``<feed>`` for Parquet.
+        """
+        spark = self.warehouse.spark
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+
+        def arrivals(feed: str) -> Arrivals:
+            if Folder(spark, inbox).exists(feed):
+                return Arrivals(f"{inbox}/{feed}", "parquet", options)
+            file_format = feed_format(spark, inbox, feed)
+            return Arrivals(feed_path(inbox, feed, file_format), file_format, options)
+
+        return self.follow(list(map(arrivals, self.feeds)), interval)
+
+    def follow(self, sources: Sequence[Arrivals], interval: str | None = None) -> StreamingQuery:
+        """Read one source for each of the ``feeds`` from where the last run stopped.
 
         With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped. Without
         one, it ends when it has worked off the files that are there.
         """
         spark = self.warehouse.spark
         streams = [
-            spark.readStream.schema(feed_schema(feed, columns))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", True)
-            .parquet(f"{inbox}/{feed}")
-            for feed, columns in self.feeds.items()
+            source.stream(spark, feed_schema(feed, columns))
+            for source, (feed, columns) in zip(sources, self.feeds.items(), strict=True)
         ]
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.warehouse.folder.child(f"{self.name}_progress"))
+            .option("checkpointLocation", self.warehouse.folder.child(self._progress))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.store)
         )
         with _defaults(spark, STATE_DEFAULTS):
             return writer.start()
 
-    def catch_up(self, inbox: str, *, files_per_batch: int = 1000) -> None:
+    def catch_up(self, inbox: str, *, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Work off the files that have arrived since the last run, then return."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
@@ -86,7 +122,11 @@ class AggregateJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = KeyedTable(warehouse, self.name, self.columns, self.key)
+        self.table = KeyedTable(warehouse, self.name, self.columns, self.key, self.block())
+
+    @abstractmethod
+    def block(self) -> Column:
+        """The partition in which a key is stored."""
 
     def store(self, batch: DataFrame, number: int) -> None:
         if number > self.table.last_batch:

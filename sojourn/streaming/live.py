@@ -38,10 +38,10 @@ class LiveBookings(StreamJob):
         return changes
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # Once stored, the updates are the same for both tables, wherever a batch has to resume.
+        # Once stored, the updates are the same for all tables, wherever a batch has to resume.
         updates = self.updates.append(number, self.bookings.updates(batch))
         self.table.add(_per_hotel(signed_states(updates)), number)
-        self.bookings.table.merge(updates, number)
+        self.bookings.apply(updates, number)
 
     def result(self) -> DataFrame:
         return self.table.rows()

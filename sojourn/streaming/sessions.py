@@ -1,14 +1,13 @@
 """Grouping each user's arriving bookings into sittings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import MICROS_PER_MINUTE
 from sojourn.operators.intervals import label_chains
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.skew import hot_keys, split_hot_keys
-from sojourn.sources.catalog import register_view
-from sojourn.sources.incremental import KeyedTable
+from sojourn.sources.incremental import KeyedTable, blocks_of
 from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.intake import DistinctBookings
@@ -17,6 +16,11 @@ from sojourn.streaming.replay import replay
 
 # A session is stored as one piece per hotel. Its first and last instant are in microseconds.
 PIECE = "user_id bigint, first_at bigint, last_at bigint, hotel_id bigint, bookings bigint"
+SESSION = ["user_id", "first_at", "last_at"]
+# Sessions are stored by periods of 2**41 microseconds, about 25 days. The few that cross from one
+# period into another have a block of their own.
+PERIOD_BITS = 41
+CROSSING = -(2**31)
 
 WHOLE_SESSIONS = """
 SELECT user_id,
@@ -24,7 +28,7 @@ SELECT user_id,
     timestamp_micros(last_at) AS session_end,
     sum(bookings) AS booking_count,
     count(hotel_id) AS hotel_count
-FROM {pieces}
+FROM {database}.booking_sessions_by_hotel
 GROUP BY user_id, first_at, last_at
 """
 
@@ -59,11 +63,10 @@ class BookingSessions(StreamJob):
         super().__init__(warehouse)
         self.gap = gap_minutes * MICROS_PER_MINUTE
         self.counted = DistinctBookings(warehouse, f"{self.name}_seen", self.feeds["bookings"])
-        self.pieces = KeyedTable(
-            warehouse, f"{self.name}_by_hotel", PIECE, ["user_id", "last_at"], sort_by="last_at"
-        )
-        self.view = warehouse.qualified(self.name)
-        register_view(warehouse.spark, self.view, WHOLE_SESSIONS.format(pieces=self.pieces.view))
+        first, last = _period(F.col("first_at")), _period(F.col("last_at"))
+        block = F.when(first == last, first).otherwise(CROSSING)
+        self.pieces = KeyedTable(warehouse, f"{self.name}_by_hotel", PIECE, SESSION, block)
+        warehouse.define_view(self.name, WHOLE_SESSIONS)
 
     def transform(self, bookings: DataFrame) -> DataFrame:
         return bookings.dropna(subset=["user_id", "booked_at"])
@@ -79,23 +82,28 @@ class BookingSessions(StreamJob):
             self.pieces.replace(touched, unite_sessions(new.unionByName(touched), self.gap), number)
 
     def result(self) -> DataFrame:
-        return self.warehouse.spark.table(self.view)
+        return self.warehouse.table(self.name)
 
     def _around(self, new: DataFrame) -> DataFrame:
-        """The stored pieces that come within the gap of the time their user's ``new`` ones span."""
+        """The stored sessions that a ``new`` booking may join, from the periods around those."""
         reach = [
             (F.min("first_at") - self.gap).alias("since"),
             (F.max("last_at") + self.gap).alias("until"),
         ]
         users = new.groupBy("user_id").agg(*reach)
-        recent = self.pieces.rows(F.col("last_at") >= new.agg(*reach).first().since)
+        around = (_period(F.col("first_at") + shift) for shift in (-self.gap, self.gap))
+        nearby = self.pieces.rows({CROSSING} | blocks_of(new, F.explode(F.sequence(*around))))
         return (
-            lookup(never_broadcast(recent), users, ["user_id"], "inner")
+            lookup(never_broadcast(nearby), users, ["user_id"], "inner")
             .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
             .select(self.pieces.columns)
         )
 
 
+def _period(instant: Column) -> Column:
+    return F.shiftright(instant, PERIOD_BITS)
+
+
 def stream_booking_sessions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, gap_minutes: int = 30
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.months import month_number, month_start
 from sojourn.operators.joins import never_broadcast
 from sojourn.operators.unions import union_all
 from sojourn.plans.reports.trends import (
@@ -15,17 +14,21 @@ from sojourn.plans.reports.trends import (
     with_trend,
 )
 from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, dated_bookings
-from sojourn.sources.catalog import register_view
-from sojourn.sources.incremental import AppendTable, KeyedTable
+from sojourn.sources.incremental import AppendTable, KeyedTable, blocks_of
 from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
 
+# Readings and stays are stored by periods of 2**5 days, a stay under its check-out. The few stays
+# that reach over more than two periods have a block of their own.
+PERIOD_BITS = 5
+LONG_STAYS = -(2**31)
+
 REPORTABLE_STAYS = """
 SELECT hotel_id, string(check_in) AS srch_ci, string(check_out) AS srch_co,
     avg_temperature, weather_trend, check_in_temperature, check_out_temperature
-FROM {totals}
+FROM {database}.streamed_stay_trends_totals
 WHERE reportable
 """
 
@@ -52,7 +55,9 @@ class StayTrends(StreamJob):
             f"{self.name}_arrivals",
             "hotel_id bigint, check_in date, check_out date, "
             "weather_day date, total double, readings bigint, highest double",
+            block=_period("weather_day"),
         )
+        first, last = _period("check_in"), _period("check_out")
         self.totals = KeyedTable(
             warehouse,
             f"{self.name}_totals",
@@ -60,10 +65,9 @@ class StayTrends(StreamJob):
             "check_in_temperature double, check_out_temperature double, "
             "avg_temperature decimal(3,2), weather_trend decimal(3,2), reportable boolean",
             key=STAY,
-            sort_by="check_out",
+            block=F.when(last - first <= 1, last).otherwise(LONG_STAYS),
         )
-        self.view = warehouse.qualified(self.name)
-        register_view(warehouse.spark, self.view, REPORTABLE_STAYS.format(totals=self.totals.view))
+        warehouse.define_view(self.name, REPORTABLE_STAYS)
 
     def transform(self, bookings: DataFrame, weather: DataFrame) -> DataFrame:
         stays = dated_bookings(bookings, EXTENDED_NIGHTS + 1).select(STAY)
@@ -71,9 +75,12 @@ class StayTrends(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.arrivals.append(number, day_totals(batch, "check_in", "check_out"))
-        readings_since, stays_since = _reach(arrived)
-        history = _days(self.arrivals.rows()).where(F.col("weather_day") >= readings_since)
-        with cached(self.totals.rows(F.col("check_out") >= stays_since)) as known:
+        stayed = F.explode(F.sequence(_period("check_in"), _period("check_out")))
+        of_stays = blocks_of(_stays(arrived), stayed)
+        of_readings = blocks_of(_days(arrived), _period("weather_day"))
+        concerned = {LONG_STAYS, *of_stays, *of_readings, *(period + 1 for period in of_readings)}
+        history = _days(self.arrivals.rows(of_stays))
+        with cached(self.totals.rows(concerned)) as known:
             new = _stays(arrived).join(never_broadcast(known), STAY, "left_anti")
             started = stay_totals(new, history, keep_empty=True)
             grown = _add_known(stay_totals(known.select(STAY), _days(arrived)), known)
@@ -81,17 +88,11 @@ class StayTrends(StreamJob):
             self.totals.merge(trends.withColumn("reportable", is_reportable()), number)
 
     def result(self) -> DataFrame:
-        return self.warehouse.spark.table(self.view)
-
+        return self.warehouse.table(self.name)
 
-def _reach(arrived: DataFrame) -> list[Column]:
-    """The start of the earliest month whose readings, and whose check-outs, concern a batch.
 
-    Month numbers, unlike ancient dates, pass through Python and Parquet filters unchanged.
-    """
-    days = [F.col("check_in"), F.coalesce("check_out", "weather_day")]
-    months = arrived.agg(*(month_number(F.min(day)) for day in days)).first()
-    return [month_start(F.lit(month).cast("int")) for month in months]
+def _period(day: str) -> Column:
+    return F.shiftright(F.unix_date(day), PERIOD_BITS)
 
 
 def _add_known(gained: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Looking at physical plans."""
+"""Looking at physical plans and at what is stored."""
 
 import io
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from sojourn.sources.warehouse import Warehouse
+
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; once the rows were collected, the plan that actually ran."""
@@ -12,3 +17,26 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def after_restart(warehouse: Warehouse) -> Warehouse:
+    """The same folder, as a process with an empty catalog sees it."""
+    return Warehouse(warehouse.spark, warehouse.folder.uri, f"test_{uuid.uuid4().hex}")
+
+
+@contextmanager
+def unreadable(warehouse: Warehouse, *patterns: str) -> Iterator[None]:
+    """Spoil the data files of some folders for a while, so that a job fails if it reads one.
+
+    The files must still be there, untouched, at the end.
+    """
+    root = Path(warehouse.folder.uri.removeprefix("file:"))
+    found = [list(root.glob(f"{pattern}/**/*.parquet")) for pattern in patterns]
+    assert all(found)
+    contents = {file: file.read_bytes() for files in found for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert not any(file.read_bytes())
+        file.write_bytes(content)

@@ -2,14 +2,35 @@
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sojourn.plans.changes.batches import in_arrival_batches
-from sojourn.plans.changes.bookings import CurrentBookings, CurrentVisitRanks, merge_booking_changes
-from sojourn.plans.changes.corrections import CurrentMonthlyExtremes, CurrentWeather
-from sojourn.plans.changes.reload import reload_months, store_by_month
+from sojourn.plans.changes.bookings import (
+    CurrentBookings,
+    CurrentVisitRanks,
+    merge_booking_changes,
+    refresh_visit_ranks,
+)
+from sojourn.plans.changes.corrections import (
+    CurrentMonthlyExtremes,
+    CurrentWeather,
+    refresh_monthly_temperatures,
+)
+from sojourn.plans.changes.history import busiest_hotels_as_of
+from sojourn.plans.changes.reload import reload_check_in_months, reload_months, store_by_month
+from sojourn.plans.reports.temperatures import TEMPERATURE_TABLE, monthly_temperature_table
+from sojourn.sources.incremental import ID_BLOCK_BITS
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import booking, change, correction, feed_frame, frame, reading, write_feeds
+from tests.inspecting import after_restart, unreadable
+from tests.made_up import (
+    booking,
+    change,
+    correction,
+    feed_frame,
+    frame,
+    instant,
+    reading,
+    write_feeds,
+)
 
 JANUARY = ("2023-01-10", "2023-01-12")
 MARCH = ("2023-03-10", "2023-03-12")
@@ -35,7 +56,24 @@ def test_an_older_change_arriving_late_neither_undoes_nor_revives(spark, warehou
     for batch in (first, late, first):
         current.merge(feed_frame(spark, "booking_changes", batch))
     assert_same_rows(current.live(), [(2, 2, *MARCH, 2), (3, 1, *JANUARY, None), (8, 3, *MAY, 11)])
-    assert spark.table(warehouse.qualified("current_bookings_changes")).count() == 4
+    assert_same_rows(after_restart(warehouse).table("current_bookings"), rows_of(current.live()))
+    assert current.applied.rows().count() == 4 and current.table.last_batch == 1
+
+
+def test_a_change_to_a_very_old_booking_leaves_those_in_between_unread(large_data_spark, warehouse):
+    ids = [block << ID_BLOCK_BITS for block in range(4)]
+    current = CurrentBookings(warehouse)
+    current.load(feed_frame(large_data_spark, "bookings", [booking(n, 1, *MAY) for n in ids]))
+    cancels = [change(n, n, "2023-01-05") for n in (ids[0], ids[3])]
+    with unreadable(warehouse, "current_bookings/block=[12]"):
+        current.merge(feed_frame(large_data_spark, "booking_changes", cancels))
+    assert_same_rows(current.live().select("booking_id"), [(ids[1],), (ids[2],)])
+
+
+def test_the_busiest_hotels_as_of_a_late_instant_are_the_refreshed_ones(spark, awkward_dir):
+    refreshed = rows_of(refresh_visit_ranks(spark, awkward_dir).where("rank <= 10"))
+    audited = busiest_hotels_as_of(spark, awkward_dir, instant=instant("2100-01-01"))
+    assert_same_rows(audited, refreshed)
 
 
 def test_a_scheduled_merge_carries_on_until_it_is_told_to_reload(spark, warehouse, tmp_path):
@@ -52,26 +90,26 @@ def test_a_scheduled_merge_carries_on_until_it_is_told_to_reload(spark, warehous
     assert_same_rows(merge_cancellation(3, reload=True), [(1,), (2,)])
 
 
-def test_refreshing_ranks_rewrites_only_moved_months_and_survives_a_failure(
+def test_refreshing_ranks_rewrites_only_moved_years_and_survives_a_failure(
     spark, warehouse, monkeypatch
 ):
     stays = [(1, *JANUARY), (1, *JANUARY), (2, *JANUARY), (1, *MARCH), (1, *MAY)]
+    stays.append((1, "2024-05-10", "2024-05-12"))
     moves = [change(1, 0, "2023-01-01", 2, *JANUARY), change(2, 3, "2023-01-01")]
     changes = feed_frame(spark, "booking_changes", moves)
     ranks = CurrentVisitRanks(warehouse)
     ranks.load(feed_frame(spark, "bookings", [booking(n, *stay) for n, stay in enumerate(stays)]))
 
     monkeypatch.setattr(ranks.bookings.table, "merge", fail)
-    with pytest.raises(OSError):
+    with unreadable(warehouse, "current_visit_ranks/block=2024"), pytest.raises(OSError):
         ranks.refresh(changes)
     ranks = CurrentVisitRanks(warehouse)
-    for _ in range(2):
-        ranks.refresh(changes)
+    with unreadable(warehouse, "current_visit_ranks/block=2024"):
+        for _ in range(2):
+            ranks.refresh(changes)
 
     expected = [(2, "2023-01", 2, 1), (1, "2023-01", 1, 2), (1, "2023-05", 1, 1)]
-    assert_same_rows(ranks.table.rows(), expected)
-    rewritten = spark.table(warehouse.qualified("current_visit_ranks_changes"))
-    assert_same_rows(rewritten.select("month_visited").distinct(), [("2023-01",), ("2023-03",)])
+    assert_same_rows(ranks.table.rows(), [*expected, (1, "2024-05", 1, 1)])
 
 
 def test_a_half_done_refresh_is_completed_before_other_changes(spark, warehouse, monkeypatch):
@@ -104,6 +142,12 @@ def test_a_withdrawn_day_stays_withdrawn_and_nameless_corrections_are_kept_aside
     standing = current.readings().drop("name", "address")
     assert_same_rows(standing, [("1", 6.0, JANUARY[1], 2), ("01", None, JANUARY[0], None)])
     assert rows_of(current.rejected.rows().select("correction_id")) == [(3,)]
+    assert_same_rows(after_restart(warehouse).table("current_weather"), rows_of(current.readings()))
+
+    current.load(feed_frame(spark, "hotel_weather", days))
+    assert current.rejected.rows().isEmpty()
+    current.apply(feed_frame(spark, "weather_corrections", late))
+    assert_same_rows(current.readings().select("correction_id"), [(4,), (5,), (None,)])
 
 
 def test_extremes_shrink_and_vanish_while_other_months_are_left_alone(spark, warehouse):
@@ -115,19 +159,40 @@ def test_extremes_shrink_and_vanish_while_other_months_are_left_alone(spark, war
     ]
     extremes = CurrentMonthlyExtremes(warehouse)
     extremes.load(weather)
-    for known in (1, 2):
-        corrections = feed_frame(spark, "weather_corrections", fixes[:known])
-        extremes.refresh(weather, corrections, corrections.where(F.col("correction_id") == known))
+    extremes.refresh(weather, feed_frame(spark, "weather_corrections", fixes[:1]))
+    tables = (TEMPERATURE_TABLE, f"{TEMPERATURE_TABLE}_readings")
+    january_and_may = (f"{table}/block={12 * 2023 + m}" for table in tables for m in (0, 4))
+    no_feed = weather.where("raise_error('the feed was read') IS NULL")
+    with unreadable(warehouse, *january_and_may):
+        extremes.refresh(no_feed, feed_frame(spark, "weather_corrections", fixes))
     stored = extremes.table.rows().select("month", "max_temp", "min_temp")
     assert_same_rows(stored, [(1, 4.0, 1.0), (5, 7.0, 7.0)])
-    rewritten = spark.table(warehouse.qualified("hotel_weather_temp_changes"))
-    assert_same_rows(rewritten.select("batch_no", "month").distinct(), [(0, 1), (1, 3)])
+
+
+def test_a_refresh_carries_on_from_a_rebuild_on_a_grown_feed(spark, warehouse, tmp_path):
+    days = [reading("1", JANUARY[0], 40.0), reading("1", JANUARY[1], 2.0), reading("1", MAY[0], 7.0)]
+    fix = [correction(1, "2023-02-01", "1", JANUARY[0], 4.0)]
+    small = write_feeds(tmp_path / "small", hotel_weather=days[:1], weather_corrections=fix)
+    grown = write_feeds(tmp_path / "grown", hotel_weather=days, weather_corrections=fix)
+    refresh_monthly_temperatures(spark, small, warehouse)
+    monthly_temperature_table(spark, grown, warehouse)
+    refreshed = refresh_monthly_temperatures(spark, grown, warehouse, reload=False)
+    for rows in (refreshed, after_restart(warehouse).table(TEMPERATURE_TABLE)):
+        extremes = rows.select("month", "max_temp", "min_temp")
+        assert_same_rows(extremes, [(1, 4.0, 2.0), (5, 7.0, 7.0)])
+
+
+def test_a_scheduled_reload_writes_only_its_months(spark, warehouse, tmp_path):
+    store_by_month(warehouse, feed_frame(spark, "bookings", [booking(1, 1, *JANUARY)] * 2))
+    feeds = write_feeds(tmp_path / "in", bookings=[booking(2, 1, *MAY), booking(3, 1, *MARCH)] * 2)
+    counts = reload_check_in_months(spark, feeds, warehouse, months=["2023-05"], reload=False)
+    assert_same_rows(counts, [("2023-01", 2, 1), ("2023-05", 1, 1)])
 
 
 def test_reloading_replaces_adds_and_empties_only_the_chosen_months(spark, warehouse, tmp_path):
     def files_of(month: str) -> dict:
         folder = tmp_path / "tables" / "bookings_by_month" / f"check_in_month={month}"
-        return {path: path.stat().st_mtime_ns for path in folder.iterdir()}
+        return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
     january, march, may = (booking(n, 1, *stay) for n, stay in enumerate([JANUARY, MARCH, MAY]))
     undated = booking(3, 1, "2023-1-1", None)

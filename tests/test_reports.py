@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.plans.reports.ingest import ingest_bookings, ingest_hotel_weather
-from sojourn.plans.reports.recovery import InterruptedWarehouse, RunStopped
+from sojourn.plans.reports.recovery import InterruptedWarehouse, RunStopped, restart_stopped_run
 from sojourn.plans.reports.run import build_tables
 from sojourn.plans.reports.temperatures import monthly_extremes, widest_ranges
 from sojourn.plans.reports.trends import stay_trends
@@ -40,6 +40,13 @@ def test_avro_bookings_are_copied_with_any_new_column(spark, warehouse, awkward_
     assert_same_rows(stored, rows_of(delivered))
 
 
+def test_an_ingest_takes_files_that_lie_anywhere(spark, warehouse, awkward_dir, tmp_path):
+    for ingest, feed in ((ingest_bookings, "bookings"), (ingest_hotel_weather, "hotel_weather")):
+        delivered, path = read_feed(spark, awkward_dir, feed), str(tmp_path / f"any-{feed}.avro")
+        delivered.write.format(provider("avro")).save(path)
+        assert_same_rows(ingest(spark, "nowhere", warehouse, source=path), rows_of(delivered))
+
+
 def test_a_column_that_only_newer_files_have_is_copied_too(spark, warehouse, tmp_path):
     old = feed_table("hotel_weather", [reading("1", "2023-01-01", 4.0)])
     folder = tmp_path / "hotel_weather.parquet"
@@ -116,11 +123,13 @@ def test_runs_that_stopped_anywhere_end_like_an_undisturbed_one(spark, warehouse
     undisturbed = build_tables(Warehouse.temporary(spark), *feeds)
 
     def stop_during(table: str) -> None:
-        with pytest.raises(RunStopped):
+        with pytest.raises(RunStopped) as stop:
             build_tables(InterruptedWarehouse(warehouse, table), *feeds)
+        assert stop.value.__cause__.getCondition() == "USER_RAISED_EXCEPTION"
 
     stop_during(RANK_TABLE)
-    assert warehouse.folder.names(f"{RANK_TABLE}/a")
+    assert warehouse.folder.exists(f"{RANK_TABLE}/a")
+    assert not warehouse.folder.exists(f"{RANK_TABLE}/a/_SUCCESS")
     assert not spark.catalog.tableExists(warehouse.qualified(RANK_TABLE))
     stop_during("bookings")
     assert_same_rows(spark.table(warehouse.qualified("bookings")), rows_of(feeds[0]))
@@ -128,6 +137,11 @@ def test_runs_that_stopped_anywhere_end_like_an_undisturbed_one(spark, warehouse
     for name, table in build_tables(warehouse, *feeds).items():
         assert_same_rows(table, rows_of(undisturbed[name]))
 
+    drilled = Warehouse.temporary(spark)
+    restart_stopped_run(spark, awkward_dir, drilled)
+    for name, table in undisturbed.items():
+        assert_same_rows(drilled.table(name), rows_of(table))
+
 
 def test_a_restart_under_the_same_id_keeps_only_what_that_run_had_finished(spark, warehouse):
     def feeds(hotel: int) -> tuple:

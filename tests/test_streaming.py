@@ -1,21 +1,31 @@
 """Streaming jobs under crashes and late rows."""
 
+import os
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sojourn.sources import incremental
-from sojourn.sources.feeds import read_feed
+from sojourn.sources.feeds import provider, read_feed
 from sojourn.sources.folders import Folder
+from sojourn.sources.incremental import ID_BLOCK_BITS
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming import intake, live, readings, sessions, stay_trends
 from sojourn.streaming.job import STATE_DEFAULTS, StreamJob
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import awkward_rows, booking, feed_table, instant, reading
+from tests.inspecting import unreadable
+from tests.made_up import (
+    awkward_rows,
+    booking,
+    feed_frame,
+    feed_table,
+    instant,
+    reading,
+    write_feeds,
+)
 
 # Each entry point, its job, and the feeds that the job takes as fixed tables.
 STREAMS = [
@@ -70,28 +80,86 @@ def test_a_crash_between_storing_and_saving_progress_doubles_nothing(
         stay_trends.stream_extended_stay_trend,
     ],
 )
-def test_results_outlast_compaction_after_every_batch(spark, awkward_dir, monkeypatch, job):
-    monkeypatch.setattr(incremental, "COMPACT_BATCHES", 1)
-    monkeypatch.setattr(incremental, "COMPACT_SHARE", 0)
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+def test_results_hold_when_no_batch_can_be_broadcast(large_data_spark, awkward_dir, job):
+    assert_matches_sql(job(large_data_spark, awkward_dir), job, awkward_dir)
+
+
+def one_night(*ids: int) -> list[dict]:
+    return [booking(number, 1, "2023-01-01", "2023-01-02") for number in ids]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "avro"])
+def test_a_feed_is_streamed_in_place_and_may_grow_at_any_time(
+    spark, warehouse, tmp_path, monkeypatch, file_format
+):
+    feed = tmp_path / "in" / f"bookings.{file_format}"
+
+    def add_file(*ids: int) -> None:
+        writer = feed_frame(spark, "bookings", one_night(*ids)).coalesce(1).write.mode("append")
+        writer.format(provider(file_format)).save(str(feed))
 
+    def stored_ids() -> list[int]:
+        stored = intake.stream_ingest_bookings(spark, str(feed.parent), warehouse)
+        return sorted(row.booking_id for row in stored.collect())
 
-def test_a_replay_that_is_started_again_adds_only_what_is_missing(
-    spark, warehouse, awkward_dir, monkeypatch
+    def stop_midway(job, batch, number):
+        if number == 1:
+            raise OSError("the machine is gone")
+        job.table.add_unseen(number, batch)
+
+    add_file(0, 1)
+    add_file(2, 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(intake.BookingIngest, "store", stop_midway)
+        stored_ids()
+    assert warehouse.table("streamed_bookings").count() == 2
+    add_file(3, 0)
+    assert stored_ids() == [0, 1, 2, 3]
+
+    before = set(feed.iterdir())
+    add_file(4)
+    for file in set(feed.iterdir()) - before:
+        os.utime(file, (1e9, 1e9))
+    assert stored_ids() == stored_ids() == [0, 1, 2, 3, 4]
+    assert not warehouse.folder.exists("streamed_bookings_inbox")
+
+
+def test_a_single_file_adds_only_what_is_missing_when_it_is_written_again(
+    spark, warehouse, tmp_path, monkeypatch
 ):
     touch = Folder.touch
 
-    def fail_on_second_delivery(folder: Folder, relative: str) -> None:
-        if "delivery-1" in relative:
+    def fail_after_copying(folder: Folder, relative: str) -> None:
+        if "copied" in relative:
             raise OSError("storage is away")
         touch(folder, relative)
 
-    job = readings.stream_monthly_temperatures
+    def visits(*ids: int) -> int:
+        feeds = write_feeds(tmp_path / "in", bookings=one_night(*ids))
+        return intake.stream_busiest_hotels(spark, feeds, warehouse).first().visit_count
+
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "touch", fail_on_second_delivery)
-        job(spark, awkward_dir, warehouse)
-    for _ in range(2):
-        assert_matches_sql(job(spark, awkward_dir, warehouse), job, awkward_dir)
+        patch.setattr(Folder, "touch", fail_after_copying)
+        visits(1, 1, 2)
+    assert [visits(1, 1, 2), visits(1, 1, 2, 1, 3), visits(1, 1, 2, 1, 3)] == [3, 5, 5]
+
+
+def test_a_very_late_booking_leaves_the_stored_ids_in_between_unread(warehouse, tmp_path):
+    ids = [block << ID_BLOCK_BITS for block in range(4)]
+    job = intake.BookingIngest(warehouse)
+    deliver(job, tmp_path, bookings=one_night(*ids))
+    with unreadable(warehouse, "streamed_bookings/*/block=[12]"):
+        deliver(job, tmp_path, bookings=one_night(ids[0], 1, ids[3], ids[3] + 1))
+    assert_same_rows(job.result().select("booking_id"), [(n,) for n in (*ids, 1, ids[3] + 1)])
+
+
+def test_a_session_grows_across_the_border_of_a_period(warehouse, tmp_path):
+    border = datetime.fromtimestamp((770 << sessions.PERIOD_BITS) // 10**6, UTC)
+    times = [border + timedelta(minutes=minutes) for minutes in (-10, 20, -40, 50)]
+    job = sessions.BookingSessions(warehouse)
+    for number, at in enumerate(times):
+        deliver(job, tmp_path, bookings=[booking(number, 1, None, None, user_id=1, booked_at=at)])
+    assert rows_of(job.result()) == [(1, min(times), max(times), 4, 1)]
 
 
 def test_a_running_stream_picks_up_files_in_new_subfolders(warehouse, tmp_path):

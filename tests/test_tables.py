@@ -6,14 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sojourn.sources import incremental
 from sojourn.sources.catalog import describe_table, register_table
-from sojourn.sources.incremental import AppendTable, KeyedTable, within_range_of
+from sojourn.sources.incremental import AppendTable, KeyedTable
 from sojourn.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from sojourn.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
-from tests.inspecting import plan_of
+from tests.inspecting import after_restart, plan_of, unreadable
 from tests.made_up import frame
 
 COLUMNS = "key bigint, value bigint"
@@ -25,9 +25,9 @@ def failing_rows(spark: SparkSession) -> DataFrame:
     return spark.range(0, 100, 1, 4).selectExpr("id AS key", value)
 
 
-def after_restart(warehouse: Warehouse) -> Warehouse:
-    """The same folder, as a process with an empty catalog sees it."""
-    return Warehouse(warehouse.spark, warehouse.folder.uri, f"{warehouse.database}_again")
+def in_tens(warehouse: Warehouse) -> KeyedTable:
+    """The table t, with ten keys to a block."""
+    return KeyedTable(warehouse, "t", COLUMNS, ["key"], F.floor(F.col("key") / 10))
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc", "avro"])
@@ -77,55 +77,70 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
 def test_an_appended_batch_counts_once_and_only_when_complete(spark, warehouse):
     table = AppendTable(warehouse, "log", COLUMNS)
     table.append(0, frame(spark, COLUMNS, [(1, 1)]))
-    frame(spark, COLUMNS, [(9, 9)]).write.parquet(warehouse.folder.child("log/batch_no=1"))
+    leftover = warehouse.folder.child("log/batch_no=1/block=0/_side=a")
+    frame(spark, COLUMNS, [(9, 9)]).write.parquet(leftover)
     assert_same_rows(table.rows(), [(1, 1)])
 
     table = AppendTable(after_restart(warehouse), "log", COLUMNS)
     assert_same_rows(table.append(0, frame(spark, COLUMNS, [(8, 8)])), [(1, 1)])
     table.append(1, frame(spark, COLUMNS, [(2, 2)]))
     assert_same_rows(table.rows(), [(1, 1), (2, 2)])
-    assert_same_rows(table.rows(before=1), [(1, 1)])
+    assert_same_rows(table.batch(0), [(1, 1)])
 
 
-def test_merging_inserts_replaces_and_deletes_without_touching_the_base(spark, warehouse, tmp_path):
-    table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
-    table.load(frame(spark, COLUMNS, [(1, 1), (1, 2), (2, 2), (3, 3), (3, 3), (None, 0)]))
-    base_files = set((tmp_path / "tables" / "t_base").rglob("*"))
-    table.merge(frame(spark, COLUMNS, [(1, 10), (4, 4), (4, 5), (None, 7)]))
-    table.replace(frame(spark, "key bigint", [(2,), (4,)]), frame(spark, COLUMNS, [(4, 6)]))
-    expected = [(1, 10), (3, 3), (3, 3), (4, 6), (None, 7)]
+@pytest.mark.parametrize("table_format", ["parquet", "orc", "avro"])
+def test_merging_inserts_replaces_and_deletes_in_any_format(spark, tmp_path, table_format):
+    folder = tmp_path / "the team's tables"
+    warehouse = Warehouse(spark, str(folder), f"merged_{table_format}", table_format)
+    table = in_tens(warehouse)
+    table.load(frame(spark, COLUMNS, [(1, 1), (1, 2), (20, 2), (3, 3), (3, 3), (None, 0)]))
+    table.merge(frame(spark, COLUMNS, [(1, 10), (40, 4), (40, 5), (None, 7)]))
+    table.replace(frame(spark, "key bigint", [(20,), (40,)]), frame(spark, COLUMNS, [(40, 6)]))
+    expected = [(1, 10), (3, 3), (3, 3), (40, 6), (None, 7)]
     assert_same_rows(table.rows(), expected)
-    assert_same_rows(KeyedTable(after_restart(warehouse), "t", COLUMNS, ["key"]).rows(), expected)
-    assert set((tmp_path / "tables" / "t_base").rglob("*")) == base_files
+    assert_same_rows(in_tens(after_restart(warehouse)).rows(), expected)
+    assert {file.suffix for file in folder.rglob("part-*")} == {f".{table_format}"}
 
 
-def test_a_condition_on_the_key_reaches_every_file_scan(spark, warehouse):
-    table = KeyedTable(warehouse, "t", COLUMNS, ["key"], sort_by="key")
-    table.load(frame(spark, COLUMNS, [(1, 1), (5, 5), (6, 6), (7, 7), (9, 9)]))
-    table.merge(frame(spark, COLUMNS, [(1, 0), (7, 0)]))
-    table.replace(frame(spark, "key bigint", [(6,)]), frame(spark, COLUMNS, [(8, 8)]))
-    part = table.rows(within_range_of(frame(spark, "key bigint", [(7,), (5,)]), "key"))
-    scans = [line for line in plan_of(part).splitlines() if "FileScan" in line]
-    assert all(any(name in scan for scan in scans) for name in ("t_base", "t_changes"))
-    assert all("GreaterThanOrEqual(key,5), LessThanOrEqual(key,7)" in scan for scan in scans)
-    assert_same_rows(part, [(5, 5), (7, 0)])
+def test_one_very_late_row_leaves_the_blocks_in_between_unread(large_data_spark, warehouse):
+    table = in_tens(warehouse)
+    table.load(frame(large_data_spark, COLUMNS, [(key, 1) for key in range(0, 50, 5)]))
+    with unreadable(warehouse, "t/block=[123]"):
+        table.merge(frame(large_data_spark, COLUMNS, [(0, 2), (45, 2), (46, 2)]))
+        table.add(frame(large_data_spark, COLUMNS, [(0, 1), (45, -2)]))
+    assert_same_rows(table.rows(), [(0, 3), *((key, 1) for key in range(5, 45, 5)), (46, 2)])
 
 
-def test_few_changes_are_applied_without_shuffling_the_base(spark, warehouse):
-    table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
-    table.load(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
-    table.merge(frame(spark, COLUMNS, [(1, 0)]))
-    assert "BroadcastHashJoin" in plan_of(table.rows())
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
-    assert "Broadcast" not in plan_of(table.rows())
+def test_reading_a_merged_table_is_one_plain_scan(large_data_spark, warehouse):
+    table = in_tens(warehouse)
+    table.load(frame(large_data_spark, COLUMNS, [(1, 1), (20, 2)]))
+    table.merge(frame(large_data_spark, COLUMNS, [(1, 0)]))
+    plan = plan_of(table.rows())
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
 
 
-def test_a_name_belongs_to_whichever_kind_of_table_was_stored_last(spark, warehouse):
-    warehouse.overwrite("t", frame(spark, COLUMNS, [(1, 1)]))
-    KeyedTable(warehouse, "t", COLUMNS, ["key"]).load(frame(spark, COLUMNS, [(2, 2)]))
+def test_a_name_has_one_store_whichever_way_it_is_written(spark, warehouse):
+    warehouse.overwrite("t", frame(spark, COLUMNS, [(1, 1), (10, 1)]))
     reopened = Warehouse(spark, warehouse.folder.uri, warehouse.database)
-    assert_same_rows(reopened.table("t"), [(2, 2)])
-    assert_same_rows(reopened.overwrite("t", frame(spark, COLUMNS, [(3, 3)])), [(3, 3)])
+    for value in (2, 3):
+        in_tens(warehouse).merge(frame(spark, COLUMNS, [(1, value)]))
+        assert_same_rows(reopened.table("t"), [(1, value), (10, 1)])
+    reopened.overwrite("t", frame(spark, COLUMNS, [(3, 3)]))
+    in_tens(warehouse).merge(frame(spark, COLUMNS, [(4, 4)]))
+    assert_same_rows(after_restart(warehouse).table("t"), [(3, 3), (4, 4)])
+
+
+def test_a_fresh_catalog_finds_every_kind_of_table_and_the_views(spark, warehouse):
+    rows = frame(spark, COLUMNS, [(1, 1)])
+    warehouse.overwrite("whole", rows)
+    in_tens(warehouse).merge(rows)
+    AppendTable(warehouse, "log", COLUMNS).append(0, rows)
+    warehouse.define_view("doubled", "SELECT key, 2 * value AS value FROM {database}.t")
+    fresh = after_restart(warehouse)
+    assert fresh.register_all() == ["log", "t", "whole"]
+    fresh.make_current()
+    for name, value in {"whole": 1, "t": 1, "log": 1, "doubled": 2}.items():
+        assert_same_rows(spark.sql(f"SELECT key, value FROM {name}"), [(1, value)])
 
 
 def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, warehouse):
@@ -138,15 +153,13 @@ def test_a_failed_merge_changes_nothing_and_can_be_repeated(spark, warehouse):
     assert_same_rows(table.rows(), [(1, 2)])
 
 
-def test_counters_take_each_batch_once_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_BATCHES", 2)
+def test_counters_take_each_batch_once_across_restarts(spark, warehouse):
     table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
     for batch, amounts in enumerate([[(1, 5), (None, 1)], [(1, -5), (2, 1)], [(2, 1), (None, 1)]]):
         table.add(frame(spark, COLUMNS, amounts), batch)
         table = KeyedTable(warehouse, "t", COLUMNS, ["key"])
         table.add(frame(spark, COLUMNS, amounts), batch)
     assert_same_rows(table.rows(), [(2, 2), (None, 2)])
-    assert_same_rows(warehouse.table("t_base"), [(2, 1), (None, 1)])
 
 
 def test_a_full_load_voids_earlier_changes(spark, warehouse):
