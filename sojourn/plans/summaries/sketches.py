@@ -1,15 +1,17 @@
 """Estimates from sketches, which each task builds by itself and which merge without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_number, month_text
 from sojourn.functions.numbers import is_finite
+from sojourn.operators.joins import lookup
 from sojourn.plans.reports.visits import rank_leaders
 from sojourn.plans.stays import at_known_hotel, monthly_visits
 from sojourn.sources.feeds import read_feed
+from sojourn.sources.scratch import materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 # 2**13 HyperLogLog registers: at most 8 KiB per sketch, with a standard error of about 1.2%.
@@ -21,6 +23,8 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 TRACKED_HOTELS = 10_000
 # The sketches of this many tasks are merged before a month's sketches meet in one task.
 MERGED_TASKS = 1000
+# Beside those that the sketch names, up to this many hotels a month are drawn to be counted.
+DRAWN_HOTELS = 10_000
 
 
 def guest_sketches(bookings: DataFrame) -> DataFrame:
@@ -58,38 +62,38 @@ def temperature_quantiles(weather: DataFrame) -> DataFrame:
 
 
 def frequent_hotels(bookings: DataFrame, count: int = 10) -> DataFrame:
-    """Estimate each month's busiest hotels from one frequent-items sketch per month.
+    """Each month's busiest hotels among a fixed number of candidates, which a second pass counts.
 
-    The sketch names only hotels that stand out from its own error. Where too few do, all the
-    others are equally quiet within that error, and the list is filled up with hotels known to
-    have a visit: the lowest id in each of ``count`` hash classes.
+    A frequent-items sketch names every hotel that stands out from its error. Where too few do,
+    the other candidates matter: hotels are dealt into classes, and each class draws one of its
+    visits, so the busier a hotel, the likelier it is drawn.
     """
-    hash_class = F.pmod(F.hash("hotel_id"), F.lit(count))
-    fillers = {f"filler_{n}": F.when(hash_class == n, F.col("hotel_id")) for n in range(count)}
-    months = (
-        monthly_visits(at_known_hotel(bookings))
-        .withColumn("task_group", F.floor(F.spark_partition_id() / MERGED_TASKS))
+    visits = monthly_visits(at_known_hotel(bookings))
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_HOTELS}), {count})"
+    named = (
+        visits.withColumn("task_group", F.floor(F.spark_partition_id() / MERGED_TASKS))
         .groupBy("month", "task_group")
-        .agg(
-            F.count("*").alias("visits"),
-            F.expr(f"approx_top_k_accumulate(hotel_id, {TRACKED_HOTELS})").alias("sketch"),
-            *(F.min(hotel).alias(name) for name, hotel in fillers.items()),
-        )
+        .agg(F.expr(f"approx_top_k_accumulate(hotel_id, {TRACKED_HOTELS})").alias("sketch"))
         .groupBy("month")
-        .agg(
-            F.sum("visits").alias("month_visits"),
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_HOTELS})").alias("sketch"),
-            F.array(*map(F.min, fillers)).alias("fillers"),
-        )
-        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {count})"))
+        .agg(F.expr(leaders).alias("leaders"))
+        .select("month", F.explode("leaders.item").alias("hotel_id"))
+    )
+    drawn = (
+        visits.withColumn("lot", F.rand(0))
+        .groupBy("month", F.pmod(F.hash("hotel_id"), F.lit(DRAWN_HOTELS)))
+        .agg(F.min_by("hotel_id", "lot").alias("hotel_id"))
+        .select(named.columns)
+    )
+    candidates = materialize_counted(
+        named.union(drawn).distinct().withColumn("candidate", F.col("hotel_id"))
     )
-    unnamed = F.array_except(F.array_compact("fillers"), "frequent.item")
-    once = F.transform(
-        unnamed, lambda item: F.struct(item.alias("item"), F.lit(1).cast("bigint").alias("count"))
+    counted = (
+        lookup(visits, candidates.join_side(), ["month", "hotel_id"])
+        .groupBy("month", F.col("candidate").alias("hotel_id"))
+        .agg(F.count("*").alias("visit_count"))
+        .withColumn("month_visits", F.sum("visit_count").over(Window.partitionBy("month")))
     )
-    candidates = months.select("month", "month_visits", F.inline(F.concat("frequent", once)))
-    named = candidates.withColumnsRenamed({"item": "hotel_id", "count": "visit_count"})
-    return rank_leaders(named, count).select(
+    return rank_leaders(at_known_hotel(counted), count).select(
         month_text("month").alias("month_visited"),
         "rank",
         "hotel_id",
@@ -129,7 +133,8 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_busiest_hotels(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """Estimate each month's busiest hotels without counting every hotel.
 
-    What is shuffled does not grow with the number of hotels. An estimate is within a thousandth of
-    the month's visits, whose total is exact.
+    What is shuffled does not grow with the number of hotels. The visits of listed hotels and
+    the month's total are exact. A busier hotel can be missing from the list only if it has less
+    than a thousandth of the month's visits more than a listed one.
     """
     return frequent_hotels(read_feed(spark, data_dir, "bookings"), count)

@@ -90,6 +90,15 @@ def test_ten_hotels_are_listed_even_if_few_stand_out_from_a_full_sketch(spark):
     assert_busiest_within_error(rows_of(frequent_hotels(bookings)), counts)
 
 
+def test_among_400_000_hotels_the_listed_ones_are_busy_and_truly_counted(spark):
+    # Three hundred hotels with high ids have 100 visits each, too few for a sketch to name them.
+    hotel = "if(id < 30000, 500000 + id % 300, id % 400000) AS hotel_id"
+    stay = ["'2023-01-01' AS srch_ci", "'2023-01-02' AS srch_co"]
+    report = frequent_hotels(spark.range(0, 2_000_000, 1, 4).selectExpr(hotel, *stay)).collect()
+    assert len({row.hotel_id for row in report if row.hotel_id >= 500_000}) == 10
+    assert {(row.visit_estimate, row.month_visits) for row in report} == {(100, 2_000_000)}
+
+
 def test_sketches_of_many_task_groups_merge_within_the_error(large_data_spark, monkeypatch):
     monkeypatch.setattr("sojourn.plans.summaries.sketches.MERGED_TASKS", 2)
     hotel = "if(id % 2 = 0, bigint(sqrt(id % 900)), id) AS hotel_id"
