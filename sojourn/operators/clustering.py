@@ -20,7 +20,6 @@ def refine_clusters(
     label: str,
     count: int,
     *,
-    iterations: int = 20,
     tolerance: float = 0.002,
 ) -> DataFrame:
     """Improve the grouping in column ``label``, numbered from 0 to ``count - 1``.
@@ -47,11 +46,10 @@ def refine_clusters(
             .collect()
         )
         previous, cost = cost, sum(cluster.cost for cluster in clusters)
-        iterations -= 1
         distance, *outlier = max(cluster.farthest for cluster in clusters)
         if len(clusters) < count and distance > 0 and outlier not in centres:
             centres = [*_in_use(centres, clusters), outlier]
-        elif iterations > 0 and cost < previous * (1 - tolerance):
+        elif cost < previous * (1 - tolerance):
             centres = [cluster.mean for cluster in clusters]
         else:
             return assigned.drop("_nearest")

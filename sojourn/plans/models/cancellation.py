@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.plans.changes.bookings import is_cancel
 from sojourn.plans.models.features import (
+    MAX_DISTANCE_KM,
+    MAX_LEAD_DAYS,
     PROFILE,
     TRAINING_CUTOFF,
     booked_before,
@@ -22,10 +24,10 @@ from sojourn.sources.scratch import materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 
-def labelled_stays(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The valid stays with their profile, and whether each was ever ``cancelled``."""
+def labelled_stays(bookings: DataFrame, changes: DataFrame, facts: list[Column]) -> DataFrame:
+    """The valid stays with their profile ``facts``, and whether each was ever ``cancelled``."""
     cancels = changes.where(is_cancel()).select("booking_id", F.lit(True).alias("cancelled"))
-    stays = valid_stays(bookings, *profile()).join(cancels.distinct(), "booking_id", "left")
+    stays = valid_stays(bookings, *facts).join(cancels.distinct(), "booking_id", "left")
     return stays.fillna({"cancelled": False})
 
 
@@ -71,17 +73,22 @@ def predict_cancellation(
     warehouse: Warehouse | None = None,
     *,
     cutoff: datetime = TRAINING_CUTOFF,
+    max_lead_days: int = MAX_LEAD_DAYS,
+    max_distance_km: float = MAX_DISTANCE_KM,
 ) -> DataFrame:
     """Learn cancellations from earlier bookings and store a probability for each later one.
 
-    The area under the ROC curve goes to ``cancellation_quality``.
+    A lead time or distance beyond its limit counts as that limit. The area under the ROC curve
+    goes to ``cancellation_quality``.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
     changes = read_feed(spark, data_dir, "booking_changes")
-    earlier = labelled_stays(bookings.where(booked_before(cutoff)), changes)
+    facts = profile(max_lead_days, max_distance_km)
+    earlier = labelled_stays(bookings.where(booked_before(cutoff)), changes, facts)
     model = train(earlier, warehouse.folder.child("cancellation_model"))
-    later = with_probability(labelled_stays(bookings.where(~booked_before(cutoff)), changes), model)
+    unseen = labelled_stays(bookings.where(~booked_before(cutoff)), changes, facts)
+    later = with_probability(unseen, model)
     scored = warehouse.overwrite(
         "cancel_probabilities", later.select("booking_id", "cancelled", "cancel_probability")
     )

@@ -41,14 +41,19 @@ def booked_before(cutoff: datetime) -> Column:
     return F.col("booked_at") < F.lit(cutoff)
 
 
-def profile() -> list[Column]:
-    """The ``PROFILE`` columns of a bookings row that has the date ``check_in``."""
+def profile(
+    max_lead_days: int = MAX_LEAD_DAYS, max_distance_km: float = MAX_DISTANCE_KM
+) -> list[Column]:
+    """The ``PROFILE`` columns of a bookings row that has the date ``check_in``.
+
+    A lead time or distance beyond its limit counts as that limit.
+    """
     lead = F.datediff("check_in", utc_day("booked_at"))
     return [
         *(F.expr(condition).eqNullSafe(True).alias(flag) for flag, condition in FLAGS.items()),
         F.zeroifnull(F.array_position(F.lit(CHANNELS), F.col("channel"))).alias("channel_no"),
-        _log_step(lead, MAX_LEAD_DAYS).alias("lead_step"),
-        _log_step(F.col("distance_km"), MAX_DISTANCE_KM).alias("distance_step"),
+        _log_step(lead, max_lead_days).alias("lead_step"),
+        _log_step(F.col("distance_km"), max_distance_km).alias("distance_step"),
     ]
 
 

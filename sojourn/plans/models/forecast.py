@@ -3,7 +3,7 @@
 Past months show how many more visits arrived for each one that was booked one, two or three
 months ahead. That factor turns today's books into the market's expected pickup, which carries
 season and trend. A single hotel's books are too thin for this, so the pickup is shared out by
-the hotels' recent visits.
+the hotels' recent visits. All known history counts, a month the less the older it is.
 """
 
 from datetime import UTC, datetime
@@ -19,10 +19,12 @@ from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
 
-HISTORY_MONTHS = 12
+HALF_LIFE_MONTHS = 6.0
 
 
-def visit_forecast(bookings: DataFrame, year: int, month: int, months: int = 3) -> DataFrame:
+def visit_forecast(
+    bookings: DataFrame, year: int, month: int, months: int = 3, half_life: float = HALF_LIFE_MONTHS
+) -> DataFrame:
     """Forecast ``months`` months from the start of one, using only bookings made before then.
 
     ``last_month_visits``, the hotel's known visits in the month before, is the naive forecast.
@@ -41,17 +43,16 @@ def visit_forecast(bookings: DataFrame, year: int, month: int, months: int = 3)
     )
 
     offset, horizon = F.col("offset"), F.col("horizon")
-    in_history = offset.between(-HISTORY_MONTHS, -1)
+    count = F.col("count")
+    faded = count * F.pow(0.5, F.greatest(-offset, F.lit(0)) / half_life)
     subsets = {
-        "known_visits": offset == horizon,
-        "last_month_visits": offset == -1,
-        "recent": offset.between(-HISTORY_MONTHS, months - 1),
-        "came_early": in_history & (F.col("notice") > horizon),
-        "came_late": in_history & (F.col("notice") <= horizon),
-    }
-    visits = {
-        name: F.sum(F.when(subset, F.col("count")).otherwise(0)) for name, subset in subsets.items()
+        "known_visits": (offset == horizon, count),
+        "last_month_visits": (offset == -1, count),
+        "recent": (offset < months, faded),
+        "came_early": ((offset < 0) & (F.col("notice") > horizon), faded),
+        "came_late": ((offset < 0) & (F.col("notice") <= horizon), faded),
     }
+    visits = {name: F.sum(F.when(*subset).otherwise(0)) for name, subset in subsets.items()}
     by_horizon = tally.withColumn("horizon", F.explode(F.lit(list(range(months)))))
     hotels = by_horizon.groupBy("hotel_id", "horizon").agg(
         *(visits[name].alias(name) for name in ("known_visits", "last_month_visits", "recent"))
@@ -85,13 +86,16 @@ def forecast_monthly_visits(
     *,
     year: int = 2024,
     month: int = 4,
+    half_life: float = HALF_LIFE_MONTHS,
 ) -> DataFrame:
     """Forecast and store every hotel's visits for three months, as seen from their start.
 
-    The error against the bookings that followed goes to ``visit_forecast_errors``.
+    A past month weighs half as much every ``half_life`` months. The error against the bookings
+    that followed goes to ``visit_forecast_errors``.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
-    forecast = warehouse.overwrite("visit_forecast", visit_forecast(bookings, year, month))
+    expected = visit_forecast(bookings, year, month, half_life=half_life)
+    forecast = warehouse.overwrite("visit_forecast", expected)
     warehouse.report("visit_forecast_errors", forecast_errors(forecast, bookings))
     return forecast.drop("last_month_visits")

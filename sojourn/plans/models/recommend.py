@@ -9,19 +9,19 @@ that the user never visited. The best new hotels are thus among the first unseen
 ranked lists, and no user is ever paired with every hotel.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.joins import is_small, lookup, never_broadcast
 from sojourn.operators.ordering import number_rows, top_per_group
-from sojourn.operators.skew import hot_keys, split_hot_keys
+from sojourn.operators.skew import SALTED_KEYS, hot_keys, salted_lookup, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.models.features import TRAINING_CUTOFF, booked_before
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.scratch import materialize
+from sojourn.sources.scratch import materialize, materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 EXPLORATION = 3.0
@@ -54,7 +54,38 @@ def popularity_lists(history: DataFrame, hotels: DataFrame) -> DataFrame:
     return lookup(ranked, sizes, ["town"]).withColumns(shares).drop("users", "list_users")
 
 
-def first_unseen(seen: DataFrame, lists: DataFrame, count: int, hot: bool) -> DataFrame:
+class Lists:
+    """Stored :func:`popularity_lists`, and lookups in them that no popular entry can crowd.
+
+    Nearly every user asks for the head of the overall list, and many for one town or hotel. Lists
+    too large for a broadcast therefore have those entries dealt over all partitions.
+    """
+
+    def __init__(self, lists: DataFrame):
+        self.rows, self._size = materialize_counted(lists)
+
+    def places_of(self, history: DataFrame) -> DataFrame:
+        """For each user and hotel, its ``town`` and ``place`` in every list that has it."""
+        found = self._find(history, ["hotel_id"], lambda: self._largest("hotel_id"))
+        return found.select("user_id", "town", "place")
+
+    def hotels_at(self, wanted: DataFrame) -> DataFrame:
+        """Add to each user's ``town`` and ``place`` the entry that stands there."""
+        at_head = F.col("place") <= SALTED_KEYS
+        return self._find(wanted, ["town", "place"], lambda: at_head & self._largest("town"))
+
+    def _find(self, rows: DataFrame, key: list[str], hot: Callable[[], Column]) -> DataFrame:
+        if is_small(self._size):
+            return lookup(rows, F.broadcast(self.rows), key, "inner")
+        return salted_lookup(rows, self.rows, key, "inner", hot=hot(), spread_by="user_id")
+
+    def _largest(self, column: str) -> Column:
+        shares = self.rows.groupBy(column).agg(F.sum("overall_share").alias("share"))
+        values = [row[0] for row in shares.orderBy(F.desc("share")).take(SALTED_KEYS)]
+        return F.col(column).isNull() | F.col(column).isin(values)
+
+
+def first_unseen(seen: DataFrame, lists: Lists, count: int, hot: bool) -> DataFrame:
     """For each user and list, the first ``count`` hotels whose place is not among the ``seen``.
 
     A user's n-th seen place has ``place - n`` unseen ones above it. The k-th unseen place is
@@ -68,11 +99,11 @@ def first_unseen(seen: DataFrame, lists: DataFrame, count: int, hot: bool) -> Da
         .agg(F.count("*").alias("seen"), places.alias("places"))
         .select("user_id", "town", "seen", F.explode("places").alias("place"))
     )
-    return lookup(wanted, lists, ["town", "place"], "inner")
+    return lists.hotels_at(wanted)
 
 
 def recommendations(
-    history: DataFrame, lists: DataFrame, count: int, agencies: Sequence[int]
+    history: DataFrame, lists: Lists, count: int, agencies: Sequence[int]
 ) -> DataFrame:
     """Each user's most likely new hotels, ranked; ``agencies`` are the hot users."""
     affinity = F.when(F.col("town").isNull(), 0.0).otherwise(F.col("seen") * F.col("list_share"))
@@ -83,24 +114,20 @@ def recommendations(
         scores = offered.groupBy(PAIR).agg(F.max(score).alias("score"))
         return top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
 
-    ranked = split_hot_keys(_seen_places(history, lists), "user_id", agencies, best)
+    ranked = split_hot_keys(lists.places_of(history), "user_id", agencies, best)
     return ranked.select("user_id", "rank", "hotel_id")
 
 
 def busiest_unseen(
-    history: DataFrame, lists: DataFrame, count: int, agencies: Sequence[int]
+    history: DataFrame, lists: Lists, count: int, agencies: Sequence[int]
 ) -> DataFrame:
     """The baseline: each user's most popular new hotels."""
-    overall = lists.where(F.col("town").isNull())
+    overall = Lists(lists.rows.where(F.col("town").isNull()))
 
     def busiest(seen: DataFrame, hot: bool) -> DataFrame:
         return first_unseen(seen, overall, count, hot).select(PAIR)
 
-    return split_hot_keys(_seen_places(history, overall), "user_id", agencies, busiest)
-
-
-def _seen_places(history: DataFrame, lists: DataFrame) -> DataFrame:
-    return history.join(lists, "hotel_id").select("user_id", "town", "place")
+    return split_hot_keys(overall.places_of(history), "user_id", agencies, busiest)
 
 
 def hits(later: DataFrame, **methods: DataFrame) -> DataFrame:
@@ -131,7 +158,7 @@ def recommend_hotels(
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
     history = materialize(booked_pairs(bookings.where(booked_before(cutoff))))
-    lists = materialize(popularity_lists(history, read_feed(spark, data_dir, "hotels")))
+    lists = Lists(popularity_lists(history, read_feed(spark, data_dir, "hotels")))
     agencies = hot_keys(history, "user_id")
     best = recommendations(history, lists, count, agencies)
     stored = warehouse.overwrite("recommendations", best)

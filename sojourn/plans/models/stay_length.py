@@ -1,14 +1,15 @@
 """Estimating how long a stay lasts when its check-out date is missing."""
 
-import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import loose_date, strict_date
 from sojourn.plans.models.features import (
+    MAX_DISTANCE_KM,
+    MAX_LEAD_DAYS,
     PROFILE,
     TRAINING_CUTOFF,
     booked_before,
@@ -20,12 +21,10 @@ from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
 
-LONGEST_ESTIMATE = 3650
 
-
-def profiled_stays(bookings: DataFrame) -> DataFrame:
-    """The valid stays with their profile and their true length in ``nights``."""
-    return valid_stays(bookings, *profile()).withColumn("nights", nights())
+def profiled_stays(bookings: DataFrame, facts: list[Column]) -> DataFrame:
+    """The valid stays with their profile ``facts`` and their true length in ``nights``."""
+    return valid_stays(bookings, *facts).withColumn("nights", nights())
 
 
 def train(lengths: DataFrame, path: str) -> LinearRegressionModel | None:
@@ -50,17 +49,18 @@ def with_estimate(profiles: DataFrame, model: LinearRegressionModel | None) -> D
     """Add ``estimated_nights``, a whole number of at least one."""
     if model is None:
         return profiles.withColumn("estimated_nights", F.lit(1.0))
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(LONGEST_ESTIMATE)))
-    estimate = F.rint(F.exp(bounded)).alias("estimated_nights")
+    estimate = F.rint(F.exp(F.greatest("prediction", F.lit(0.0)))).alias("estimated_nights")
     return model.transform(with_features(profiles)).select(*profiles.columns, estimate)
 
 
-def open_ended_estimates(bookings: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+def open_ended_estimates(
+    bookings: DataFrame, facts: list[Column], model: LinearRegressionModel | None
+) -> DataFrame:
     """The ``estimated_nights`` of each booking without a usable check-out date."""
     profiles = (
         bookings.where(strict_date("srch_co").isNull())
         .withColumn("check_in", loose_date("srch_ci"))
-        .select("booking_id", *profile())
+        .select("booking_id", *facts)
         .distinct()
     )
     return with_estimate(profiles, model).select("booking_id", "estimated_nights")
@@ -82,20 +82,24 @@ def estimate_stay_length(
     warehouse: Warehouse | None = None,
     *,
     cutoff: datetime = TRAINING_CUTOFF,
+    max_lead_days: int = MAX_LEAD_DAYS,
+    max_distance_km: float = MAX_DISTANCE_KM,
 ) -> DataFrame:
     """Learn stay length from earlier bookings and return its estimates for the later ones.
 
     Estimates for bookings without a usable check-out date go to ``estimated_stay_lengths``, and
-    the errors on the later bookings to ``stay_length_errors``.
+    the errors on the later bookings to ``stay_length_errors``. A lead time or distance beyond its
+    limit counts as that limit.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     bookings = read_feed(spark, data_dir, "bookings")
-    earlier = profiled_stays(bookings.where(booked_before(cutoff)))
+    facts = profile(max_lead_days, max_distance_km)
+    earlier = profiled_stays(bookings.where(booked_before(cutoff)), facts)
     lengths = materialize(earlier.groupBy(*PROFILE, "nights").count())
     model = train(lengths, warehouse.folder.child("stay_length_model"))
-    warehouse.overwrite("estimated_stay_lengths", open_ended_estimates(bookings, model))
+    warehouse.overwrite("estimated_stay_lengths", open_ended_estimates(bookings, facts, model))
 
-    later = with_estimate(profiled_stays(bookings.where(~booked_before(cutoff))), model)
+    later = with_estimate(profiled_stays(bookings.where(~booked_before(cutoff)), facts), model)
     scored = materialize(later.select("booking_id", "nights", "estimated_nights"))
     warehouse.report("stay_length_errors", errors(scored, lengths))
     return scored

@@ -6,16 +6,17 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sojourn.plans.models.cancellation import predict_cancellation
 from sojourn.plans.models.climate import climate_clusters, seasonal_curves
 from sojourn.plans.models.features import booked_before
 from sojourn.plans.models.forecast import forecast_monthly_visits, visit_forecast
-from sojourn.plans.models.recommend import EXPLORATION, recommend_hotels
+from sojourn.plans.models.recommend import EXPLORATION, PAIR, Lists, recommend_hotels
 from sojourn.plans.models.stay_length import estimate_stay_length
 from sojourn.sources.feeds import read_feed
 from tests.comparing import ask, assert_same_rows, rows_of
-from tests.made_up import awkward_rows, booking, instant, write_feeds
+from tests.made_up import awkward_rows, booking, feed_frame, instant, write_feeds
 
 EARLIER = "booked_at < TIMESTAMPTZ '2024-01-01 00:00:00Z'"
 
@@ -195,3 +196,32 @@ def test_recommendations_are_the_best_of_all_hotels(spark, awkward_dir):
         for rank, score in enumerate(sorted(hotels.values(), reverse=True)[:5], 1)
     ]
     assert_same_rows([(user, rank, scores[user][hotel]) for user, rank, hotel in recommended], best)
+
+
+def test_forecast_learns_from_history_of_any_age(spark):
+    def visit(number: int, day: str, booked: str) -> dict:
+        return booking(number, 1, day, day, booked_at=instant(booked))
+
+    # Two years ago, one visit booked early was followed by two booked late.
+    history = [visit(0, "2022-04-09", "2022-01-01"), *[visit(1, "2022-04-09", "2022-04-02")] * 2]
+    bookings = feed_frame(spark, "bookings", [*history, visit(2, "2024-04-09", "2024-01-01")])
+    april = visit_forecast(bookings, 2024, 4).where("month_visited = '2024-04'")
+    assert_same_rows(april.select("known_visits", "forecast_visits"), [(1, 3.0)])
+
+
+def test_recommendations_are_the_same_from_lists_too_large_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    expected = rows_of(recommend_hotels(spark, awkward_dir))
+    monkeypatch.setattr("sojourn.operators.joins.BROADCAST_ROWS", -1)
+    assert_same_rows(recommend_hotels(spark, awkward_dir), expected)
+
+
+def test_no_task_gets_a_fixed_share_of_the_users_who_want_the_same_entry(large_data_spark):
+    large_data_spark.conf.set("spark.sql.shuffle.partitions", "40")
+    entry = ["7L AS hotel_id", "bigint(NULL) AS town", "1L AS place"]
+    lists = Lists(large_data_spark.range(1).selectExpr(*entry, "1.0D AS overall_share"))
+    users = large_data_spark.range(4000).selectExpr("id AS user_id", *entry)
+    for found in (lists.hotels_at(users.drop("hotel_id")), lists.places_of(users.select(PAIR))):
+        sizes = [size for _, size in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 400
