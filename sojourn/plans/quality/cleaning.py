@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.text import is_blank
+from sojourn.operators.joins import is_small, never_broadcast
+from sojourn.operators.skew import is_crowded, salted_lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import HOTEL_DAY, with_hotel_day
 from sojourn.sources.feeds import read_as_delivered, read_feed, require_columns
-from sojourn.sources.scratch import materialize
+from sojourn.sources.scratch import materialize, materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
 ACCEPTED = "ok"
@@ -17,51 +19,52 @@ ACCEPTED = "ok"
 COLDEST, HOTTEST = -90.0, 60.0
 
 
-def booking_faults(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
-    """The id of each booking that cannot be accepted, with its first fault as ``status``."""
+def judged_bookings(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Each booking once, with all columns, its number of ``copies`` and its ``status``.
+
+    Whole rows are shuffled once, by booking, after each task has collapsed its copies.
+    """
     require_columns(bookings, "bookings", ["booking_id", "hotel_id", "srch_ci", "srch_co"])
     require_columns(hotels, "hotels", ["hotel_id"])
-    nights = F.col("nights")
-    date_fault = (
-        F.when(nights > 0, None)
+    values = [F.first(name).alias(name) for name in bookings.columns if name != "booking_id"]
+    once = bookings.groupBy("booking_id").agg(*values, F.count("*").alias("copies"))
+    unknown = _at_unknown_hotels(bookings, hotels)
+    marked = once.join(unknown.withColumn("_unknown", F.lit(True)), unknown.columns, "left")
+    nights = F.col("_nights")
+    status = (
+        F.when(F.col("hotel_id").isNull(), "no_hotel")
+        .when(F.col("_unknown"), "unknown_hotel")
+        .when(nights > 0, ACCEPTED)
         .when(nights == 0, "no_nights")
         .when(nights < 0, "reversed_dates")
         .when(is_blank("srch_ci") | is_blank("srch_co"), "missing_date")
         .otherwise("malformed_date")
     )
-    fault = (
-        F.when(F.col("hotel_id").isNull(), "no_hotel")
-        .when(F.col("listed").isNull(), "unknown_hotel")
-        .otherwise(F.col("date_fault"))
-    )
-    stays = bookings.select("booking_id", "hotel_id", "srch_ci", "srch_co")
-    return (
-        with_parsed(stays, nights=F.datediff(strict_date("srch_co"), strict_date("srch_ci")))
-        .select("booking_id", "hotel_id", date_fault.alias("date_fault"))
-        .join(hotels.select("hotel_id", F.lit(True).alias("listed")), "hotel_id", "left")
-        .select("booking_id", fault.alias("status"))
-        .dropna(subset="status")
-        .distinct()
-    )
+    dated = with_parsed(marked, _nights=F.datediff(strict_date("srch_co"), strict_date("srch_ci")))
+    return dated.select(*once.columns, status.alias("status"))
+
+
+def _at_unknown_hotels(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
+    """The booked hotels that the register lacks or, if they are too many, the bookings there."""
+    booked = bookings.select("hotel_id").dropna().distinct()
+    unknown, count = materialize_counted(booked.join(never_broadcast(hotels), "hotel_id", "anti"))
+    if is_small(count):
+        return F.broadcast(unknown)
+    ids, hot = bookings.select("booking_id", "hotel_id"), is_crowded(bookings, "hotel_id")
+    there = salted_lookup(ids, unknown, ["hotel_id"], "semi", hot=hot, spread_by="booking_id")
+    return never_broadcast(there.select("booking_id").distinct())
 
 
 def store_validated_bookings(
     warehouse: Warehouse, bookings: DataFrame, hotels: DataFrame
 ) -> DataFrame:
-    """Replace ``bookings_accepted`` and ``bookings_quarantine``, and return both together.
+    """Split the :func:`judged_bookings` into ``bookings_accepted`` and ``bookings_quarantine``.
 
-    Both hold each booking once, with all columns, its ``status`` and its number of ``copies``.
-    Faults are found on four columns, so whole rows are only ever shuffled by booking, and only
-    after each task has collapsed its copies.
+    Both tables are replaced, and returned together.
     """
-    faults = materialize(booking_faults(bookings, hotels))
-    values = [F.first(name).alias(name) for name in bookings.columns if name != "booking_id"]
-    once = bookings.groupBy("booking_id").agg(*values, F.count("*").alias("copies"))
-    good = once.join(faults, "booking_id", "left_anti")
-    # Spark moves a semi join before the shuffle if, and only if, the faults fit a broadcast.
-    bad = once.join(faults, "booking_id", "left_semi").join(faults, "booking_id")
-    accepted = warehouse.overwrite("bookings_accepted", good.withColumn("status", F.lit(ACCEPTED)))
-    stored = accepted.unionByName(warehouse.overwrite("bookings_quarantine", bad))
+    judged, good = materialize(judged_bookings(bookings, hotels)), F.col("status") == ACCEPTED
+    accepted = warehouse.overwrite("bookings_accepted", judged.where(good))
+    stored = accepted.unionByName(warehouse.overwrite("bookings_quarantine", judged.where(~good)))
     counts = stored.groupBy("status").agg(
         F.count("*").alias("bookings"), F.sum("copies").alias("rows")
     )

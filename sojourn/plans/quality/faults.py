@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sojourn.operators.joins import lookup
 from sojourn.plans.readings import HOTEL_DAY, day_by_day, finite_readings
 from sojourn.sources.feeds import read_feed
-from sojourn.sources.scratch import materialize
+from sojourn.sources.scratch import materialize_counted
 
 # A day is judged by the week around it, if enough days of that week have a temperature.
 DAYS_AROUND = 3
@@ -15,7 +15,7 @@ MIN_DAYS = 3
 FAHRENHEIT_MATCH = 6.0
 
 
-def doubtful_days(readings: DataFrame, degrees: float) -> DataFrame:
+def doubtful_days(readings: DataFrame, degrees: float, days_around: int) -> DataFrame:
     """The hotel-days with a reading ``degrees`` or more from the ``typical`` temperature.
 
     That is the lower median of the week's daily temperatures, which a lone fault cannot move.
@@ -23,7 +23,7 @@ def doubtful_days(readings: DataFrame, degrees: float) -> DataFrame:
     days = readings.groupBy(HOTEL_DAY).agg(
         F.max("temperature").alias("highest"), F.min("temperature").alias("lowest")
     )
-    week = F.collect_list("highest").over(day_by_day().rangeBetween(-DAYS_AROUND, DAYS_AROUND))
+    week = F.collect_list("highest").over(day_by_day().rangeBetween(-days_around, days_around))
     middle = F.floor((F.size("week") - 1) / 2).cast("int")
     farthest = F.greatest(F.col("highest") - F.col("typical"), F.col("typical") - F.col("lowest"))
     return (
@@ -34,7 +34,9 @@ def doubtful_days(readings: DataFrame, degrees: float) -> DataFrame:
     )
 
 
-def faulty_readings(weather: DataFrame, degrees: float = 15.0) -> DataFrame:
+def faulty_readings(
+    weather: DataFrame, degrees: float = 15.0, days_around: int = DAYS_AROUND
+) -> DataFrame:
     """Each distinct faulty value of a hotel-day, with its ``fault`` and any ``repaired`` value.
 
     Repeats are counted before the join. If the doubtful days fit a broadcast, as they mostly do,
@@ -42,7 +44,8 @@ def faulty_readings(weather: DataFrame, degrees: float = 15.0) -> DataFrame:
     """
     by_value = finite_readings(weather).groupBy(*HOTEL_DAY, "temperature")
     values = by_value.agg(F.count("*").alias("readings"))
-    doubtful = materialize(doubtful_days(finite_readings(weather), degrees))
+    days = materialize_counted(doubtful_days(finite_readings(weather), degrees, days_around))
+    doubtful = days.join_side()
     celsius = (F.col("temperature") - 32) * 5 / 9
     was_fahrenheit = F.abs(celsius - F.col("typical")) <= FAHRENHEIT_MATCH
     return (
@@ -55,11 +58,12 @@ def faulty_readings(weather: DataFrame, degrees: float = 15.0) -> DataFrame:
 
 
 def diagnose_faulty_readings(
-    spark: SparkSession, data_dir: str, *, degrees: float = 15.0
+    spark: SparkSession, data_dir: str, *, degrees: float = 15.0, days_around: int = DAYS_AROUND
 ) -> DataFrame:
     """List readings far from their hotel's week, telling Fahrenheit values from spikes.
 
     One such reading is enough to put a hotel at the top of the range report. The list says what
     to ask the supplier for: a converted value where there is one, and otherwise a withdrawal.
+    More than ``days_around`` faulty days in a row outvote the sound ones, and need a larger value.
     """
-    return faulty_readings(read_feed(spark, data_dir, "hotel_weather"), degrees)
+    return faulty_readings(read_feed(spark, data_dir, "hotel_weather"), degrees, days_around)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from sojourn.plans.quality.cleaning import (
     clean_daily_weather,
+    judged_bookings,
     store_validated_bookings,
     validate_bookings,
 )
 from sojourn.plans.quality.faults import faulty_readings
 from sojourn.plans.quality.profile import profile_columns
 from sojourn.sources.feeds import FEEDS, SchemaMismatch, read_feed
-from tests.comparing import ask, assert_same_rows, rows_of
+from tests.comparing import ask, assert_matches_sql, assert_same_rows, rows_of
+from tests.inspecting import plan_of
 from tests.made_up import feed_frame, frame, reading, write_feeds
 
 
@@ -27,6 +29,20 @@ def test_every_booking_is_stored_whole_in_exactly_one_table(spark, warehouse, aw
     assert rows_of(counted) == ask(awkward_dir, "SELECT count(*) FROM bookings")
 
 
+def test_whole_bookings_are_scanned_and_shuffled_once_without_any_broadcast(
+    large_data_spark, awkward_dir, capsys
+):
+    feeds = (read_feed(large_data_spark, awkward_dir, feed) for feed in ("bookings", "hotels"))
+    judged = judged_bookings(*feeds)
+    assert "Broadcast" not in plan_of(judged)
+    judged.explain("formatted")
+    steps = [step.partition(") ")[2] for step in capsys.readouterr().out.split("\n\n")]
+    assert sum(step.startswith("Scan") and "guest_note" in step for step in steps) == 1
+    assert sum(step.startswith("Exchange") and step.count("#") > 15 for step in steps) == 1
+    statuses = judged.select("booking_id", "status", "copies")
+    assert_matches_sql(statuses, validate_bookings, awkward_dir)
+
+
 def test_validation_names_a_column_of_the_wrong_type(spark, warehouse, awkward_dir):
     bookings = read_feed(spark, awkward_dir, "bookings").withColumn("hotel_id", F.lit("7"))
     with pytest.raises(SchemaMismatch, match="hotel_id must be bigint but is string"):
@@ -61,6 +77,13 @@ def test_faults_are_told_apart_and_their_sound_neighbours_left_alone(spark):
     )
 
 
+def test_a_run_of_faults_is_found_with_a_wider_window(spark):
+    days = [reading("1", f"2023-07-{d}", 68.0 if 18 <= d < 23 else 20.0) for d in range(10, 31)]
+    weather = feed_frame(spark, "hotel_weather", days)
+    assert faulty_readings(weather).isEmpty()
+    assert_same_rows(faulty_readings(weather, days_around=5).select("repaired"), [(20.0,)] * 5)
+
+
 def test_a_table_without_rows_is_profiled_too(spark):
     profile = profile_columns(frame(spark, "text string, number double", []))
     assert_same_rows(profile, [("text", 0, 0, 0, 0, None), ("number", 0, 0, 0, None, None)])
