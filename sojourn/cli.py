@@ -1,4 +1,4 @@
-"""The command line: ``python -m sojourn run | job | stream | sql | list``."""
+"""The command line: ``python -m sojourn run | job | stream | sql | convert | list``."""
 
 import argparse
 import inspect
@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from sojourn.functions.months import register_stay_months
+from sojourn.functions.months import register_stay_months, register_visited_months
 from sojourn.jobs import JOBS
 from sojourn.plans.reports.run import reports, run_reports
+from sojourn.plans.upkeep.formats import convert_tables
 from sojourn.session import session_builder
-from sojourn.sources.feeds import FEEDS, read_as_delivered, read_feed, read_files
+from sojourn.sources.feeds import FEEDS, read_as_delivered, read_feed
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.intake import BookingIngest, BusiestHotels, WeeklyBookings
 from sojourn.streaming.live import LiveBookings
@@ -56,11 +57,9 @@ def _run(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
 
     def delivered(feed: str, path: str | None, file_format: str | None) -> DataFrame:
-        if path:
-            return read_files(warehouse.spark, path, file_format or "parquet")
-        if not options.input:
+        if not (path or options.input):
             raise ValueError(f"Give --input, or the path of the {feed} files")
-        return read_as_delivered(warehouse.spark, options.input, feed, file_format)
+        return read_as_delivered(warehouse.spark, options.input, feed, file_format, path)
 
     sizes = run_reports(
         warehouse,
@@ -102,16 +101,22 @@ def _sql(options: argparse.Namespace) -> None:
     log.info("Tables: %s", ", ".join(warehouse.register_all()))
     warehouse.make_current()
     register_stay_months(warehouse.spark, strict=options.strict)
+    register_visited_months(warehouse.spark, strict=options.strict)
     _show(options.query, warehouse.spark.sql(options.query), options.rows)
 
 
+def _convert(options: argparse.Namespace) -> None:
+    converted = convert_tables(_warehouse(options), options.to)
+    print(f"Converted to {options.to}: {', '.join(converted) or 'nothing'}")
+
+
 def _list(options: argparse.Namespace) -> None:
     if options.name:
         job = JOBS[options.name]
         print(inspect.getdoc(job))
         for name, default in _defaults(job).items():
-            text = default if isinstance(default, str | datetime) else json.dumps(default)
-            print(f"  --set '{name}={text}'")
+            text = default if isinstance(default, str | datetime | None) else json.dumps(default)
+            print(f"  --set '{name}={text or ''}'")
         return
     for name, job in JOBS.items():
         print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
@@ -132,7 +137,7 @@ def _defaults(target: Callable) -> dict[str, object]:
     return {
         name: parameter.default
         for name, parameter in inspect.signature(target).parameters.items()
-        if parameter.default not in (parameter.empty, None)
+        if parameter.default is not parameter.empty and name != "warehouse"
     }
 
 
@@ -148,7 +153,7 @@ def _settings(target: Callable, assignments: Sequence[str]) -> dict[str, object]
             instant = datetime.fromisoformat(text)
             settings[name] = instant.replace(tzinfo=instant.tzinfo or UTC)
         else:
-            settings[name] = text if isinstance(defaults[name], str) else json.loads(text)
+            settings[name] = text if isinstance(defaults[name], str | None) else json.loads(text)
     return settings
 
 
@@ -156,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     storage = argparse.ArgumentParser(add_help=False)
     storage.add_argument("--output", required=True, help="folder for the stored tables")
     storage.add_argument("--database", default="sojourn", help="database that lists them")
-    storage.add_argument("--table-format", default="parquet", help="their file format")
+    storage.add_argument("--table-format", help="for tables written whole; else they keep theirs")
 
     tuning = argparse.ArgumentParser(add_help=False)
     tuning.add_argument(
@@ -191,11 +196,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(command=_stream)
 
     sql = commands.add_parser("sql", parents=[storage], help="query the stored tables")
-    sql.add_argument("query", help="Spark SQL, which may call stay_months(check_in, check_out)")
-    sql.add_argument("--strict", action="store_true", help="let stay_months fail on bad dates")
+    sql.add_argument("query", help="Spark SQL, which may call stay_months and visited_months")
+    sql.add_argument("--strict", action="store_true", help="let those two fail on bad dates")
     sql.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     sql.set_defaults(command=_sql)
 
+    convert = commands.add_parser("convert", parents=[storage], help="change all tables' format")
+    convert.add_argument("to", metavar="FORMAT", help="such as orc, avro or parquet")
+    convert.set_defaults(command=_convert)
+
     listing = commands.add_parser("list", help="list the jobs, or describe one")
     listing.add_argument("name", nargs="?", choices=JOBS, metavar="NAME")
     listing.set_defaults(command=_list)

@@ -17,7 +17,10 @@ _STAY_MONTHS_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(check_in STRING, check_out STRING)
 RETURNS ARRAY<STRING>
 COMMENT 'The yyyy-MM months of a stay, from check-in to check-out'
-RETURN CASE
+RETURN {months}
+"""
+
+_MONTH_LIST = """CASE
     WHEN check_in RLIKE r'{date}' AND check_out RLIKE r'{date}' THEN CASE
         WHEN startswith(check_out, left(check_in, 7)) THEN array(left(check_in, 7))
         WHEN check_out < check_in THEN array()
@@ -33,6 +36,13 @@ RETURN CASE
 END
 """
 
+_VISITED_MONTHS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(check_in STRING, check_out STRING)
+RETURNS TABLE (month_visited STRING)
+COMMENT 'A row for each yyyy-MM month of a stay, from check-in to check-out'
+RETURN SELECT explode({months}) AS month_visited
+"""
+
 
 def month_number(day: ColumnOrName) -> Column:
     """The month number of a date."""
@@ -79,8 +89,19 @@ def register_stay_months(
     too, or fail the query if ``strict``. The body is SQL, so Spark inlines it into each query.
     Spark allows no such function inside ``explode``: select the list first, then explode it.
     """
-    spark.sql(
-        _STAY_MONTHS_FUNCTION.format(
-            name=name.replace("`", "``"), date=VISIT_DATE, blank=BLANK, strict=strict
-        )
-    )
+    spark.sql(_definition(_STAY_MONTHS_FUNCTION, name, strict))
+
+
+def register_visited_months(
+    spark: SparkSession, name: str = "visited_months", *, strict: bool = False
+) -> None:
+    """Register :func:`register_stay_months` as a table function, with a row per month.
+
+    It is joined as ``FROM bookings, LATERAL visited_months(srch_ci, srch_co)``.
+    """
+    spark.sql(_definition(_VISITED_MONTHS_FUNCTION, name, strict))
+
+
+def _definition(statement: str, name: str, strict: bool) -> str:
+    months = _MONTH_LIST.format(date=VISIT_DATE, blank=BLANK, strict=strict)
+    return statement.format(name=name.replace("`", "``"), months=months)

@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sojourn.plans.changes import bookings, corrections, history, reload
-from sojourn.plans.demand import guests, occupancy, rankings
-from sojourn.plans.models import cancellation, climate, forecast, recommend, stay_length
-from sojourn.plans.places import listings, neighbours
+from sojourn.plans.changes import bookings, corrections, history, reload, update
+from sojourn.plans.demand import cohorts, guests, occupancy, rankings, rivals
+from sojourn.plans.models import cancellation, climate, drift, forecast, recommend, stay_length
+from sojourn.plans.places import listings, neighbours, renamings
 from sojourn.plans.quality import audits, cleaning, faults, profile
 from sojourn.plans.reports import ingest, recovery, run, temperatures, trends, visits
 from sojourn.plans.summaries import sampling, sketches
+from sojourn.plans.upkeep import formats, mart, retention
 from sojourn.plans.weather import effects, series, stays
 from sojourn.streaming import intake, live, readings, sessions, stay_trends
 
@@ -27,6 +28,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         visits.busiest_hotels_per_month,
         visits.busiest_hotels_from_feed,
         visits.stay_months_sql_function,
+        visits.stay_months_table_function,
         trends.extended_stays,
         trends.extended_stay_trend_table,
         trends.extended_stay_preview,
@@ -39,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         faults.diagnose_faulty_readings,
         cleaning.validate_bookings,
         cleaning.clean_daily_weather,
+        update.update_all_reports,
         bookings.merge_booking_changes,
         bookings.refresh_visit_ranks,
         corrections.upsert_weather_corrections,
@@ -48,6 +51,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         history.booking_pace,
         history.busiest_hotels_as_of,
         reload.reload_check_in_months,
+        formats.convert_warehouse_format,
+        retention.erase_inactive_guests,
+        mart.build_stay_mart,
         rankings.busiest_hotels_with_weather,
         rankings.visit_rank_movement,
         rankings.top_ten_streaks,
@@ -58,6 +64,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         guests.overlapping_guest_stays,
         guests.guest_trips,
         guests.hotel_flow_rank,
+        cohorts.guest_return_cohorts,
+        rivals.competing_hotels,
         series.top_temperature_ranges_per_month,
         series.weather_coverage_gaps,
         series.fill_weather_gaps,
@@ -75,6 +83,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         listings.recover_weather_hotel_ids,
         listings.link_relisted_hotels,
         listings.busiest_united_hotels,
+        renamings.hotel_listing_history,
         sketches.approx_distinct_guests,
         sketches.approx_temperature_quantiles,
         sketches.approx_busiest_hotels,
@@ -86,6 +95,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stay_length.estimate_stay_length,
         cancellation.predict_cancellation,
         recommend.recommend_hotels,
+        drift.monitor_booking_drift,
         intake.stream_ingest_bookings,
         intake.stream_busiest_hotels,
         intake.stream_weekly_bookings,

@@ -18,6 +18,7 @@ from sojourn.plans.reports.visits import RANK_TABLE, busiest_hotels, store_visit
 from sojourn.sources.feeds import read_as_delivered, require_columns
 from sojourn.sources.warehouse import Warehouse
 
+MAIN_TABLES = (BOOKINGS_TABLE, WEATHER_TABLE, TEMPERATURE_TABLE, RANK_TABLE, TREND_TABLE)
 # Each report, the table that it reads and how it is taken from it.
 REPORTS = {
     "top_temperature_ranges": (TEMPERATURE_TABLE, widest_ranges),
@@ -70,6 +71,11 @@ def reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: take(warehouse.table(table)) for name, (table, take) in REPORTS.items()}
 
 
+def store_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store each of the :func:`reports` under its name."""
+    return {name: warehouse.overwrite(name, rows) for name, rows in reports(warehouse).items()}
+
+
 def run_reports(
     warehouse: Warehouse,
     bookings: DataFrame,
@@ -80,7 +86,7 @@ def run_reports(
 ) -> DataFrame:
     """Run :func:`build_tables`, store the three reports too, and count the rows of all eight."""
     outputs = build_tables(warehouse, bookings, weather, strict=strict, run_id=run_id)
-    outputs |= {name: warehouse.overwrite(name, rows) for name, rows in reports(warehouse).items()}
+    outputs |= store_reports(warehouse)
     return union_all(
         rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
         for name, rows in outputs.items()

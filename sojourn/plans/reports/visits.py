@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.functions.months import month_range, month_text, register_stay_months
+from sojourn.functions.months import (
+    month_range,
+    month_text,
+    register_stay_months,
+    register_visited_months,
+)
 from sojourn.functions.text import is_blank
 from sojourn.operators.ordering import number_rows, top_per_group
 from sojourn.plans.stays import busiest_first, visit_counts, with_visit_span
@@ -23,6 +28,14 @@ LATERAL VIEW OUTER posexplode(months) AS position, month_visited
 WHERE month_visited IS NOT NULL
 """
 
+CARRIED_VISITS = """
+SELECT hotel_id, month_visited, count(*) AS visit_count,
+    count_if(NOT startswith(srch_ci, month_visited)) AS carried_in,
+    count_if(NOT startswith(srch_co, month_visited)) AS carried_out
+FROM {bookings}, LATERAL visited_months(srch_ci, srch_co)
+GROUP BY hotel_id, month_visited
+"""
+
 
 class MalformedDates(ValueError):
     """A booking has a date that names no month, and the job was told to be strict."""
@@ -140,3 +153,15 @@ def stay_months_sql_function(
     """
     register_stay_months(spark, strict=strict)
     return spark.sql(BOOKING_MONTHS, bookings=read_feed(spark, data_dir, "bookings"))
+
+
+def stay_months_table_function(
+    spark: SparkSession, data_dir: str, *, strict: bool = False
+) -> DataFrame:
+    """Join the bookings to the SQL table function ``visited_months``, and count what carries over.
+
+    For each hotel and month, ``carried_in`` is the visits that began in an earlier month and
+    ``carried_out`` those that end in a later one.
+    """
+    register_visited_months(spark, strict=strict)
+    return spark.sql(CARRIED_VISITS, bookings=read_feed(spark, data_dir, "bookings"))

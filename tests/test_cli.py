@@ -44,6 +44,18 @@ def test_sql_finds_the_tables_of_a_run_on_files_of_any_name(awkward_dir, storage
     assert f"|{visits} visits" in capsys.readouterr().out
 
 
+def test_an_ingest_from_any_path_can_be_converted_and_queried(awkward_dir, storage, capsys):
+    source = f"source={awkward_dir}/bookings.parquet"
+    assert main(["job", "ingest_bookings", "--input", "nowhere", "--set", source, *storage]) == 0
+    assert main(["convert", "orc", *storage]) == 0
+    query = "SELECT count(*) || ' visits' FROM bookings, LATERAL visited_months(srch_ci, srch_co)"
+    assert main(["sql", query, *storage]) == 0
+    printed = capsys.readouterr().out
+    [(visits,)] = ask(awkward_dir, "SELECT count(*) FROM visits")
+    assert "Converted to orc: bookings" in printed and f"|{visits} visits" in printed
+    assert main(["sql", query, "--strict", *storage]) == 1
+
+
 def test_a_failed_stage_ends_with_a_failure_status(awkward_dir, storage, tmp_path):
     assert main(["run", "--input", str(tmp_path / "nothing"), *storage]) == 1
     assert main(["run", "--input", awkward_dir, "--strict", *storage]) == 1

@@ -19,4 +19,8 @@ def test_every_job_finishes_on_empty_feeds(cluster, empty_dir):
         outcomes = dict(zip(JOBS, pool.map(outcome, JOBS)))
     columns = len(FEEDS["bookings"]) + len(FEEDS["hotel_weather"])
     with_rows = {name: count for name, count in outcomes.items() if count}
-    assert with_rows == {"run_all_reports": 8, "profile_inputs": columns}
+    assert with_rows == {
+        "run_all_reports": 8,
+        "profile_inputs": columns,
+        "convert_warehouse_format": 7,
+    }
