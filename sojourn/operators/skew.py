@@ -58,14 +58,16 @@ def salted_lookup(
     key: Sequence[str],
     how: str = "left",
     *,
-    hot: Column,
     spread_by: str,
+    hot: Column | None = None,
 ) -> DataFrame:
     """A shuffled ``lookup`` that deals the rows of ``hot`` keys over all partitions.
 
-    ``hot`` is a condition on the key. Such rows choose a lane by the column ``spread_by``, and
-    their few matches in ``table`` are copied to every lane.
+    ``hot`` is a condition on the key; by default a sample of ``rows`` decides it by the key's first
+    column. Such rows choose a lane by the column ``spread_by``, and their few matches in ``table``
+    are copied to every lane.
     """
+    hot = is_crowded(rows, key[0]) if hot is None else hot
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.when(hot, 4 * partitions).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes) + 1)

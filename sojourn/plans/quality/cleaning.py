@@ -7,7 +7,7 @@ from sojourn.functions.columns import with_parsed
 from sojourn.functions.dates import strict_date
 from sojourn.functions.text import is_blank
 from sojourn.operators.joins import is_small, never_broadcast
-from sojourn.operators.skew import is_crowded, salted_lookup
+from sojourn.operators.skew import salted_lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import HOTEL_DAY, with_hotel_day
 from sojourn.sources.feeds import read_as_delivered, read_feed, require_columns
@@ -50,8 +50,8 @@ def _at_unknown_hotels(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     unknown, count = materialize_counted(booked.join(never_broadcast(hotels), "hotel_id", "anti"))
     if is_small(count):
         return F.broadcast(unknown)
-    ids, hot = bookings.select("booking_id", "hotel_id"), is_crowded(bookings, "hotel_id")
-    there = salted_lookup(ids, unknown, ["hotel_id"], "semi", hot=hot, spread_by="booking_id")
+    ids = bookings.select("booking_id", "hotel_id")
+    there = salted_lookup(ids, unknown, ["hotel_id"], "semi", spread_by="booking_id")
     return never_broadcast(there.select("booking_id").distinct())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_of
 from sojourn.operators.joins import broadcast_if_small, lookup, never_broadcast
-from sojourn.operators.skew import is_crowded, salted_lookup
+from sojourn.operators.skew import salted_lookup
 from sojourn.operators.unions import union_all
 from sojourn.plans.readings import finite_readings
 from sojourn.plans.reports.trends import day_totals, stay_totals
@@ -83,10 +83,9 @@ def build_stay_mart(
     publish_mart(warehouse, tables)
 
     facts, hotels, calendar = map(warehouse.table, tables)
-    hot = is_crowded(facts, "hotel_key")
     weeks = calendar.select(F.col("day").alias("check_in"), F.col("week").alias("check_in_week"))
     return (
-        salted_lookup(facts, hotels, ["hotel_key"], "inner", hot=hot, spread_by="booking_id")
+        salted_lookup(facts, hotels, ["hotel_key"], "inner", spread_by="booking_id")
         .join(broadcast_if_small(weeks, calendar.count()), "check_in")
         .select(
             *("booking_id", "hotel_key", "hotel_id", "registered", "hotel_name", "country"),

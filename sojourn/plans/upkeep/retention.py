@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.dates import strict_date, utc_day
-from sojourn.operators.skew import is_crowded, salted_lookup
+from sojourn.operators.skew import salted_lookup
 from sojourn.plans.reports.ingest import BOOKINGS_TABLE, ingest_bookings
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
@@ -29,10 +29,7 @@ def is_recent(cutoff: datetime) -> Column:
 def with_expiry(bookings: DataFrame, cutoff: datetime) -> DataFrame:
     """Add ``_expired``: neither the row nor any other of its user is recent."""
     active = bookings.where(is_recent(cutoff)).select("user_id", F.lit(True).alias("_active"))
-    hot = is_crowded(bookings, "user_id")
-    known = salted_lookup(
-        bookings, active.dropna().distinct(), ["user_id"], hot=hot, spread_by="booking_id"
-    )
+    known = salted_lookup(bookings, active.dropna().distinct(), ["user_id"], spread_by="booking_id")
     return known.withColumn("_expired", F.col("_active").isNull() & ~is_recent(cutoff))
 
 

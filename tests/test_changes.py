@@ -170,7 +170,7 @@ def test_extremes_shrink_and_vanish_while_other_months_are_left_alone(spark, war
 
 
 def test_a_refresh_carries_on_from_a_rebuild_on_a_grown_feed(spark, warehouse, tmp_path):
-    days = [reading("1", JANUARY[0], 40.0), reading("1", JANUARY[1], 2.0), reading("1", MAY[0], 7.0)]
+    days = [reading("1", *day) for day in zip(JANUARY + MAY, [40.0, 2.0, 7.0])]
     fix = [correction(1, "2023-02-01", "1", JANUARY[0], 4.0)]
     small = write_feeds(tmp_path / "small", hotel_weather=days[:1], weather_corrections=fix)
     grown = write_feeds(tmp_path / "grown", hotel_weather=days, weather_corrections=fix)
