@@ -6,7 +6,8 @@ windows with one anchor form a *stretch*. Anchors only route the work; bytes dec
 
 1. A stretch whose anchor occurs just once can neither repeat nor be repeated, and is left alone.
 2. The others are dealt by anchor into shards of equal size. Each shard feeds them in corpus
-   order, batch by batch, to a :class:`~sojourn.llm.suffix_index.SuffixIndex`.
+   order, batch by batch, to a :class:`~sojourn.llm.suffix_index.SuffixIndex`. An anchor that
+   would overfill a shard, such as a licence line, has its windows dealt one by one instead.
 3. The windows that the index had seen are merged into spans and cut from their documents.
 """
 
@@ -18,10 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from sojourn.llm.corpus import doc_id, fill, map_rows, slices, store, text_bytes
 from sojourn.llm.suffix_index import SuffixIndex, sliding
 from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.skew import salted_lookup
 
 # Anchors are found in blocks of this many windows, which keeps the work in the processor's cache.
 BLOCK_WINDOWS = 1 << 15
@@ -37,6 +40,7 @@ def remove_repeats(
     *,
     min_length: int = 100,
     shard_stretches: int = 2048,
+    hot_stretches: int = 16_384,
     batch_bytes: int = 1 << 16,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts earlier.
@@ -48,14 +52,15 @@ def remove_repeats(
 
     A null text is empty, and a short one is kept. Repeated rows are one document and get the same
     result. A null id comes first, and different texts under one id go in the order of their
-    hashes. ``shard_stretches`` and ``batch_bytes`` size the work and never change the result.
+    hashes. The other parameters size the work and never change the result.
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
     texts = docs.select(doc_id(), text_bytes()).withColumn("variant", F.xxhash64("text"))
 
-    suspects = store(_suspect_starts(texts, min_length)).rows
-    shards = (suspects.agg(F.sum(F.size("starts"))).first()[0] or 0) // shard_stretches + 1
+    suspects = store(_suspect_starts(texts, min_length, hot_stretches)).rows
+    work = F.sum(F.size("starts") + F.size("hot_starts") * (min_length // 3))
+    shards = (suspects.agg(work).first()[0] or 0) // shard_stretches + 1
     stretches = _cut_stretches(texts, suspects, min_length, shards)
     spans = store(_merged(_repeated_windows(stretches, min_length, batch_bytes))).rows
 
@@ -95,8 +100,11 @@ def stretches_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(anchors).view(np.int64)
 
 
-def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
-    """For each ``doc_id``, the ``starts`` of the stretches whose anchor occurs more than once."""
+def _suspect_starts(texts: DataFrame, length: int, hot_stretches: int) -> DataFrame:
+    """For each ``doc_id``, the ``starts`` of the stretches whose anchor occurs more than once.
+
+    Those whose anchor occurs more than ``hot_stretches`` times are also in ``hot_starts``.
+    """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, COMBINE_BYTES):
@@ -111,15 +119,29 @@ def _suspect_starts(texts: DataFrame, length: int) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "start", "anchor", "weight"])
 
     again = F.col("weight") == 0
-    scattered = F.when(again, F.hash("doc_id", "start")).otherwise(F.col("anchor"))
-    return (
+    meeting = F.when(again, F.hash("doc_id", "start")).otherwise(F.col("anchor"))
+    hot = F.col("occurrences") > hot_stretches
+    suspects = store(
         texts.select("doc_id", "text")
         .mapInArrow(list_anchors, "doc_id bigint, start int, anchor bigint, weight int")
-        .withColumn("anchor", scattered)
-        .withColumn("occurrences", F.sum("weight").over(Window.partitionBy("anchor")))
+        .withColumns({"meeting": meeting, "anchor": F.when(again, F.col("anchor"))})
+        .withColumn("occurrences", F.sum("weight").over(Window.partitionBy("meeting")))
         .where(again | (F.col("occurrences") > 1))
-        .groupBy("doc_id")
-        .agg(F.collect_set("start").alias("starts"))
+        .select(
+            "doc_id",
+            "start",
+            F.coalesce("anchor", F.when(hot, F.col("meeting"))).alias("anchor"),
+            (hot & ~again).alias("hot"),
+        )
+    ).rows
+    hot_anchors = store(suspects.where("hot").select("anchor").distinct())
+    starts = suspects.select("doc_id", "start", F.lit(None).cast("int").alias("hot_start"))
+    if hot_anchors.size:
+        named = suspects.dropna(subset="anchor")
+        at_hot = salted_lookup(named, hot_anchors.rows, ["anchor"], "semi", spread_by="doc_id")
+        starts = starts.union(at_hot.select("doc_id", "start", "start"))
+    return starts.groupBy("doc_id").agg(
+        F.collect_set("start").alias("starts"), F.collect_set("hot_start").alias("hot_starts")
     )
 
 
@@ -127,28 +149,50 @@ def _cut_stretches(texts: DataFrame, suspects: DataFrame, length: int, shards: i
     """The suspect stretches with their ``shard`` and ``content``.
 
     One that its task has already met at an earlier place needs no index. It travels without
-    content, to any shard, so a passage that fills a third of the corpus makes no shard hot.
+    content, to any shard, so copies that fill a third of the corpus make no shard hot.
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         earliest: dict[bytes, tuple] = {}
-        for doc, variant, text, wanted in rows:
-            starts, anchors = stretches_of(text, length)
-            ends = np.append(starts[1:] + (length - 1), len(text))
-            chosen = np.flatnonzero(np.isin(starts, wanted))
-            for start, end, anchor in zip(*(v[chosen].tolist() for v in (starts, ends, anchors))):
-                if len(earliest) * length > COMBINE_BYTES:
-                    earliest.clear()
-                content, place = text[start:end], (doc is not None, doc, variant, start)
-                if earliest.get(content, place) < place:
+
+        def met_earlier(content: bytes, place: tuple) -> bool:
+            if earliest.get(content, place) < place:
+                return True
+            if len(earliest) * length > COMBINE_BYTES:
+                earliest.clear()
+            earliest[content] = place
+            return False
+
+        for doc, variant, text, wanted, hot in rows:
+            waiting = _chosen_stretches(text, length, wanted, hot)
+            while waiting:
+                start, end, route = waiting.pop()
+                content = text[start:end]
+                if met_earlier(content, (doc is not None, doc, variant, start)):
                     yield (variant + (doc or 0)) % shards, doc, variant, start, end, None
-                elif earliest.get(content) != place:
-                    earliest[content] = place
-                    yield (anchor >> 16) % shards, doc, variant, start, end, content
+                elif route is None:
+                    waiting += _single_windows(text, start, end, length)
+                else:
+                    yield route % shards, doc, variant, start, end, content
 
     chosen = lookup(texts, never_broadcast(suspects), ["doc_id"], "inner")
     schema = "shard bigint, doc_id bigint, variant bigint, start int, end int, content binary"
-    return map_rows(chosen.select(*_DOCUMENT, "text", "starts"), cut, schema, 8192)
+    return map_rows(chosen.select(*_DOCUMENT, "text", "starts", "hot_starts"), cut, schema, 8192)
+
+
+def _chosen_stretches(text: bytes, length: int, wanted: list[int], hot: list[int]) -> list[tuple]:
+    """Start, end and route of the stretches that are wanted, last first; hot ones have no route."""
+    starts, anchors = stretches_of(text, length)
+    ends = np.append(starts[1:] + (length - 1), len(text))
+    routes = np.where(np.isin(starts, hot), None, anchors >> 16) if hot else anchors >> 16
+    chosen = np.flatnonzero(np.isin(starts, wanted))[::-1]
+    return list(zip(*(column[chosen].tolist() for column in (starts, ends, routes))))
+
+
+def _single_windows(text: bytes, start: int, end: int, length: int) -> Iterator[tuple]:
+    """The windows of a stretch as stretches of their own, last first, routed by their bytes."""
+    for at in reversed(range(start, end - length + 1)):
+        yield at, at + length, xxh3_64_intdigest(text[at : at + length])
 
 
 def _repeated_windows(stretches: DataFrame, length: int, batch_bytes: int) -> DataFrame:

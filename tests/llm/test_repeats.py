@@ -65,8 +65,8 @@ def test_the_first_occurrence_stays_and_a_shorter_repeat_too(spark):
     assert_same_rows(result, [(1, passage), rows[2], (3, "<>"), (4, "a")])
 
 
-@pytest.mark.parametrize("length", [8, 21, 100])
-def test_overlapping_and_hot_passages_over_many_shards_and_levels(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, hot", [(8, 10**6), (21, 12), (100, 10**6), (100, 5)])
+def test_overlapping_and_hot_passages_over_many_shards_and_levels(spark, monkeypatch, length, hot):
     monkeypatch.setattr(repeats, "BLOCK_WINDOWS", 257)
     monkeypatch.setattr(repeats, "COMBINE_BYTES", 3000)
     dice = random.Random(length)
@@ -75,8 +75,22 @@ def test_overlapping_and_hot_passages_over_many_shards_and_levels(spark, monkeyp
     rows += [(n, parts[0] * 3) for n in range(80, 120)]
     dice.shuffle(rows)
     docs = documents(spark, rows, 5)
-    result = remove_repeats(docs, min_length=length, shard_stretches=300, batch_bytes=900)
-    assert_same_rows(result, brute_force(rows, length))
+    sizes = dict(shard_stretches=300, hot_stretches=hot, batch_bytes=900)
+    assert_same_rows(remove_repeats(docs, min_length=length, **sizes), brute_force(rows, length))
+
+
+def test_a_short_line_in_every_document_overfills_no_shard(spark, monkeypatch):
+    largest, scan = [], repeats._repeated_windows
+
+    def measured(stretches, *sizes):
+        largest.append(max(row[1] for row in stretches.groupBy("shard").count().collect()))
+        return scan(stretches, *sizes)
+
+    monkeypatch.setattr(repeats, "_repeated_windows", measured)
+    rows = [(n, f"{prose(n, 20)} {prose(0, 20)[:90]} {prose(n + 999, 20)}") for n in range(1, 600)]
+    result = remove_repeats(documents(spark, rows), shard_stretches=50, hot_stretches=50)
+    assert_same_rows(result, brute_force(rows, 100))
+    assert largest[0] < 200
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
