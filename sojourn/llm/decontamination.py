@@ -13,19 +13,23 @@ item in a long document the Jaccard similarity is next to nothing, so the search
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import with_parsed
 from sojourn.llm.corpus import doc_id, store, whole_text, without
-from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.joins import is_small, lookup, never_broadcast
 from sojourn.operators.ordering import top_per_group
+from sojourn.operators.skew import is_crowded, salted_lookup
 from sojourn.sources.scratch import Stored
 
 WORD = r"[a-z0-9\p{L}\p{M}\p{N}]++"
 # A candidate shares at least this many hashes with a signature, unless the item has fewer.
 AGREEMENTS = 3
+# Signatures too many to broadcast are summed up in a bitmap of this many 64-bit words.
+BITMAP_WORDS = 1 << 19
 
 _DOCUMENT = ["doc_id", "variant"]
 
@@ -52,10 +56,18 @@ def contained_items(
 
     signatures = store(_signatures(shingles, threshold))
     candidates = store(_candidates(texts, signatures, shingle_words))
-    verified = _verified(texts, candidates, shingles, shingle_words)
-    ids = never_broadcast(named.select("passage", "item_id").distinct())
+    per_passage = partial(
+        salted_lookup,
+        key=["passage"],
+        how="inner",
+        spread_by="doc_id",
+        hot=is_crowded(candidates.rows, "passage"),
+    )
+    suspects = lookup(texts, candidates.join_side(), _DOCUMENT, "left_semi")
+    verified = _containments(suspects, per_passage(candidates.rows, shingles), shingle_words)
+    ids = named.select("passage", "item_id").distinct()
     return (
-        lookup(verified.where(F.col("containment") >= threshold), ids, ["passage"], "inner")
+        per_passage(verified.where(F.col("containment") >= threshold), ids)
         .groupBy("doc_id", "item_id")
         .agg(F.max("containment").alias("containment"))
     )
@@ -129,11 +141,12 @@ def _signatures(shingles: DataFrame, threshold: float) -> DataFrame:
 def _candidates(texts: DataFrame, signatures: Stored, shingle_words: int) -> DataFrame:
     """The documents and passages that agree on enough of a signature."""
     ceiling = signatures.rows.agg(F.max("hash")).first()[0]
+    hashed = _shingled(texts, shingle_words, hash=F.xxhash64)
+    sketches = hashed.select(*_DOCUMENT, "n_shingles", "hash").where(F.col("hash") <= ceiling)
+    if not is_small(signatures.size):
+        sketches = _in_bitmap(sketches, signatures.rows)
     return (
-        _shingled(texts, shingle_words, hash=F.xxhash64)
-        .select(*_DOCUMENT, "n_shingles", "hash")
-        .where(F.col("hash") <= F.lit(ceiling))
-        .join(signatures.join_side(), "hash")
+        sketches.join(signatures.join_side(), "hash")
         .where(F.col("n_shingles") >= F.col("shortest"))
         .groupBy(*_DOCUMENT, "passage", "needed")
         .agg(F.count_distinct("hash").alias("agreements"))
@@ -142,13 +155,18 @@ def _candidates(texts: DataFrame, signatures: Stored, shingle_words: int) -> Dat
     )
 
 
-def _verified(
-    texts: DataFrame, candidates: Stored, shingles: DataFrame, shingle_words: int
-) -> DataFrame:
-    """The exact ``containment`` of every candidate. A document is shingled once for all of its."""
-    suspects = lookup(texts, candidates.join_side(), _DOCUMENT, "left_semi")
+def _in_bitmap(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Drop most hashes that no signature has, by a broadcast of fixed size, before any shuffle."""
+    word = F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    bitmap = signatures.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return sketches.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _containments(suspects: DataFrame, sought: DataFrame, shingle_words: int) -> DataFrame:
+    """The share of the shingles ``sought`` in a document that it has, for each of its passages."""
     present = _shingled(suspects, shingle_words, shingle=_spelt).select(*_DOCUMENT, "shingle")
-    sought = candidates.rows.join(never_broadcast(shingles), "passage")
     found = lookup(sought, never_broadcast(present), [*_DOCUMENT, "shingle"], "left_semi")
     return found.groupBy(*_DOCUMENT, "passage", "size").agg(
         (F.count("*") / F.col("size")).alias("containment")
