@@ -126,7 +126,7 @@ class CurrentMonthlyExtremes:
     """The main run's table ``hotel_weather_temp``, kept current by recomputing hotel-months.
 
     Its readings are kept by month in ``hotel_weather_temp_readings``, so that a refresh does not
-    scan the feed. They are taken from the feed again whenever another job has rebuilt the table.
+    scan the feed. They are taken from the feed again whenever another job has written the table.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -142,18 +142,19 @@ class CurrentMonthlyExtremes:
     def refresh(self, weather: DataFrame, corrections: DataFrame) -> None:
         """Recompute the months of the ``corrections`` that were not applied before.
 
-        A correction counts as applied only in the last step, so a failed refresh can be repeated.
+        The last step notes which edition of the table the readings belong to, so a refresh that
+        failed is repeated from the feeds.
         """
-        rebuilt = not self.table.is_in_blocks
-        if rebuilt:
+        outdated = self.readings.applied.last_batch != self.table.edition.number
+        if outdated:
             self.readings.start_over(weather)
         effective, count = materialize_counted(
             self.readings.effective(corrections.where(names_a_day()))
         )
-        if count or rebuilt:
+        if count or outdated:
             extremes = corrected_extremes(self.table, self.readings.table, effective)
             self.table.replace(touched_months(effective), extremes)
-            self.readings.commit(effective, revisions(effective))
+            self.readings.commit(effective, revisions(effective), self.table.edition.number)
 
 
 def restated_means(bookings: DataFrame, weather: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -245,8 +246,8 @@ def refresh_monthly_temperatures(
 
     The table ends up as if it had been rebuilt from the corrected readings, so a range can shrink
     and a month whose readings were all withdrawn disappears. Without ``reload``, the table is
-    carried on from whichever job wrote it last. A rebuild knows no correction, so after one the
-    feed must hold all corrections so far.
+    carried on from whichever job wrote it last. The feeds must hold all readings and corrections
+    so far, but are worked through in full only after another job's write or a failure.
     """
     weather = read_feed(spark, data_dir, "hotel_weather")
     extremes = CurrentMonthlyExtremes(warehouse or Warehouse.temporary(spark))

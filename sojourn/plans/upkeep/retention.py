@@ -73,7 +73,7 @@ def erase_inactive_guests(
     A guest is active if any of their bookings was made, begins or ends at or after ``cutoff``.
     The rows of all others lose their user, country, distance and note, and are marked ``erased``.
     Hotels and dates stay, so no report changes. The feed is ingested first if the warehouse has
-    no bookings, and is never altered.
+    no bookings, and is never altered. Tables that other jobs made from the feed are not touched.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     if not warehouse.edition(BOOKINGS_TABLE):

@@ -87,6 +87,16 @@ def register_view(spark: SparkSession, view: str, query: str) -> None:
     spark.sql(f"CREATE VIEW {view} AS {query}")
 
 
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """A property of a registered table, if it is set."""
+    return describe_table(spark, table).get("table_properties", {}).get(name)
+
+
+def set_table_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    """Note a property in a table's entry in the catalog."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({literal(name)} = {literal(value)})")
+
+
 def list_partitions(spark: SparkSession, table: str) -> list[str]:
     """A table's partitions, written as ``column=value/column=value``."""
     return [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
@@ -101,7 +111,7 @@ def move_partitions(
     for partition, location in after.items():
         if before.get(partition, location) != location:
             spark.sql(f"ALTER TABLE {table} {_spec(partition)} SET LOCATION {literal(location)}")
-    if dropped := [_spec(partition) for partition in before.keys() - after if partition]:
+    if dropped := [_spec(partition) for partition in before.keys() - after]:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")
 
 

@@ -87,13 +87,14 @@ class Warehouse:
 
     def edition(self, name: str) -> Edition | None:
         """The latest published edition of a table, registered if it was not; None if absent."""
-        notes = self.folder.names(f"{EDITIONS}/{name}")
-        numbers = [int(note.removeprefix(COMPLETE)) for note in notes if note.startswith(COMPLETE)]
-        if not numbers:
+        known, notes = self._registered.get(name), f"{EDITIONS}/{name}"
+        if known and not self.folder.exists(f"{notes}/{COMPLETE}{known.number + 1}"):
+            return known
+        marks = [note for note in self.folder.names(notes) if note.startswith(COMPLETE)]
+        if not marks:
             return None
-        if name not in self._registered or self._registered[name].number != max(numbers):
-            described = self.folder.read(f"{EDITIONS}/{name}/{max(numbers) % 2}.json")
-            self._register(name, Edition(**json.loads(described)))
+        number = max(int(mark.removeprefix(COMPLETE)) for mark in marks)
+        self._register(name, Edition(**json.loads(self.folder.read(f"{notes}/{number % 2}.json"))))
         return self._registered[name]
 
     def format_of(self, name: str) -> str:
@@ -219,26 +220,31 @@ class Warehouse:
         return {at: self.folder.child(f"{name}/{edition.folder(at)}") for at in edition.sides}
 
     def _register(self, name: str, edition: Edition) -> None:
-        table, locations = self.qualified(name), self._locations(name, edition)
         is_new = catalog.register_table(
             self.spark,
-            table,
-            locations.pop(WHOLE, None) or self.folder.make(name),
+            self.qualified(name),
+            self._locations(name, edition).get(WHOLE) or self.folder.make(name),
             edition.table_format,
             schema=StructType.fromDDL(edition.columns),
             partition_by=edition.partition_by,
         )
         if edition.partition_by:
-            known = self._registered.get(name)
-            if is_new:
-                before = {}
-            elif known and known.number == edition.number - 1:
-                before = self._locations(name, known)
-            else:
-                before = dict.fromkeys(catalog.list_partitions(self.spark, table))
-            catalog.move_partitions(self.spark, table, before, locations)
+            self._register_partitions(name, edition, is_new)
         self._registered[name] = edition
 
+    def _register_partitions(self, name: str, edition: Edition, is_new: bool) -> None:
+        """Move only what differs from the edition that the catalog shows, if that one is known."""
+        table, folder = self.qualified(name), self.folder.child(name)
+        known = {f"{folder}@{e.number}": e for e in (self._registered.get(name), edition) if e}
+        if is_new:
+            before = {}
+        elif shown := known.get(catalog.table_property(self.spark, table, "edition")):
+            before = self._locations(name, shown)
+        else:
+            before = dict.fromkeys(catalog.list_partitions(self.spark, table))
+        catalog.move_partitions(self.spark, table, before, self._locations(name, edition))
+        catalog.set_table_property(self.spark, table, "edition", f"{folder}@{edition.number}")
+
     def _register_view(self, name: str, query: str) -> None:
         query = query.format(database=catalog.quoted(self.database))
         catalog.register_view(self.spark, self.qualified(name), query)

@@ -17,6 +17,7 @@ from sojourn.plans.changes.corrections import (
 )
 from sojourn.plans.changes.history import busiest_hotels_as_of
 from sojourn.plans.changes.reload import reload_check_in_months, reload_months, store_by_month
+from sojourn.plans.changes.update import update_all_reports
 from sojourn.plans.reports.temperatures import TEMPERATURE_TABLE, monthly_temperature_table
 from sojourn.sources.incremental import ID_BLOCK_BITS
 from tests.comparing import assert_same_rows, rows_of
@@ -182,6 +183,15 @@ def test_a_refresh_carries_on_from_a_rebuild_on_a_grown_feed(spark, warehouse, t
         assert_same_rows(extremes, [(1, 4.0, 2.0), (5, 7.0, 7.0)])
 
 
+def test_a_refresh_carries_on_from_the_scheduled_update(spark, warehouse, tmp_path):
+    days = [reading("1", *day) for day in zip(JANUARY, [40.0, 2.0])]
+    fixes = [correction(n, "2023-02-01", "1", JANUARY[0], 4.0 + n) for n in range(2)]
+    for known, job in enumerate([update_all_reports, refresh_monthly_temperatures], 1):
+        feeds = write_feeds(tmp_path / "in", hotel_weather=days, weather_corrections=fixes[:known])
+        job(spark, feeds, warehouse, reload=False)
+    assert warehouse.table(TEMPERATURE_TABLE).select("max_temp", "min_temp").collect() == [(5, 2)]
+
+
 def test_a_scheduled_reload_writes_only_its_months(spark, warehouse, tmp_path):
     store_by_month(warehouse, feed_frame(spark, "bookings", [booking(1, 1, *JANUARY)] * 2))
     feeds = write_feeds(tmp_path / "in", bookings=[booking(2, 1, *MAY), booking(3, 1, *MARCH)] * 2)
