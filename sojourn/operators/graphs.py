@@ -1,11 +1,13 @@
 """Connected groups and PageRank, as repeated joins over tables of edges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.operators.joins import lookup
 from sojourn.operators.unions import union_all
-from sojourn.sources.scratch import materialize, materialize_counted
+from sojourn.sources.scratch import Stored, materialize, materialize_counted
 
 # A node with more outgoing edges than this is joined in several lanes.
 EDGES_PER_LANE = 100_000
@@ -13,17 +15,16 @@ EDGES_PER_LANE = 100_000
 ITERATIONS_PER_CUT = 5
 
 
-def connected_groups(members: DataFrame, links: DataFrame, *, keep_node: bool = False) -> DataFrame:
+def connected_groups(members: DataFrame, links: DataFrame) -> DataFrame:
     """Group members whose nodes are connected, over chains of any length.
 
-    ``members`` has a ``member`` and its ``node``; ``links`` has the nodes ``a`` and ``b``.
-    Returns each ``member``, with its ``node`` if asked, ``group_id``, the smallest member of its
-    group, and ``group_size``.
+    ``members`` has a unique ``member`` and its ``node``; ``links`` has the nodes ``a`` and ``b``.
+    Returns each ``member`` with ``group_id``, the smallest member of its group, and
+    ``group_size``.
     """
-    kept = ["member", "node"] if keep_node else ["member"]
     labelled = materialize(
-        lookup(members, _component_labels(links), ["node"]).select(
-            *kept, F.coalesce("label", "node").alias("label")
+        lookup(members, component_labels(links, _neighbouring_leaders), ["node"]).select(
+            "member", F.coalesce("label", "node").alias("label")
         )
     )
     groups = labelled.groupBy("label").agg(
@@ -32,27 +33,27 @@ def connected_groups(members: DataFrame, links: DataFrame, *, keep_node: bool =
     return lookup(labelled, groups, ["label"]).drop("label")
 
 
-def _component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, leaders: Callable[[Stored, int], DataFrame]) -> DataFrame:
     """Give each linked ``node`` the ``label`` of its component, which is one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node merges into the
-    neighbour, or itself, with the lowest hash. The graph shrinks by a constant factor per pass
-    even along a chain, and no pass adds an edge.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass, ``leaders``
+    merges every node into the one with the lowest hash among at least itself and its neighbours.
+    The graph shrinks by a constant factor even along a chain, and no pass adds an edge.
     """
     merges = []
     while True:
         links, remaining = materialize_counted(_distinct_links(links))
         if not remaining:
             break
-        merges.append(_leaders(links, seed=len(merges)))
+        merges.append(leaders(Stored(links, remaining), len(merges)))
         for end, other in ("ab", "ba"):
             relabelled = lookup(links, merges[-1].toDF(end, "label"), [end])
             links = relabelled.select(F.col("label").alias(end), other)
 
     # Follow the merges backwards, from the last and smallest pass to the original nodes.
     labels = merges.pop() if merges else links.toDF("node", "label")
-    for leaders in reversed(merges):
-        labels = lookup(leaders, labels.toDF("label", "final"), ["label"]).select(
+    for merge in reversed(merges):
+        labels = lookup(merge, labels.toDF("label", "final"), ["label"]).select(
             "node", F.coalesce("final", "label").alias("label")
         )
     return labels
@@ -62,15 +63,20 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """The ``label`` into which each ``node`` merges in one pass."""
+def draw(node: str, seed: int) -> Column:
+    """The hash of a node in one pass of :func:`component_labels`."""
+    return F.xxhash64(F.lit(f"pass {seed}"), node)
+
+
+def best_offers(offers: DataFrame, seed: int) -> DataFrame:
+    """Of the ``label`` values offered to each ``node``, the one with the lowest hash."""
+    return offers.groupBy("node").agg(F.min_by("label", draw("label", seed)).alias("label"))
 
-    def draw(node: str) -> Column:
-        return F.xxhash64(F.lit(f"pass {seed}"), node)
 
-    winner = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("label"))
-    return offers.groupBy("node").agg(F.min_by("label", draw("label")).alias("label"))
+def _neighbouring_leaders(links: Stored, seed: int) -> DataFrame:
+    winner = F.when(draw("a", seed) < draw("b", seed), F.col("a")).otherwise(F.col("b"))
+    ends = F.explode(F.array("a", "b")).alias("node")
+    return best_offers(links.rows.select(ends, winner.alias("label")), seed)
 
 
 def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
