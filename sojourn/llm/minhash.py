@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from sojourn.llm.components import Forest, document_groups, node_labels
 from sojourn.llm.corpus import doc_id, map_rows, store, text_bytes
-from sojourn.llm.shingles import Forest, word_runs
-from sojourn.operators.graphs import connected_groups
+from sojourn.llm.shingles import word_runs
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import drop_copies
+from sojourn.operators.skew import salted_lookup
 from sojourn.sources.scratch import Stored
 
 # With 21 bands of 6, texts with a similarity of 0.8 meet in 998 of 1000 cases.
@@ -121,23 +122,24 @@ def near_duplicate_classes(
 
     followers = store(_followers(banded)).rows
     links = verify(store(_beside_leaders(followers))).rows
-    nodes = followers.selectExpr("node AS member", "node").distinct()
-    classes = connected_groups(nodes, links).selectExpr("member AS node", "group_id AS known")
-    apart = store(_in_tiles(lookup(followers, never_broadcast(classes), ["node"]), tile_rows))
+    labelled = lookup(followers, never_broadcast(node_labels(links)), ["node"])
+    known = store(labelled.select("bucket", "node", F.coalesce("label", "node").alias("known")))
+    apart = store(_in_tiles(known.rows, tile_rows))
     if apart.size:
         links = links.union(verify(apart).rows)
-    groups = connected_groups(banded.selectExpr("doc_id AS member", "node"), links)
+    groups = document_groups(banded.select("doc_id", "node"), links).drop("node")
     return groups.toDF("doc_id", "class_id", "class_size")
 
 
 def _followers(banded: DataFrame) -> DataFrame:
     """Each ``node`` of each ``bucket`` but the smallest, which is its ``leader``."""
-    placed = banded.select("node", F.explode("buckets").alias("bucket"))
+    placed = drop_copies(banded, "node").select("node", F.explode("buckets").alias("bucket"))
     leaders = placed.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.max("node").alias("last")
     )
-    shared = never_broadcast(leaders.where("leader != last").drop("last"))
-    return lookup(placed, shared, ["bucket"], "inner").where("node != leader").distinct()
+    shared = leaders.where("leader != last").drop("last")
+    led = salted_lookup(placed, shared, ["bucket"], "inner", spread_by="node")
+    return led.where("node != leader")
 
 
 def _beside_leaders(followers: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def _in_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
 
     both = F.concat(along("width", 0), along("height", 1))
     places = F.when(F.col("known") == F.col("largest"), along("height", 1)).otherwise(both)
-    unsettled = lookup(followers, never_broadcast(mixed), ["bucket"], "inner")
+    unsettled = salted_lookup(followers, mixed, ["bucket"], "inner", spread_by="node")
     return unsettled.select(F.inline(places), "node", "known")
 
 
@@ -203,7 +205,7 @@ def _verified(tiles: Stored, texts: DataFrame, threshold: float, shingle_words:
 
     wanted = tiles.join_side(tiles.rows.select("node").distinct())
     needed = drop_copies(lookup(texts.drop("doc_id"), wanted, ["node"], "left_semi"), "node")
-    filled = lookup(tiles.rows, never_broadcast(needed), ["node"])
+    filled = salted_lookup(tiles.rows, needed, ["node"], spread_by="tile")
     in_order = filled.repartition("tile").sortWithinPartitions("tile")
     columns = in_order.select("tile", "side", "known", "text")
     return store(map_rows(columns, compare, "a binary, b binary"))

@@ -1,7 +1,7 @@
-"""What the two near-duplicate operators share: words, and sets that links unite."""
+"""The words from which both near-duplicate operators make their shingles."""
 
 import re
-from collections.abc import Hashable, Iterator
+from collections.abc import Iterator
 
 # A long text is split into words in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 18
@@ -26,24 +26,3 @@ def word_runs(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
             words, whole_shingle = words[len(words) - shingle_words + 1 :], True
     if words and not whole_shingle:
         yield words
-
-
-class Forest:
-    """Disjoint sets, by which a task passes on only the links that connect something new."""
-
-    def __init__(self):
-        self._parents: dict[Hashable, Hashable] = {}
-
-    def root(self, item: Hashable) -> Hashable:
-        """The item that stands for the set of ``item``."""
-        while (parent := self._parents.get(item, item)) != item:
-            self._parents[item] = self._parents.get(parent, parent)
-            item = parent
-        return item
-
-    def unite(self, first: Hashable, second: Hashable) -> bool:
-        """Join the sets of two items, and tell whether they were apart."""
-        first, second = self.root(first), self.root(second)
-        if first != second:
-            self._parents[first] = second
-        return first != second

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from sojourn.llm.components import Forest, document_groups
 from sojourn.llm.corpus import doc_id, map_rows, store, text_bytes, whole_rows
-from sojourn.llm.shingles import Forest, word_runs
-from sojourn.operators.graphs import connected_groups
+from sojourn.llm.shingles import word_runs
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import drop_copies
 
@@ -48,14 +48,10 @@ def simhash_groups(
         return ((doc, simhash(text, shingle_words)) for doc, text in rows)
 
     texts = docs.select(doc_id(), text_bytes())
-    members = store(map_rows(texts, fingerprints, "member bigint, node bigint")).rows
+    members = store(map_rows(texts, fingerprints, "doc_id bigint, node bigint")).rows
     links = near_links(members.select("node"), radius, tile_rows, shard_rows)
-    return connected_groups(members, links, keep_node=True).select(
-        F.col("member").alias("doc_id"),
-        F.col("node").alias("fingerprint"),
-        F.col("group_id").alias("component_id"),
-        F.col("group_size").alias("component_size"),
-    )
+    groups = document_groups(members, links)
+    return groups.toDF("doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:

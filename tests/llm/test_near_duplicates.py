@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sojourn.llm import shingles
+from sojourn.llm.components import document_groups
 from sojourn.llm.jobs import simhash_components
 from sojourn.llm.minhash import MinHasher, fingerprint, likeness, near_duplicate_classes
 from sojourn.llm.simhash import drop_near_duplicates, near_links, simhash, simhash_groups
@@ -71,6 +72,19 @@ def test_tiles_and_shards_lose_no_link(spark, radius, shard_rows):
     assert found == components(values, within(radius))
 
 
+def test_a_chain_and_a_hub_are_united_across_many_shares(large_data_spark, monkeypatch):
+    monkeypatch.setattr("sojourn.llm.components.LINKS_PER_SHARE", 40)
+    monkeypatch.setattr("sojourn.operators.skew.HOT_ROWS", 50)
+    links = [(n, n + 1) for n in range(299)] + [(300, n) for n in range(301, 500)]
+    members = [(doc, min(doc, 500)) for doc in range(800)]
+    groups = document_groups(
+        frame(large_data_spark, "doc_id bigint, node bigint", members),
+        frame(large_data_spark, "a bigint, b bigint", links),
+    )
+    sizes = [(0, 300)] * 300 + [(300, 200)] * 200 + [(500, 300)] * 300
+    assert_same_rows(groups, [member + size for member, size in zip(members, sizes)])
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_simhash_groups_of_odd_rows(large_data_spark, rows):
     prints = [signed(plain_simhash(text)) for _, text in rows]
