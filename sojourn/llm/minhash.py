@@ -15,11 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from sojourn.functions.columns import ColumnOrName, as_column
 from sojourn.llm.components import Forest, document_groups, node_labels
 from sojourn.llm.corpus import doc_id, map_rows, store, text_bytes
 from sojourn.llm.shingles import word_runs
+from sojourn.llm.spans import let
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import drop_copies
 from sojourn.operators.skew import salted_lookup
@@ -70,24 +72,39 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fingerprint(
-    text: Column, *, permutations: int = PERMUTATIONS, shingle_words: int = SHINGLE_WORDS
+def fingerprints(
+    *texts: ColumnOrName, permutations: int = PERMUTATIONS, shingle_words: int = SHINGLE_WORDS
 ) -> Column:
-    """The binary fingerprint of a whole text. Null, empty and blank texts share one."""
+    """An array with the binary fingerprint of each whole text.
+
+    Null, empty and blank texts share one. Equal texts in a batch of rows are hashed only once.
+    """
     hasher = MinHasher(permutations, shingle_words)
 
-    @F.arrow_udf("binary")
-    def minhash(texts: pa.Array) -> pa.Array:
-        return pa.array([hasher.fingerprint(one.as_py() or b"") for one in texts], pa.binary())
+    @F.arrow_udf("array<binary>")
+    def minhash(*columns: pa.Array) -> pa.Array:
+        known: dict[bytes, bytes] = {}
+
+        def of(text: bytes) -> bytes:
+            if (digest := xxh3_128_digest(text)) not in known:
+                known[digest] = hasher.fingerprint(text)
+            return known[digest]
 
-    return minhash(text.cast("binary"))
+        rows = [[of(text.as_py() or b"") for text in row] for row in zip(*columns)]
+        return pa.array(rows, pa.list_(pa.binary()))
+
+    return minhash(*(as_column(text).cast("binary") for text in texts))
 
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of places in which two fingerprints agree, from 0 to 1."""
-    places = F.sequence(F.lit(1), F.length(first), F.lit(4))
-    agreeing = F.filter(places, lambda at: F.substring(first, at, 4) == F.substring(second, at, 4))
-    return F.size(agreeing) / F.size(places)
+
+    def share(one: Column, other: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(one), F.lit(4))
+        agreeing = F.filter(places, lambda at: F.substring(one, at, 4) == F.substring(other, at, 4))
+        return F.size(agreeing) / F.size(places)
+
+    return let(first, lambda one: let(second, lambda other: share(one, other)))
 
 
 def near_duplicate_classes(
@@ -111,7 +128,7 @@ def near_duplicate_classes(
     passed over in naming a class.
     """
     texts = docs.select(doc_id(), text_bytes()).withColumn("node", F.unhex(F.md5("text")))
-    signature = fingerprint(F.col("text"), permutations=permutations, shingle_words=shingle_words)
+    signature = fingerprints("text", permutations=permutations, shingle_words=shingle_words)[0]
     bands = [
         F.xxhash64(F.lit(at), F.substring("signature", 4 * at + 1, 4 * band_rows))
         for at in range(0, permutations - band_rows + 1, band_rows)

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from sojourn.llm import shingles
 from sojourn.llm.components import document_groups
 from sojourn.llm.jobs import simhash_components
-from sojourn.llm.minhash import MinHasher, fingerprint, likeness, near_duplicate_classes
+from sojourn.llm.minhash import MinHasher, fingerprints, likeness, near_duplicate_classes
 from sojourn.llm.simhash import drop_near_duplicates, near_links, simhash, simhash_groups
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.made_up import components, documents, odd_rows, prose, sample_rows, smallest_id
@@ -116,7 +116,7 @@ def test_the_likeness_of_fingerprints_estimates_the_jaccard_similarity(spark):
     dice, text = random.Random(0), prose(1, 1000)
     others = [text.upper(), *(edited(text, dice, n) for n in (5, 30, 100, 300)), prose(2, 99), None]
     near = likeness(F.col("own"), F.lit(MinHasher().fingerprint(text.encode())))
-    docs = documents(spark, list(enumerate(others))).withColumn("own", fingerprint(F.col("text")))
+    docs = documents(spark, list(enumerate(others))).withColumn("own", fingerprints("text")[0])
     for other, estimate in rows_of(docs.select("text", near)):
         exact = jaccard(set(shingles_of(text, 5)), set(shingles_of(other, 5)))
         assert abs(estimate - exact) <= 3 * (exact * (1 - exact) / 126) ** 0.5
