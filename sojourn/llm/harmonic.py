@@ -11,12 +11,10 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from sojourn.llm.corpus import map_batches
-from sojourn.llm.tokens import encode_documents, in_repeatable_order, load_tokenizer
+from sojourn.llm.corpus import BATCH_ROWS
+from sojourn.llm.tokens import load_tokenizer, map_token_ids
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint,
     sequence_id bigint, offset bigint, ids binary"""
@@ -31,11 +29,6 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
 
-def first_sequence_id() -> int:
-    """Where the running task starts numbering, so that no two tasks share a number."""
-    return TaskContext.get().partitionId() << 32
-
-
 def pack_harmonic(
     docs: DataFrame,
     tokenizer_file: str,
@@ -60,19 +53,19 @@ def pack_harmonic(
         raise ValueError("Needs capacity >= 1, classes >= 2 and max_slack >= 0")
     definition = load_tokenizer(docs.sparkSession, tokenizer_file)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def pack(documents: Iterator[tuple], first_number: int) -> Iterator[tuple]:
         pieces = (
             Piece(doc_id, start, len(ids), ids[start:stop].astype("<u4"))
-            for doc_id, ids in encode_documents(batches, definition.value, end_id)
+            for doc_id, ids in documents
             for start, stop in cut_to_slots(len(ids), capacity, classes, max_slack)
         )
         sequences = harmonic_sequences(pieces, capacity, classes)
-        for number, sequence in enumerate(sequences, first_sequence_id()):
+        for number, sequence in enumerate(sequences, first_number):
             offsets = accumulate((len(piece.ids) for piece in sequence), initial=0)
             for (doc_id, start, doc_tokens, ids), offset in zip(sequence, offsets):
                 yield doc_id, start, len(ids), doc_tokens, number, offset, ids.tobytes()
 
-    return map_batches(in_repeatable_order(docs), pack, PIECES)
+    return map_token_ids(docs, definition, end_id, pack, PIECES, BATCH_ROWS)
 
 
 def cut_to_slots(

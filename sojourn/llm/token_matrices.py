@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from sojourn.llm.corpus import fill, map_batches
-from sojourn.llm.harmonic import Piece, first_sequence_id
-from sojourn.llm.tokens import encode_documents, in_repeatable_order, load_tokenizer
+from sojourn.llm.corpus import fill
+from sojourn.llm.harmonic import Piece
+from sojourn.llm.tokens import load_tokenizer, map_token_ids
 
 SEQUENCES = """sequence_id bigint, width int, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<bigint>, doc_starts array<bigint>"""
@@ -57,10 +57,10 @@ def pack_best_fit(
     vocabulary = Tokenizer.from_str(definition.value).get_vocab()
     id_type = _narrowest(max(end_id, max(vocabulary.values())))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def pack(documents: Iterator[tuple], first_number: int) -> Iterator[tuple]:
         pieces = (
             Piece(doc_id, start, len(ids), ids[start : start + width].astype(id_type))
-            for doc_id, ids in encode_documents(batches, definition.value, end_id)
+            for doc_id, ids in documents
             for start in range(0, len(ids), width)
         )
         sequences = (
@@ -70,14 +70,14 @@ def pack_best_fit(
         )
         padding = np.full(width, end_id, id_type)
         positions = np.arange(width, dtype=_narrowest(width - 1))
-        for number, sequence in enumerate(sequences, first_sequence_id()):
+        for number, sequence in enumerate(sequences, first_number):
             doc_ids, starts, _, segments = zip(*sequence)
             borders = np.cumsum([0, *map(len, segments)]).tolist()
             segments = [*segments, padding[borders[-1] :]]
             resets = b"".join(positions[: len(segment)] for segment in segments)
             yield number, width, borders[-1], b"".join(segments), resets, borders, doc_ids, starts
 
-    return map_batches(in_repeatable_order(docs), pack, SEQUENCES, SEQUENCES_PER_BATCH)
+    return map_token_ids(docs, definition, end_id, pack, SEQUENCES, SEQUENCES_PER_BATCH)
 
 
 def write_matrices(sequences: DataFrame, folder: str) -> DataFrame:

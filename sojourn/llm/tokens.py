@@ -7,8 +7,8 @@ batches, and it makes most segments repeat, so the tokenizer encodes each only o
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sojourn.llm.corpus import doc_id, slices, whole_text
+from sojourn.llm.corpus import doc_id, map_batches, slices, whole_text
 
 BATCH_BYTES = 4 << 20
 # A task remembers the ids of about this many bytes of segments.
@@ -27,7 +28,12 @@ MEMORY_BYTES = 12 << 20
 # A word of Latin letters, which is most segments.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Every kind of safe boundary, beside the spacing, contractions and marks that could disturb one.
-_PROBE = "It's one, two.\nThree  four \n five\n\nsix.) 7,8 é\n\u0301e\u00a0 x...y\t语 言\n'd <a>\n"
+_PROBE = (
+    "It's one, two.\nThree  four \n five\n\nsix.) 7,8 b2b and/or "
+    "é\n\u0301e\u00a0 x...y\t语 言。\n'd <a>\n"
+)
+
+Packer = Callable[[Iterator[tuple[int | None, np.ndarray]], int], Iterable[tuple]]
 
 
 def load_tokenizer(spark: SparkSession, file: str) -> Broadcast:
@@ -64,27 +70,36 @@ def count_tokens(
     return texts.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
-def in_repeatable_order(docs: DataFrame) -> DataFrame:
-    """Ids and texts, ordered so that a task that runs again packs its partition the same way."""
-    return docs.select(doc_id(), whole_text()).sortWithinPartitions("doc_id", "text")
+def map_token_ids(
+    docs: DataFrame, definition: Broadcast, end_id: int, pack: Packer, schema: str, batch_rows: int
+) -> DataFrame:
+    """Give ``pack`` each partition's documents as ids and token ids, which end in ``end_id``.
+
+    It also gets the first of 2**32 numbers that no other partition uses. Documents come in order
+    of id, so a task that runs again packs its partition the same way.
+    """
+
+    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        encoder = SegmentEncoder(definition.value)
+        for part in slices(batches, BATCH_BYTES):
+            ids, lengths = encoder.ids(part["text"])
+            ended = np.insert(ids, np.cumsum(lengths), end_id)
+            yield from zip(part["doc_id"].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for number, own in groupby(filter(len, batches), lambda batch: batch["partition"][0]):
+            yield from pack(encoded(own), number.as_py() << 32)
 
-def encode_documents(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
-) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each row's ``doc_id`` and the token ids of its ``text``, followed by ``end_id``."""
-    encoder = SegmentEncoder(definition)
-    for part in slices(batches, BATCH_BYTES):
-        ids, lengths = encoder.ids(part["text"])
-        ended = np.insert(ids, np.cumsum(lengths), end_id)
-        yield from zip(part["doc_id"].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
+    texts = docs.select(doc_id(), whole_text()).sortWithinPartitions("doc_id", "text")
+    numbered = texts.withColumn("partition", F.spark_partition_id())
+    return map_batches(numbered, work, schema, batch_rows)
 
 
 def safe_boundaries(data: np.ndarray) -> np.ndarray:
     """Whether UTF-8 bytes may be split after each position.
 
     Tokenizers that first split text into words never join a visible character to the space or
-    line break after it, a letter to punctuation, or a lone line break to the next word.
+    line break after it, a letter to a digit or punctuation, or a lone line break to the next word.
     Characters that share their first byte with some kind of white space do not count as visible.
     """
     one_byte = (data > 0x20) & (data < 0x7F)
@@ -99,11 +114,14 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     ends_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     # The characters that start with this byte are accented letters, but for × and ÷.
     ends_letter[1:] |= (data[:-1] == 0xC3) & (lowered[1:] != 0xB7)
-    punctuation = (data >= ord("!")) & (data <= ord(".")) & (data != ord("'"))
+    # Those that start with these are Chinese, which has no spaces but a full stop of its own.
+    ends_letter[2:] |= (data[:-2] >= 0xE5) & (data[:-2] <= 0xE8)
+    starts_other = (data >= ord("!")) & (data <= ord("9")) & (data != ord("'"))
+    starts_other[:-2] |= (data[:-2] == 0xE3) & (data[1:-1] == 0x80) & (data[2:] == 0x82)
     line_break = data == ord("\n")
     safe = np.zeros(len(data), bool)
     safe[:-1] = ends_visible[:-1] & (line_break | (data == ord(" ")))[1:]
-    safe[:-1] |= ends_letter[:-1] & punctuation[1:]
+    safe[:-1] |= ends_letter[:-1] & starts_other[1:]
     safe[1:-1] |= ends_visible[:-2] & line_break[1:-1] & starts_visible[2:]
     return safe
 

@@ -43,7 +43,8 @@ def test_a_document_is_cut_only_to_fit_or_to_save_padding():
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_harmonic_pieces_hold_every_id_once(spark, rows):
-    pieces = pack_harmonic(documents(spark, rows), WORD_TOKENIZER, end_id=2, capacity=500).collect()
+    packed = pack_harmonic(documents(spark, rows), WORD_TOKENIZER, end_id=2, capacity=500)
+    pieces = packed.coalesce(1).collect()
     found = Counter(
         (piece.doc_id, *placed)
         for piece in pieces

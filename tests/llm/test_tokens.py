@@ -16,7 +16,7 @@ from tests.inspecting import plan_of
 from tests.llm.made_up import documents, odd_rows, prose, sample_rows, token_ids, tokenizer
 
 FRAGMENTS = [
-    *"aZéßÿ×÷İΣ語7²'.,!-$(<|> \n\r\t\x0b\x1c\x00\x85\xa0́  　﻿🙂",
+    *"aZéßÿ×÷İΣ語。/7²'.,!-$(<|> \n\r\t\x0b\x1c\x00\x85\xa0́  　﻿🙂",
     *("the", "'s", "'ll", "  ", ".\n", "<|endoftext|>", "<|startoftext|>"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()
