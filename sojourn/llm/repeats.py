@@ -59,7 +59,7 @@ def remove_repeats(
     texts = docs.select(doc_id(), text_bytes()).withColumn("variant", F.xxhash64("text"))
 
     suspects = store(_suspect_starts(texts, min_length, hot_stretches)).rows
-    work = F.sum(F.size("starts") + F.size("hot_starts") * (min_length // 3))
+    work = F.sum(F.size("starts") + F.size("hot_anchors") * (min_length // 3))
     shards = (suspects.agg(work).first()[0] or 0) // shard_stretches + 1
     stretches = _cut_stretches(texts, suspects, min_length, shards)
     spans = store(_merged(_repeated_windows(stretches, min_length, batch_bytes))).rows
@@ -103,7 +103,7 @@ def stretches_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _suspect_starts(texts: DataFrame, length: int, hot_stretches: int) -> DataFrame:
     """For each ``doc_id``, the ``starts`` of the stretches whose anchor occurs more than once.
 
-    Those whose anchor occurs more than ``hot_stretches`` times are also in ``hot_starts``.
+    Its ``hot_anchors`` are those that occur more than ``hot_stretches`` times.
     """
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,13 +135,13 @@ def _suspect_starts(texts: DataFrame, length: int, hot_stretches: int) -> DataFr
         )
     ).rows
     hot_anchors = store(suspects.where("hot").select("anchor").distinct())
-    starts = suspects.select("doc_id", "start", F.lit(None).cast("int").alias("hot_start"))
+    starts = suspects.select("doc_id", "start", F.lit(None).cast("bigint").alias("anchor"))
     if hot_anchors.size:
         named = suspects.dropna(subset="anchor")
         at_hot = salted_lookup(named, hot_anchors.rows, ["anchor"], "semi", spread_by="doc_id")
-        starts = starts.union(at_hot.select("doc_id", "start", "start"))
+        starts = starts.union(at_hot.select(starts.columns))
     return starts.groupBy("doc_id").agg(
-        F.collect_set("start").alias("starts"), F.collect_set("hot_start").alias("hot_starts")
+        F.collect_set("start").alias("starts"), F.collect_set("anchor").alias("hot_anchors")
     )
 
 
@@ -177,14 +177,14 @@ def _cut_stretches(texts: DataFrame, suspects: DataFrame, length: int, shards: i
 
     chosen = lookup(texts, never_broadcast(suspects), ["doc_id"], "inner")
     schema = "shard bigint, doc_id bigint, variant bigint, start int, end int, content binary"
-    return map_rows(chosen.select(*_DOCUMENT, "text", "starts", "hot_starts"), cut, schema, 8192)
+    return map_rows(chosen.select(*_DOCUMENT, "text", "starts", "hot_anchors"), cut, schema, 8192)
 
 
 def _chosen_stretches(text: bytes, length: int, wanted: list[int], hot: list[int]) -> list[tuple]:
     """Start, end and route of the stretches that are wanted, last first; hot ones have no route."""
     starts, anchors = stretches_of(text, length)
     ends = np.append(starts[1:] + (length - 1), len(text))
-    routes = np.where(np.isin(starts, hot), None, anchors >> 16) if hot else anchors >> 16
+    routes = np.where(np.isin(anchors, hot), None, anchors >> 16) if hot else anchors >> 16
     chosen = np.flatnonzero(np.isin(starts, wanted))[::-1]
     return list(zip(*(column[chosen].tolist() for column in (starts, ends, routes))))
 
