@@ -38,7 +38,7 @@ KNOWN_FORMS = (
 SENSITIVE_PLACES = (
     r"""(?:pass(?:w|phrase)|pwd|secret|token|key|auth|credential|signature|cookie|session|salt)"""
     r"""[\w.-]{0,40}+["'\]]{0,2}[ \t]{0,40}+(?:=>|:=|[:=])[ \t]{0,40}+["']?""",
-    r"(?:bearer|basic) ",
+    r"(?:bearer|authorization\W{1,4}basic) ",
     r"://[\w.%-]{1,64}+:",
 )
 CANDIDATE = r"[A-Za-z0-9+/_.=~!#$%^*-]{12,}"

@@ -137,6 +137,7 @@ def test_generated_strings_are_reported_in_sensitive_places_only():
         text = f"{prose(1, 90)}\n{place.format(value)}\nlog({value}) {prose(2, 90)}"
         start = text.index(value)
         assert [found[:3] for found in scanner.scan(text)] == [("novel", start, start + len(value))]
+        assert scanner.scan(f"the basic {value} of a key, or id = {value}") == []
 
 
 @pytest.mark.parametrize("place", PLACES)
