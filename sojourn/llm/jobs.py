@@ -14,6 +14,7 @@ from sojourn.llm.corpus import doc_id, read_table
 from sojourn.llm.decontamination import contained_items
 from sojourn.llm.harmonic import pack_harmonic
 from sojourn.llm.language import identify_languages, learn_languages
+from sojourn.llm.minhash import near_duplicate_classes
 from sojourn.llm.pii import find_personal_data
 from sojourn.llm.repeats import remove_repeats
 from sojourn.llm.secret_scan import find_secrets, learn_identifiers
@@ -111,6 +112,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def minhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir), threshold=0.8)
+
+
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, with counts and a digest of those of a known form."""
     docs = read_table(spark, data_dir)
@@ -125,3 +131,20 @@ def _span_account(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
         F.sha2(listed(of_kinds(spans, *kinds)), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        repeated_passages,
+        simhash_components,
+        minhash_classes,
+        benchmark_contamination,
+        personal_data,
+        leaked_secrets,
+        token_counts,
+        packed_sequences,
+        token_matrices,
+    )
+}
