@@ -115,7 +115,6 @@ class WeeklyBookings(StreamJob):
             self.name,
             "window_start date, country string, booking_count bigint, package_count bigint",
             key=["window_start", "country"],
-            block=F.year("window_start"),
         )
 
     def transform(self, bookings: DataFrame) -> DataFrame:
