@@ -33,6 +33,8 @@ BAND_ROWS = 6
 SHINGLE_WORDS = 5
 # This many shingles go through all permutations at once.
 STRIP_SHINGLES = 1024
+# A bucket that needs more rows of tiles than this is first cleared of texts that can match none.
+CROWDED_HEIGHT = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,7 +143,11 @@ def near_duplicate_classes(
     links = verify(store(_beside_leaders(followers))).rows
     labelled = lookup(followers, never_broadcast(node_labels(links)), ["node"])
     known = store(labelled.select("bucket", "node", F.coalesce("label", "node").alias("known")))
-    apart = store(_in_tiles(known.rows, tile_rows))
+    unsettled = store(_unsettled(known.rows, tile_rows)).rows
+    if not unsettled.where(_is_crowded()).isEmpty():
+        remaining = store(_without_loners(unsettled, texts, threshold, shingle_words))
+        unsettled = _unsettled(remaining.rows, tile_rows)
+    apart = store(_in_tiles(unsettled))
     if apart.size:
         links = links.union(verify(apart).rows)
     groups = document_groups(banded.select("doc_id", "node"), links).drop("node")
@@ -168,10 +174,11 @@ def _beside_leaders(followers: DataFrame) -> DataFrame:
     )
 
 
-def _in_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which all followers of a bucket meet unless they are in one ``known`` class.
+def _unsettled(followers: DataFrame, tile_rows: int) -> DataFrame:
+    """The followers of buckets with more than one ``known`` class.
 
-    The bucket's largest class never has to meet itself, so only the others stand on side 0.
+    The bucket's ``largest`` class never has to meet itself. The others fill ``height`` rows of
+    tiles, and all followers ``width`` columns.
     """
     sizes = followers.groupBy("bucket", "known").count()
     mixed = (
@@ -183,6 +190,43 @@ def _in_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
         )
         .where("height > 0")
     )
+    return salted_lookup(followers, mixed, ["bucket"], "inner", spread_by="node")
+
+
+def _is_crowded() -> Column:
+    return F.col("height") > CROWDED_HEIGHT
+
+
+def _without_loners(
+    unsettled: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
+) -> DataFrame:
+    """Take out of crowded buckets each text with too many shingles that no other there has.
+
+    Its similarity to any of them is below the threshold. This is what pages made from one
+    template look like, and it spares comparing each of them with all the others.
+    """
+
+    def distinct_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, text in rows:
+            yield node, np.unique(shingle_hashes(text, shingle_words)).view(np.int64)
+
+    crowded = store(unsettled.where(_is_crowded()).select("bucket", "node", "known"))
+    loners = (
+        map_rows(_texts_of(crowded, texts), distinct_shingles, "node binary, own array<bigint>")
+        .select("node", F.size("own").alias("size"), F.explode("own").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.first(F.struct("node", "size")).alias("owner"))
+        .where("texts = 1")
+        .groupBy("owner.node", "owner.size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < threshold)
+    )
+    others = unsettled.where(~_is_crowded()).select(crowded.rows.columns)
+    return lookup(crowded.rows, never_broadcast(loners), ["node"], "left_anti").union(others)
+
+
+def _in_tiles(unsettled: DataFrame) -> DataFrame:
+    """Each node on ``side`` 0 of every ``tile`` in its row, and on side 1 in its column."""
     row, column = (F.pmod(F.xxhash64("node"), size) + 1 for size in ("height", "width"))
 
     def along(size: str, side: int) -> Column:
@@ -194,10 +238,14 @@ def _in_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
 
     both = F.concat(along("width", 0), along("height", 1))
     places = F.when(F.col("known") == F.col("largest"), along("height", 1)).otherwise(both)
-    unsettled = salted_lookup(followers, mixed, ["bucket"], "inner", spread_by="node")
     return unsettled.select(F.inline(places), "node", "known")
 
 
+def _texts_of(nodes: Stored, texts: DataFrame) -> DataFrame:
+    wanted = nodes.join_side(nodes.rows.select("node").distinct())
+    return drop_copies(lookup(texts.select("node", "text"), wanted, ["node"], "left_semi"), "node")
+
+
 def _verified(tiles: Stored, texts: DataFrame, threshold: float, shingle_words: int) -> Stored:
     """Links ``a``, ``b`` between similar nodes on the two sides of a tile.
 
@@ -220,9 +268,7 @@ def _verified(tiles: Stored, texts: DataFrame, threshold: float, shingle_words:
                     forest.unite(a, b)
                     yield a, b
 
-    wanted = tiles.join_side(tiles.rows.select("node").distinct())
-    needed = drop_copies(lookup(texts.drop("doc_id"), wanted, ["node"], "left_semi"), "node")
-    filled = salted_lookup(tiles.rows, needed, ["node"], spread_by="tile")
+    filled = salted_lookup(tiles.rows, _texts_of(tiles, texts), ["node"], spread_by="tile")
     in_order = filled.repartition("tile").sortWithinPartitions("tile")
     columns = in_order.select("tile", "side", "known", "text")
     return store(map_rows(columns, compare, "a binary, b binary"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sojourn.llm import shingles
+from sojourn.llm import minhash, shingles
 from sojourn.llm.components import document_groups
 from sojourn.llm.jobs import simhash_components
 from sojourn.llm.minhash import MinHasher, fingerprints, likeness, near_duplicate_classes
@@ -139,6 +139,22 @@ def test_chains_of_near_copies_in_crowded_buckets_lose_no_link(large_data_spark)
     assert_same_rows(found, expected_classes(rows))
 
 
+def test_pages_from_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    placed, in_tiles = [], minhash._in_tiles
+
+    def counted(unsettled):
+        placed.append(in_tiles(unsettled).count())
+        return in_tiles(unsettled)
+
+    monkeypatch.setattr(minhash, "_in_tiles", counted)
+    texts = [f"{prose(0, 150)} {prose(n, 50)}" for n in range(1, 300)]
+    rows = list(enumerate(texts + [edited(text, random.Random(text), 2) for text in texts[:5]]))
+    docs = documents(spark, rows)
+    found = near_duplicate_classes(docs, permutations=16, band_rows=1, tile_rows=2)
+    assert_same_rows(found, expected_classes(rows))
+    assert placed[0] < 16 * len(rows)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_minhash_classes_of_odd_rows(spark, rows):
     assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected_classes(rows))
