@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from sojourn.llm.corpus import doc_id, map_batches, slices, whole_text
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # A task remembers the ids of about this many bytes of segments.
 MEMORY_BYTES = 12 << 20
 
@@ -194,6 +194,8 @@ class SegmentEncoder:
         new = coded.dictionary[len(self._segments) :]
         self._segments = coded.dictionary
         self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        # These arrays grow with every batch, so the pool could not reuse what the last one freed.
+        pa.default_memory_pool().release_unused()
         return coded.indices.to_numpy()
 
     def _encode(self, segments: pa.Array) -> pa.Array:
