@@ -32,7 +32,8 @@ def refine_clusters(
     centres = [row.mean for row in sorted(points.groupBy(label).agg(means).collect())]
     if not centres:
         return points
-    cost = float("inf")
+    # Rounding can make the cost rise and fall for ever, so only a new low counts as progress.
+    lowest = cost = float("inf")
     while True:
         assigned = points.withColumn("_nearest", _nearest(features, centres))
         assigned = assigned.withColumn(label, F.col("_nearest.index"))
@@ -45,11 +46,11 @@ def refine_clusters(
             )
             .collect()
         )
-        previous, cost = cost, sum(cluster.cost for cluster in clusters)
+        lowest, cost = min(lowest, cost), sum(cluster.cost for cluster in clusters)
         distance, *outlier = max(cluster.farthest for cluster in clusters)
         if len(clusters) < count and distance > 0 and outlier not in centres:
             centres = [*_in_use(centres, clusters), outlier]
-        elif cost < previous * (1 - tolerance):
+        elif cost < lowest * (1 - tolerance):
             centres = [cluster.mean for cluster in clusters]
         else:
             return assigned.drop("_nearest")
