@@ -8,6 +8,7 @@ bits, where multiplying is exclusive-or.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ DIMENSIONS = 2048
 MAX_LANGUAGES = 2000
 # Below this score a text is too short to tell a mixture of languages from chance.
 TELLING_SCORE = 0.45
+# With fewer letters than this, a text can score as low in its own language as in an unknown one.
+TELLING_LETTERS = 32
 # A long text is counted in blocks of this many characters.
 BLOCK_CHARACTERS = 1 << 20
 
@@ -84,6 +87,7 @@ def identify_languages(
 
     - A null text or one without letters. It is ``und`` and scores 0.
     - One below ``min_score``. An unknown script scores 0, give or take ``1 / sqrt(dimensions)``.
+      So can a word or two of any language, and a text that short is therefore kept.
     - An even mixture: its lead over the second language is under ``min_lead`` of a pure text's.
 
     A model without languages calls every text ``und``, and rejects only the first kind.
@@ -100,7 +104,8 @@ def identify_languages(
             else:
                 best, score, lead = _closest(prototypes, profile)
                 mixed = score >= TELLING_SCORE and lead < min_lead
-                yield doc, languages[best], score, score < min_score or mixed
+                unknown = score < min_score and _has_letters(text, TELLING_LETTERS)
+                yield doc, languages[best], score, unknown or mixed
 
     schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
     return map_rows(docs.select(doc_id(), whole_text()), identify, schema)
@@ -121,6 +126,10 @@ def _closest(prototypes: np.ndarray, profile: np.ndarray) -> tuple[int, float, f
     return best, min(max(float(cosines[best]), 0.0), 1.0), float(lead)
 
 
+def _has_letters(text: str, count: int) -> bool:
+    return any(islice(filter(str.isalpha, text), count - 1, None))
+
+
 def _require_few(languages: int) -> None:
     if languages > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values")

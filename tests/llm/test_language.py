@@ -52,6 +52,14 @@ def test_an_even_mixture_is_rejected_but_a_quotation_is_not(spark):
     assert_same_rows(judged.where("rejected").select("doc_id"), [(680,)])
 
 
+def test_a_low_score_rejects_only_a_text_that_is_long_enough_to_tell(spark):
+    model = learn_languages(documents(spark, LABELLED))
+    letters = "".join(filter(str.isalpha, prose(1, 50, "cc")))
+    rows = [(count, " ".join(letters[:count])) for count in (1, 31, 32)]
+    judged = identify_languages(documents(spark, rows), model, min_score=0.2)
+    assert_same_rows(judged.select("doc_id", "rejected"), [(1, False), (31, False), (32, True)])
+
+
 def test_the_end_of_a_long_text_counts(spark):
     model = learn_languages(documents(spark, LABELLED))
     mostly_other = documents(spark, [(1, f"{prose(1, 2000)} {prose(1, 60_000, 'bb')}")])
