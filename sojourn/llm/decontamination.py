@@ -12,8 +12,8 @@ item in a long document the Jaccard similarity is next to nothing, so the search
 4. Candidates are verified on the shingles themselves.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +35,22 @@ _DOCUMENT = ["doc_id", "variant"]
 
 
 def contained_items(
-    docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    items: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    min_phrase_words: int = 3,
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` with an exact ``containment`` of at least ``threshold``.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so
-    spacing and punctuation hide nothing. A text with fewer words than a shingle is one shingle,
-    and is therefore found only in a document of just those words. A null or wordless item is in
-    no document. Each pair comes once: rows that share an id, null included, are searched one by
-    one and the highest containment counts. Items with the same words are all reported.
+    spacing and punctuation hide nothing. An item with fewer words than a shingle is sought as one
+    phrase. With fewer than ``min_phrase_words`` it would occur everywhere by chance, and is found
+    only in a document of just those words. A null or wordless item is in no document.
+
+    Each pair comes once: rows that share an id, null included, are searched one by one and the
+    highest containment counts. Items with the same words are all reported.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("Needs 0 < threshold <= 1 and shingle_words >= 1")
@@ -53,9 +60,10 @@ def contained_items(
     )
     passages = top_per_group(named.drop("item_id"), ["passage"], ["passage"], 1)
     shingles = store(_item_shingles(passages, shingle_words)).rows
+    widths = _widths(shingles, min_phrase_words, shingle_words)
 
     signatures = store(_signatures(shingles, threshold))
-    candidates = store(_candidates(texts, signatures, shingle_words))
+    candidates = store(_candidates(texts, signatures, widths))
     per_passage = partial(
         salted_lookup,
         key=["passage"],
@@ -64,7 +72,7 @@ def contained_items(
         hot=is_crowded(candidates.rows, "passage"),
     )
     suspects = lookup(texts, candidates.join_side(), _DOCUMENT, "left_semi")
-    verified = _containments(suspects, per_passage(candidates.rows, shingles), shingle_words)
+    verified = _containments(suspects, per_passage(candidates.rows, shingles), widths)
     ids = named.select("passage", "item_id").distinct()
     return (
         per_passage(verified.where(F.col("containment") >= threshold), ids)
@@ -73,12 +81,12 @@ def contained_items(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """The documents that contain no item, with all their columns. Rows of one id go together."""
-    found = contained_items(docs, items, shingle_words=shingle_words, threshold=threshold)
-    return without(docs, found)
+def drop_contaminated(docs: DataFrame, items: DataFrame, **search: float) -> DataFrame:
+    """The documents that contain no item, with all their columns. Rows of one id go together.
+
+    ``search`` takes the settings of :func:`contained_items`.
+    """
+    return without(docs, contained_items(docs, items, **search))
 
 
 def _words() -> Column:
@@ -97,6 +105,19 @@ def _shingled(texts: DataFrame, size: int, **forms: Callable[..., Column]) -> Da
     )
 
 
+def _in_all_widths(
+    texts: DataFrame, widths: Sequence[int], **forms: Callable[..., Column]
+) -> DataFrame:
+    return reduce(DataFrame.union, (_shingled(texts, width, **forms) for width in widths))
+
+
+def _widths(shingles: DataFrame, min_phrase_words: int, shingle_words: int) -> list[int]:
+    """How many words the shingles sought have: the usual number, and those of shorter items."""
+    widths = shingles.select(F.size(F.split("shingle", " ")).alias("width"))
+    shorter = widths.where(F.col("width").between(min_phrase_words, shingle_words - 1))
+    return [shingle_words, *sorted(row.width for row in shorter.distinct().collect())]
+
+
 def _spelt(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
@@ -138,10 +159,10 @@ def _signatures(shingles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, signatures: Stored, shingle_words: int) -> DataFrame:
+def _candidates(texts: DataFrame, signatures: Stored, widths: Sequence[int]) -> DataFrame:
     """The documents and passages that agree on enough of a signature."""
     ceiling = signatures.rows.agg(F.max("hash")).first()[0]
-    hashed = _shingled(texts, shingle_words, hash=F.xxhash64)
+    hashed = _in_all_widths(texts, widths, hash=F.xxhash64)
     sketches = hashed.select(*_DOCUMENT, "n_shingles", "hash").where(F.col("hash") <= ceiling)
     if not is_small(signatures.size):
         sketches = _in_bitmap(sketches, signatures.rows)
@@ -164,9 +185,9 @@ def _in_bitmap(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
     return sketches.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _containments(suspects: DataFrame, sought: DataFrame, shingle_words: int) -> DataFrame:
+def _containments(suspects: DataFrame, sought: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The share of the shingles ``sought`` in a document that it has, for each of its passages."""
-    present = _shingled(suspects, shingle_words, shingle=_spelt).select(*_DOCUMENT, "shingle")
+    present = _in_all_widths(suspects, widths, shingle=_spelt).select(*_DOCUMENT, "shingle")
     found = lookup(sought, never_broadcast(present), [*_DOCUMENT, "shingle"], "left_semi")
     return found.groupBy(*_DOCUMENT, "passage", "size").agg(
         (F.count("*") / F.col("size")).alias("containment")

@@ -53,6 +53,19 @@ def test_exactly_the_threshold_is_enough(spark):
     assert_same_rows(kept.select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize("min_phrase_words, more", [(3, []), (2, [(1, 2), (2, 2), (4, 2)])])
+def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark, min_phrase_words, more):
+    items = frame(spark, ITEM, [(2, "a b"), (3, "A, b, c?"), (4, "w x y z")])
+    rows = [
+        (1, f"{prose(1, 500)} a b c {prose(2, 500)} w x y z"),
+        (2, f"a b {prose(3, 500)} c w x y"),
+        (3, "a b"),
+        (4, "a b c"),
+    ]
+    found = contained_items(documents(spark, rows), items, min_phrase_words=min_phrase_words)
+    assert_same_rows(found, [(*pair, 1.0) for pair in [(1, 3), (1, 4), (3, 2), (4, 3), *more]])
+
+
 def test_odd_documents_and_items(large_data_spark):
     ending = prose(6, 60_000)[-200:].partition(" ")[2]
     items = [(1, None), (2, "?"), (3, "One!"), (4, ending), (4, ending), (5, ending)]
