@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sojourn.llm.corpus import BATCH_ROWS
-from sojourn.llm.tokens import load_tokenizer, map_token_ids
+from sojourn.llm.tokens import map_token_ids
+from sojourn.llm.vocabularies import load_tokenizer
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint,
     sequence_id bigint, offset bigint, ids binary"""

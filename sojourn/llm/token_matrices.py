@@ -10,11 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from sojourn.llm.corpus import fill
 from sojourn.llm.harmonic import Piece
-from sojourn.llm.tokens import load_tokenizer, map_token_ids
+from sojourn.llm.tokens import map_token_ids
+from sojourn.llm.vocabularies import load_tokenizer, open_vocabulary
 
 SEQUENCES = """sequence_id bigint, width int, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<bigint>, doc_starts array<bigint>"""
@@ -54,8 +54,7 @@ def pack_best_fit(
     if width < 1:
         raise ValueError("A row needs a width of at least 1")
     definition = load_tokenizer(docs.sparkSession, tokenizer_file)
-    vocabulary = Tokenizer.from_str(definition.value).get_vocab()
-    id_type = _narrowest(max(end_id, max(vocabulary.values())))
+    id_type = _narrowest(max(end_id, open_vocabulary(definition.value).largest_id()))
 
     def pack(documents: Iterator[tuple], first_number: int) -> Iterator[tuple]:
         pieces = (

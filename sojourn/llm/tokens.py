@@ -1,32 +1,29 @@
-"""Token ids and token counts from a ``tokenizers`` file, in batches of equal bytes.
+"""Token ids and token counts from a tokenizer file, in batches of equal bytes.
 
 Texts are split at *safe boundaries*, which no token can span. That lets a long text fill several
 batches, and it makes most segments repeat, so the tokenizer encodes each only once per task.
 """
 
-import os
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sojourn.llm.corpus import doc_id, map_batches, slices, whole_text
+from sojourn.llm.vocabularies import load_tokenizer, open_vocabulary
 
 BATCH_BYTES = 2 << 20
 # A task remembers the ids of about this many bytes of segments.
 MEMORY_BYTES = 12 << 20
+# The tokenizer gets about this many bytes of new segments in one call.
+CALL_BYTES = 16 << 10
 
-# A word of Latin letters, which is most segments.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Every kind of safe boundary, beside the spacing, contractions and marks that could disturb one.
 _PROBE = (
     "It's one, two.\nThree  four \n five\n\nsix.) 7,8 b2b and/or "
@@ -36,14 +33,6 @@ _PROBE = (
 Packer = Callable[[Iterator[tuple[int | None, np.ndarray]], int], Iterable[tuple]]
 
 
-def load_tokenizer(spark: SparkSession, file: str) -> Broadcast:
-    """Send a tokenizer file to the executors. A bare file name is looked up in TOKENIZER_DIR."""
-    path = Path(file)
-    if not os.path.dirname(file):
-        path = Path(os.environ.get("TOKENIZER_DIR", "."), file)
-    return spark.sparkContext.broadcast(path.read_text("utf-8"))
-
-
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
@@ -95,57 +84,20 @@ def map_token_ids(
     return map_batches(numbered, work, schema, batch_rows)
 
 
-def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """Whether UTF-8 bytes may be split after each position.
-
-    Tokenizers that first split text into words never join a visible character to the space or
-    line break after it, a letter to a digit or punctuation, or a lone line break to the next word.
-    Characters that share their first byte with some kind of white space do not count as visible.
-    """
-    one_byte = (data > 0x20) & (data < 0x7F)
-    two_bytes = (data >= 0xC3) & (data <= 0xDF)
-    three_bytes = (data == 0xE0) | (data >= 0xE4) & (data <= 0xEF)
-    starts_visible = one_byte | two_bytes | three_bytes
-    ends_visible = one_byte.copy()
-    ends_visible[1:] |= two_bytes[:-1]
-    ends_visible[2:] |= three_bytes[:-2]
-
-    lowered = data | 0x20
-    ends_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    # The characters that start with this byte are accented letters, but for × and ÷.
-    ends_letter[1:] |= (data[:-1] == 0xC3) & (lowered[1:] != 0xB7)
-    # Those that start with these are Chinese, which has no spaces but a full stop of its own.
-    ends_letter[2:] |= (data[:-2] >= 0xE5) & (data[:-2] <= 0xE8)
-    starts_other = (data >= ord("!")) & (data <= ord("9")) & (data != ord("'"))
-    starts_other[:-2] |= (data[:-2] == 0xE3) & (data[1:-1] == 0x80) & (data[2:] == 0x82)
-    line_break = data == ord("\n")
-    safe = np.zeros(len(data), bool)
-    safe[:-1] = ends_visible[:-1] & (line_break | (data == ord(" ")))[1:]
-    safe[:-1] |= ends_letter[:-1] & starts_other[1:]
-    safe[1:-1] |= ends_visible[:-2] & line_break[1:-1] & starts_visible[2:]
-    return safe
-
-
 class SegmentEncoder:
     """Encodes Arrow arrays of texts exactly as the tokenizer would encode each text whole.
 
     A tokenizer whose tokens span the safe boundaries of a probe text is refused.
     """
 
-    def __init__(self, definition: str, batch_bytes: int = BATCH_BYTES):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._spelling = _plain_spelling(self._tokenizer)
+    def __init__(self, definition: str | bytes, batch_bytes: int = BATCH_BYTES):
+        self._vocabulary = open_vocabulary(definition)
         self._segments = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
         self._batch_bytes = BATCH_BYTES
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = " ".join([_PROBE, *(f"a {token.content} b" for token in added)])
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        probe = " ".join([_PROBE, *(f"a {one} b" for one in self._vocabulary.special_strings)])
+        [whole] = self._vocabulary.encode_texts([probe])
         if self.ids(pa.array([probe]))[0].tolist() != whole:
             raise ValueError("This tokenizer does not split text into words before encoding it")
         self._batch_bytes = batch_bytes
@@ -166,12 +118,15 @@ class SegmentEncoder:
     def _encoded_batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each batch: where its segments are remembered, and its tokens for every text."""
         texts = texts.cast(pa.large_string())
+        if lead := self._vocabulary.lead:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, lead))
         _, offsets, data = texts.buffers()
         borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         done = borders[0]
         count = max(round((borders[-1] - done) / self._batch_bytes), 1)
         for start, stop in pairwise(np.linspace(done, borders[-1], count + 1, dtype=np.int64)):
-            ends = safe_boundaries(np.frombuffer(data, np.uint8, stop - start, start))
+            batch = np.frombuffer(data, np.uint8, stop - start, start)
+            ends = self._vocabulary.safe_boundaries(batch)
             ends[borders[(borders > start) & (borders <= stop)] - start - 1] = True
             if not ends.any():
                 continue
@@ -199,32 +154,10 @@ class SegmentEncoder:
         return coded.indices.to_numpy()
 
     def _encode(self, segments: pa.Array) -> pa.Array:
-        """The ids of each segment. Plain words go straight to the model, in a third of the time."""
-        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("q", [0])
-        for segment in segments.to_numpy(zero_copy_only=False):
-            if self._spelling and _PLAIN_WORD.fullmatch(segment):
-                ids.fromlist([token.id for token in tokenize(segment.translate(self._spelling))])
-            else:
-                ids.fromlist(self._tokenizer.encode(segment, add_special_tokens=False).ids)
-            ends.append(len(ids))
+        """The ids of each segment."""
+        ids, ends = array("I"), array("q", [0])
+        for part in slices([pa.record_batch({"segment": segments})], CALL_BYTES):
+            for own in self._vocabulary.encode_segments(part["segment"].to_pylist()):
+                ids.fromlist(own)
+                ends.append(len(ids))
         return pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-
-
-def _plain_spelling(tokenizer: Tokenizer) -> list[str] | None:
-    """What the tokenizer's model gets for each character of a plain word, by code point.
-
-    None unless the tokenizer hands over such a word in one piece, spelt letter by letter.
-    """
-    added = tokenizer.get_added_tokens_decoder().values()
-    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(t.content) for t in added):
-        return None
-
-    def words(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    characters = list(map(chr, range(256)))
-    spelling = ["".join(words(character)) for character in characters]
-    letters = "".join(filter(_PLAIN_WORD.fullmatch, characters))
-    probes = (letters, f" {letters[::-1]}")
-    return spelling if all(words(text) == [text.translate(spelling)] for text in probes) else None

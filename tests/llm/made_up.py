@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SYLLABLES = {
     "aa": "ka to mi ne su ra po ki ta no".split(),
     "bb": "schw ung ä ich ber keit ö zt ver lich".split(),
@@ -59,12 +61,15 @@ def sample_rows(data_dir: str, table: str = "documents", columns: int = 2) -> li
 
 
 @cache
-def tokenizer(file: str) -> Tokenizer:
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+def tokenizer(file: str) -> Tokenizer | SentencePieceProcessor:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    return SentencePieceProcessor(path) if file == PIECE_TOKENIZER else Tokenizer.from_file(path)
 
 
 @cache
 def token_ids(file: str, text: str | None) -> list[int]:
+    if file == PIECE_TOKENIZER:
+        return tokenizer(file).encode(text or "")
     return tokenizer(file).encode(text or "", add_special_tokens=False).ids
 
 

@@ -13,22 +13,32 @@ from sojourn.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, token_counts
 from sojourn.llm.tokens import SegmentEncoder, count_tokens
 from tests.comparing import assert_same_rows
 from tests.inspecting import plan_of
-from tests.llm.made_up import documents, odd_rows, prose, sample_rows, token_ids, tokenizer
+from tests.llm.made_up import (
+    PIECE_TOKENIZER,
+    documents,
+    odd_rows,
+    prose,
+    sample_rows,
+    token_ids,
+    tokenizer,
+)
 
 FRAGMENTS = [
     *"aZéßÿ×÷İΣ語。/7²'.,!-$(<|> \n\r\t\x0b\x1c\x00\x85\xa0́  　﻿🙂",
-    *("the", "'s", "'ll", "  ", ".\n", "<|endoftext|>", "<|startoftext|>"),
+    *("the", "'s", "'ll", "  ", ".\n", "<|endoftext|>", "<|startoftext|>", "</s>", "▁"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()
 
 
 @cache
 def encoder(file: str, batch_bytes: int) -> SegmentEncoder:
+    if file == PIECE_TOKENIZER:
+        return SegmentEncoder(tokenizer(file).serialized_model_proto(), batch_bytes)
     return SegmentEncoder(tokenizer(file).to_str(), batch_bytes)
 
 
 @pytest.mark.parametrize("batch_bytes", [7, 1000])
-@pytest.mark.parametrize("file", [BYTE_TOKENIZER, WORD_TOKENIZER])
+@pytest.mark.parametrize("file", [BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_TOKENIZER])
 @settings(deadline=None, database=None, max_examples=150)
 @given(texts=st.lists(TEXTS, max_size=6))
 def test_split_texts_get_the_ids_of_whole_ones(file, batch_bytes, texts):
@@ -53,13 +63,11 @@ def test_a_tokenizer_whose_tokens_span_words_is_refused():
         SegmentEncoder(spanning.to_str())
 
 
+@pytest.mark.parametrize("file", [BYTE_TOKENIZER, PIECE_TOKENIZER])
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_odd_rows(spark, rows):
-    expected = [
-        (doc, len((text or "").encode()), len(token_ids(BYTE_TOKENIZER, text)))
-        for doc, text in rows
-    ]
-    counts = count_tokens(documents(spark, rows), BYTE_TOKENIZER, batch_bytes=50_000)
+def test_odd_rows(spark, rows, file):
+    expected = [(doc, len((text or "").encode()), len(token_ids(file, text))) for doc, text in rows]
+    counts = count_tokens(documents(spark, rows), file, batch_bytes=50_000)
     assert_same_rows(counts, expected)
 
 
