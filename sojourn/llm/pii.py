@@ -20,6 +20,26 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.2
 # Words that mark a number or an address as something other than a person's.
 DOUBT_WORDS = "version|build|isbn|serial|order|invoice|tracking|sku|dummy|sample|placeholder"
+# The length of an international bank account number, and the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
 
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
 
@@ -74,6 +94,16 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def _iban_pattern() -> str:
+    """As many characters as the country uses, if that is known, so that no word after is taken."""
+    known = (
+        f"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{'|'.join([*known, other])})\b"
+
+
 def _is_iban(value: Column) -> Column:
     account = F.replace(value, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -112,7 +142,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         _is_iban,
         0.8,
         "iban|account|bank|transfer|konto|compte|cuenta",
@@ -139,6 +169,15 @@ RECOGNIZERS = (
         0.3,
         "phone|tel|call|mobile|cell|fax",
     ),
+    # A card number that runs on into its expiry date or security code, and so fails as a whole.
+    Recognizer(
+        "pan",
+        r"(?=[2-6])(?<![0-9])"
+        r"(?:3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}|[0-9]{4}(?:[ -]?[0-9]{4}){3})(?=[ -][0-9])",
+        _is_card,
+        0.3,
+        "card|credit|debit|visa|mastercard|amex|exp|expiry|expires|cvv|cvc",
+    ),
 )
 
 

@@ -97,6 +97,20 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert found_in(spark, ["version 1.2.3.4"], min_score=0.6) == [[]]
 
 
+def test_what_follows_an_account_or_a_card_does_not_hide_it(spark):
+    iban = "BE68 5390 0754 7034"
+    cases = {
+        f"{iban} EUR 100": [("iban", iban, 0.8)],
+        f"{iban} 2024": [("iban", iban, 0.8)],
+        "BE68539007547034 BIC": [("iban", "BE68539007547034", 0.8)],
+        f"card {CARD} 12/29": [("pan", CARD, 0.6)],
+        "3782 822463 10005 12/29 cvv": [("pan", "3782 822463 10005", 0.6)],
+        "card 4111 1111 1111 1112 12/29": [],
+        f"readings {CARD} 12": [],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
 def test_long_runs_and_very_many_spans_neither_overflow_nor_crawl(spark):
     many = 30_000
     texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000]
