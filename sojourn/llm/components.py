@@ -7,6 +7,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.columns import ColumnOrName
 from sojourn.llm.corpus import map_rows, store
 from sojourn.operators.graphs import best_offers, component_labels, draw
 from sojourn.operators.skew import salted_lookup
@@ -42,12 +43,14 @@ def node_labels(links: DataFrame) -> DataFrame:
     return component_labels(links, _united)
 
 
-def document_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``node`` with the smallest id and the size of its connected group."""
+def document_groups(
+    members: DataFrame, links: DataFrame, name: ColumnOrName = "doc_id"
+) -> DataFrame:
+    """Each ``doc_id`` and ``node`` with the smallest ``name`` and the size of its linked group."""
     found = salted_lookup(members, node_labels(links), ["node"], spread_by="doc_id")
     labelled = store(found.withColumn("label", F.coalesce("label", "node"))).rows
     groups = labelled.groupBy("label").agg(
-        F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
+        F.min(name).alias("group_id"), F.count("*").alias("group_size")
     )
     return salted_lookup(labelled, groups, ["label"], spread_by="doc_id").drop("label")
 

@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 20
 # Results go back to Spark this many rows at a time.
 BATCH_ROWS = 1024
 
+# The columns that tell documents apart, even where ids are shared or missing.
+DOCUMENT = ["doc_id", "variant"]
+
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,6 +46,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
 
 
+def variant() -> Column:
+    """A hash of a document's text, which tells it from other texts under the same id."""
+    return F.xxhash64(whole_text()).alias("variant")
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
@@ -118,11 +126,11 @@ def store(rows: DataFrame) -> Stored:
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """Each ``doc_id`` beside its whole ``row``, where no column's name can clash with a new one."""
-    return docs.select(doc_id(), F.struct("*").alias("row"))
+    """Each ``doc_id`` and ``variant`` beside its ``row``, where no column's name can clash."""
+    return docs.select(doc_id(), variant(), F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = store(unwanted.select("doc_id").distinct())
-    return lookup(whole_rows(docs), ids.join_side(), ["doc_id"], "left_anti").select("row.*")
+    """The whole rows of ``docs`` whose ``doc_id`` and ``variant`` are not in ``unwanted``."""
+    keys = store(unwanted.select(DOCUMENT).distinct())
+    return lookup(whole_rows(docs), keys.join_side(), DOCUMENT, "left_anti").select("row.*")

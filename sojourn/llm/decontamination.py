@@ -19,28 +19,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.functions.columns import with_parsed
-from sojourn.llm.corpus import doc_id, store, whole_text, without
+from sojourn.llm.corpus import DOCUMENT, doc_id, store, variant, whole_text, without
 from sojourn.operators.joins import is_small, lookup, never_broadcast
 from sojourn.operators.ordering import top_per_group
 from sojourn.operators.skew import is_crowded, salted_lookup
 from sojourn.sources.scratch import Stored
 
+SHINGLE_WORDS, THRESHOLD, MIN_PHRASE_WORDS = 5, 0.8, 3
 WORD = r"[a-z0-9\p{L}\p{M}\p{N}]++"
 # A candidate shares at least this many hashes with a signature, unless the item has fewer.
 AGREEMENTS = 3
 # Signatures too many to broadcast are summed up in a bitmap of this many 64-bit words.
 BITMAP_WORDS = 1 << 19
 
-_DOCUMENT = ["doc_id", "variant"]
-
 
 def contained_items(
     docs: DataFrame,
     items: DataFrame,
     *,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    min_phrase_words: int = 3,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    min_phrase_words: int = MIN_PHRASE_WORDS,
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` with an exact ``containment`` of at least ``threshold``.
 
@@ -52,9 +51,31 @@ def contained_items(
     Each pair comes once: rows that share an id, null included, are searched one by one and the
     highest containment counts. Items with the same words are all reported.
     """
+    found = _search(docs, items, shingle_words, threshold, min_phrase_words)
+    return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    min_phrase_words: int = MIN_PHRASE_WORDS,
+) -> DataFrame:
+    """The rows that contain no item, with all their columns.
+
+    Each is judged on its own text, also where ids are shared or null.
+    """
+    return without(docs, _search(docs, items, shingle_words, threshold, min_phrase_words))
+
+
+def _search(
+    docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float, min_phrase_words: int
+) -> DataFrame:
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("Needs 0 < threshold <= 1 and shingle_words >= 1")
-    texts = docs.select(doc_id(), whole_text()).withColumn("variant", F.xxhash64("text"))
+    texts = docs.select(doc_id(), variant(), whole_text())
     named = items.select("item_id", whole_text()).withColumn(
         "passage", F.unhex(F.md5(F.array_join(_words(), " ")))
     )
@@ -71,22 +92,10 @@ def contained_items(
         spread_by="doc_id",
         hot=is_crowded(candidates.rows, "passage"),
     )
-    suspects = lookup(texts, candidates.join_side(), _DOCUMENT, "left_semi")
+    suspects = lookup(texts, candidates.join_side(), DOCUMENT, "left_semi")
     verified = _containments(suspects, per_passage(candidates.rows, shingles), widths)
     ids = named.select("passage", "item_id").distinct()
-    return (
-        per_passage(verified.where(F.col("containment") >= threshold), ids)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("containment").alias("containment"))
-    )
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, **search: float) -> DataFrame:
-    """The documents that contain no item, with all their columns. Rows of one id go together.
-
-    ``search`` takes the settings of :func:`contained_items`.
-    """
-    return without(docs, contained_items(docs, items, **search))
+    return per_passage(verified.where(F.col("containment") >= threshold), ids)
 
 
 def _words() -> Column:
@@ -163,16 +172,16 @@ def _candidates(texts: DataFrame, signatures: Stored, widths: Sequence[int]) ->
     """The documents and passages that agree on enough of a signature."""
     ceiling = signatures.rows.agg(F.max("hash")).first()[0]
     hashed = _in_all_widths(texts, widths, hash=F.xxhash64)
-    sketches = hashed.select(*_DOCUMENT, "n_shingles", "hash").where(F.col("hash") <= ceiling)
+    sketches = hashed.select(*DOCUMENT, "n_shingles", "hash").where(F.col("hash") <= ceiling)
     if not is_small(signatures.size):
         sketches = _in_bitmap(sketches, signatures.rows)
     return (
         sketches.join(signatures.join_side(), "hash")
         .where(F.col("n_shingles") >= F.col("shortest"))
-        .groupBy(*_DOCUMENT, "passage", "needed")
+        .groupBy(*DOCUMENT, "passage", "needed")
         .agg(F.count_distinct("hash").alias("agreements"))
         .where(F.col("agreements") >= F.col("needed"))
-        .select(*_DOCUMENT, "passage")
+        .select(*DOCUMENT, "passage")
     )
 
 
@@ -187,8 +196,8 @@ def _in_bitmap(sketches: DataFrame, signatures: DataFrame) -> DataFrame:
 
 def _containments(suspects: DataFrame, sought: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The share of the shingles ``sought`` in a document that it has, for each of its passages."""
-    present = _in_all_widths(suspects, widths, shingle=_spelt).select(*_DOCUMENT, "shingle")
-    found = lookup(sought, never_broadcast(present), [*_DOCUMENT, "shingle"], "left_semi")
-    return found.groupBy(*_DOCUMENT, "passage", "size").agg(
+    present = _in_all_widths(suspects, widths, shingle=_spelt).select(*DOCUMENT, "shingle")
+    found = lookup(sought, never_broadcast(present), [*DOCUMENT, "shingle"], "left_semi")
+    return found.groupBy(*DOCUMENT, "passage", "size").agg(
         (F.count("*") / F.col("size")).alias("containment")
     )

@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.corpus import doc_id, map_rows, whole_text
+from sojourn.llm.corpus import doc_id, map_rows, variant, whole_text, without
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
+MIN_SCORE, MIN_LEAD = 0.05, 0.15
 # More labels than this are a mistake in the data, and too many for the tasks to hold.
 MAX_LANGUAGES = 2000
 # Below this score a text is too short to tell a mixture of languages from chance.
@@ -77,7 +78,11 @@ def learn_languages(docs: DataFrame, *, dimensions: int = DIMENSIONS) -> Languag
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.05, min_lead: float = 0.15
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    min_score: float = MIN_SCORE,
+    min_lead: float = MIN_LEAD,
 ) -> DataFrame:
     """Each row's ``doc_id``, closest language ``lang_pred``, ``score`` and whether ``rejected``.
 
@@ -92,23 +97,41 @@ def identify_languages(
 
     A model without languages calls every text ``und``, and rejects only the first kind.
     """
+    return _judged(docs, model, min_score, min_lead).drop("variant")
+
+
+def drop_rejected(
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    min_score: float = MIN_SCORE,
+    min_lead: float = MIN_LEAD,
+) -> DataFrame:
+    """The rows that :func:`identify_languages` accepts, with all their columns.
+
+    Each is judged on its own text, also where ids are shared or null.
+    """
+    return without(docs, _judged(docs, model, min_score, min_lead).where("rejected"))
+
+
+def _judged(docs: DataFrame, model: LanguageModel, min_score: float, min_lead: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def identify(rows: Iterator[tuple]) -> Iterator[tuple]:
         languages, prototypes = shared.value
         profiler = Profiler(prototypes.shape[1])
-        for doc, text in rows:
+        for *key, text in rows:
             profile = profiler.profile(text)
             if profile is None or not languages:
-                yield doc, UNDETERMINED, 0.0, profile is None
+                yield *key, UNDETERMINED, 0.0, profile is None
             else:
                 best, score, lead = _closest(prototypes, profile)
                 mixed = score >= TELLING_SCORE and lead < min_lead
                 unknown = score < min_score and _has_letters(text, TELLING_LETTERS)
-                yield doc, languages[best], score, unknown or mixed
+                yield *key, languages[best], score, unknown or mixed
 
-    schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
-    return map_rows(docs.select(doc_id(), whole_text()), identify, schema)
+    schema = "doc_id bigint, variant bigint, lang_pred string, score double, rejected boolean"
+    return map_rows(docs.select(doc_id(), variant(), whole_text()), identify, schema)
 
 
 def letter_vector(letter: int, dimensions: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sojourn.llm.corpus import doc_id, fill, map_rows, slices, store, text_bytes
+from sojourn.llm.corpus import DOCUMENT, doc_id, fill, map_rows, slices, store, text_bytes
 from sojourn.llm.suffix_index import SuffixIndex, sliding
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.skew import salted_lookup
@@ -32,7 +32,6 @@ BLOCK_WINDOWS = 1 << 15
 COMBINE_BYTES = 8 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_DOCUMENT = ["doc_id", "variant"]
 
 
 def remove_repeats(
@@ -66,7 +65,7 @@ def remove_repeats(
 
     no_spans = F.array().cast(spans.schema["removed"].dataType)
     return (
-        lookup(texts, never_broadcast(spans), _DOCUMENT)
+        lookup(texts, never_broadcast(spans), DOCUMENT)
         .withColumn("removed", F.coalesce("removed", no_spans))
         .select(
             "doc_id",
@@ -177,7 +176,7 @@ def _cut_stretches(texts: DataFrame, suspects: DataFrame, length: int, shards: i
 
     chosen = lookup(texts, never_broadcast(suspects), ["doc_id"], "inner")
     schema = "shard bigint, doc_id bigint, variant bigint, start int, end int, content binary"
-    return map_rows(chosen.select(*_DOCUMENT, "text", "starts", "hot_anchors"), cut, schema, 8192)
+    return map_rows(chosen.select(*DOCUMENT, "text", "starts", "hot_anchors"), cut, schema, 8192)
 
 
 def _chosen_stretches(text: bytes, length: int, wanted: list[int], hot: list[int]) -> list[tuple]:
@@ -209,7 +208,7 @@ def _repeated_windows(stretches: DataFrame, length: int, batch_bytes: int) -> Da
                     for at, start, end in _flagged_spans(index.add(contents), contents, length):
                         yield docs[at], variants[at], starts[at] + start, starts[at] + end
 
-    in_order = stretches.repartition("shard").sortWithinPartitions("shard", *_DOCUMENT, "start")
+    in_order = stretches.repartition("shard").sortWithinPartitions("shard", *DOCUMENT, "start")
     return map_rows(in_order, scan, "doc_id bigint, variant bigint, start int, end int", 8192)
 
 
@@ -226,14 +225,14 @@ def _flagged_spans(flags: np.ndarray, strings: tuple[bytes, ...], length: int) -
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Each document's spans in order as ``removed``, with those that touch joined."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*_DOCUMENT, "run")
+        .groupBy(*DOCUMENT, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*_DOCUMENT)
+        .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
 

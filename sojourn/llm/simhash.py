@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sojourn.llm.components import Forest, document_groups
-from sojourn.llm.corpus import doc_id, map_rows, store, text_bytes, whole_rows
+from sojourn.llm.corpus import DOCUMENT, doc_id, map_rows, store, text_bytes, variant, whole_rows
 from sojourn.llm.shingles import word_runs
 from sojourn.operators.joins import lookup, never_broadcast
-from sojourn.operators.ordering import drop_copies
+from sojourn.operators.ordering import top_per_group
 
 SEED = 42
+TILE_ROWS, SHARD_ROWS = 2048, 16_384
 # This many fingerprints of a tile meet the other tile at once.
 STRIP_ROWS = 32
 
@@ -33,8 +34,8 @@ def simhash_groups(
     *,
     shingle_words: int = 3,
     radius: int = 2,
-    tile_rows: int = 2048,
-    shard_rows: int = 16_384,
+    tile_rows: int = TILE_ROWS,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Each row's ``doc_id``, 64-bit ``fingerprint``, ``component_id`` and ``component_size``.
 
@@ -43,35 +44,33 @@ def simhash_groups(
     texts have fingerprint 0 and link like any other. Repeated rows come out repeated. The sizes
     of tiles and shards never change the result.
     """
-
-    def fingerprints(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((doc, simhash(text, shingle_words)) for doc, text in rows)
-
-    texts = docs.select(doc_id(), text_bytes())
-    members = store(map_rows(texts, fingerprints, "doc_id bigint, node bigint")).rows
+    members = _fingerprinted(docs, shingle_words).drop("variant")
     links = near_links(members.select("node"), radius, tile_rows, shard_rows)
     groups = document_groups(members, links)
     return groups.toDF("doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all its columns.
+    """Keep exactly one row of each component, with all its columns.
 
-    Of its repeated rows one stays. Rows without an id cannot be told apart, and all stay.
+    It is the one with the smallest id. Null ids come last, and a hash of the text settles a tie.
     """
-    groups = simhash_groups(docs, shingle_words=shingle_words, radius=radius)
+    members = _fingerprinted(docs, shingle_words)
+    links = near_links(members.select("node"), radius, TILE_ROWS, SHARD_ROWS)
+    precedence = F.struct(F.isnull("doc_id").alias("nameless"), *DOCUMENT)
     fates = store(
-        groups.where("doc_id IS NOT NULL AND component_size > 1")
-        .groupBy("doc_id")
-        .agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("leading_rows"))
+        document_groups(members, links, precedence)
+        .where("group_size > 1")
+        .groupBy(DOCUMENT)
+        .agg(F.count_if(precedence == F.col("group_id")).alias("leading_rows"))
         .where("leading_rows != 1")
     )
     rows = whole_rows(docs)
-    kept = lookup(rows, fates.join_side(), ["doc_id"], "left_anti")
+    kept = lookup(rows, fates.join_side(), DOCUMENT, "left_anti").select("row")
     repeated = fates.rows.where("leading_rows > 1")
     if not repeated.isEmpty():
-        copies = lookup(rows, fates.join_side(repeated), ["doc_id"], "left_semi")
-        kept = kept.union(drop_copies(copies, "doc_id"))
+        copies = lookup(rows, fates.join_side(repeated), DOCUMENT, "left_semi")
+        kept = kept.union(top_per_group(copies, DOCUMENT, DOCUMENT, 1).select("row"))
     return kept.select("row.*")
 
 
@@ -108,6 +107,16 @@ def near_links(fingerprints: DataFrame, radius: int, tile_rows: int, shard_rows:
     return map_rows(pairs.select("values", "others"), compare, "a bigint, b bigint")
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``variant``, with its fingerprint as ``node``."""
+
+    def fingerprints(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*key, simhash(text, shingle_words)) for *key, text in rows)
+
+    texts = docs.select(doc_id(), variant(), text_bytes())
+    return store(map_rows(texts, fingerprints, "doc_id bigint, variant bigint, node bigint")).rows
+
+
 def _tiles(fingerprints: DataFrame, radius: int, tile_rows: int, shard_rows: int) -> DataFrame:
     """The ``values`` of each ``shard`` with so many ``ones``, in parts of about ``tile_rows``."""
     distinct = store(fingerprints.distinct())
