@@ -7,19 +7,18 @@ All but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.llm.corpus import read_table, store, without
+from sojourn.llm.corpus import read_table, store
 from sojourn.llm.decontamination import drop_contaminated
 from sojourn.llm.harmonic import pack_harmonic
 from sojourn.llm.jobs import WORD_END_ID, WORD_TOKENIZER, with_checksums
-from sojourn.llm.language import identify_languages, learn_languages
+from sojourn.llm.language import drop_rejected, learn_languages
 from sojourn.llm.pii import redact_personal_data
 from sojourn.llm.simhash import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, in no language that ``lang`` names, or evenly mixed."""
-    model = learn_languages(docs)
-    return without(docs, identify_languages(docs, model).where("rejected"))
+    return drop_rejected(docs, learn_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
