@@ -30,6 +30,9 @@ from sojourn.operators.skew import salted_lookup
 BLOCK_WINDOWS = 1 << 15
 # A task drops its own repeats before a shuffle, within this many bytes of text or stretches.
 COMBINE_BYTES = 8 << 20
+# The stretches in a shard, and the number from which those of one anchor are too many for it.
+SHARD_STRETCHES, HOT_STRETCHES = 2048, 16_384
+BATCH_BYTES = 1 << 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -38,9 +41,9 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_length: int = 100,
-    shard_stretches: int = 2048,
-    hot_stretches: int = 16_384,
-    batch_bytes: int = 1 << 16,
+    shard_stretches: int = SHARD_STRETCHES,
+    hot_stretches: int = HOT_STRETCHES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_length`` bytes that also starts earlier.
 
@@ -53,19 +56,39 @@ def remove_repeats(
     result. A null id comes first, and different texts under one id go in the order of their
     hashes. The other parameters size the work and never change the result.
     """
+    texts = byte_texts(docs)
+    spans = repeated_spans(texts, min_length, shard_stretches, hot_stretches, batch_bytes)
+    return cut_out(texts, spans)
+
+
+def byte_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, binary ``text`` and ``variant``."""
+    return docs.select(doc_id(), text_bytes()).withColumn("variant", F.xxhash64("text"))
+
+
+def repeated_spans(
+    texts: DataFrame,
+    min_length: int,
+    shard_stretches: int = SHARD_STRETCHES,
+    hot_stretches: int = HOT_STRETCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """The spans of :func:`byte_texts` that repeat earlier bytes among them; they may overlap."""
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
-    texts = docs.select(doc_id(), text_bytes()).withColumn("variant", F.xxhash64("text"))
-
     suspects = store(_suspect_starts(texts, min_length, hot_stretches)).rows
     work = F.sum(F.size("starts") + F.size("hot_anchors") * (min_length // 3))
     shards = (suspects.agg(work).first()[0] or 0) // shard_stretches + 1
     stretches = _cut_stretches(texts, suspects, min_length, shards)
-    spans = store(_merged(_repeated_windows(stretches, min_length, batch_bytes))).rows
+    return _repeated_windows(stretches, min_length, batch_bytes)
+
 
-    no_spans = F.array().cast(spans.schema["removed"].dataType)
+def cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text's ``doc_id`` and ``n_bytes``, its spans merged as ``removed``, and the rest."""
+    merged = store(_merged(spans)).rows
+    no_spans = F.array().cast(merged.schema["removed"].dataType)
     return (
-        lookup(texts, never_broadcast(spans), DOCUMENT)
+        lookup(texts, never_broadcast(merged), DOCUMENT)
         .withColumn("removed", F.coalesce("removed", no_spans))
         .select(
             "doc_id",
@@ -205,14 +228,14 @@ def _repeated_windows(stretches: DataFrame, length: int, batch_bytes: int) -> Da
                 yield from (row[1:-1] for row in batch if row[-1] is None)
                 if unsettled := [row for row in batch if row[-1] is not None]:
                     _, docs, variants, starts, _, contents = zip(*unsettled)
-                    for at, start, end in _flagged_spans(index.add(contents), contents, length):
+                    for at, start, end in flagged_spans(index.add(contents), contents, length):
                         yield docs[at], variants[at], starts[at] + start, starts[at] + end
 
     in_order = stretches.repartition("shard").sortWithinPartitions("shard", *DOCUMENT, "start")
     return map_rows(in_order, scan, "doc_id bigint, variant bigint, start int, end int", 8192)
 
 
-def _flagged_spans(flags: np.ndarray, strings: tuple[bytes, ...], length: int) -> Iterator[tuple]:
+def flagged_spans(flags: np.ndarray, strings: tuple[bytes, ...], length: int) -> Iterator[tuple]:
     """Each run of flagged windows: the number of its string, and the bytes it covers there."""
     borders = np.cumsum([0, *(len(string) - length + 1 for string in strings)])
     continues = np.append(False, flags) & np.append(flags, False)

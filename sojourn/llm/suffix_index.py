@@ -32,9 +32,9 @@ class SuffixIndex:
     kept. The index therefore grows with the distinct text, however often a passage comes.
     """
 
-    def __init__(self, depth: int):
+    def __init__(self, depth: int, levels: Sequence[Level] = ()):
         self.depth = depth
-        self.levels: list[Level] = []
+        self.levels = list(levels)
 
     def add(self, strings: Sequence[bytes]) -> np.ndarray:
         """Index a batch of strings, none shorter than ``depth``.
@@ -43,9 +43,7 @@ class SuffixIndex:
         left: whether it matches an earlier one in this batch or in any level.
         """
         text = b"".join(strings)
-        counts = np.array([len(string) for string in strings]) - (self.depth - 1)
-        owners = np.repeat(np.arange(len(strings)), counts)
-        starts = np.arange(len(owners)) + owners * (self.depth - 1)
+        counts, owners, starts = self._suffixes(strings)
 
         order = self._sort(text, starts)
         prefixes = self._prefixes(text, starts[order])
@@ -65,6 +63,23 @@ class SuffixIndex:
         repeated[order] = False
         return repeated
 
+    def find(self, strings: Sequence[bytes]) -> np.ndarray:
+        """Flags as from :meth:`add`, but only for matches in a level, and without adding."""
+        text = b"".join(strings)
+        *_, starts = self._suffixes(strings)
+        order = self._sort(text, starts)
+        prefixes = self._prefixes(text, starts[order])
+        found = np.zeros(len(starts), bool)
+        for level in self.levels:
+            found[order] |= self._merge_scan(level, prefixes)
+        return found
+
+    def _suffixes(self, strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes per string, and each suffix's string and start in the joined text."""
+        counts = np.array([len(string) for string in strings]) - (self.depth - 1)
+        owners = np.repeat(np.arange(len(strings)), counts)
+        return counts, owners, np.arange(len(owners)) + owners * (self.depth - 1)
+
     def _prefixes(self, text: bytes, starts: np.ndarray) -> np.ndarray:
         return sliding(text, f"S{self.depth}")[starts]
 
@@ -78,7 +93,7 @@ class SuffixIndex:
         return rough[np.argsort(self._prefixes(text, starts[rough]), kind="stable")]
 
     def _merge_scan(self, level: Level, prefixes: np.ndarray) -> np.ndarray:
-        """Which of the sorted, distinct ``prefixes`` equal the level's suffix just before them."""
+        """Which of the sorted ``prefixes`` equal the level's suffix just before them."""
         theirs = self._prefixes(level.text, level.suffixes)
         if not len(theirs):
             return np.zeros(len(prefixes), bool)

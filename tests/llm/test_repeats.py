@@ -40,8 +40,10 @@ def texts(least: int) -> st.SearchStrategy[bytes]:
 def test_the_index_flags_exactly_the_suffixes_seen_before(batches):
     index, seen = SuffixIndex(4), []
     for count, strings in enumerate(batches, 1):
+        windows = [text[at : at + 4] for text in strings for at in range(len(text) - 3)]
+        assert index.find(strings).tolist() == [window in seen for window in windows]
         expected = []
-        for window in (text[at : at + 4] for text in strings for at in range(len(text) - 3)):
+        for window in windows:
             expected.append(window in seen)
             seen.append(window)
         assert index.add(strings).tolist() == expected
