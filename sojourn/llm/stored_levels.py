@@ -120,7 +120,8 @@ class RepeatIndex:
         windows = F.sum(F.length("content") - (length - 1))
         crowded = self._crowded(stretches.withColumn("shard", _shard_of("anchor", shards)), windows)
         spare = (crowded.rows.agg(F.sum("load")).first()[0] or 0) // share + 1
-        buckets = min((shards + spare) // BUCKET_SHARDS + 1, MAX_BUCKETS)
+        fewest = min(shards, _partitions(self._spark))
+        buckets = min(max((shards + spare) // BUCKET_SHARDS, fewest), MAX_BUCKETS)
         level = StoredLevel(f"{number}/{name}", length, shards, crowded.size, spare, buckets)
         crowded.rows.write.parquet(self._location(level, "crowded"))
 
@@ -189,8 +190,7 @@ class RepeatIndex:
         usual = dealt.join(crowded.join_side(), "shard", "anti").repartition(level.buckets, "shard")
         pairs = arrays.join(never_broadcast(usual.groupBy("shard").agg(probes)), "shard")
         if crowded.size:
-            partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            lanes = F.least("load", F.lit(partitions))
+            lanes = F.least("load", F.lit(_partitions(self._spark)))
             part = F.pmod(F.xxhash64("stretch", "at"), "load").alias("part")
             parts = dealt.join(crowded.join_side(), "shard").groupBy("shard", "load", part)
             spread = parts.agg(probes).withColumn("lane", F.col("part") % lanes + 1)
@@ -234,6 +234,10 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stretch() -> Column:
     return F.unhex(F.sha2("content", 256)).alias("stretch")
 
