@@ -6,11 +6,12 @@ and numpy compares each such pair by exclusive-or and bit count.
 
 That alone would grow with the square of the corpus, so a large one is dealt into shards first. If
 the bits are cut into radius + 1 blocks, near fingerprints agree on a whole block, and every block
-chooses a shard. No link is lost, and the work per fingerprint stays the same.
+chooses a shard. Where too many agree on one, as near copies do, their other bits are cut in the
+same way. No link is lost, and the work per fingerprint stays bounded.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from sojourn.llm.corpus import DOCUMENT, doc_id, map_rows, store, text_bytes, va
 from sojourn.llm.shingles import word_runs
 from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.ordering import top_per_group
+from sojourn.operators.unions import union_all
+from sojourn.sources.scratch import Stored
 
 SEED = 42
 TILE_ROWS, SHARD_ROWS = 2048, 16_384
@@ -104,7 +107,8 @@ def near_links(fingerprints: DataFrame, radius: int, tile_rows: int, shard_rows:
             matches = _within(np.int64(values), np.int64(others), radius)
             yield from (pair for pair in matches if forest.unite(*pair))
 
-    return map_rows(pairs.select("values", "others"), compare, "a bigint, b bigint")
+    spread = pairs.repartition("shard", "own", "ones", "part")
+    return map_rows(spread.select("values", "others"), compare, "a bigint, b bigint")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -119,11 +123,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _tiles(fingerprints: DataFrame, radius: int, tile_rows: int, shard_rows: int) -> DataFrame:
     """The ``values`` of each ``shard`` with so many ``ones``, in parts of about ``tile_rows``."""
-    distinct = store(fingerprints.distinct())
-    shards = _shards(F.col("value"), radius + 1, distinct.size // shard_rows)
-    placed = distinct.rows.select(
-        "value", F.explode(shards).alias("shard"), F.bit_count("value").alias("ones")
-    )
+    sharded = _in_shards(store(fingerprints.distinct()), radius + 1, shard_rows)
+    placed = sharded.withColumn("ones", F.bit_count("value"))
     parts = placed.groupBy("shard", "ones").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     return (
         lookup(placed, never_broadcast(parts), ["shard", "ones"])
@@ -132,14 +133,43 @@ def _tiles(fingerprints: DataFrame, radius: int, tile_rows: int, shard_rows: int
     )
 
 
-def _shards(value: Column, blocks: int, per_block: int) -> Column:
-    """The shards of a fingerprint: one for each block of its bits, if that saves comparisons."""
-    if per_block <= blocks:
-        return F.array(F.lit(0).cast("bigint"))
-    borders = pairwise(64 * block // blocks for block in range(blocks + 1))
-    bits = [F.shiftrightunsigned(F.shiftleft(value, at), 64 - stop + at) for at, stop in borders]
-    chosen = (F.pmod(F.xxhash64(block), F.lit(per_block)) for block in bits)
-    return F.array(*(shard * blocks + number for number, shard in enumerate(chosen)))
+def _in_shards(distinct: Stored, blocks: int, shard_rows: int) -> DataFrame:
+    """Each ``value`` in enough places that any two near ones share a ``shard``.
+
+    A *group* is the values that agree on all blocks cut so far. One that would fill several shards
+    is cut again, as long as its blocks are wide enough to be worth the copies. At a radius of 2,
+    that leaves 14 bits after the fourth cut, and so no group of over 16,384 values.
+    """
+    crowd = (blocks + 1) * shard_rows
+    waiting = distinct.rows.selectExpr("value", "value AS rest", "0L AS group")
+    settled, bits, crowded_rows, places = [], 64, distinct.size, distinct.size
+    while crowded_rows >= crowd:
+        waiting = _by_blocks(waiting, blocks, bits // blocks)
+        bits -= bits // blocks
+        places += (blocks - 1) * crowded_rows
+        if 2 ** (bits // blocks) <= blocks**3:
+            break
+        crowded = store(waiting.groupBy("group").count().where(F.col("count") >= crowd))
+        if not crowded.size:
+            break
+        crowded_rows = crowded.rows.agg(F.sum("count")).first()[0]
+        settled.append(lookup(waiting, crowded.join_side(), ["group"], "left_anti"))
+        waiting = store(lookup(waiting, crowded.join_side(), ["group"], "left_semi")).rows
+    shard = F.pmod("group", F.lit(places // shard_rows + 1)).alias("shard")
+    return union_all([*settled, waiting]).select("value", shard)
+
+
+def _by_blocks(grouped: DataFrame, blocks: int, width: int) -> DataFrame:
+    """Each ``value`` once per block of its ``rest``, with that block moved into its ``group``."""
+
+    def moved(at: int) -> Column:
+        block = F.shiftrightunsigned(F.shiftleft("rest", 64 - at - width), 64 - width)
+        rest = F.col("rest").bitwiseAND((1 << at) - 1)
+        if at + width < 64:
+            rest = rest.bitwiseOR(F.shiftleft(F.shiftrightunsigned("rest", at + width), at))
+        return F.struct(rest.alias("rest"), F.xxhash64("group", F.lit(at), block).alias("group"))
+
+    return grouped.select("value", F.inline(F.array(*(moved(n * width) for n in range(blocks)))))
 
 
 def _within(values: np.ndarray, others: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sojourn.llm import minhash, shingles
+from sojourn.llm import simhash as simhash_module
 from sojourn.llm.components import document_groups
 from sojourn.llm.jobs import simhash_components
 from sojourn.llm.minhash import MinHasher, fingerprints, likeness, near_duplicate_classes
@@ -72,6 +73,27 @@ def test_tiles_and_shards_lose_no_link(spark, radius, shard_rows):
     assert found == components(values, within(radius))
 
 
+def test_fingerprints_that_agree_on_whole_blocks_overfill_no_shard(spark, monkeypatch):
+    largest, in_shards = [], simhash_module._in_shards
+
+    def measured(*arguments):
+        sharded = in_shards(*arguments)
+        largest.append(max(size for _, size in sharded.groupBy("shard").count().collect()))
+        return sharded
+
+    monkeypatch.setattr(simhash_module, "_in_shards", measured)
+    dice = random.Random(0)
+    values = [dice.getrandbits(29) << 35 for _ in range(900)]
+    for _ in range(600):
+        values.append(dice.choice(values) ^ sum(1 << bit for bit in dice.sample(range(64), 2)))
+    values = list(map(signed, values))
+    column = frame(spark, "value bigint", [(value,) for value in values])
+    links = set(rows_of(near_links(column, 2, 7, 10)))
+    found = components(values, lambda a, b: a == b or (a, b) in links or (b, a) in links)
+    assert found == components(values, within(2))
+    assert largest[0] < 150
+
+
 def test_a_chain_and_a_hub_are_united_across_many_shares(large_data_spark, monkeypatch):
     monkeypatch.setattr("sojourn.llm.components.LINKS_PER_SHARE", 40)
     monkeypatch.setattr("sojourn.operators.skew.HOT_ROWS", 50)
