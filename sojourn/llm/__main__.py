@@ -3,7 +3,7 @@
 import argparse
 import inspect
 
-from sojourn.llm.jobs import JOBS
+from sojourn.llm.jobs import JOBS, cleaned_crawl
 from sojourn.session import session_builder
 
 
@@ -15,9 +15,13 @@ def main(arguments: list[str] | None = None) -> None:
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
         command.add_argument("--input", required=True, help="folder with documents.parquet")
         command.add_argument("--output", required=True, help="new folder for the result")
-    options = parser.parse_args(arguments)
+    crawl = commands.choices[cleaned_crawl.__name__]
+    crawl.add_argument("--index", required=True, help="folder of the suffix arrays")
+    crawl.add_argument("--batch", required=True, type=int, help="number of the crawl, from 1")
+    options = vars(parser.parse_args(arguments))
+    name, data_dir, output = (options.pop(common) for common in ("job", "input", "output"))
     spark = session_builder("sojourn-corpus").getOrCreate()
-    JOBS[options.job](spark, options.input).write.parquet(options.output)
+    JOBS[name](spark, data_dir, **options).write.parquet(output)
 
 
 if __name__ == "__main__":

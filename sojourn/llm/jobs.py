@@ -20,6 +20,7 @@ from sojourn.llm.repeats import remove_repeats
 from sojourn.llm.secret_scan import find_secrets, learn_identifiers
 from sojourn.llm.simhash import simhash_groups
 from sojourn.llm.spans import listed, of_kinds
+from sojourn.llm.stored_levels import RepeatIndex
 from sojourn.llm.token_matrices import pack_best_fit, write_matrices
 from sojourn.llm.tokens import count_tokens
 from sojourn.operators.joins import lookup, never_broadcast
@@ -41,6 +42,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaned_crawl(spark: SparkSession, data_dir: str, *, index: str, batch: int) -> DataFrame:
+    """A new crawl without the passages that it repeats from itself or from earlier crawls.
+
+    The folder ``index`` stands for the crawls numbered below ``batch``, and then for this one too.
+    The result has the bytes that are kept, rather than their digest.
+    """
+    return RepeatIndex(spark, index).add(batch, read_table(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: whether it contains items of ``benchmark.parquet``, and how many.
 
@@ -138,6 +148,7 @@ JOBS = {
     for job in (
         document_languages,
         repeated_passages,
+        cleaned_crawl,
         simhash_components,
         minhash_classes,
         benchmark_contamination,

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from sojourn.llm import stored_levels
+from sojourn.llm.__main__ import main
 from sojourn.llm.stored_levels import RepeatIndex, level_numbers
 from sojourn.sources.folders import Folder
 from tests.comparing import assert_same_rows
@@ -99,3 +100,12 @@ def test_a_stopped_batch_runs_again_and_no_level_is_shuffled_for_it(spark, tmp_p
     assert len(list(tmp_path.glob("2/complete.*"))) == 1
     with pytest.raises(ValueError, match="min_length of 100"):
         RepeatIndex(spark, str(tmp_path), min_length=50).add(3, docs)
+
+
+def test_the_command_line_cleans_a_crawl_against_the_one_before(spark, tmp_path):
+    passage, index = prose(1, 40), f"{tmp_path}/index"
+    RepeatIndex(spark, index).add(1, documents(spark, [(2, passage)]))
+    documents(spark, [(1, f"<{passage}>")]).write.parquet(f"{tmp_path}/documents.parquet")
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--index", index]
+    main(["cleaned_crawl", *folders, "--batch", "2"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").selectExpr("string(kept)"), [("<>",)])
