@@ -3,14 +3,16 @@
 Pairing the hotels of each guest is cheap for ordinary guests. An agency that books every hotel
 would pair them all, so agencies never make pairs. Instead, each hotel has a bit for each agency
 that books it. Hotels with the same bits share the same agencies with any other hotel, so among
-them the smallest are its closest rivals, and only those few need to be tried.
+them the smallest are its closest rivals, and only those few need to be tried. The next largest
+accounts, for which no bit is left, have their pairs made by all tasks together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.operators.joins import lookup, never_broadcast
+from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import top_per_group
+from sojourn.operators.skew import SALTED_KEYS, salted_lookup
 from sojourn.plans.models.recommend import booked_pairs
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.scratch import materialize, materialize_counted
@@ -27,7 +29,8 @@ def closest_rivals(bookings: DataFrame, count: int = 5, min_shared: int = 2) ->
         raise ValueError("Rivals must share at least one guest")
     guests = materialize(booked_pairs(bookings))
     sizes = guests.groupBy("user_id").count().where(F.col("count") > AGENCY_HOTELS)
-    agencies = [row.user_id for row in sizes.orderBy(F.desc("count")).take(AGENCIES)]
+    largest = [row.user_id for row in sizes.orderBy(F.desc("count")).take(AGENCIES + SALTED_KEYS)]
+    agencies, is_large = largest[:AGENCIES], F.col("user_id").isin(largest[AGENCIES:])
     number = F.array_position(F.lit(agencies).cast("array<bigint>"), F.col("user_id"))
     bit = F.when(number > 0, F.pow(2, number - 1).cast("bigint")).otherwise(0)
     hotels = materialize_counted(
@@ -35,8 +38,9 @@ def closest_rivals(bookings: DataFrame, count: int = 5, min_shared: int = 2) ->
     )
 
     ordinary = guests.where(~F.col("user_id").isin(agencies))
-    others = never_broadcast(ordinary.withColumnRenamed("hotel_id", "rival_id"))
-    through_guests = ordinary.join(others, "user_id").select(*PAIR, F.lit(1).alias("shared"))
+    others = ordinary.withColumnRenamed("hotel_id", "rival_id")
+    met = salted_lookup(ordinary, others, ["user_id"], "inner", spread_by="hotel_id", hot=is_large)
+    through_guests = met.select(*PAIR, F.lit(1).alias("shared"))
     through_agencies = _agency_rivals(hotels.rows, len(agencies), count, min_shared)
     rivals = hotels.join_side(hotels.rows.toDF("rival_id", "rival_guests", "rival_bits"))
     pairs = (
