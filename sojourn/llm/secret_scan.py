@@ -3,10 +3,13 @@
 A *candidate* is a string in a sensitive place: assigned to a name such as ``auth_key``, or given as
 a bearer token or inside a URL. Its *novelty* is the bytes that Zstandard needs for it, per
 character, on top of the code around it and with a dictionary of identifiers to draw on. Names and
-placeholders are made of parts that occur there, and cost little. A generated secret is not.
+placeholders are made of parts that occur there, and cost little. A generated secret is not: it
+costs about as much as a random string of its length and alphabet would in the same place.
 """
 
+import hashlib
 import re
+import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,7 +19,13 @@ from pyspark.sql import functions as F
 
 from sojourn.llm.corpus import doc_id, map_rows, whole_text
 
+# The share of a random string's novelty that a candidate must reach.
 MIN_NOVELTY = 0.7
+# Compressed sizes move in steps, so the cheapest of this many random strings sets the bar.
+RANDOM_DRAWS = 8
+# A gap in a regular list has a cost of its own, which can make any value seem free. The margin
+# below a random string is therefore a share of at least this novelty, that of a hex digit.
+LEAST_RANDOM_NOVELTY = 0.5
 # The code around a candidate is this many characters on either side.
 SURROUNDING = 512
 # On inputs this short, higher levels pass over matches that this one takes.
@@ -41,7 +50,8 @@ SENSITIVE_PLACES = (
     r"(?:bearer|authorization\W{1,4}basic) ",
     r"://[\w.%-]{1,64}+:",
 )
-CANDIDATE = r"[A-Za-z0-9+/_.=~!#$%^*-]{12,}"
+MIN_LENGTH = 12
+CANDIDATE = rf"[A-Za-z0-9+/_.=~!#$%^*-]{{{MIN_LENGTH},}}"
 # Words of which identifiers and placeholders are commonly made.
 COMMON_IDENTIFIERS = """
     access account address admin application argument authentication authorization bearer
@@ -55,6 +65,9 @@ COMMON_IDENTIFIERS = """
 """.split()
 # The compressor looks for no match in its last bytes, so a candidate must not stand there.
 _FILLER = bytes(32)
+# A part of a value with one alphabet: a long hex number, or other letters and digits.
+_HEX_NUMBER = f"[0-9A-Fa-f]{{{MIN_LENGTH},}}"
+_PIECE = f"{_HEX_NUMBER}|(?:(?!{_HEX_NUMBER})[0-9A-Za-z])++"
 
 
 class Finding(NamedTuple):
@@ -86,9 +99,10 @@ def find_secrets(
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start``, exclusive ``end`` and ``novelty``.
 
     The known forms are always reported. A candidate outside them is added as ``novel`` if it
-    reaches ``min_novelty``. Spans are ordered by start, then kind as listed. ``identifiers``
-    extends the built-in dictionary. Whole texts are scanned; a null or empty one has no spans,
-    and repeated rows and null ids come out as they went in.
+    reaches ``min_novelty`` times the novelty of a random string like it. Spans are ordered by
+    start, then kind as listed. ``identifiers`` extends the built-in dictionary. Whole texts are
+    scanned; a null or empty one has no spans, and repeated rows and null ids come out as they
+    went in.
     """
 
     def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -127,7 +141,7 @@ class SecretScanner:
             start, end = match.span(1)
             if known_starts.get(end, end) > start:
                 novelty = self.novelty(text, start, end)
-                if novelty >= self._min_novelty:
+                if self._is_novel(text, start, end, novelty):
                     found.append(Finding(NOVEL, start, end, novelty))
         return sorted(found, key=lambda finding: finding.start)
 
@@ -136,10 +150,52 @@ class SecretScanner:
 
         Copies of the span are left out of them, or a secret used twice would hide itself.
         """
-        value, reach = text[start:end], SURROUNDING + end - start
-        before = text[max(start - reach, 0) : start].replace(value, "")[-SURROUNDING:]
-        after = text[end : end + reach].replace(value, "")[:SURROUNDING]
+        return self._cost(text[start:end], *_surroundings(text, start, end))
+
+    def _is_novel(self, text: str, start: int, end: int, novelty: float) -> bool:
+        """Whether a span's novelty comes close to that of a random string in its place."""
+        # Stored as it is, even a random string takes no more than a byte per character.
+        if novelty >= self._min_novelty:
+            return True
+        value, around = text[start:end], _surroundings(text, start, end)
+        # Words cost nearly as much as random letters, so without a digit the margin is halved.
+        margin = (1 - self._min_novelty) / (1 if re.search("[0-9]", value) else 2)
+        kept = _shared_prefix(value, " ".join(around))
+        randoms = (value[:kept] + _random_like(value[kept:], draw) for draw in range(RANDOM_DRAWS))
+        costs = (self._cost(one, *around) for one in randoms)
+        return any(cost - novelty <= margin * max(cost, LEAST_RANDOM_NOVELTY) for cost in costs)
+
+    def _cost(self, value: str, before: str, after: str) -> float:
         return (self._size(before + value + after) - self._size(before + after)) / len(value)
 
     def _size(self, text: str) -> int:
         return len(self._compressor.compress(text.encode() + _FILLER))
+
+
+def _surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    value, reach = text[start:end], SURROUNDING + end - start
+    before = text[max(start - reach, 0) : start].replace(value, "")[-SURROUNDING:]
+    return before, text[end : end + reach].replace(value, "")[:SURROUNDING]
+
+
+def _shared_prefix(value: str, nearby: str) -> int:
+    """The length of a beginning that occurs nearby too, as keys of one issuer have, or else 0.
+
+    What follows it must be long enough to be a candidate itself.
+    """
+    length = next((at for at in range(len(value)) if value[: at + 1] not in nearby), 0)
+    return length if len(value) - length >= MIN_LENGTH else 0
+
+
+def _random_like(value: str, draw: int) -> str:
+    """A value with each of its pieces drawn anew from its own alphabet, the same in every run."""
+    dice = hashlib.shake_128(f"{draw} {value}".encode()).digest(len(value))
+
+    def drawn(piece: re.Match) -> str:
+        used = set(piece[0])
+        letters = "abcdef" if used.issubset(string.hexdigits) else string.ascii_lowercase
+        kinds = (string.digits, letters, letters.upper())
+        alphabet = "".join(kind for kind in kinds if not used.isdisjoint(kind))
+        return "".join(alphabet[roll % len(alphabet)] for roll in dice[slice(*piece.span())])
+
+    return re.sub(_PIECE, drawn, value)

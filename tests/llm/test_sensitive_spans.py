@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import pytest
 
@@ -154,6 +155,37 @@ def test_generated_strings_are_reported_in_sensitive_places_only():
         assert scanner.scan(f"the basic {value} of a key, or id = {value}") == []
 
 
+# Keys made up for the test, in the forms that services issue.
+KEYS = {
+    "uuid": lambda dice: str(uuid.UUID(int=dice.getrandbits(128), version=4)),
+    "hex": lambda dice: dice.randbytes(20).hex().upper(),
+    "lower": lambda dice: "".join(dice.choices(string.ascii_lowercase + string.digits, k=32)),
+    "mixed": lambda dice: "".join(dice.choices(string.ascii_letters + string.digits, k=32)),
+    "letters": lambda dice: "".join(dice.choices(string.ascii_letters, k=32)),
+    "prefixed": lambda dice: "quokka_live_" + dice.randbytes(16).hex().upper(),
+}
+
+
+@pytest.mark.parametrize("count", [3, 10, 100])
+@pytest.mark.parametrize("form", KEYS)
+def test_keys_do_not_hide_each_other(form, count):
+    dice, scanner = random.Random(0), SecretScanner()
+    for place in [*PLACES, "NAME_KEY={}"]:
+        keys = [KEYS[form](dice) for _ in range(count)]
+        lines = "\n".join(map(place.format, keys))
+        for text in (lines, f"{prose(1, 90)}\n{lines}\n{prose(2, 90)}"):
+            assert [text[found.start : found.end] for found in scanner.scan(text)] == keys
+
+
+@pytest.mark.parametrize("form", KEYS)
+def test_placeholders_among_keys_are_not_reported(form):
+    dice, scanner = random.Random(0), SecretScanner()
+    for placeholder in ("YOUR_PRIVATE_PASSWORD_HERE", "x" * 32, str(uuid.UUID(int=0))):
+        keys = [KEYS[form](dice) for _ in range(10)]
+        text = "\n".join(f"NAME_KEY={value}" for value in [*keys[:5], placeholder, *keys[5:]])
+        assert [text[found.start : found.end] for found in scanner.scan(text)] == keys
+
+
 @pytest.mark.parametrize("place", PLACES)
 @pytest.mark.parametrize(
     "value",
