@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.corpus import doc_id, whole_text
-from sojourn.llm.spans import let, matches, redact
+from sojourn.llm.spans import between, fixed_width, let, matches, redact
 
 MIN_SCORE = 0.5
 # Words count within this many characters before and after a span.
@@ -218,16 +218,21 @@ def redact_personal_data(docs: DataFrame, *, min_score: float = MIN_SCORE) -> Da
 
 
 def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:
-    def span(match: Column) -> Column:
-        before = F.right(match["before"], F.lit(CONTEXT_BEFORE))
-        nearby = F.concat_ws(" ", before, F.left(match["after"], F.lit(CONTEXT_AFTER)))
+    def span(wide: Column, match: Column) -> Column:
+        start, end = match["start"], match["end"]
+        before = between(wide, F.greatest(start - CONTEXT_BEFORE, F.lit(0)), start)
+        nearby = F.concat_ws(" ", before, between(wide, end, end + CONTEXT_AFTER))
         support, doubt = (
             nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
             for words in (recognizer.support_words, DOUBT_WORDS)
         )
         score = F.least(F.round(recognizer.score + SUPPORT * support - DOUBT * doubt, 2), F.lit(1))
-        return F.struct(match["start"], F.lit(rank), match["end"], F.lit(recognizer.kind), score)
+        return F.struct(start, F.lit(rank), end, F.lit(recognizer.kind), score)
+
+    def if_any(found: Column) -> Column:
+        spans = let(fixed_width(text), lambda wide: F.transform(found, lambda one: span(wide, one)))
+        return F.when(F.size(found) > 0, spans)
 
     proposed = matches(text, recognizer.pattern)
     confirmed = F.filter(proposed, lambda match: recognizer.confirms(match["value"]))
-    return F.coalesce(F.transform(confirmed, span).cast(_SPANS), F.array().cast(_SPANS))
+    return F.coalesce(let(confirmed, if_any).cast(_SPANS), F.array().cast(_SPANS))

@@ -37,8 +37,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, of a pattern that never matches nothing.
 
-    Each has its ``value``, ``start`` and ``end``, and the text ``before`` and ``after`` it as far
-    as the neighbouring matches. Null if there is none.
+    Each has its ``value``, ``start`` and ``end``. Null if there is none.
     """
 
     def located(values: Column, gaps: Column) -> Column:
@@ -49,8 +48,6 @@ def matches(text: Column, pattern: str) -> Column:
                 values[at].alias("value"),
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             ),
         )
 
@@ -61,6 +58,18 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
+def fixed_width(text: Column) -> Column:
+    """A text at four bytes for every character, for :func:`between`."""
+    return F.encode(text, "UTF-32")
+
+
+def between(wide: Column, start: Column, stop: Column) -> Column:
+    """A piece of a :func:`fixed_width` text, cut without walking the text before it."""
+    # Without a mark of its own, decoding would swallow a U+FEFF that starts the piece.
+    piece = F.substring(wide, 4 * start + 1, 4 * (stop - start))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+
+
 def redact(text: Column, spans: Column) -> Column:
     """Replace spans, given in order of start, by their kind, as in ``[EMAIL]``.
 
@@ -68,21 +77,15 @@ def redact(text: Column, spans: Column) -> Column:
     """
 
     def blanked(wide: Column, reached: Column) -> Column:
-        def between(start: Column, stop: Column) -> Column:
-            # Without a mark of its own, decoding would swallow a U+FEFF that starts the piece.
-            piece = F.substring(wide, 4 * start + 1, 4 * (stop - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
-
         def up_to(span: Column, at: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            clear = between(reached[at], span["start"])
+            clear = between(wide, reached[at], span["start"])
             return F.when(span["start"] >= reached[at], F.concat(clear, label))
 
-        rest = between(F.element_at(reached, -1), F.length(text))
+        rest = between(wide, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    # At four bytes for every character, a piece is cut without walking the text before it.
-    wide = F.encode(text, "UTF-32")
+    wide = fixed_width(text)
     ends = running(F.array_prepend(spans["end"], 0), F.greatest)
     redacted = let(wide, lambda data: let(ends, lambda reached: blanked(data, reached)))
     return F.when(F.size(spans) > 0, redacted).otherwise(text)

@@ -98,6 +98,23 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert found_in(spark, ["version 1.2.3.4"], min_score=0.6) == [[]]
 
 
+def test_context_reaches_past_neighbouring_numbers(spark):
+    # Numbers made up for the test.
+    tels = [("tel", f"212-555-010{n}", 0.6) for n in range(3)]
+    a, b, c = (tel[1] for tel in tels)
+    cases = {
+        f"Call {a} or {b}": tels[:2],
+        f"\ufeff🙂 fax {a}, {b}, {c}": tels,
+        f"{a}, {b} (fax)": tels[:2],
+        "routing 123456780, 123456780": [("routing", "123456780", 0.6)] * 2,
+        f"call {a}{'🙂' * 23}{b}": tels[:2],
+        f"call {a}{'🙂' * 24}{b}": tels[:1],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+    redacted = redact_personal_data(documents(spark, [(1, f"Call {a} or {b}")]))
+    assert rows_of(redacted.select("text")) == [("Call [TEL] or [TEL]",)]
+
+
 def test_what_follows_an_account_or_a_card_does_not_hide_it(spark):
     iban = "BE68 5390 0754 7034"
     cases = {
