@@ -20,6 +20,7 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 SUPPORT, DOUBT = 0.3, 0.2
 # Words that mark a number or an address as something other than a person's.
 DOUBT_WORDS = "version|build|isbn|serial|order|invoice|tracking|sku|dummy|sample|placeholder"
+MIN_CARD_DIGITS, MAX_CARD_DIGITS = 14, 19
 # The length of an international bank account number, and the countries that use it.
 IBAN_LENGTHS = {
     15: "NO",
@@ -45,13 +46,18 @@ _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: dou
 
 
 class Recognizer(NamedTuple):
-    """How one kind of personal data is proposed, confirmed and scored."""
+    """How one kind of personal data is proposed, confirmed and scored.
+
+    The ``score`` may depend on a span's value. With ``parts``, the spans are not the confirmed
+    matches but what that function finds in each.
+    """
 
     kind: str
     pattern: str
     confirms: Callable[[Column], Column]
-    score: float
+    score: float | Callable[[Column], Column]
     support_words: str
+    parts: Callable[[Column], Column] | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -87,7 +93,29 @@ def _is_ip(value: Column) -> Column:
 
 
 def _is_card(value: Column) -> Column:
-    return F.when(F.length(_digits(value)).between(14, 19), passes_luhn(_digits(value)))
+    fits = F.length(_digits(value)).between(MIN_CARD_DIGITS, MAX_CARD_DIGITS)
+    return F.when(fits, passes_luhn(_digits(value))).otherwise(False)
+
+
+def _cards_within(run: Column) -> Column:
+    """Every stretch of whole groups in a matched run of digits that is a card number."""
+
+    def placed(group: Column, value: Column) -> Column:
+        start = run["start"] + group["start"]
+        end = start + F.length(value)
+        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+
+    def cards(groups: Column, pattern: Column) -> Column:
+        stretches = F.zip_with(groups, F.regexp_extract_all(run["value"], pattern, 1), placed)
+        return F.filter(stretches, lambda stretch: _is_card(stretch["value"]))
+
+    # For every group, each pattern gives the stretch of so many digits that starts there, or "".
+    lengths = range(MIN_CARD_DIGITS, MAX_CARD_DIGITS + 1)
+    patterns = F.lit([f"(?=([0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])|))[0-9]++" for n in lengths])
+    return let(
+        matches(run["value"], "[0-9]++"),
+        lambda groups: F.flatten(F.transform(patterns, lambda pattern: cards(groups, pattern))),
+    )
 
 
 def _is_phone(value: Column) -> Column:
@@ -169,14 +197,16 @@ RECOGNIZERS = (
         0.3,
         "phone|tel|call|mobile|cell|fax",
     ),
-    # A card number that runs on into its expiry date or security code, and so fails as a whole.
+    # Card numbers in a longer run of digits that fails as a whole, such as beside an expiry date or
+    # another card. Any row of figures has stretches that pass by chance, so only an unbroken number
+    # is evidence enough.
     Recognizer(
         "pan",
-        r"(?=[2-6])(?<![0-9])"
-        r"(?:3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}|[0-9]{4}(?:[ -]?[0-9]{4}){3})(?=[ -][0-9])",
-        _is_card,
-        0.3,
+        rf"[0-9](?:[ -]?[0-9]){{{MIN_CARD_DIGITS},}}+",
+        lambda value: ~_is_card(value),
+        lambda value: F.when(value.rlike("[ -]"), 0.3).otherwise(0.7),
         "card|credit|debit|visa|mastercard|amex|exp|expiry|expires|cvv|cvc",
+        _cards_within,
     ),
 )
 
@@ -184,8 +214,9 @@ RECOGNIZERS = (
 def personal_spans(text: Column, *, min_score: float = MIN_SCORE) -> Column:
     """The ``kind``, ``start``, ``end`` and ``score`` of all confirmed spans, as an array.
 
-    Spans are ordered by start, then as the recognizers are. Those of one kind never overlap; a
-    match that is not confirmed is dropped whole. A null or empty text has none.
+    Spans are ordered by start, then as the recognizers are. A match that is not confirmed is
+    dropped whole. Spans of one kind never overlap, except ``pan``: a run of digits may be read in
+    several ways, and all are reported. A null or empty text has none.
     """
     found = F.concat(*(_scored(text, one, rank) for rank, one in enumerate(RECOGNIZERS)))
     # Every kind has a digit or an @, so one quick look spares most prose all the searches.
@@ -226,7 +257,8 @@ def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:
             nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
             for words in (recognizer.support_words, DOUBT_WORDS)
         )
-        score = F.least(F.round(recognizer.score + SUPPORT * support - DOUBT * doubt, 2), F.lit(1))
+        base = recognizer.score(match["value"]) if callable(recognizer.score) else recognizer.score
+        score = F.least(F.round(base + SUPPORT * support - DOUBT * doubt, 2), F.lit(1))
         return F.struct(start, F.lit(rank), end, F.lit(recognizer.kind), score)
 
     def if_any(found: Column) -> Column:
@@ -235,4 +267,6 @@ def _scored(text: Column, recognizer: Recognizer, rank: int) -> Column:
 
     proposed = matches(text, recognizer.pattern)
     confirmed = F.filter(proposed, lambda match: recognizer.confirms(match["value"]))
+    if recognizer.parts:
+        confirmed = F.flatten(F.transform(confirmed, recognizer.parts))
     return F.coalesce(let(confirmed, if_any).cast(_SPANS), F.array().cast(_SPANS))

@@ -129,6 +129,36 @@ def test_what_follows_an_account_or_a_card_does_not_hide_it(spark):
     assert found_in(spark, list(cases)) == list(cases.values())
 
 
+def test_cards_are_found_anywhere_in_a_run_of_digits(spark):
+    # Card numbers made up for the test.
+    visa, other = CARD.replace(" ", ""), "7000000000000005"
+    cases = {
+        f"🙂 {other} {visa}": [("pan", other, 0.7), ("pan", visa, 0.7)],
+        f"4111111111111112-{visa}": [("pan", visa, 0.7)],
+        f"order 2024 {visa} 12": [("pan", visa, 0.5)],
+        f"card 2024 {visa}": [("pan", visa, 1.0)],
+        f"card 2025 {CARD}": [("pan", CARD, 0.6)],
+        f"card 2024{visa}": [],
+    }
+    assert found_in(spark, list(cases)) == list(cases.values())
+
+
+def test_cards_within_runs_equal_a_search_of_all_stretches(spark):
+    def is_card(value: str) -> bool:
+        return PERSONAL["card"][1](re.match(".*", value))
+
+    def cards(run: str) -> list[str]:
+        groups = list(re.finditer("[0-9]+", run))
+        stretches = (run[first.start() : last.end()] for first in groups for last in groups)
+        return [] if is_card(run) else list(filter(is_card, stretches))
+
+    dice = random.Random(0)
+    sizes = (dice.choices([1, 2, 4, 4, 6, 14, 16, 19, 20], k=1 + n % 12) for n in range(300))
+    runs = [dice.choice(" -").join(str(dice.randrange(10**k)) for k in run) for run in sizes]
+    found = found_in(spark, runs, min_score=0)
+    assert [[s[1] for s in spans if s[0] == "pan"] for spans in found] == list(map(cards, runs))
+
+
 def test_long_runs_and_very_many_spans_neither_overflow_nor_crawl(spark):
     many = 30_000
     texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000]
