@@ -26,7 +26,15 @@ from sojourn.operators.skew import is_crowded, salted_lookup
 from sojourn.sources.scratch import Stored
 
 SHINGLE_WORDS, THRESHOLD, MIN_PHRASE_WORDS = 5, 0.8, 3
-WORD = r"[a-z0-9\p{L}\p{M}\p{N}]++"
+# Scripts that are written without spaces, so that each character has to count as a word.
+UNSPACED_SCRIPTS = """Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue
+    Tai_Tham Tai_Viet Javanese Balinese""".split()
+# Japanese signs for length, voicing and repetition, which Unicode assigns to no script.
+_KANA_SIGNS = r"\u3006\u3031-\u3035\u303c\u30fc\uff70\uff9e\uff9f"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + _KANA_SIGNS
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# None of those scripts starts before U+0E00, which spares most letters the look-ups.
+WORD = rf"[a-z0-9[{_LETTER}&&[\x00-\u0dff[^{_UNSPACED}]]]]++|{_LETTER}\p{{M}}*+"
 # A candidate shares at least this many hashes with a signature, unless the item has fewer.
 AGREEMENTS = 3
 # Signatures too many to broadcast are summed up in a bitmap of this many 64-bit words.
@@ -44,7 +52,8 @@ def contained_items(
     """Every ``doc_id`` and ``item_id`` with an exact ``containment`` of at least ``threshold``.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so
-    spacing and punctuation hide nothing. An item with fewer words than a shingle is sought as one
+    spacing and punctuation hide nothing. In a script without spaces, such as Chinese, Japanese or
+    Thai, each character is a word. An item with fewer words than a shingle is sought as one
     phrase. With fewer than ``min_phrase_words`` it would occur everywhere by chance, and is found
     only in a document of just those words. A null or wordless item is in no document.
 

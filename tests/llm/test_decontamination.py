@@ -66,6 +66,17 @@ def test_items_shorter_than_a_shingle_are_sought_as_phrases(spark, min_phrase_wo
     assert_same_rows(found, [(*pair, 1.0) for pair in [(1, 3), (1, 4), (3, 2), (4, 3), *more]])
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_longer_runs(spark):
+    # Questions made up for the test.
+    quoted = ["哪一条河流经过这座城市", "ホテルで朝に飲むコーヒー", "แม่น้ำสายใดไหลผ่านเมืองนี้", "用sql求和"]
+    items = frame(spark, ITEM, [*enumerate(quoted), (8, "城市"), (9, "việtżółć")])
+    rows = [(doc, f"请问{text}2回です") for doc, text in enumerate(quoted)]
+    rows += [(4, "哪一条河，流经过\n这座城市？"), (5, "这座城市没有河流"), (6, "a việtżółć b")]
+    expected = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 0)]
+    found = contained_items(documents(spark, rows), items)
+    assert_same_rows(found, [(*pair, 1.0) for pair in expected])
+
+
 def test_odd_documents_and_items(large_data_spark):
     ending = prose(6, 60_000)[-200:].partition(" ")[2]
     items = [(1, None), (2, "?"), (3, "One!"), (4, ending), (4, ending), (5, ending)]
