@@ -4,6 +4,7 @@ Work on a key is cheapest when its rows lie together: one shuffle then serves ev
 aggregation that follows. Only hot keys have to pay for the extra steps that spread them out.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ SAMPLED_ROWS = 100
 MAX_HOT_KEYS = 10_000
 # A join spreads this many of them by itself, and leaves the smaller ones to adaptive execution.
 SALTED_KEYS = 100
+# A task that sorts and groups its rows several times over gets about this many.
+TASK_ROWS = 250_000
 
 Plan = Callable[[DataFrame, bool], DataFrame]
 
@@ -34,16 +37,29 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in largest.limit(MAX_HOT_KEYS).collect()]
 
 
-def split_hot_keys(rows: DataFrame, key: str, hot: Sequence, plan: Plan) -> DataFrame:
+def gather(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """Partition about ``size`` rows by ``key``, so that more rows make more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, and never makes more than the session's shuffle
+    partitions. Every sort and aggregation that shares the shuffle holds the rows once more,
+    uncompressed, so such a task can need fifty times the memory that Spark allowed for.
+    """
+    if size <= TASK_ROWS:
+        return rows.repartition(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(size / TASK_ROWS / cores), *key)
+
+
+def split_hot_keys(rows: DataFrame, key: str, hot: Sequence, plan: Plan, size: int) -> DataFrame:
     """Run ``plan(part, is_hot)`` on the ``hot`` keys and on the others, and stack the results.
 
-    The others arrive partitioned by ``key``, which must not be null. The hot keys arrive as they
-    lie, and ``plan`` must not gather them.
+    The others, null among them, arrive partitioned by ``key`` into enough tasks for ``size`` rows.
+    The hot keys arrive as they lie, and ``plan`` must not gather them.
     """
     if not hot:
-        return plan(rows.repartition(key), False)
+        return plan(gather(rows, [key], size), False)
     is_hot = F.col(key).isin(list(hot))
-    light = plan(rows.where(~is_hot).repartition(key), False)
+    light = plan(gather(rows.where(~is_hot | F.col(key).isNull()), [key], size), False)
     return light.unionByName(plan(rows.where(is_hot), True))
 
 

@@ -44,7 +44,8 @@ def booking_versions(bookings: DataFrame, changes: DataFrame) -> DataFrame:
             rows.distinct(), ["booking_id"], order, "version_no", following=following, hot=hot
         )
 
-    return split_hot_keys(versions, "booking_id", hot_keys(versions, "booking_id"), number).select(
+    hot = hot_keys(versions, "booking_id")
+    return split_hot_keys(versions, "booking_id", hot, number, versions.count()).select(
         "booking_id",
         F.col("version_no").cast("int"),
         "change_id",

@@ -114,7 +114,7 @@ def recommendations(
         scores = offered.groupBy(PAIR).agg(F.max(score).alias("score"))
         return top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
 
-    ranked = split_hot_keys(lists.places_of(history), "user_id", agencies, best)
+    ranked = split_hot_keys(lists.places_of(history), "user_id", agencies, best, history.count())
     return ranked.select("user_id", "rank", "hotel_id")
 
 
@@ -127,7 +127,7 @@ def busiest_unseen(
     def busiest(seen: DataFrame, hot: bool) -> DataFrame:
         return first_unseen(seen, overall, count, hot).select(PAIR)
 
-    return split_hot_keys(overall.places_of(history), "user_id", agencies, busiest)
+    return split_hot_keys(overall.places_of(history), "user_id", agencies, busiest, history.count())
 
 
 def hits(later: DataFrame, **methods: DataFrame) -> DataFrame:

@@ -64,9 +64,11 @@ def valid_stays_by(bookings: DataFrame, key: str, plan: Plan, *columns: ColumnOr
     For all other values, one shuffle both removes the repeats and brings their stays together.
     """
     deliveries = dated_bookings(bookings, 1).select("booking_id", *STAY, *columns)
-    return split_hot_keys(
-        deliveries, key, hot_keys(bookings, key), lambda rows, hot: plan(rows.distinct(), hot)
-    )
+
+    def once(rows: DataFrame, hot: bool) -> DataFrame:
+        return plan(rows.distinct(), hot)
+
+    return split_hot_keys(deliveries, key, hot_keys(bookings, key), once, bookings.count())
 
 
 def distinct_extended_stays(bookings: DataFrame, longer_than: int = EXTENDED_NIGHTS) -> DataFrame:

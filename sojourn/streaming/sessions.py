@@ -45,7 +45,7 @@ def unite_sessions(pieces: DataFrame, gap: int) -> DataFrame:
             .withColumnsRenamed({"chain_start": "first_at", "chain_end": "last_at"})
         )
 
-    return split_hot_keys(pieces, "user_id", hot_keys(pieces, "user_id"), unite)
+    return split_hot_keys(pieces, "user_id", hot_keys(pieces, "user_id"), unite, pieces.count())
 
 
 class BookingSessions(StreamJob):

@@ -1,10 +1,12 @@
 """Looking at physical plans and at what is stored."""
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +21,33 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """The columns by which some rows were dealt, their number, and that of their partitions."""
+
+    key: list[str]
+    rows: int
+    partitions: int
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Compute ``rows`` and list the shuffles that this took."""
+    rows.collect()
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            key = re.findall(r"(\w+)#", node.outputPartitioning().toString())
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append(Shuffle(key, written, node.numPartitions()))
+        nodes.extend(node.children().apply(at) for at in range(node.children().size()))
+    return found
+
+
 def after_restart(warehouse: Warehouse) -> Warehouse:
     """The same folder, as a process with an empty catalog sees it."""
     return Warehouse(warehouse.spark, warehouse.folder.uri, f"test_{uuid.uuid4().hex}")
