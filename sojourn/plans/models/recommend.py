@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sojourn.operators.joins import is_small, lookup, never_broadcast
 from sojourn.operators.ordering import number_rows, top_per_group
-from sojourn.operators.skew import SALTED_KEYS, hot_keys, salted_lookup, split_hot_keys
+from sojourn.operators.skew import SALTED_KEYS, gather, hot_keys, salted_lookup, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.models.features import TRAINING_CUTOFF, booked_before
 from sojourn.sources.feeds import read_feed
@@ -64,6 +64,11 @@ class Lists:
     def __init__(self, lists: DataFrame):
         self.rows, self._size = materialize_counted(lists)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether a lookup leaves rows in their partitions."""
+        return is_small(self._size)
+
     def places_of(self, history: DataFrame) -> DataFrame:
         """For each user and hotel, its ``town`` and ``place`` in every list that has it."""
         found = self._find(history, ["hotel_id"], lambda: self._largest("hotel_id"))
@@ -75,7 +80,7 @@ class Lists:
         return self._find(wanted, ["town", "place"], lambda: at_head & self._largest("town"))
 
     def _find(self, rows: DataFrame, key: list[str], hot: Callable[[], Column]) -> DataFrame:
-        if is_small(self._size):
+        if self.is_broadcast:
             return lookup(rows, F.broadcast(self.rows), key, "inner")
         return salted_lookup(rows, self.rows, key, "inner", hot=hot(), spread_by="user_id")
 
@@ -108,13 +113,17 @@ def recommendations(
     """Each user's most likely new hotels, ranked; ``agencies`` are the hot users."""
     affinity = F.when(F.col("town").isNull(), 0.0).otherwise(F.col("seen") * F.col("list_share"))
     score = affinity + EXPLORATION * F.col("overall_share")
+    # A known hotel has a place in two lists, and may add a town with ``count`` offers.
+    size = history.count() * max(count, 2)
 
     def best(seen: DataFrame, hot: bool) -> DataFrame:
         offered = first_unseen(seen, lists, count, hot)
+        if not (hot or lists.is_broadcast):
+            offered = gather(offered, ["user_id"], size)
         scores = offered.groupBy(PAIR).agg(F.max(score).alias("score"))
         return top_per_group(scores, ["user_id"], [-F.col("score"), "hotel_id"], count)
 
-    ranked = split_hot_keys(lists.places_of(history), "user_id", agencies, best, history.count())
+    ranked = split_hot_keys(lists.places_of(history), "user_id", agencies, best, size)
     return ranked.select("user_id", "rank", "hotel_id")
 
 
@@ -130,11 +139,15 @@ def busiest_unseen(
     return split_hot_keys(overall.places_of(history), "user_id", agencies, busiest, history.count())
 
 
-def hits(later: DataFrame, **methods: DataFrame) -> DataFrame:
-    """Per method, the number of users who went on to book a hotel that it recommended."""
+def hits(later: DataFrame, size: int, **methods: DataFrame) -> DataFrame:
+    """Per method, the number of users who went on to book a hotel that it recommended.
+
+    ``size`` is about the number of rows that ``later`` and the methods have together.
+    """
     recommended = union_all(
         rows.select(*PAIR, F.lit(method).alias("method")) for method, rows in methods.items()
     )
+    recommended, later = (gather(rows, PAIR, size) for rows in (recommended, later))
     booked = recommended.join(never_broadcast(later), PAIR, "left_semi")
     users = booked.select("method", "user_id").distinct()
     return users.agg(
@@ -164,5 +177,6 @@ def recommend_hotels(
     stored = warehouse.overwrite("recommendations", best)
     later = booked_pairs(bookings.where(~booked_before(cutoff)))
     baseline = busiest_unseen(history, lists, count, agencies)
-    warehouse.report("recommendation_hits", hits(later, model=stored, baseline=baseline))
+    size = bookings.count() + 2 * stored.count()
+    warehouse.report("recommendation_hits", hits(later, size, model=stored, baseline=baseline))
     return stored

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from sojourn.operators import skew
+from sojourn.operators import joins, skew
 from sojourn.plans.demand import guests
+from sojourn.plans.models import recommend
 from tests.inspecting import shuffles_of
 
 TASK_ROWS = 500
@@ -31,3 +32,12 @@ def rows_per_task(result: DataFrame, *key: str) -> float:
 
 def test_overlaps_are_counted_in_tasks_of_bounded_size(bookings):
     assert rows_per_task(guests.overlap_counts(bookings), "user_id") <= TASK_ROWS
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, -1])
+def test_offers_are_ranked_in_tasks_of_bounded_size(spark, bookings, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    known = recommend.booked_pairs(bookings)
+    hotels = spark.range(2003).selectExpr("id hotel_id", "'X' country", "string(id div 20) city")
+    lists = recommend.Lists(recommend.popularity_lists(known, hotels))
+    assert rows_per_task(recommend.recommendations(known, lists, 5, []), "user_id") <= TASK_ROWS
