@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sojourn.functions.dates import loose_date
 from sojourn.functions.months import month_number
 from sojourn.functions.numbers import is_finite
-from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import latest_per_key
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.batches import AmendedTable, in_arrival_batches
@@ -82,9 +81,8 @@ def corrected_extremes(
     """
     months, touched = extremes.survey(touched_months(effective))
     named = with_year_month(readings.rows(months).where(F.col("id").isNotNull()))
-    nearby = lookup(named, touched, ID_MONTH, "left_semi")
-    standing = lookup(nearby, readings.survey(effective).keys, CORRECTED_DAY, "left_anti")
-    return monthly_extremes(union_all([standing, revisions(effective)]))
+    standing = readings.survey(effective).keys.outside(touched.candidates(named))
+    return touched.among(monthly_extremes(union_all([standing, revisions(effective)])))
 
 
 class CurrentWeather(AmendedTable):

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn.functions.months import month_number, month_range, month_text
-from sojourn.operators.joins import lookup, never_broadcast
-from sojourn.operators.ordering import drop_copies
+from sojourn.operators.joins import never_broadcast
+from sojourn.operators.ordering import drop_rare_copies
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.batches import AmendedTable
 from sojourn.plans.changes.bookings import (
@@ -24,7 +24,6 @@ from sojourn.plans.changes.bookings import (
     ranks_by_month,
 )
 from sojourn.plans.changes.corrections import (
-    CORRECTED_DAY,
     RECENCY,
     corrected_extremes,
     extremes_by_month,
@@ -78,7 +77,7 @@ def update_tables(warehouse: Warehouse, changes: DataFrame, corrections: DataFra
 
     upserts = changes.where(~is_cancel()).select("booking_id", *BOOKED_STAY)
     moved = materialize(booked.matching(changes).select(upserts.columns).union(upserts))
-    untouched = lookup(booked.rows(), booked.survey(changes).keys, booked.key, "left_anti")
+    untouched = booked.survey(changes).keys.outside(booked.rows())
     live = untouched.select(upserts.columns).union(upserts)
     analyses = [
         _extremes(weather, corrections),
@@ -128,7 +127,7 @@ def _trends(
     due = touched.join(never_broadcast(stays), STAY, "left_semi")
     months = F.explode(month_range(month_number("check_in"), month_number("check_out")))
     nearby = weather.rows(blocks_of(touched, months)).where(names_a_day())
-    standing = lookup(nearby, weather.survey(corrections).keys, CORRECTED_DAY, "left_anti")
+    standing = weather.survey(corrections).keys.outside(nearby)
     rows = stay_trends(due.select(stay_as_booked()), union_all([standing, revisions(corrections)]))
 
     year = F.substring("srch_ci", 1, 4)
@@ -188,7 +187,7 @@ def update_all_reports(
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     if reload or not all(map(warehouse.edition, MAIN_TABLES)):
-        bookings = drop_copies(read_as_delivered(spark, data_dir, "bookings"), "booking_id")
+        bookings = drop_rare_copies(read_as_delivered(spark, data_dir, "bookings"), "booking_id")
         build_tables(warehouse, bookings, read_as_delivered(spark, data_dir, "hotel_weather"))
     return update_tables(
         warehouse,
