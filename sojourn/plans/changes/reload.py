@@ -10,7 +10,7 @@ from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_of
 from sojourn.operators.ordering import drop_copies
 from sojourn.sources.feeds import read_as_delivered
-from sojourn.sources.warehouse import Warehouse
+from sojourn.sources.warehouse import Warehouse, fills_files
 
 TABLE = "bookings_by_month"
 MONTH = "check_in_month"
@@ -19,7 +19,9 @@ NO_MONTH = "unknown"
 
 def store_by_month(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     """Replace the table ``bookings_by_month`` with all rows, and read it back."""
-    return warehouse.publish(TABLE, warehouse.stage(TABLE, _with_month(bookings), [MONTH]))
+    rows = _with_month(bookings)
+    edition = warehouse.stage(TABLE, rows, [MONTH], arranged=fills_files(rows, MONTH))
+    return warehouse.publish(TABLE, edition)
 
 
 def reload_months(warehouse: Warehouse, bookings: DataFrame, months: Sequence[str]) -> DataFrame:

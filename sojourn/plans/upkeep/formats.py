@@ -4,14 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
+from sojourn.operators.ordering import repeated_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.bookings import CurrentBookings, merge_booking_changes
 from sojourn.plans.changes.reload import TABLE, reload_check_in_months, store_by_month
 from sojourn.plans.reports.run import MAIN_TABLES, build_tables
+from sojourn.sources.catalog import quoted
 from sojourn.sources.feeds import read_as_delivered
 from sojourn.sources.warehouse import Warehouse
 
+# Equal values of these types have equal hashes.
+_HASHED_TYPES = (BooleanType, DateType, NumericType, StringType, TimestampType)
+
 log = logging.getLogger(__name__)
 
 
@@ -51,18 +57,27 @@ def convert_tables(warehouse: Warehouse, table_format: str) -> list[str]:
     return converted
 
 
+def row_counts(rows: DataFrame) -> DataFrame:
+    """The exact ``row_count`` and ``distinct_rows`` of a table.
+
+    A row whose hash is unique has no copy, so only the others are shuffled and compared in full.
+    """
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    code = F.xxhash64(F.lit(0), *map(quoted, plain))
+    hashed = rows.select(F.struct("*").alias("row"), code.alias("hash"))
+    alike = repeated_keys(hashed, "hash").candidates(hashed).groupBy("row").count()
+    total, copies = F.lit(rows.count()).cast("bigint"), F.zeroifnull(F.sum(F.col("count") - 1))
+    return alike.agg(total.alias("row_count"), (total - copies).alias("distinct_rows"))
+
+
 def table_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """The format of each table, and how many rows and different rows it has."""
     return union_all(
-        warehouse.table(name)
-        .select(F.struct("*").alias("row"))
-        .groupBy("row")
-        .count()
-        .agg(
+        row_counts(warehouse.table(name)).select(
             F.lit(name).alias("table_name"),
             F.lit(warehouse.edition(name).table_format).alias("table_format"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
+            "row_count",
+            "distinct_rows",
         )
         for name in names
     )

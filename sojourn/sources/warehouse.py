@@ -190,7 +190,8 @@ class Warehouse:
     def restage(self, name: str, rows: DataFrame) -> Edition:
         """:meth:`stage` a whole table in the partitions, and with the batch number, that it has."""
         previous = self.edition(name)
-        edition = self.stage(name, rows, previous.partition_by)
+        arranged = bool(previous.partition_by) and fills_files(rows, *previous.partition_by)
+        edition = self.stage(name, rows, previous.partition_by, arranged=arranged)
         return edition._replace(last_batch=previous.last_batch, layout=previous.layout)
 
     def staged(self, name: str, edition: Edition) -> DataFrame:

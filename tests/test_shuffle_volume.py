@@ -4,6 +4,7 @@ import pytest
 
 from sojourn.operators import joins
 from sojourn.operators.ordering import drop_rare_copies
+from sojourn.plans.upkeep.formats import convert_tables, table_sizes
 from sojourn.sources.incremental import KeyedTable, id_block
 from sojourn.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -54,3 +55,17 @@ def test_only_repeated_rows_are_shuffled_to_drop_copies(large_data_spark):
     once = drop_rare_copies(rows, "key")
     assert sum(shuffle.rows for shuffle in shuffles_of(once)) < ROWS / 4
     assert_same_rows(once, [(key or None,) for key in range(ROWS)])
+
+
+def test_a_partitioned_table_is_converted_and_counted_without_moving_its_rows(
+    spark, warehouse, shuffled
+):
+    odd = [(-1, value) for value in (None, float("nan"), 0.0, -0.0, 1.0)] * 2
+    columns = "key bigint, value double"
+    rows = spark.range(ROWS).selectExpr("id AS key", "1.5D AS value")
+    table = KeyedTable(warehouse, "t", columns, ["key"], id_block("key"))
+    table.load(rows.union(spark.createDataFrame(odd, columns)))
+    assert convert_tables(warehouse, "orc") == ["t"] and shuffled["t"] == 0
+    sizes = table_sizes(warehouse, ["t"])
+    assert sum(shuffle.rows for shuffle in shuffles_of(sizes)) < 20
+    assert_same_rows(sizes, [("t", "orc", ROWS + 10, ROWS + 4)])
