@@ -41,3 +41,7 @@ def test_offers_are_ranked_in_tasks_of_bounded_size(spark, bookings, monkeypatch
     hotels = spark.range(2003).selectExpr("id hotel_id", "'X' country", "string(id div 20) city")
     lists = recommend.Lists(recommend.popularity_lists(known, hotels))
     assert rows_per_task(recommend.recommendations(known, lists, 5, []), "user_id") <= TASK_ROWS
+
+
+def test_trips_are_merged_in_tasks_of_bounded_size(bookings):
+    assert rows_per_task(guests.trips(bookings), "user_id") <= TASK_ROWS
