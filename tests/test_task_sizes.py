@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sojourn.operators import joins, skew
-from sojourn.plans.demand import guests
+from sojourn.plans.demand import guests, occupancy
 from sojourn.plans.models import recommend
 from tests.inspecting import shuffles_of
 
@@ -45,3 +45,8 @@ def test_offers_are_ranked_in_tasks_of_bounded_size(spark, bookings, monkeypatch
 
 def test_trips_are_merged_in_tasks_of_bounded_size(bookings):
     assert rows_per_task(guests.trips(bookings), "user_id") <= TASK_ROWS
+
+
+@pytest.mark.parametrize("plan", [occupancy.occupancy_by_night, occupancy.occupancy_by_month])
+def test_occupancy_is_summed_in_tasks_of_bounded_size(bookings, plan):
+    assert rows_per_task(plan(bookings), "hotel_id") <= TASK_ROWS
