@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import strict_date, utc_day
 from sojourn.functions.months import month_of
+from sojourn.operators.joins import never_broadcast
 from sojourn.operators.ordering import drop_copies, latest_per_key, number_rows
 from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.bookings import BOOKED_STAY, is_cancel
 from sojourn.plans.reports.visits import busiest_hotels, rank_columns, rank_leaders
-from sojourn.plans.stays import visit_counts
+from sojourn.plans.stays import once_per_booking, visit_counts
 from sojourn.sources.feeds import read_feed
 from sojourn.sources.warehouse import Warehouse
 
@@ -106,13 +107,11 @@ def _end_of_day_states(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     next_stamp = F.lead("stamped").over(Window.partitionBy("booking_id").orderBy("stamped"))
     amended = latest_per_key(stamped, ["booking_id", "stamped"], ["changed_at", "change_id"])
     first_change = stamped.groupBy("booking_id").agg(F.min("stamped").alias("superseded"))
-    originals = (
-        bookings.select(
-            "booking_id", "hotel_id", month.alias("month"), utc_day("booked_at").alias("stamped")
-        )
-        .dropDuplicates(["booking_id"])
-        .join(first_change, "booking_id", "left")
+    deliveries = bookings.select(
+        "booking_id", "hotel_id", month.alias("month"), utc_day("booked_at").alias("stamped")
     )
+    made = once_per_booking(deliveries, bookings)
+    originals = made.join(never_broadcast(first_change), "booking_id", "left")
     return union_all([originals, amended.withColumn("superseded", next_stamp)])
 
 

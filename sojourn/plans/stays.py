@@ -52,10 +52,20 @@ def dated_bookings(bookings: DataFrame, min_nights: int) -> DataFrame:
     return dated.where(nights() >= min_nights)
 
 
+def once_per_booking(deliveries: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One of the ``deliveries`` per ``booking_id``; they stem row by row from ``bookings``."""
+
+    def once(rows: DataFrame, _hot: bool) -> DataFrame:
+        return rows.dropDuplicates(["booking_id"])
+
+    hot = hot_keys(bookings, "booking_id")
+    return split_hot_keys(deliveries, "booking_id", hot, once, bookings.count())
+
+
 def valid_stays(bookings: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per booking of at least one night: its id, hotel, dates and ``columns``."""
     deliveries = dated_bookings(bookings, 1).select("booking_id", *STAY, *columns)
-    return deliveries.dropDuplicates(["booking_id"])
+    return once_per_booking(deliveries, bookings)
 
 
 def valid_stays_by(bookings: DataFrame, key: str, plan: Plan, *columns: ColumnOrName) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from sojourn.operators import joins, skew
+from sojourn.plans.changes import history
 from sojourn.plans.demand import guests, occupancy
 from sojourn.plans.models import recommend
 from tests.inspecting import shuffles_of
@@ -25,6 +26,13 @@ def bookings(spark, monkeypatch) -> DataFrame:
     )
 
 
+@pytest.fixture
+def changes(bookings) -> DataFrame:
+    stamp = ["booking_id AS change_id", "timestamp'2022-12-01' AS changed_at", "'upsert' AS op"]
+    changed = bookings.where("booking_id % 10 = 0")
+    return changed.selectExpr("booking_id", "hotel_id", "srch_ci", "srch_co", *stamp)
+
+
 def rows_per_task(result: DataFrame, *key: str) -> float:
     """The most rows per partition among the shuffles by a key."""
     return max(s.rows / s.partitions for s in shuffles_of(result) if s.key == list(key))
@@ -50,3 +58,7 @@ def test_trips_are_merged_in_tasks_of_bounded_size(bookings):
 @pytest.mark.parametrize("plan", [occupancy.occupancy_by_night, occupancy.occupancy_by_month])
 def test_occupancy_is_summed_in_tasks_of_bounded_size(bookings, plan):
     assert rows_per_task(plan(bookings), "hotel_id") <= TASK_ROWS
+
+
+def test_the_pace_takes_each_booking_once_in_tasks_of_bounded_size(bookings, changes):
+    assert rows_per_task(history.on_the_books(bookings, changes), "booking_id") <= TASK_ROWS
