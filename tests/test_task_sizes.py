@@ -62,3 +62,7 @@ def test_occupancy_is_summed_in_tasks_of_bounded_size(bookings, plan):
 
 def test_the_pace_takes_each_booking_once_in_tasks_of_bounded_size(bookings, changes):
     assert rows_per_task(history.on_the_books(bookings, changes), "booking_id") <= TASK_ROWS
+
+
+def test_versions_are_numbered_in_tasks_of_bounded_size(bookings, changes):
+    assert rows_per_task(history.booking_versions(bookings, changes), "booking_id") <= TASK_ROWS
