@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.numbers import floor_to, stable_mean
 from sojourn.operators.intervals import count_overlaps_with, label_runs
+from sojourn.operators.skew import gather
 from sojourn.operators.unions import union_all
-from sojourn.plans.readings import (
-    HOTEL_DAY,
-    daily_temperatures,
-    day_by_day,
-    during_stays,
-    finite_readings,
-)
-from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, nights, valid_stays
+from sojourn.plans.readings import HOTEL_DAY, daily_temperatures, day_by_day, during_stays
+from sojourn.plans.stays import EXTENDED_NIGHTS, STAY, nights, valid_stays, valid_stays_by
 from sojourn.sources.feeds import read_feed
 
 MIN_CORRELATION_DAYS = 3
@@ -50,16 +45,22 @@ def stays_during_spells(bookings: DataFrame, spells: DataFrame) -> DataFrame:
 def daily_demand(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """Each hotel's daily temperatures, with the stays in house that night as ``demand``.
 
-    Readings, arrivals and departures are summed up by day together, and demand is the running
-    total of the latter two. No stay is expanded into nights or joined to a day.
+    Readings, arrivals and departures are summed up by day, so the calendar bounds a hotel's rows
+    before they are brought together. Demand is the running total of the latter two. No stay is
+    expanded into nights or joined to a day.
     """
     moves = [
         F.struct(F.col(day).alias("weather_day"), F.lit(change).alias("change"))
         for day, change in [("check_in", 1), ("check_out", -1)]
     ]
-    changes = valid_stays(bookings).select("hotel_id", F.inline(F.array(*moves)))
+
+    def by_day(stays: DataFrame, _hot: bool) -> DataFrame:
+        changes = stays.select("hotel_id", F.inline(F.array(*moves)))
+        return changes.groupBy(HOTEL_DAY).agg(F.sum("change").alias("change"))
+
+    days = union_all([valid_stays_by(bookings, "hotel_id", by_day), daily_temperatures(weather)])
     return (
-        union_all([changes, finite_readings(weather)])
+        gather(days, ["hotel_id"], 2 * bookings.count() + weather.count())
         .groupBy(HOTEL_DAY)
         .agg(F.sum("change").alias("change"), F.max("temperature").alias("temperature"))
         .withColumn("demand", F.zeroifnull(F.sum("change").over(day_by_day())))

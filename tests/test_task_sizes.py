@@ -7,6 +7,7 @@ from sojourn.operators import joins, skew
 from sojourn.plans.changes import history
 from sojourn.plans.demand import guests, occupancy
 from sojourn.plans.models import recommend
+from sojourn.plans.weather import effects
 from tests.inspecting import shuffles_of
 
 TASK_ROWS = 500
@@ -66,3 +67,8 @@ def test_the_pace_takes_each_booking_once_in_tasks_of_bounded_size(bookings, cha
 
 def test_versions_are_numbered_in_tasks_of_bounded_size(bookings, changes):
     assert rows_per_task(history.booking_versions(bookings, changes), "booking_id") <= TASK_ROWS
+
+
+def test_demand_meets_the_weather_in_tasks_of_bounded_size(bookings):
+    weather = bookings.selectExpr("string(hotel_id) id", "srch_ci wthr_date", "1.5D avg_tmpr_c")
+    assert rows_per_task(effects.demand_correlation(bookings, weather), "hotel_id") <= TASK_ROWS
