@@ -44,10 +44,10 @@ class AmendedTable:
         if not table.is_in_blocks:
             self.applied.clear()
 
-    def start_over(self, rows: DataFrame, batch: int = NO_BATCH) -> None:
+    def start_over(self, rows: DataFrame, batch: int = NO_BATCH, *, scanned: bool = False) -> None:
         """Replace the table with rows that no amendment has touched."""
         self.applied.clear(batch)
-        self.table.load(rows, batch)
+        self.table.load(rows, batch, scanned=scanned)
 
     def effective(self, amendments: DataFrame) -> DataFrame:
         """The latest amendment of each key, unless it or a later one was applied already."""

@@ -106,7 +106,8 @@ class CurrentWeather(AmendedTable):
     def load(self, weather: DataFrame) -> None:
         """Start over from the readings as delivered, with an empty quarantine."""
         self.rejected.clear()
-        self.start_over(weather.withColumn("correction_id", F.lit(None).cast("bigint")))
+        uncorrected = weather.withColumn("correction_id", F.lit(None).cast("bigint"))
+        self.start_over(uncorrected, scanned=True)
 
     def apply(self, corrections: DataFrame) -> None:
         """Apply a batch of corrections. Those that were applied before have no effect."""
@@ -145,7 +146,7 @@ class CurrentMonthlyExtremes:
         """
         outdated = self.readings.applied.last_batch != self.table.edition.number
         if outdated:
-            self.readings.start_over(weather)
+            self.readings.start_over(weather, scanned=True)
         effective, count = materialize_counted(
             self.readings.effective(corrections.where(names_a_day()))
         )

@@ -4,6 +4,7 @@ import pytest
 
 from sojourn.operators import joins
 from sojourn.operators.ordering import drop_rare_copies
+from sojourn.plans.changes.corrections import CurrentWeather
 from sojourn.plans.upkeep.formats import convert_tables, table_sizes
 from sojourn.sources.incremental import KeyedTable, id_block
 from sojourn.sources.warehouse import Warehouse
@@ -69,3 +70,19 @@ def test_a_partitioned_table_is_converted_and_counted_without_moving_its_rows(
     sizes = table_sizes(warehouse, ["t"])
     assert sum(shuffle.rows for shuffle in shuffles_of(sizes)) < 20
     assert_same_rows(sizes, [("t", "orc", ROWS + 10, ROWS + 4)])
+
+
+def test_readings_are_stored_and_corrected_where_they_lie(large_data_spark, warehouse, shuffled):
+    listing = ["string(id) AS id", "'Inn' AS name", "'1 Road' AS address"]
+    weather = large_data_spark.range(0, ROWS, 1, 2).selectExpr(
+        *listing, "'2023-01-01' AS wthr_date", "1.5D AS avg_tmpr_c"
+    )
+    stamp = ["bigint(id) AS correction_id", "timestamp'2023-02-01' AS issued_at"]
+    revised = weather.where("bigint(id) % 100 = 0")
+    current = CurrentWeather(warehouse)
+    current.load(weather)
+    assert shuffled["current_weather"] == 0
+    current.apply(revised.selectExpr(*listing, *stamp, "wthr_date", "2.5D AS avg_tmpr_c"))
+    assert shuffled["current_weather"] < ROWS / 4
+    counts = current.readings().groupBy("avg_tmpr_c").count()
+    assert_same_rows(counts, [(1.5, ROWS - ROWS // 100), (2.5, ROWS // 100)])
