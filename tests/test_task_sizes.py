@@ -72,3 +72,7 @@ def test_versions_are_numbered_in_tasks_of_bounded_size(bookings, changes):
 def test_demand_meets_the_weather_in_tasks_of_bounded_size(bookings):
     weather = bookings.selectExpr("string(hotel_id) id", "srch_ci wthr_date", "1.5D avg_tmpr_c")
     assert rows_per_task(effects.demand_correlation(bookings, weather), "hotel_id") <= TASK_ROWS
+
+
+def test_moves_between_hotels_are_found_in_tasks_of_bounded_size(bookings):
+    assert rows_per_task(guests.hotel_moves(bookings), "user_id") <= TASK_ROWS
