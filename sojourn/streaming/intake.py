@@ -17,6 +17,9 @@ from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.job import StreamJob
 from sojourn.streaming.replay import replay
 
+# A batch has few blocks, so it is written in lanes of 2**17 consecutive ids to keep all cores busy.
+ID_LANE_BITS = 17
+
 
 class DistinctBookings(AppendTable):
     """Stores each booking the first time that it arrives.
@@ -36,7 +39,7 @@ class DistinctBookings(AppendTable):
             blocks, count = ids.agg(F.collect_set(self.block), F.count("*")).first()
             seen = self.rows(blocks).join(broadcast_if_small(ids, count), "booking_id", "left_semi")
             unseen = unseen.join(never_broadcast(seen), "booking_id", "left_anti")
-        return self.append(number, unseen)
+        return self.append(number, unseen, F.shiftright("booking_id", ID_LANE_BITS))
 
 
 class BookingIngest(StreamJob):

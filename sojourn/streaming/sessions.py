@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.dates import MICROS_PER_MINUTE
 from sojourn.operators.intervals import label_chains
-from sojourn.operators.joins import lookup, never_broadcast
 from sojourn.operators.skew import hot_keys, split_hot_keys
 from sojourn.sources.incremental import KeyedTable, blocks_of
-from sojourn.sources.scratch import cached
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.intake import DistinctBookings
 from sojourn.streaming.job import StreamJob
@@ -78,26 +76,18 @@ class BookingSessions(StreamJob):
             .withColumns({"first_at": at, "last_at": at, "bookings": F.lit(1)})
             .select(self.pieces.columns)
         )
-        with cached(self._around(new)) as touched:
-            self.pieces.replace(touched, unite_sessions(new.unionByName(touched), self.gap), number)
+        # These blocks are rewritten anyway, and sessions that nothing joins come out unchanged.
+        blocks = self._around(new)
+        united = unite_sessions(new.unionByName(self.pieces.rows(blocks)), self.gap)
+        self.pieces.replace_blocks(blocks, united, number)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.name)
 
-    def _around(self, new: DataFrame) -> DataFrame:
-        """The stored sessions that a ``new`` booking may join, from the periods around those."""
-        reach = [
-            (F.min("first_at") - self.gap).alias("since"),
-            (F.max("last_at") + self.gap).alias("until"),
-        ]
-        users = new.groupBy("user_id").agg(*reach)
+    def _around(self, new: DataFrame) -> set[int]:
+        """The blocks of the sessions that ``new`` bookings may join, and of those that result."""
         around = (_period(F.col("first_at") + shift) for shift in (-self.gap, self.gap))
-        nearby = self.pieces.rows({CROSSING} | blocks_of(new, F.explode(F.sequence(*around))))
-        return (
-            lookup(never_broadcast(nearby), users, ["user_id"], "inner")
-            .where((F.col("last_at") >= F.col("since")) & (F.col("first_at") <= F.col("until")))
-            .select(self.pieces.columns)
-        )
+        return {CROSSING} | blocks_of(new, F.explode(F.sequence(*around)))
 
 
 def _period(instant: Column) -> Column:

@@ -8,8 +8,9 @@ from sojourn.plans.changes.corrections import CurrentWeather
 from sojourn.plans.upkeep.formats import convert_tables, table_sizes
 from sojourn.sources.incremental import KeyedTable, id_block
 from sojourn.sources.warehouse import Warehouse
+from sojourn.streaming.sessions import BookingSessions
 from tests.comparing import assert_same_rows
-from tests.inspecting import shuffles_of
+from tests.inspecting import plan_of, shuffles_of
 
 ROWS = 60_000
 
@@ -86,3 +87,23 @@ def test_readings_are_stored_and_corrected_where_they_lie(large_data_spark, ware
     assert shuffled["current_weather"] < ROWS / 4
     counts = current.readings().groupBy("avg_tmpr_c").count()
     assert_same_rows(counts, [(1.5, ROWS - ROWS // 100), (2.5, ROWS // 100)])
+
+
+def test_sessions_are_united_and_stored_in_one_pass(large_data_spark, warehouse, monkeypatch):
+    plans, write_files = {}, Warehouse.write_files
+
+    def explaining(self, name, rows, *destination):
+        plans[name] = plan_of(rows)
+        write_files(self, name, rows, *destination)
+
+    monkeypatch.setattr(Warehouse, "write_files", explaining)
+    bookings = large_data_spark.range(6).selectExpr(
+        "id booking_id", "id div 3 user_id", "timestamp_seconds(id * 1800) booked_at", "7L hotel_id"
+    )
+    job = BookingSessions(warehouse)
+    job.store(bookings.where("booking_id NOT IN (1, 4)"), 0)
+    for _ in range(2):
+        job.store(bookings.where("booking_id = 1"), 1)
+    plan = plans[job.pieces.name]
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+    assert_same_rows(job.result().select("user_id", "booking_count"), [(0, 3), (1, 1), (1, 1)])
