@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from sojourn.operators.ordering import repeated_keys
+from sojourn.operators.skew import gather, hot_keys
 from sojourn.operators.unions import union_all
 from sojourn.plans.changes.bookings import CurrentBookings, merge_booking_changes
 from sojourn.plans.changes.reload import TABLE, reload_check_in_months, store_by_month
@@ -25,13 +26,33 @@ class CopyDiffers(RuntimeError):
     """A table's copy in another format does not hold exactly its rows."""
 
 
-def same_rows(first: DataFrame, second: DataFrame) -> bool:
-    """Whether two tables hold every row equally often; null equals null, and NaN equals NaN."""
+def _row_hash(rows: DataFrame) -> Column:
+    """A ``hash`` that equal rows share."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
+    return F.xxhash64(F.lit(0), *map(quoted, plain)).alias("hash")
+
+
+def surplus_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each ``row`` that two tables do not hold equally often, with the first one's ``surplus``.
+
+    Nearly all rows differ, so counting them where they lie would only make each task hold all
+    that it reads. They are dealt to tasks of bounded size first, except for those that have too
+    many copies for one task.
+    """
+    code = _row_hash(first)
     signed = union_all(
-        rows.select(F.struct(*first.columns).alias("row"), F.lit(sign).alias("sign"))
+        rows.select(F.struct(*first.columns).alias("row"), F.lit(sign).alias("sign"), code)
         for rows, sign in ((first, 1), (second, -1))
     )
-    return signed.groupBy("row").agg(F.sum("sign").alias("surplus")).where("surplus != 0").isEmpty()
+    is_hot = F.col("hash").isin(hot_keys(first.select(code), "hash"))
+    parts = [gather(signed.where(~is_hot), ["row"], first.count()), signed.where(is_hot)]
+    balance = union_all(part.groupBy("row").agg(F.sum("sign").alias("surplus")) for part in parts)
+    return balance.where("surplus != 0")
+
+
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two tables hold every row equally often; null equals null, and NaN equals NaN."""
+    return surplus_rows(first, second).isEmpty()
 
 
 def convert_tables(warehouse: Warehouse, table_format: str) -> list[str]:
@@ -62,9 +83,7 @@ def row_counts(rows: DataFrame) -> DataFrame:
 
     A row whose hash is unique has no copy, so only the others are shuffled and compared in full.
     """
-    plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHED_TYPES)]
-    code = F.xxhash64(F.lit(0), *map(quoted, plain))
-    hashed = rows.select(F.struct("*").alias("row"), code.alias("hash"))
+    hashed = rows.select(F.struct("*").alias("row"), _row_hash(rows))
     alike = repeated_keys(hashed, "hash").candidates(hashed).groupBy("row").count()
     total, copies = F.lit(rows.count()).cast("bigint"), F.zeroifnull(F.sum(F.col("count") - 1))
     return alike.agg(total.alias("row_count"), (total - copies).alias("distinct_rows"))

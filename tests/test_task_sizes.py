@@ -7,6 +7,7 @@ from sojourn.operators import joins, skew
 from sojourn.plans.changes import history
 from sojourn.plans.demand import guests, occupancy
 from sojourn.plans.models import recommend
+from sojourn.plans.upkeep import formats
 from sojourn.plans.weather import effects
 from tests.inspecting import shuffles_of
 
@@ -76,3 +77,17 @@ def test_demand_meets_the_weather_in_tasks_of_bounded_size(bookings):
 
 def test_moves_between_hotels_are_found_in_tasks_of_bounded_size(bookings):
     assert rows_per_task(guests.hotel_moves(bookings), "user_id") <= TASK_ROWS
+
+
+def test_a_copy_is_compared_in_tasks_of_bounded_size(bookings):
+    rows = bookings.selectExpr("*", "booking_id / 3 AS distance_km")
+    [shuffle] = shuffles_of(formats.surplus_rows(rows, rows))
+    assert rows.count() / shuffle.partitions <= TASK_ROWS
+
+
+def test_a_row_with_many_copies_is_counted_where_it_lies(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 1000)
+    rows = spark.range(10_000).selectExpr("greatest(id, 9000) AS key", "double('NaN') AS value")
+    surplus = formats.surplus_rows(rows, rows.union(rows.where("key = 9000")))
+    assert sum(shuffle.rows for shuffle in shuffles_of(surplus)) < 2500
+    assert [(row.key, count) for row, count in surplus.collect()] == [(9000, -9001)]

@@ -8,7 +8,7 @@ import pytest
 from sojourn.plans.changes.update import update_all_reports
 from sojourn.plans.reports.recovery import InterruptedWarehouse, RunStopped
 from sojourn.plans.reports.run import MAIN_TABLES, REPORTS, run_all_reports, run_reports
-from sojourn.plans.upkeep.formats import CopyDiffers, convert_tables
+from sojourn.plans.upkeep.formats import CopyDiffers, convert_tables, same_rows
 from sojourn.plans.upkeep.mart import BrokenReference, build_stay_mart, publish_mart
 from sojourn.plans.upkeep.retention import CopiesRemain, erase_inactive_guests
 from sojourn.sources.feeds import feed_schema, read_feed
@@ -90,6 +90,18 @@ def test_a_copy_that_differs_is_never_published(spark, warehouse, awkward_dir):
     assert_same_rows(warehouse.table("t"), rows_of(weather))
 
 
+def test_rows_are_compared_by_value_and_by_their_number_of_copies(spark):
+    def table(*rows: tuple):
+        return spark.createDataFrame(rows, "hash string, sign double, tags map<string, int>")
+
+    odd = [(None, None, None), ("", float("nan"), {}), (" ", 1.0, {"a": None})] * 2
+    first = table(*odd, ("x", 0.0, {"a": 1, "b": 2}))
+    assert same_rows(first, table(("x", -0.0, {"b": 2, "a": 1}), *odd))
+    assert not same_rows(first, table(*odd, ("x", 0.0, {"a": 1, "b": 3})))
+    assert not same_rows(table(*odd), table(*odd[1:], odd[1]))
+    assert same_rows(table(), table()) and not same_rows(table(), first)
+
+
 @pytest.fixture
 def guests_dir(tmp_path) -> str:
     """Two guests and two rows without one. The notes are made up for the test."""
