@@ -12,7 +12,7 @@ from sojourn.plans.stays import monthly_visits, visit_counts
 from sojourn.sources.feeds import feed_schema, read_feed
 from sojourn.sources.incremental import AppendTable, KeyedTable, id_block
 from sojourn.sources.scratch import materialize, materialize_counted
-from sojourn.sources.warehouse import NO_BATCH, Warehouse
+from sojourn.sources.warehouse import NO_BATCH, Warehouse, unsorted_writes
 
 BOOKED_STAY = ["hotel_id", "srch_ci", "srch_co"]
 CHANGE_RECENCY = ["changed_at", "change_id"]
@@ -47,7 +47,8 @@ class CurrentBookings(AmendedTable):
     def load(self, bookings: DataFrame, batch: int = NO_BATCH) -> None:
         """Start over from the bookings as first made, numbering later merges after ``batch``."""
         once = drop_copies(bookings.select("booking_id", *BOOKED_STAY), "booking_id")
-        self.start_over(once.withColumn("last_change_id", F.lit(None).cast("bigint")), batch)
+        with unsorted_writes(bookings.sparkSession):
+            self.start_over(once.withColumn("last_change_id", F.lit(None).cast("bigint")), batch)
 
     def updates(self, changes: DataFrame) -> DataFrame:
         """The changes that take effect, each with its booking as it was ``before``, if live."""
@@ -64,7 +65,8 @@ class CurrentBookings(AmendedTable):
         """Apply a batch of changes. Those that were applied before have no effect."""
         effective = materialize_counted(self.effective(changes))
         if effective.size:
-            self.apply(effective.rows)
+            with unsorted_writes(changes.sparkSession):
+                self.apply(effective.rows)
 
     def live(self) -> DataFrame:
         """The bookings that are not cancelled."""

@@ -10,7 +10,7 @@ from sojourn.functions.dates import strict_date
 from sojourn.functions.months import month_of
 from sojourn.operators.ordering import drop_copies
 from sojourn.sources.feeds import read_as_delivered
-from sojourn.sources.warehouse import Warehouse, fills_files
+from sojourn.sources.warehouse import Warehouse, fills_files, unsorted_writes
 
 TABLE = "bookings_by_month"
 MONTH = "check_in_month"
@@ -20,7 +20,8 @@ NO_MONTH = "unknown"
 def store_by_month(warehouse: Warehouse, bookings: DataFrame) -> DataFrame:
     """Replace the table ``bookings_by_month`` with all rows, and read it back."""
     rows = _with_month(bookings)
-    edition = warehouse.stage(TABLE, rows, [MONTH], arranged=fills_files(rows, MONTH))
+    with unsorted_writes(rows.sparkSession):
+        edition = warehouse.stage(TABLE, rows, [MONTH], arranged=fills_files(rows, MONTH))
     return warehouse.publish(TABLE, edition)
 
 

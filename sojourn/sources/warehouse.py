@@ -3,7 +3,8 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,9 @@ WHOLE = ""
 SIDE = "_side"
 # Rows are shuffled before a write if its files would otherwise average fewer rows than this.
 MIN_FILE_ROWS = 5_000
+# By default a task reads at most this many files, and so as many partitions of a stored table.
+OPEN_FILES = 32
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +49,24 @@ def rebalanced(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task keep a file open per partition, unless the session has its own setting.
+
+    Spark otherwise sorts a task's rows by partition before it writes any. A task that copies rows
+    straight from files then holds them all, at ten times their stored size. One that meets more
+    than ``OPEN_FILES`` partitions still sorts the rest of its rows.
+    """
+    unset = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if unset:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(OPEN_FILES_SETTING)
+
+
 class Edition(NamedTuple):
     """One state of a table.
 
@@ -191,7 +213,8 @@ class Warehouse:
         """:meth:`stage` a whole table in the partitions, and with the batch number, that it has."""
         previous = self.edition(name)
         arranged = bool(previous.partition_by) and fills_files(rows, *previous.partition_by)
-        edition = self.stage(name, rows, previous.partition_by, arranged=arranged)
+        with unsorted_writes(rows.sparkSession):
+            edition = self.stage(name, rows, previous.partition_by, arranged=arranged)
         return edition._replace(last_batch=previous.last_batch, layout=previous.layout)
 
     def staged(self, name: str, edition: Edition) -> DataFrame:

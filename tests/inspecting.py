@@ -8,7 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sojourn.sources.warehouse import Warehouse
 
@@ -21,6 +21,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of each query and write that ran in it."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    spark.conf.set("spark.sql.ui.explainMode", "simple")
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    plans, earlier = [], executions()
+    yield plans
+    for number, run in executions().items():
+        if number not in earlier:
+            plans.append(run.physicalPlanDescription().partition("\n+- == Initial Plan ==")[0])
+
+
 class Shuffle(NamedTuple):
     """The columns by which some rows were dealt, their number, and that of their partitions."""
 

@@ -5,6 +5,8 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from sojourn.plans.changes.bookings import CurrentBookings
+from sojourn.plans.changes.reload import store_by_month
 from sojourn.plans.changes.update import update_all_reports
 from sojourn.plans.reports.recovery import InterruptedWarehouse, RunStopped
 from sojourn.plans.reports.run import MAIN_TABLES, REPORTS, run_all_reports, run_reports
@@ -13,9 +15,9 @@ from sojourn.plans.upkeep.mart import BrokenReference, build_stay_mart, publish_
 from sojourn.plans.upkeep.retention import CopiesRemain, erase_inactive_guests
 from sojourn.sources.feeds import feed_schema, read_feed
 from sojourn.sources.incremental import KeyedTable, id_block
-from sojourn.sources.warehouse import Warehouse
+from sojourn.sources.warehouse import OPEN_FILES, OPEN_FILES_SETTING, Warehouse
 from tests.comparing import assert_same_rows, rows_of
-from tests.inspecting import after_restart
+from tests.inspecting import after_restart, executed_plans
 from tests.made_up import booking, change, correction, instant, reading, write_feeds
 
 EXTENDED = ("2023-01-01", "2023-01-09")
@@ -102,6 +104,27 @@ def test_rows_are_compared_by_value_and_by_their_number_of_copies(spark):
     assert same_rows(table(), table()) and not same_rows(table(), first)
 
 
+def test_bookings_are_stored_converted_and_merged_without_sorting_by_partition(
+    spark, warehouse, awkward_dir
+):
+    bookings, current = read_feed(spark, awkward_dir, "bookings"), CurrentBookings(warehouse)
+    with executed_plans(spark) as plans:
+        current.load(bookings)
+        store_by_month(warehouse, bookings)
+        convert_tables(warehouse, "orc")
+        current.merge(read_feed(spark, awkward_dir, "booking_changes"))
+    steps = [step for plan in plans for step in plan.splitlines() if "_side#" in step]
+    assert steps and not any("Sort " in step for step in steps)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_task_writes_more_months_than_it_keeps_files_open(spark, warehouse):
+    days = [f"{year}-01-01" for year in range(2000, 2005 + OPEN_FILES)]
+    expected = [*((day, day[:7]) for day in days), (None, "unknown"), ("", "unknown")] * 2
+    bookings = spark.createDataFrame([row[:1] for row in expected], "srch_ci string")
+    assert_same_rows(store_by_month(warehouse, bookings.coalesce(1)), expected)
+
+
 @pytest.fixture
 def guests_dir(tmp_path) -> str:
     """Two guests and two rows without one. The notes are made up for the test."""
