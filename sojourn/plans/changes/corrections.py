@@ -23,7 +23,7 @@ from sojourn.plans.reports.temperatures import (
 )
 from sojourn.plans.stays import STAY, distinct_extended_stays, stay_as_booked
 from sojourn.sources.feeds import feed_schema, read_feed
-from sojourn.sources.incremental import KeyedTable, id_block
+from sojourn.sources.incremental import KeyedTable, Survey, id_block
 from sojourn.sources.scratch import materialize, materialize_counted
 from sojourn.sources.warehouse import Warehouse
 
@@ -72,17 +72,16 @@ def touched_months(corrections: DataFrame) -> DataFrame:
 
 
 def corrected_extremes(
-    extremes: KeyedTable, readings: KeyedTable, effective: DataFrame
+    readings: KeyedTable, effective: DataFrame, months: Survey, days: Survey
 ) -> DataFrame:
     """The extremes of the :func:`touched_months` once ``effective`` corrections are applied.
 
-    An extreme cannot be taken back arithmetically, so the stored readings of those months are
-    read again, and no others.
+    ``months`` surveys those months, and ``days`` the corrected days. An extreme cannot be taken
+    back arithmetically, so the stored readings of those months are read again, and no others.
     """
-    months, touched = extremes.survey(touched_months(effective))
-    named = with_year_month(readings.rows(months).where(F.col("id").isNotNull()))
-    standing = readings.survey(effective).keys.outside(touched.candidates(named))
-    return touched.among(monthly_extremes(union_all([standing, revisions(effective)])))
+    named = with_year_month(readings.rows(months.blocks).where(F.col("id").isNotNull()))
+    standing = days.keys.outside(months.keys.candidates(named))
+    return months.keys.among(monthly_extremes(union_all([standing, revisions(effective)])))
 
 
 class CurrentWeather(AmendedTable):
@@ -151,8 +150,9 @@ class CurrentMonthlyExtremes:
             self.readings.effective(corrections.where(names_a_day()))
         )
         if count or outdated:
-            extremes = corrected_extremes(self.table, self.readings.table, effective)
-            self.table.replace(touched_months(effective), extremes)
+            readings, touched = self.readings.table, touched_months(effective)
+            months, days = self.table.survey(touched), readings.survey(effective)
+            self.table.replace(touched, corrected_extremes(readings, effective, months, days))
             self.readings.commit(effective, revisions(effective), self.table.edition.number)
 
 

@@ -38,9 +38,15 @@ from sojourn.plans.reports.run import MAIN_TABLES, build_tables, store_reports
 from sojourn.plans.reports.temperatures import LISTING_MONTH
 from sojourn.plans.reports.trends import TREND_TABLE, stay_trends
 from sojourn.plans.reports.visits import RANK_TABLE, rank_all, rank_columns
-from sojourn.plans.stays import STAY, distinct_extended_stays, monthly_visits, stay_as_booked
+from sojourn.plans.stays import (
+    EXTENDED_NIGHTS,
+    STAY,
+    dated_bookings,
+    monthly_visits,
+    stay_as_booked,
+)
 from sojourn.sources.feeds import read_as_delivered, read_feed
-from sojourn.sources.incremental import BATCH, KeyedTable, blocks_of
+from sojourn.sources.incremental import BATCH, REMOVED, KeyedTable, Survey, blocks_of
 from sojourn.sources.scratch import materialize
 from sojourn.sources.warehouse import Warehouse
 
@@ -48,13 +54,13 @@ REVISIONS = ("added", "removed", "revised")
 
 
 class Recomputed(NamedTuple):
-    """The new ``rows`` for the ``touched`` keys of an analysis ``table``.
+    """The new ``rows`` that take the place of some ``stored`` rows of an analysis ``table``.
 
     ``identity`` names a single row of it, and ``period`` gives that row's month.
     """
 
     table: KeyedTable
-    touched: DataFrame
+    stored: DataFrame
     rows: DataFrame
     identity: Sequence[str]
     period: Column
@@ -75,73 +81,94 @@ def update_tables(warehouse: Warehouse, changes: DataFrame, corrections: DataFra
     changes = materialize(amended.effective(changes))
     corrections = materialize(corrected.effective(corrections.where(names_a_day())))
 
+    corrected_days = weather.survey(corrections)
     upserts = changes.where(~is_cancel()).select("booking_id", *BOOKED_STAY)
-    moved = materialize(booked.matching(changes).select(upserts.columns).union(upserts))
-    untouched = booked.survey(changes).keys.outside(booked.rows())
-    live = untouched.select(upserts.columns).union(upserts)
+    replaced = materialize(booked.matching(changes))
+    ledger = _ledger(booked.rows(), replaced, upserts)
     analyses = [
-        _extremes(weather, corrections),
-        _ranks(warehouse, live, moved),
-        _trends(weather, corrections, live, moved),
+        _extremes(weather, corrections, corrected_days),
+        _ranks(warehouse, ledger),
+        _trends(weather, corrections, corrected_days, ledger),
     ]
     summary = union_all([_revise(analysis) for analysis in analyses])
 
-    amended.commit(changes, _completed(upserts, booked))
+    amended.commit(changes, _completed(upserts, replaced, booked.key))
     readings = revisions(corrections).select(WEATHER_COLUMNS)
-    corrected.commit(corrections, _completed(readings, weather))
+    readings = _completed(readings, corrected_days.rows_in(weather), weather.key)
+    corrected.commit(corrections, readings)
     store_reports(warehouse)
     return warehouse.overwrite("update_summary", summary)
 
 
-def _extremes(weather: KeyedTable, corrections: DataFrame) -> Recomputed:
+def _ledger(stored: DataFrame, replaced: DataFrame, upserts: DataFrame) -> DataFrame:
+    """Booked stays whose ``sign`` adds up to the live bookings; ``moved`` marks the changed ones.
+
+    Taking the ``replaced`` rows back by their sign spares the ``stored`` ones a join.
+    """
+    return union_all(
+        rows.select(*BOOKED_STAY, F.lit(sign).alias("sign"), F.lit(moved).alias("moved"))
+        for rows, sign, moved in ((stored, 1, False), (replaced, -1, True), (upserts, 1, True))
+    )
+
+
+def _extremes(weather: KeyedTable, corrections: DataFrame, corrected_days: Survey) -> Recomputed:
     table = extremes_by_month(weather.warehouse)
-    rows = corrected_extremes(table, weather, corrections)
+    months = table.survey(touched_months(corrections))
+    rows = corrected_extremes(weather, corrections, months, corrected_days)
     period = month_text(F.col("year") * 12 + F.col("month") - 1)
-    return Recomputed(table, touched_months(corrections), rows, LISTING_MONTH, period)
+    return Recomputed(table, months.rows_in(table), rows, LISTING_MONTH, period)
 
 
-def _ranks(warehouse: Warehouse, live: DataFrame, moved: DataFrame) -> Recomputed:
+def _ranks(warehouse: Warehouse, ledger: DataFrame) -> Recomputed:
     """The ranks of the months that a changed booking visited before or visits now."""
     # The calendar has fewer than 120,000 months, so the list always fits a broadcast.
-    months = materialize(monthly_visits(moved).select("month").distinct())
-    visits = monthly_visits(live).join(F.broadcast(months), "month", "left_semi")
-    counts = visits.groupBy("hotel_id", "month").agg(F.count("*").alias("visit_count"))
+    months = materialize(monthly_visits(ledger.where("moved")).select("month").distinct())
+    visits = monthly_visits(ledger, "sign").join(F.broadcast(months), "month", "left_semi")
+    counts = visits.groupBy("hotel_id", "month").agg(F.sum("sign").alias("visit_count"))
+    table = ranks_by_month(warehouse, RANK_TABLE)
     return Recomputed(
-        ranks_by_month(warehouse, RANK_TABLE),
-        months.select(month_text("month").alias("month_visited")),
-        rank_columns(rank_all(counts)),
+        table,
+        table.matching(months.select(month_text("month").alias("month_visited"))),
+        rank_columns(rank_all(counts.where(F.col("visit_count") > 0))),
         ["hotel_id", "month_visited"],
         F.col("month_visited"),
     )
 
 
 def _trends(
-    weather: KeyedTable, corrections: DataFrame, live: DataFrame, moved: DataFrame
+    weather: KeyedTable, corrections: DataFrame, corrected_days: Survey, ledger: DataFrame
 ) -> Recomputed:
     """The trends of the stays that were changed, or that include a corrected day."""
-    stays = materialize(distinct_extended_stays(live))
+    stays = (
+        dated_bookings(ledger, EXTENDED_NIGHTS + 1)
+        .groupBy(STAY)
+        .agg((F.sum("sign") > 0).alias("live"), F.bool_or("moved").alias("moved"))
+    )
     days = hotel_readings(corrections).select(HOTEL_DAY).distinct()
     touched = materialize(
-        during_stays(stays, days).select(STAY).union(distinct_extended_stays(moved)).distinct()
+        during_stays(stays, days, keep_empty=True)
+        .where(F.col("moved") | F.col("weather_day").isNotNull())
+        .select(*STAY, "live")
+        .distinct()
     )
-    due = touched.join(never_broadcast(stays), STAY, "left_semi")
+    due = touched.where("live")
     months = F.explode(month_range(month_number("check_in"), month_number("check_out")))
-    nearby = weather.rows(blocks_of(touched, months)).where(names_a_day())
-    standing = weather.survey(corrections).keys.outside(nearby)
+    nearby = weather.rows(blocks_of(due, months)).where(names_a_day())
+    standing = corrected_days.keys.outside(nearby)
     rows = stay_trends(due.select(stay_as_booked()), union_all([standing, revisions(corrections)]))
 
     year = F.substring("srch_ci", 1, 4)
     table = KeyedTable(weather.warehouse, TREND_TABLE, rows.schema.toDDL(), BOOKED_STAY, year)
-    period = F.substring("srch_ci", 1, 7)
-    return Recomputed(table, touched.select(stay_as_booked()), rows, BOOKED_STAY, period)
+    stored = table.matching(touched.select(stay_as_booked()))
+    return Recomputed(table, stored, rows, BOOKED_STAY, F.substring("srch_ci", 1, 7))
 
 
 def _revise(analysis: Recomputed) -> DataFrame:
-    """Store what the new rows change, then the rows themselves, and count both per period."""
-    table, touched, rows, identity, period = analysis
-    rows, warehouse, batch = materialize(rows), table.warehouse, table.last_batch + 1
+    """Log what the new rows change, apply that log to the table, and count both per period."""
+    table, stored, rows, identity, period = analysis
+    warehouse, batch = table.warehouse, table.last_batch + 1
     values = F.struct(*(column for column in table.columns if column not in identity))
-    sides = {"old": table.matching(touched), "new": rows}
+    sides = {"old": stored, "new": rows}
     old, new = F.col("old"), F.col("new")
     revision = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("revised")
     differences = (
@@ -155,24 +182,26 @@ def _revise(analysis: Recomputed) -> DataFrame:
     # The first batch after a rebuild starts the log afresh.
     replacing = [f"{BATCH}={batch}"] if batch else None
     logged = warehouse.publish(log, warehouse.stage(log, differences, [BATCH], replacing=replacing))
-    table.replace(touched, rows, batch)
+    logged = logged.where(F.col(BATCH) == batch)
+    changes = logged.select(*identity, "new.*", new.isNull().alias(REMOVED))
+    table.keyed_by(identity).merge(changes, batch)
 
     counts = {kind: F.count_if(F.col("revision") == kind) for kind in REVISIONS}
     unchanged = F.count_if(F.col("revision").isNull()) - counts["added"] - counts["revised"]
     return (
-        union_all([table.rows().select(*identity), logged.where(F.col(BATCH) == batch)])
+        union_all([table.rows().select(*identity), logged])
         .groupBy(F.lit(table.name).alias("table_name"), period.alias("period"))
         .agg(*(count.alias(kind) for kind, count in counts.items()), unchanged.alias("unchanged"))
     )
 
 
-def _completed(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """Amended rows with the columns that they lack taken from a stored row of their key."""
-    others = [column for column in table.columns if column not in rows.columns]
+def _completed(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Amended rows with the columns that they lack taken from a ``stored`` row of their key."""
+    others = [column for column in stored.columns if column not in rows.columns]
     if not others:
         return rows
-    stored = table.matching(rows).groupBy(table.key).agg(F.max(F.struct(*others)).alias("_stored"))
-    return rows.join(never_broadcast(stored.select(*table.key, "_stored.*")), table.key, "left")
+    stored = stored.groupBy(key).agg(F.max(F.struct(*others)).alias("_stored"))
+    return rows.join(never_broadcast(stored.select(*key, "_stored.*")), key, "left")
 
 
 def update_all_reports(

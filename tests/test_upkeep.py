@@ -1,5 +1,6 @@
 """Updating, converting and erasing a stored warehouse, and publishing the mart."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -59,6 +60,30 @@ def test_an_update_logs_old_and_new_values_and_repeats_without_effect(spark, war
     assert_same_rows(booked, [(1, 1, None), (2, 3, "phone")])
 
 
+def test_an_update_takes_back_every_copy_and_finds_changed_bookings_once(
+    large_data_spark, warehouse, tmp_path
+):
+    spark = large_data_spark
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    hotels = {1: 1, 2: 1, 3: 2, 4: None, 5: None}
+    feeds = write_feeds(
+        tmp_path / "in",
+        bookings=[booking(*ids, *EXTENDED) for ids in hotels.items()] * 2,
+        hotel_weather=[reading(hotel, day, 4.0) for hotel in ("1", "2", None) for day in EXTENDED],
+        booking_changes=[change(n, n, "2023-01-01", None, None, None) for n in (2, 3, 4)] * 2,
+        weather_corrections=[correction(1, "2023-02-01", "1", EXTENDED[1], 2.0)] * 2,
+    )
+    run_all_reports(spark, feeds, warehouse)
+    with executed_plans(spark) as plans:
+        update_all_reports(spark, feeds, warehouse)
+    ranks = warehouse.table("hotel_months_count").select("hotel_id", "visit_count")
+    assert_same_rows(ranks, [(1, 2), (None, 2)])
+    trends = warehouse.table("hotel_weather_and_trend").select("hotel_id", "avg_temperature")
+    assert_same_rows(trends, [(1, 3)])
+    # The changed rows, the visits and the stays take a scan each, and the merge takes three.
+    assert len(re.findall(r"FileScan parquet \S+\.bookings\[", "\n".join(plans))) == 6
+
+
 @pytest.mark.parametrize("target", ["orc", "avro"])
 def test_a_converted_table_keeps_its_rows_batches_and_new_format(
     spark, warehouse, awkward_dir, target
