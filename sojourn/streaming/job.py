stream_monthly_temperatures: compute each batch once before merging it

Symptom: Most CPU time went into updating state and handling small files, not into reading the weather.
Evidence: The merge's join missed the cache and ran the stateful stage again. The stream's session also ignores the hint that gathers a month's rows, so up to 37 tasks wrote their own files for each month.
Fix: Write a batch's updated groups once to a reused folder in spark.checkpoint.dir and merge them from the warehouse's session. stream_temperature_swings shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1417 -> 569 s, shuffle 0.19 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.62 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1934 -> 1014 s, shuffle 0.97 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 3.57 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1617 -> 700 s, shuffle 0.38 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sojourn.sources.feeds import feed_format, feed_path, feed_schema, provider
 from sojourn.sources.folders import Folder
 from sojourn.sources.incremental import KeyedTable
+from sojourn.sources.scratch import scratch_path
 from sojourn.sources.warehouse import Warehouse
 
 # Without a watermark, state only grows. RocksDB keeps it off the heap and uploads only changes.
@@ -123,6 +124,7 @@ class AggregateJob(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.table = KeyedTable(warehouse, self.name, self.columns, self.key, self.block())
+        self._latest_batch = scratch_path(warehouse.spark)
 
     @abstractmethod
     def block(self) -> Column:
@@ -130,7 +132,7 @@ class AggregateJob(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         if number > self.table.last_batch:
-            self.table.merge(batch, number)
+            self.table.merge(self._detached(batch), number)
         else:
             # The rows are stored, but Spark saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -138,6 +140,16 @@ class AggregateJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.rows()
 
+    def _detached(self, batch: DataFrame) -> DataFrame:
+        """A batch's rows, computed once and read back in the warehouse's session.
+
+        A plan that uses the batch itself twice misses the cache and updates the state again. The
+        stream's session also has no adaptive execution, and so would not gather a block's rows:
+        every task would write a small file to every block.
+        """
+        batch.write.mode("overwrite").parquet(self._latest_batch)
+        return self.warehouse.spark.read.schema(batch.schema).parquet(self._latest_batch)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -16,7 +16,7 @@ from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming import intake, live, readings, sessions, stay_trends
 from sojourn.streaming.job import STATE_DEFAULTS, StreamJob
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.inspecting import unreadable
+from tests.inspecting import executed_plans, unreadable
 from tests.made_up import (
     awkward_rows,
     booking,
@@ -204,6 +204,21 @@ def test_a_late_reading_withdraws_one_alert_and_raises_the_next(spark, warehouse
     assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
 
 
+def test_monthly_ranges_are_computed_once_a_batch_and_stored_in_few_files(
+    spark, warehouse, tmp_path
+):
+    job, hotels = readings.MonthlyTemperatures(warehouse), [None, "", *map(str, range(20))]
+    with executed_plans(spark) as plans:
+        for temperature in (1.0, 4.0):
+            rows = [reading(hotel, "2023-01-05", temperature) for hotel in hotels]
+            deliver(job, tmp_path / "inbox", hotel_weather=[*rows, reading(None, None, None)] * 2)
+    assert sum(plan.count("Scan ExistingRDD") for plan in plans) == 2
+    deliver(job, tmp_path / "inbox", hotel_weather=[])
+    expected = [(hotel, None, None, 2023, 1, 4.0, 1.0, 3.0, 4) for hotel in hotels]
+    assert_same_rows(job.result(), [*expected, (*[None] * 8, 4)])
+    assert len(warehouse.staged(job.name, job.table.edition).inputFiles()) == 2
+
+
 def test_late_readings_complete_and_remove_trend_rows(warehouse, tmp_path):
     job = stay_trends.StayTrends(warehouse)
     ends = [reading("1", "2023-01-01", 4.0), reading("1", "2023-01-09", 2.0)]
